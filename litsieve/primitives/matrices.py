@@ -1,0 +1,64 @@
+"""Moving batches of vectors between Arrow and NumPy inside a task."""
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from litsieve.functions.vectors import SCORE_STEPS
+
+# The most scores a task holds at once: 32 MB of doubles.
+MAX_SCORES = 4_000_000
+
+
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as an Arrow list column."""
+    return even_lists(pa.array(matrix.ravel()), *matrix.shape)
+
+
+def even_lists(values: pa.Array, rows: int, width: int) -> pa.ListArray:
+    """Cut `values` into `rows` lists of `width` elements."""
+    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, values)
+
+
+def normalised(matrix: np.ndarray) -> np.ndarray:
+    """The rows scaled to length 1. Rows that are zero or not finite become all NaN."""
+    norms = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
+    norms[(norms == 0) | ~np.isfinite(norms)] = np.nan
+    return matrix / norms[:, None]
+
+
+def unit_rows(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
+    """A vector column as doubles scaled to length 1, with a NaN row for each unusable vector."""
+    fits = pc.equal(pc.list_value_length(vectors), dimension).fill_null(False)
+    entries = pc.list_flatten(vectors.filter(fits)).to_numpy(zero_copy_only=False)
+    matrix = np.zeros((len(vectors), dimension))
+    matrix[fits.to_numpy(zero_copy_only=False)] = entries.reshape(-1, dimension)
+    return normalised(matrix)
+
+
+def in_chunks(batches: Iterable[pa.RecordBatch], partners: int) -> Iterator[pa.RecordBatch]:
+    """Slice batches so that scoring one slice against `partners` vectors fits in memory."""
+    rows = max(1, MAX_SCORES // max(1, partners))
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
+def sum_rows(keys: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, and for each the sum of the matrix rows that have it."""
+    order = np.argsort(keys, kind="stable")
+    distinct, starts = np.unique(keys[order], return_index=True)
+    if len(distinct) == len(keys):
+        return keys, matrix
+    return distinct, np.stack([matrix[rows].sum(axis=0) for rows in np.split(order, starts[1:])])
+
+
+def top_columns(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The row and column indices of each row's `k` best cosines; ties go to the earlier column."""
+    height, width = scores.shape
+    k = min(k, width)
+    keys = np.floor(scores * SCORE_STEPS + 0.5) * -width + np.arange(width)
+    columns = np.mod(np.partition(keys, k - 1, axis=1)[:, :k], width).astype(np.int64)
+    return np.repeat(np.arange(height), k), columns.ravel()
