@@ -1,0 +1,47 @@
+"""A keyed table that a stream updates without rewriting it for every batch."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from litsieve.primitives.joins import broadcast_if_small
+from litsieve.sources.store import Series, Store
+
+BATCHES_PER_SNAPSHOT = 32
+
+
+class UpsertTable:
+    """The newest snapshot together with the changes of later batches.
+
+    `merge` reduces rows to one per key, and must give the same result in any order and grouping.
+    A batch writes only its own rows; now and then they are folded into a new snapshot.
+    """
+
+    def __init__(self, store: Store, name: str, key: str, merge: Callable[[DataFrame], DataFrame]):
+        self._key, self._merge = key, merge
+        self._snapshots = Series(store.spark, f"{store.folder(name)}/snapshots", "through_batch")
+        self._changes = Series(store.spark, f"{store.folder(name)}/changes", "batch")
+
+    def upsert(self, merged_rows: DataFrame, batch_id: int) -> None:
+        """Apply a batch with one row per key. A batch that was applied already changes nothing."""
+        self._changes.write(merged_rows, batch_id)
+        if len(self._state()[1]) >= BATCHES_PER_SNAPSHOT:
+            self._snapshots.write(self.read(), batch_id)
+
+    def read(self) -> DataFrame:
+        """The current rows. Only the keys that changed since the snapshot go through `merge`."""
+        snapshot, later = self._state()
+        if not snapshot:
+            return self._merge(self._changes.read(later))
+        base = self._snapshots.read(snapshot)
+        if not later:
+            return base
+        changes = self._changes.read(later)
+        changed = broadcast_if_small(changes.select(self._key), changes.count())
+        merged = self._merge(base.join(changed, self._key, "left_semi").unionByName(changes))
+        return base.join(changed, self._key, "left_anti").unionByName(merged)
+
+    def _state(self) -> tuple[list[int], list[int]]:
+        snapshot = self._snapshots.numbers()[-1:]
+        folded = max(snapshot, default=-1)
+        return snapshot, [batch for batch in self._changes.numbers() if batch > folded]
