@@ -26,7 +26,8 @@ def build_corpus(
 
     With a store, they replace its table; without one, they are returned unsaved.
     """
-    papers = corpus.select_corpus(scan_works(spark, works_folder), keywords, id_digits)
+    works = scan_works(spark, works_folder, columns=corpus.PAPER_SOURCES)
+    papers = corpus.select_corpus(works, keywords, id_digits)
     return papers if store is None else store.replace(table, papers)
 
 

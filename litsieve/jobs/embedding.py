@@ -12,8 +12,8 @@ from litsieve.operators import embeddings
 from litsieve.operators.reshape import union_batches
 from litsieve.operators.sections import methods_and_tables
 from litsieve.primitives.joins import broadcast_if_small
-from litsieve.session import checkpointed, spread
-from litsieve.sources.store import Series, Store, instalments
+from litsieve.session import checkpointed, instalments, spread
+from litsieve.sources.store import Series, Store
 
 PAPERS_PER_INSTALMENT = 5_000_000
 

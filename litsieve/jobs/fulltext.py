@@ -6,9 +6,13 @@ from pyspark.sql import functions as F
 from litsieve.functions.vectors import DIMENSION
 from litsieve.operators import fulltext
 from litsieve.operators.fulltext import FULLTEXT_FOLDER, READING_LIST_HITS
+from litsieve.operators.pages import blocks_from_runs
+from litsieve.operators.reshape import union_batches
 from litsieve.schemas import LISTED_FILE
-from litsieve.sources.files import hadoop_path, list_files
-from litsieve.sources.store import Store
+from litsieve.session import checkpointed
+from litsieve.sources.files import BYTES_PER_LOAD, hadoop_path, in_loads, list_files
+from litsieve.sources.pdf import Extractor, plain_text_runs, read_runs
+from litsieve.sources.store import Series, Store
 
 
 def listing_of(spark: SparkSession, files: str | DataFrame) -> DataFrame:
@@ -56,3 +60,33 @@ def hits_with_fulltext(
     """Each question's reading list, given the full-text folder or its listing."""
     listing = listing_of(papers.sparkSession, files)
     return fulltext.hits_with_fulltext(papers, vectors, questions, listing, k, dimension)
+
+
+def parse_fulltext(
+    store: Store,
+    folder: str,
+    table: str = "doc_blocks",
+    parsed_elsewhere: DataFrame | None = None,
+    extract: Extractor = plain_text_runs,
+    bytes_per_load: int = BYTES_PER_LOAD,
+) -> DataFrame:
+    """Parse the PDFs of papers that have no blocks yet, and return all blocks parsed into the table.
+
+    Of several files of one paper the longest is read. The table grows by loads, so a stop costs at
+    most one. Files that give no text are listed in `<table>_failures` and tried again next time.
+    """
+    loads = Series(store.spark, store.folder(table), "load")
+    longest = F.max(F.struct("length", "path")).alias("file")
+    pending = fulltext.pdfs(list_files(store.spark, folder)).groupBy("uuid").agg(longest)
+    for parsed in (parsed_elsewhere, loads.read() if loads.numbers() else None):
+        if parsed is not None:
+            pending = pending.join(parsed.select("uuid").distinct(), "uuid", "left_anti")
+    pending = checkpointed(pending.select("uuid", "file.*"))
+
+    failures = []
+    for files in in_loads(pending, bytes_per_load):
+        runs = checkpointed(read_runs(files, folder, extract))
+        loads.write(blocks_from_runs(runs.where("problem IS NULL")))
+        failures.append(runs.select("path", "problem").dropna())
+    store.report(f"{table}_failures", union_batches(*failures))
+    return loads.read()

@@ -1,24 +1,21 @@
 """Loading registry dumps into works, and keeping stored works up to date."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litsieve.functions.records import publication_year
 from litsieve.operators import bibliography, quality, updates
 from litsieve.operators.authors import cap_authors, widen_authors
-from litsieve.operators.reshape import flatten_structs, standardize_headers
+from litsieve.operators.reshape import flatten_structs, standardize_headers, union_batches
 from litsieve.primitives.joins import broadcast_if_small, lookup
 from litsieve.schemas import WORK
 from litsieve.session import checkpointed
 from litsieve.sources import dump
-from litsieve.sources.files import list_files, read_texts, share_out, total_bytes
-from litsieve.sources.store import Series, Store, instalments
+from litsieve.sources.files import BYTES_PER_LOAD, in_loads, list_files, read_texts
+from litsieve.sources.store import Series, Store
 
 ROWS_PER_FILE = 1_000_000
 ROWS_PER_GROUP = 100_000
-BYTES_PER_LOAD = 1 << 40
 
 UNREADABLE_SHARDS = "unreadable_shards"
 
@@ -51,23 +48,22 @@ def ingest_works(
         loaded = loads.read(numbers).select(F.col("shard").alias("path")).distinct()
         return shards.join(loaded, "path", "left_anti")
 
-    def parsed(shards: DataFrame, size: int) -> DataFrame:
-        return dump.parse_shards(read_texts(share_out(shards, size), dump_folder, dump.SHARD_SUFFIX))
+    def parsed(shards: DataFrame) -> DataFrame:
+        return dump.parse_shards(read_texts(shards, dump_folder, dump.SHARD_SUFFIX))
 
-    shards = list_files(spark, dump_folder).where(dump.is_shard())
-    pending = checkpointed(without_rows(shards, earlier))
-    size = total_bytes(pending)
-    count = max(1, math.ceil(size / bytes_per_load))
-    sizes = file_sizes(rows_per_file, rows_per_group)
-    added = []
-    for part in instalments(pending, "path", count):
-        records = dump.records(parsed(part, size // count))
-        works = as_works(records.select(*WORK.names, F.col("path").alias("shard")), flatten_authors)
-        added.append(loads.write(works, options=sizes, properties=layout))
+    pending = without_rows(list_files(spark, dump_folder).where(dump.is_shard()), earlier)
+    sizes, barren = file_sizes(rows_per_file, rows_per_group), []
+    for shards in in_loads(checkpointed(pending), bytes_per_load):
+        records = dump.records(parsed(shards)).select(*WORK.names, F.col("path").alias("shard"))
+        if earlier and records.isEmpty():
+            barren.append(shards)
+            continue
+        load = loads.write(as_works(records, flatten_authors), options=sizes, properties=layout)
+        barren.append(without_rows(shards, [load]))
 
     # Only the few shards that gave no rows are read again, to tell the broken from the empty.
-    barren = parsed(without_rows(pending, added), size // count)
-    ingest_reports(spark, output_folder).report(UNREADABLE_SHARDS, dump.unreadable(barren))
+    broken = dump.unreadable(parsed(union_batches(*barren)))
+    ingest_reports(spark, output_folder).report(UNREADABLE_SHARDS, broken)
     return loads.read()
 
 

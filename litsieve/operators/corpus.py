@@ -12,6 +12,7 @@ from litsieve.operators.questions import KeywordMatcher
 from litsieve.primitives.joins import lookup
 from litsieve.primitives.ranking import ascending, sorted_evenly
 from litsieve.schemas import PAPER
+from litsieve.session import spread
 
 DEFAULT_KEYWORDS = ("adaptation", "mortality", "temperature")
 
@@ -60,7 +61,7 @@ def select_corpus(
 
 def corpora_by_question(works: DataFrame, questions: DataFrame) -> DataFrame:
     """Each question's corpus by its own `keywords`, all from one scan of the works."""
-    matches = KeywordMatcher(questions).match(filter_eligible(works, *PAPER_SOURCES))
+    matches = KeywordMatcher(questions).match(spread(filter_eligible(works, *PAPER_SOURCES)))
     return matches.select("question_id", *paper_columns())
 
 

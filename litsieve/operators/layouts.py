@@ -52,7 +52,9 @@ def conform(works: DataFrame, *names: str, keep: Sequence[str] = ()) -> DataFram
             return author_slot(value("author"), name)
         return F.lit(None).cast(WIDE[name])
 
-    return works.select(*[value(name).alias(name) for name in dict.fromkeys(names or WIDE)], *keep)
+    ready = {name for name, kind in works.dtypes if name in WIDE and kind == WIDE[name].simpleString()}
+    wanted = dict.fromkeys(names or WIDE)
+    return works.select(*[name if name in ready else value(name).alias(name) for name in wanted], *keep)
 
 
 def author_slot(authors: Column, name: str) -> Column:

@@ -33,10 +33,10 @@ def is_held_out() -> Column:
     return F.right("uuid", F.lit(1)).isin(*HELD_OUT_ENDINGS)
 
 
-def latest_labels(judgements: DataFrame, answer: str, held_out: bool) -> DataFrame:
-    """(uuid, label) with the latest non-null answer for each held-out or each training paper."""
+def latest_labels(judgements: DataFrame, answer: str) -> DataFrame:
+    """(uuid, label) with each paper's latest non-null answer."""
     return (
-        judgements.where(F.col(answer).isNotNull() & (is_held_out() == held_out))
+        judgements.where(F.col(answer).isNotNull())
         .groupBy("uuid")
         .agg(F.max_by(answer, F.struct("decided_at", "label_id")).alias("label"))
     )
@@ -50,7 +50,7 @@ def classify_topics(
     The model is the nearest class centre. It takes one pass, and wrong labels barely move it.
     """
     located = checkpointed(points(papers, vectors, dimension))
-    training = latest_labels(judgements, "topic", held_out=False).toDF("uuid", "topic")
+    training = latest_labels(judgements, "topic").where(~is_held_out()).toDF("uuid", "topic")
     centres = topic_centres(located.join(training, "uuid"), dimension)
     return located.join(closest_centre(located, centres, dimension), "uuid", "left").select(
         "uuid", is_held_out().alias("held_out"), "topic"
@@ -59,7 +59,7 @@ def classify_topics(
 
 def topic_accuracy(predictions: DataFrame, judgements: DataFrame) -> DataFrame:
     """One row with the number of labelled held-out papers and the accuracy on them."""
-    tested = predictions.join(latest_labels(judgements, "topic", held_out=True), "uuid")
+    tested = predictions.join(latest_labels(judgements, "topic").where(is_held_out()), "uuid")
     correct = F.col("topic").eqNullSafe(F.col("label")).cast("int")
     return tested.agg(F.count("*").alias("n_held_out"), F.avg(correct).alias("accuracy"))
 
@@ -74,7 +74,7 @@ def screen_for_causal_evidence(papers: DataFrame, judgements: DataFrame) -> Data
     terms = F.concat(distinct_terms("abstract"), F.coalesce(wording, F.array()))
     texts = checkpointed(
         least_abstracts(papers)
-        .join(latest_labels(judgements, "causal", held_out=False), "uuid", "left")
+        .join(latest_labels(judgements, "causal").where(~is_held_out()), "uuid", "left")
         .select("uuid", terms.alias("terms"), F.col("label").cast("double"))
     )
     training = texts.dropna(subset="label")
@@ -93,7 +93,7 @@ def screen_for_causal_evidence(papers: DataFrame, judgements: DataFrame) -> Data
 
 def screening_auc(scores: DataFrame, judgements: DataFrame) -> DataFrame:
     """One row with the held-out papers of each class and the area under the ROC curve on them."""
-    labels = latest_labels(judgements, "causal", held_out=True)
+    labels = latest_labels(judgements, "causal").where(is_held_out())
     tested = checkpointed(
         scores.dropna().join(labels, "uuid").select("score", F.col("label").cast("double"))
     )

@@ -1,14 +1,23 @@
 """Matching abstracts against the keyword lists of many questions at once."""
 
+import re
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from litsieve.functions.text import KEYWORD_FLAGS, has_all_keywords
+from litsieve.functions.text import KEYWORD_FLAGS, has_keyword
 from litsieve.primitives.panel import TILE, Panel
 
 # The most questions whose patterns are written into the plan, where each is compiled only once.
 MAX_INLINE_QUESTIONS = 256
 
+# A keyword that is only ASCII words, or a choice between such.
+_PLAIN_WORDS = re.compile(r"[A-Za-z0-9 '|-]*")
+# The letters beyond ASCII that a pattern takes for ASCII ones, but `lower` does not.
+_ODD_CASES = {"İ": "i", "ı": "i", "ſ": "s"}
+
 
 class KeywordMatcher:
     """The `keywords` of a table of questions.
@@ -30,12 +39,16 @@ class KeywordMatcher:
         if self._panel.members is None:
             return self._match_in_tiles(rows)
         matched = [
-            F.when(has_all_keywords("abstract", question["keywords"]), question["question_id"])
-            for question in self._panel.members.to_pylist()
+            F.when(reduce(and_, map(_occurs, keywords), F.lit(True)), question_id)
+            for question_id, keywords in zip(*self._panel.members.to_pydict().values())
         ]
         id_type = self._panel.frame.schema["question_id"].dataType.simpleString()
-        ids = F.array(*matched).cast(f"array<{id_type}>")
-        return rows.withColumn("question_id", F.explode(ids)).dropna(subset="question_id")
+        return (
+            rows.withColumn("_folded", _folded("abstract"))
+            .withColumn("question_id", F.explode(F.array(*matched).cast(f"array<{id_type}>")))
+            .dropna(subset="question_id")
+            .drop("_folded")
+        )
 
     def _match_in_tiles(self, rows: DataFrame) -> DataFrame:
         slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -44,6 +57,19 @@ class KeywordMatcher:
         return tiled_rows.join(questions, TILE).where(matches).select(*rows.columns, "question_id")
 
 
+def _folded(text: str) -> Column:
+    for letter, plain in _ODD_CASES.items():
+        text = F.replace(text, F.lit(letter), F.lit(plain))
+    return F.lower(text)
+
+
+def _occurs(keyword: str) -> Column:
+    """As `has_keyword`. Plain words are sought in the folded text, which is much faster."""
+    if not _PLAIN_WORDS.fullmatch(keyword):
+        return has_keyword("abstract", keyword)
+    return reduce(or_, [F.contains("_folded", F.lit(word)) for word in keyword.lower().split("|")])
+
+
 def _pattern(keyword: Column) -> Column:
     return F.concat(F.lit(KEYWORD_FLAGS), keyword)
 

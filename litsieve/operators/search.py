@@ -17,7 +17,7 @@ from litsieve.operators.questions import KeywordMatcher
 from litsieve.primitives.joins import broadcast_if_small, lookup
 from litsieve.primitives.ranking import ascending, numbered, top_per_group
 from litsieve.primitives.scoring import Scorer
-from litsieve.session import spread
+from litsieve.session import checkpointed, spread
 
 TOP_HITS = 30
 HIT_COLUMNS = ("uuid", "title", "first_author", "year")
@@ -42,7 +42,8 @@ def semantic_search(
 
     A vector that is not usable has a null cosine and ranks last.
     """
-    scores = Scorer(questions, "question_id", dimension).all_scores(by_uuid(vectors))
+    # The sort reads its input twice, which should not mean scoring the vectors twice.
+    scores = checkpointed(Scorer(questions, "question_id", dimension).all_scores(by_uuid(vectors)))
     return rank_all(papers.join(scores, "uuid").select(*HIT_COLUMNS, F.inline("scores")))
 
 
@@ -128,7 +129,7 @@ def filtered_search(
 ) -> DataFrame:
     """Each question's `k` best papers among those that match all its keywords."""
     scorer = Scorer(questions, "question_id", dimension)
-    matches = KeywordMatcher(questions).match(papers.select("uuid", "abstract"))
+    matches = KeywordMatcher(questions).match(spread(papers.select("uuid", "abstract")))
     candidates = matches.select("question_id", "uuid").distinct()
     scored = scorer.all_scores(by_uuid(vectors)).join(candidates, "uuid")
     return best_papers(scored.withColumn("cos_sim", scorer.score_of(F.col("question_id"))), k)

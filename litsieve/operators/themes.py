@@ -1,35 +1,90 @@
-"""Discovering themes in abstracts without labels."""
+"""Discovering themes in abstracts without labels.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+The model is probabilistic latent semantic analysis, fitted by expectation maximisation. Every step
+passes over all documents: tasks infer each document's mixture of themes and add up which theme
+explains which term. Terms are weighted by rarity, or the themes would be stock phrases.
+"""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from litsieve.functions.text import distinct_terms
+from litsieve.primitives.sums import summed_matrix
 from litsieve.session import checkpointed, spread
 
+# The vocabulary is the terms in at least this many documents and in at most half of them.
 MIN_DOCUMENTS = 3
-MAX_MODEL_TERMS = 1 << 17
+# The size of the broadcast model. Of a larger vocabulary, it holds the most widespread terms.
+MAX_MODEL_TERMS = 1 << 18
+
+RARITY_POWER = 1.5
+SMOOTHING = 0.01
+MIXTURE_STEPS = 8
+SEED = 42
 
 _THEMES = "topic int, rank int, term string, weight double"
 
 
-def abstract_topic_model(papers: DataFrame, n_topics: int = 12, n_terms: int = 10) -> DataFrame:
-    """(topic, rank, term, weight) with the leading terms of each theme of an LDA model."""
+def abstract_topic_model(
+    papers: DataFrame, n_topics: int = 12, n_terms: int = 10, steps: int = 8
+) -> DataFrame:
+    """(topic, rank, term, weight) with the leading terms of each theme of the distinct abstracts.
+
+    There are no rows if the vocabulary has fewer than `n_terms` terms.
+    """
+    spark = papers.sparkSession
     abstracts = spread(checkpointed(papers.select("abstract").dropna().distinct()))
     documents = checkpointed(abstracts.select(distinct_terms("abstract").alias("terms")))
     n_documents = documents.count()
-    usable = (
+    vocabulary = (
         documents.select(F.explode("terms").alias("term"))
         .groupBy("term")
         .count()
         .where(F.col("count").between(MIN_DOCUMENTS, n_documents / 2))
         .orderBy(F.desc("count"), "term")
+        .limit(MAX_MODEL_TERMS)
+        .toArrow()
     )
-    vocabulary = [row.term for row in usable.take(MAX_MODEL_TERMS)]
-    if len(vocabulary) < n_terms:
-        return papers.sparkSession.createDataFrame([], _THEMES)
-    counts = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(documents)
-    model = LDA(k=n_topics, maxIter=15, subsamplingRate=min(1.0, max(0.1, 1000 / n_documents)), learningOffset=1.0, seed=42).fit(counts)
-    themes = model.describeTopics(n_terms).collect()
-    return papers.sparkSession.createDataFrame([(t.topic, r + 1, vocabulary[i], w) for t in themes for r, (i, w) in enumerate(zip(t.termIndices, t.termWeights))], _THEMES)
+    if vocabulary.num_rows < n_terms:
+        return spark.createDataFrame([], _THEMES)
+
+    terms, counts = vocabulary["term"].combine_chunks(), vocabulary["count"].to_numpy()
+    rarity = np.log(n_documents / counts) ** RARITY_POWER
+    noise = np.random.default_rng(SEED).exponential(size=(len(terms), n_topics))
+    mass = noise * (counts * rarity)[:, None]
+    for _ in range(steps):
+        mass = _explained(documents, terms, rarity, mass / mass.sum(axis=0)) + SMOOTHING
+
+    leaders = [
+        (topic, rank, terms[term].as_py(), float(shares[term]))
+        for topic, shares in enumerate((mass / mass.sum(axis=0)).T)
+        for rank, term in enumerate(np.argsort(-shares, kind="stable")[:n_terms], start=1)
+    ]
+    return spark.createDataFrame(leaders, _THEMES)
+
+
+def _explained(
+    documents: DataFrame, terms: pa.Array, rarity: np.ndarray, themes: np.ndarray
+) -> np.ndarray:
+    """For each term and theme, the weight of the term's occurrences that the theme explains."""
+    model = documents.sparkSession.sparkContext.broadcast((terms, rarity, themes))
+
+    def explain(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        vocabulary, weights, shares = model.value
+        found = pc.index_in(batch["terms"].flatten(), vocabulary)
+        term = found.drop_null().to_numpy()
+        document = pc.list_parent_indices(batch["terms"]).filter(found.is_valid()).to_numpy()
+        _, starts, lengths = np.unique(document, return_index=True, return_counts=True)
+        prior, weight = shares[term], weights[term, None]
+        credit = prior * weight / prior.sum(axis=1, keepdims=True)
+        for _ in range(MIXTURE_STEPS):
+            credit = prior * np.repeat(np.add.reduceat(credit, starts), lengths, axis=0)
+            credit *= weight / credit.sum(axis=1, keepdims=True)
+        return term, credit
+
+    explained = summed_matrix(documents, explain, themes.shape)
+    model.unpersist()
+    return explained

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from litsieve.encoders import HashingEncoder
 from litsieve.jobs import embedding
 from litsieve.jobs import fulltext as jobs
-from litsieve.operators import fulltext, retrieval, sections
+from litsieve.operators import fulltext, retrieval, sections, synthesis
 from litsieve.operators.search import top_hits
 from litsieve.plans.search import SEARCH_TABLES
 from litsieve.plans.tables import table, tables
@@ -70,3 +70,20 @@ def passage_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
         papers, vectors, questions, fulltext.READING_LIST_HITS, among=fulltext.pdfs(files)
     )
     return retrieval.passage_retrieval(blocks, hits, questions, HashingEncoder())
+
+
+def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each question answered by quotations from its best passages, with citations."""
+    papers, questions = tables(spark, data_dir, "papers", "questions")
+    passages = passage_retrieval(spark, data_dir)
+    return synthesis.answer_questions(passages, papers, questions, HashingEncoder())
+
+
+def evidence_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each topic and subject, how many full texts report each direction of effect."""
+    return synthesis.evidence_table(*tables(spark, data_dir, "papers", "doc_blocks", "paper_labels"))
+
+
+def evidence_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each topic, where the collected full texts agree and where they differ."""
+    return synthesis.evidence_summary(evidence_table(spark, data_dir))

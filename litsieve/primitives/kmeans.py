@@ -81,7 +81,7 @@ def _step(
             gain = np.einsum("ij,ij->i", units, change)
         return group, np.column_stack([units, np.ones(len(units)), gain > MOVE_MARGIN])
 
-    sums = summed_matrix(cloud.rows, membership, (len(anchors), dimension + 2))
+    sums = summed_matrix(cloud.rows, membership, (len(anchors), dimension + 2), len(anchors))
     shared.unpersist()
     centres = np.nan_to_num(normalised(sums[:, :dimension]))
     return Grouping(anchors, centres, sums[:, -2].astype(np.int64)), sums[:, -1].sum()

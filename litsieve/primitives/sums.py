@@ -21,13 +21,15 @@ def sums_by_name(rows: DataFrame, contribute: Contribution) -> DataFrame:
     return _fold(partial.repartition("key"), _unpack, "string")
 
 
-def summed_matrix(rows: DataFrame, contribute: Contribution, shape: tuple[int, int]) -> np.ndarray:
+def summed_matrix(
+    rows: DataFrame, contribute: Contribution, shape: tuple[int, int], partners: int = 1
+) -> np.ndarray:
     """The matrix whose row i is the sum of all contributions with key i.
 
     `rows` should be checkpointed. The tasks' sums are merged by a shuffle first, unless all of
-    them together are small.
+    them together are small. `partners` is the number of vectors that each row is scored against.
     """
-    sums = _fold(rows, contribute, "long", partners=max(shape))
+    sums = _fold(rows, contribute, "long", partners)
     if rows.rdd.getNumPartitions() * shape[0] * shape[1] * 8 > MAX_COLLECTED_BYTES:
         sums = _fold(sums.repartition("key"), _unpack, "long")
     matrix, collected = np.zeros(shape), sums.toArrow()

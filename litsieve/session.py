@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -54,3 +56,9 @@ def spread(scan: DataFrame) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
+def instalments(work: DataFrame, key: str, count: int) -> Iterator[DataFrame]:
+    """Divide work into `count` parts that together are all of it, to be saved one by one."""
+    for part in range(count):
+        yield work if count == 1 else work.where(F.pmod(F.xxhash64(key), F.lit(count)) == part)

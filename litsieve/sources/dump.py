@@ -43,7 +43,7 @@ def parse_shards(files: DataFrame) -> DataFrame:
     exploded = parsed.withColumn("status", status).select(
         "path", "modified_at", "status", F.posexplode_outer("items").alias("position", "record")
     )
-    return exploded.select(*PROVENANCE, "status", *map(_stored_field, WORK.names))
+    return exploded.selectExpr(*PROVENANCE, "status", *map(_stored_field, WORK.names))
 
 
 def is_shard() -> Column:
@@ -107,8 +107,8 @@ def _as_sent(stored: DataType, name: str = "") -> DataType:
     return ArrayType(stored) if name in _LISTED_FIELDS else stored
 
 
-def _stored_field(name: str) -> Column:
-    sent = F.col("record")[_sent_key(name)]
-    value = first_element(sent) if name in _LISTED_FIELDS else sent
-    stored = WORK[name].dataType
-    return (value if _as_sent(stored) == stored else value.cast(stored)).alias(name)
+def _stored_field(name: str) -> str:
+    """The SQL for a field of `record`. The cast gives nested fields their stored names."""
+    sent = f"record.`{_sent_key(name)}`"
+    value = f"get({sent}, 0)" if name in _LISTED_FIELDS else sent
+    return f"CAST({value} AS {WORK[name].dataType.simpleString()}) AS {name}"

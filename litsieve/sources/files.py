@@ -18,9 +18,11 @@ import pyarrow.fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litsieve.session import checkpointed
+from litsieve.session import checkpointed, instalments
 from litsieve.schemas import TEXT_FILE
 
+# How much input a job saves at a time, a task reads, and a task holds in memory.
+BYTES_PER_LOAD = 1 << 40
 BYTES_PER_TASK = 256 << 20
 BYTES_PER_BATCH = 16 << 20
 
@@ -80,15 +82,13 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def total_bytes(listing: DataFrame) -> int:
-    """The size of all listed files together."""
-    return listing.agg(F.sum("length")).first()[0] or 0
-
-
-def share_out(listing: DataFrame, size: int) -> DataFrame:
-    """Partition a listing of `size` bytes in all so that each task has a fair amount to read."""
+def in_loads(listing: DataFrame, bytes_per_load: float = math.inf) -> list[DataFrame]:
+    """Divide a checkpointed listing into loads, each partitioned for its files to be read."""
+    size = listing.agg(F.sum("length")).first()[0] or 0
+    count = max(1, math.ceil(size / bytes_per_load))
     cores = listing.sparkSession.sparkContext.defaultParallelism
-    return listing.repartition(max(cores, math.ceil(size / BYTES_PER_TASK)), "path")
+    tasks = max(cores, math.ceil(size / count / BYTES_PER_TASK))
+    return [load.repartition(tasks, "path") for load in instalments(listing, "path", count)]
 
 
 def read_texts(listing: DataFrame, folder: str, suffix: str) -> DataFrame:
@@ -137,8 +137,8 @@ def text_files(spark: SparkSession, source: str | DataFrame, suffix: str = "") -
             [location.getName(), status.getModificationTime()],
         )
         return read_texts(listing, location.getParent().toString(), suffix)
-    listing = checkpointed(list_files(spark, source))
-    return read_texts(share_out(listing, total_bytes(listing)), source, suffix)
+    [listing] = in_loads(checkpointed(list_files(spark, source)))
+    return read_texts(listing, source, suffix)
 
 
 def _expand(

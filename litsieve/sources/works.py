@@ -1,7 +1,7 @@
 """Stored works: Parquet files that may differ in layout, columns and types."""
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -17,8 +17,8 @@ from litsieve.sources.files import Folder, hadoop_path, list_files
 MAX_SCHEMAS = 1000
 
 
-def scan_works(spark: SparkSession, *paths: str) -> DataFrame:
-    """Read Parquet files and folders of works as one table in the wide layout.
+def scan_works(spark: SparkSession, *paths: str, columns: Sequence[str] = ()) -> DataFrame:
+    """Read Parquet files and folders of works as one table: the wide layout, or its `columns`.
 
     Spark can merge files that differ in columns but not files that differ in types. Files are
     therefore grouped by schema, and each group is read and conformed by itself. Filters and column
@@ -27,7 +27,7 @@ def scan_works(spark: SparkSession, *paths: str) -> DataFrame:
     scans = [scan for path in paths for scan in _uniform_scans(spark, path)]
     if not scans:
         raise FileNotFoundError(f"no Parquet files in {', '.join(paths)}")
-    return union_batches(*map(conform, scans))
+    return union_batches(*[conform(scan, *columns) for scan in scans])
 
 
 def _uniform_scans(spark: SparkSession, path: str) -> list[DataFrame]:
