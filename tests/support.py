@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -109,3 +110,15 @@ def _same(got, wanted) -> bool:
     if isinstance(got, list | tuple) and isinstance(wanted, list | tuple):
         return len(got) == len(wanted) and all(map(_same, got, wanted))
     return False
+
+
+def stored(folder: str, name: str, *columns: str) -> list[tuple]:
+    """Some columns of a table, read without Spark."""
+    table = pq.read_table(f"{folder}/{name}.parquet", columns=list(columns))
+    return list(zip(*table.to_pydict().values()))
+
+
+def stored_points(folder: str, entries: str = "papers", vectors: str = "paper_vectors"):
+    """`unit_points` of a table and its vector table."""
+    ids = [key for (key,) in stored(folder, entries, "uuid")]
+    return unit_points(ids, stored(folder, vectors, "id", "embeddings"))
