@@ -5,7 +5,7 @@
 - wide: flat, plus `given_k`, `family_k` and `affiliation_k` for the first four authors.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ SLOTS = {
 WIDE = FLAT | SLOTS
 
 
-def conform(works: DataFrame, *names: str, keep: Sequence[str] = ()) -> DataFrame:
+def conform(works: DataFrame, *names: str, keep: Iterable[str] = ()) -> DataFrame:
     """The named columns of the wide layout, by default all, out of works in any layout.
 
     Stored values win. `year` is derived where it is not stored, and the author columns where none

@@ -22,10 +22,15 @@ _DESCRIPTION = "_description.json"
 
 
 class Series:
-    """The finished folders `<root>/<label>=<number>`, each with its schema and properties."""
+    """The finished folders `<root>/<label>=<number>`, each with its schema and properties.
 
-    def __init__(self, spark: SparkSession, root: str, label: str):
-        self.spark, self.root, self.label = spark, root.rstrip("/"), label
+    A series that is given a schema reads as empty until its first folder is written.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, label: str, schema: StructType | None = None
+    ):
+        self.spark, self.root, self.label, self._schema = spark, root.rstrip("/"), label, schema
         self._filesystem, self._root = hadoop_path(spark, root)
 
     def numbers(self) -> list[int]:
@@ -71,6 +76,8 @@ class Series:
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of these folders, by default of all."""
         numbers = self.numbers() if numbers is None else numbers
+        if not numbers and self._schema:
+            return self.spark.createDataFrame([], self._schema)
         if not numbers:
             raise FileNotFoundError(f"nothing has been written to {self.root}")
         schema = StructType.fromJson(self._description(numbers[-1])["schema"])

@@ -8,6 +8,7 @@ from litsieve.functions.records import paper_id
 from litsieve.operators.corpus import filter_eligible
 from litsieve.operators.questions import KeywordMatcher
 from litsieve.primitives.joins import broadcast_if_small
+from litsieve.schemas import LONG, TEXT, struct
 from litsieve.sources import dump
 from litsieve.sources.store import Series, Store
 from litsieve.streaming.common import (
@@ -19,6 +20,7 @@ from litsieve.streaming.common import (
 )
 
 _ALERT = ["question_id", "doi"]
+_SCHEMA = struct(question_id=LONG, doi=TEXT, uuid=TEXT)
 
 
 def stream_alerts(
@@ -61,4 +63,4 @@ def sent_alerts(store: Store, table: str = "alerts") -> DataFrame:
 
 
 def _alerts(store: Store, table: str) -> Series:
-    return Series(store.spark, store.folder(table), "batch")
+    return Series(store.spark, store.folder(table), "batch", _SCHEMA)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from litsieve.schemas import INSTANT, TEXT, struct
 from litsieve.sources.dump import SHARD_SUFFIX, parse_shards
 from litsieve.sources.files import decode_texts, hadoop_path
 from litsieve.sources.store import Series, Store, warn_about
@@ -77,7 +78,8 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
 
 def unreadable_shards(store: Store, table: str) -> Series:
     """The shards (path, modified_at) that the stream into a table could not read, batch by batch."""
-    return Series(store.spark, f"{store.folder(table)}/_unreadable_shards", "batch")
+    folder = f"{store.folder(table)}/_unreadable_shards"
+    return Series(store.spark, folder, "batch", struct(path=TEXT, modified_at=INSTANT))
 
 
 def report_unreadable(store: Store, table: str, shards: DataFrame, batch_id: int) -> None:

@@ -15,6 +15,7 @@ from litsieve.functions.text import has_all_keywords
 from litsieve.operators.corpus import PAPER_SOURCES, is_eligible, paper_columns
 from litsieve.operators.layouts import conform
 from litsieve.operators.updates import latest_per_doi
+from litsieve.schemas import PAPER, TEXT, VECTOR, struct
 from litsieve.sources import dump
 from litsieve.sources.store import Store
 from litsieve.streaming.common import (
@@ -26,6 +27,8 @@ from litsieve.streaming.common import (
 )
 from litsieve.streaming.upserts import UpsertTable
 
+_SCHEMA = struct(doi=TEXT, **dump.PROVENANCE, paper=PAPER, embeddings=VECTOR)
+
 
 def stream_corpus(
     store: Store,
@@ -64,7 +67,7 @@ def current_vectors(store: Store, table: str = "live_papers") -> DataFrame:
 
 
 def _table(store: Store, table: str) -> UpsertTable:
-    return UpsertTable(store, table, "doi", latest_per_doi)
+    return UpsertTable(store, table, _SCHEMA, "doi", latest_per_doi)
 
 
 def _members(store: Store, table: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from litsieve.primitives.joins import broadcast_if_small
 from litsieve.sources.store import Series, Store
@@ -17,10 +18,17 @@ class UpsertTable:
     A batch writes only its own rows; now and then they are folded into a new snapshot.
     """
 
-    def __init__(self, store: Store, name: str, key: str, merge: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self,
+        store: Store,
+        name: str,
+        schema: StructType,
+        key: str,
+        merge: Callable[[DataFrame], DataFrame],
+    ):
         self._key, self._merge = key, merge
         self._snapshots = Series(store.spark, f"{store.folder(name)}/snapshots", "through_batch")
-        self._changes = Series(store.spark, f"{store.folder(name)}/changes", "batch")
+        self._changes = Series(store.spark, f"{store.folder(name)}/changes", "batch", schema)
 
     def upsert(self, merged_rows: DataFrame, batch_id: int) -> None:
         """Apply a batch with one row per key. A batch that was applied already changes nothing."""

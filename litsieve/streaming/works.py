@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from litsieve.operators.updates import latest_per_doi
+from litsieve.schemas import LONG, WORK, struct
 from litsieve.sources import dump
 from litsieve.sources.store import Store
 from litsieve.streaming.common import (
@@ -16,6 +18,8 @@ from litsieve.streaming.common import (
 )
 from litsieve.streaming.upserts import UpsertTable
 
+_SCHEMA = StructType([*WORK, *struct(**dump.PROVENANCE, n_received=LONG)])
+
 
 def stream_works(
     store: Store,
@@ -42,7 +46,7 @@ def current_works(store: Store, table: str = "live_works") -> DataFrame:
 
 
 def _table(store: Store, table: str) -> UpsertTable:
-    return UpsertTable(store, table, "doi", _merge)
+    return UpsertTable(store, table, _SCHEMA, "doi", _merge)
 
 
 def _merge(records: DataFrame) -> DataFrame:
