@@ -56,7 +56,7 @@ def doi_key(doi: ColumnOrName) -> Column:
 
 def title_key(title: ColumnOrName) -> Column:
     """A title's ASCII letters and digits, lower-cased; null if it has none."""
-    return F.nullif(ascii_lower(F.regexp_replace(title, "[^A-Za-z0-9]+", "")), F.lit(""))
+    return F.nullif(F.lower(F.regexp_replace(title, "[^A-Za-z0-9]+", "")), F.lit(""))
 
 
 def pdf_urls(links: ColumnOrName) -> Column:

@@ -41,7 +41,8 @@ _TERM_BYTES = bytes(byte if bytes([byte]).isalnum() else ord(" ") for byte in ra
 
 def ascii_lower(text: ColumnOrName) -> Column:
     """Lower-case A to Z only; `lower` would also fold 'İ' and the Kelvin sign into ASCII."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(letter_by_letter)
 
 
 def clean_abstract(raw: ColumnOrName) -> Column:

@@ -2,17 +2,17 @@
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from litsieve.functions import ColumnOrName, as_column
+from litsieve.primitives.matrices import SCORE_STEPS, unit_rows
 
 # The vector length of the default sentence model.
 DIMENSION = 768
 
-# Scores that agree to nine decimals are a tie, so summation order never decides a ranking.
-SCORE_STEPS = 1e9
-
 
 def comparable(score: ColumnOrName) -> Column:
     """A score as a sort key that ignores everything after the ninth decimal."""
@@ -52,13 +52,18 @@ def checked_vector(vector: ColumnOrName, dimension: int) -> Column:
 def cosine_similarity(left: ColumnOrName, right: ColumnOrName) -> Column:
     """The cosine of two vectors of one row, in double precision.
 
-    It is null if the lengths differ or either vector is zero or not finite. To compare many rows
-    with the same few vectors, `primitives.scoring` is much faster.
+    It is null if the lengths differ or either vector is zero or not finite. NumPy does this many
+    times faster than Spark's interpreted array lambdas.
     """
 
-    def dot(one: ColumnOrName, other: ColumnOrName) -> Column:
-        products = F.zip_with(one, other, lambda a, b: a.cast("double") * b)
-        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-
-    cosine = F.try_divide(dot(left, right), F.sqrt(dot(left, left) * dot(right, right)))
-    return F.nanvl(cosine, F.lit(None))
+    @F.arrow_udf("double")
+    def cosine(ones: pa.Array, others: pa.Array) -> pa.Array:
+        lengths = ones.value_lengths().fill_null(0).to_numpy()
+        cosines = np.full(len(ones), np.nan)
+        for length in np.unique(lengths[lengths > 0]):
+            rows = lengths == length
+            units = [unit_rows(side.filter(rows), length) for side in (ones, others)]
+            cosines[rows] = np.vecdot(*units)
+        return pa.array(cosines, from_pandas=True)
+
+    return cosine(left, right)

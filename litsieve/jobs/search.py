@@ -16,15 +16,15 @@ from litsieve.primitives.cloud import Cloud
 from litsieve.primitives.matrices import as_lists
 from litsieve.primitives.neighbours import TRIAL_QUERIES, TRIAL_SEED
 from litsieve.primitives.ranking import sorted_evenly, top_per_group
-from litsieve.primitives.regions import Regions
+from litsieve.primitives.regions import Reach, Regions
 from litsieve.primitives.scoring import Scorer
 from litsieve.session import checkpointed
 from litsieve.sources.store import Store
 
 # Questions lie further from papers than papers do from each other, so an index is tuned on a
-# deeper and stricter search among its own papers than questions will ask of it.
+# deeper search among its own papers than questions will ask of it, and uses no margin.
 TUNING_DEPTH = 100
-TUNING_RECALL = 0.99
+TUNING_RECALL = 0.98
 
 INDEX_ROWS_PER_GROUP = 2048
 
@@ -65,7 +65,7 @@ def build_index(
         "vectors_version": store.version(f"{index}_vectors"),
         "starts": regions.starts.tolist(),
         "sizes": regions.sizes(assigned).tolist(),
-        "visits": regions.visits_needed(assigned, trials, TUNING_DEPTH, TUNING_RECALL),
+        "visits": regions.reach_for(assigned, trials, TUNING_DEPTH, TUNING_RECALL).visits,
     }
     store.replace(index, store.spark.createDataFrame(cells), properties=description)
 
@@ -85,9 +85,8 @@ def search_index(
     cells = store.read(index).toArrow().sort_by("cell")
     regions = Regions(np.stack(cells["centre"].to_numpy()), np.array(description["starts"]))
     usable = questions.where(is_usable("embeddings", regions.dimension))
-    routes = regions.route(
-        usable.select("embeddings"), visits or description["visits"], np.array(description["sizes"]), k
-    )
+    reach, sizes = Reach(visits or description["visits"]), np.array(description["sizes"])
+    routes = regions.route(usable.select("embeddings"), reach, sizes, k)
     visited = np.flatnonzero(regions.sizes(routes.select(F.explode("regions").alias("region"))))
     vectors = store.versions(f"{index}_vectors").read([description["vectors_version"]])
     nearby = vectors.where(F.col("region").isin(visited.tolist())).drop("region")

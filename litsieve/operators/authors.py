@@ -91,7 +91,11 @@ def coauthor_groups(works: DataFrame) -> DataFrame:
         ),
     )
     bylines = conform(works, "author").select(F.array_compact(nodes).alias("byline"))
-    edges = bylines.withColumn("a", F.get("byline", 0)).select("a", F.explode("byline").alias("b"))
+    edges = (
+        bylines.withColumn("a", F.get("byline", 0))
+        .select("a", F.explode_outer("byline").alias("b"))
+        .dropna(subset="b")
+    )
 
     start, length = F.instr("node", ":") + 1, F.substring_index("node", ":", 1).cast("int")
     members = checkpointed(

@@ -17,12 +17,16 @@ from litsieve.primitives.joins import lookup
 
 def bibliography_match(bibliography: DataFrame, works: DataFrame) -> DataFrame:
     """Link each entry to a registry record by DOI, or else by a title that only one work has."""
-    records = conform(works, "doi", "title")
-    by_doi = records.groupBy(doi_key("doi").alias("doi_key")).agg(F.min("doi").alias("by_doi"))
-    by_title = (
-        records.select(title_key("title").alias("title_key"), "doi", ascii_lower("doi").alias("low"))
-        .groupBy("title_key")
-        .agg(F.min("doi").alias("by_title"), (F.min("low") == F.max("low")).alias("is_unique"))
+    # Keys that cannot be null spare the scan a null test that would compute them all over again.
+    records = conform(works, "doi", "title").select(
+        "doi",
+        ascii_lower("doi").alias("folded"),
+        F.coalesce(doi_key("doi"), F.lit("")).alias("doi_key"),
+        F.coalesce(title_key("title"), F.lit("")).alias("title_key"),
+    )
+    by_doi = records.groupBy("doi_key").agg(F.min("doi").alias("by_doi"))
+    by_title = records.groupBy("title_key").agg(
+        F.min("doi").alias("by_title"), (F.min("folded") == F.max("folded")).alias("is_unique")
     )
     entries = bibliography.select(
         "uuid",
@@ -69,20 +73,20 @@ def fill_missing_abstracts(works: DataFrame, bibliography: DataFrame) -> DataFra
     """The works in their own layout, with null abstracts taken from entries with the same DOI.
 
     `abstract_source` says where each abstract came from, and keeps saying so on a second run.
+    Works that have an abstract bypass the join.
     """
     offered = (
         bibliography.select(doi_key("doi").alias("doi_key"), "abstract")
         .dropna()
         .groupBy("doi_key")
-        .agg(F.min("abstract").alias("offered"))
-    )
-    source = F.when(F.col("abstract").isNotNull(), "registry").when(
-        F.col("offered").isNotNull(), "bibliography"
+        .agg(F.min("abstract").alias("abstract"))
     )
+    source = F.lit("registry")
     if "abstract_source" in works.columns:
         source = F.coalesce("abstract_source", source)
-    return (
-        lookup(works.withColumn("doi_key", doi_key("doi")), offered, "doi_key")
-        .withColumns({"abstract_source": source, "abstract": F.coalesce("abstract", "offered")})
-        .drop("doi_key", "offered")
+    complete = works.where(F.col("abstract").isNotNull()).withColumn("abstract_source", source)
+    lacking = works.where(F.col("abstract").isNull()).drop("abstract")
+    filled = lookup(lacking.withColumn("doi_key", doi_key("doi")), offered, "doi_key").withColumn(
+        "abstract_source", F.when(F.col("abstract").isNotNull(), "bibliography")
     )
+    return complete.unionByName(filled.drop("doi_key"))

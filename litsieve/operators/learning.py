@@ -85,7 +85,7 @@ def screen_for_causal_evidence(papers: DataFrame, judgements: DataFrame) -> Data
 
     vocabulary = sorted({_WORDING_TERM, *_telling_terms(training, n_all, n_causal)})
     encoder = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    model = LogisticRegression(regParam=0.02, tol=1e-3).fit(encoder.transform(training))
+    model = LogisticRegression(maxIter=15, regParam=0.02).fit(encoder.transform(training))
     return model.transform(encoder.transform(texts)).select(
         "uuid", held_out, vector_to_array("probability")[1].alias("score")
     )

@@ -14,7 +14,7 @@ from litsieve.operators.reshape import union_batches
 from litsieve.operators.topics import label_topics
 from litsieve.primitives.cloud import Cloud
 from litsieve.primitives.kmeans import SEED, rough_cells
-from litsieve.primitives.matrices import unit_rows
+from litsieve.primitives.matrices import top_columns, unit_rows
 from litsieve.primitives.sums import summed_matrix
 from litsieve.session import checkpointed
 
@@ -78,9 +78,9 @@ def neighbourhood_layout(cloud: Cloud) -> DataFrame:
 
     def place(units: np.ndarray) -> np.ndarray:
         distance = np.maximum(1 - units @ landmarks.T, 1e-12)
-        closest = distance.argsort(axis=1)[:, :LANDMARK_NEIGHBOURS]
+        closest = top_columns(-distance, LANDMARK_NEIGHBOURS)[1].reshape(len(units), -1)
         pull = np.take_along_axis(distance, closest, axis=1)[:, :, None] ** -2.0
-        home = closest[:, 0]
+        home = distance.argmin(axis=1)
         towards = sites[closest] - sites[home, None]
         towards /= np.maximum(np.linalg.norm(towards, axis=2, keepdims=True), 1e-12)
         lean = (pull * towards).sum(axis=1) / pull.sum(axis=1)

@@ -131,5 +131,5 @@ def filtered_search(
     scorer = Scorer(questions, "question_id", dimension)
     matches = KeywordMatcher(questions).match(spread(papers.select("uuid", "abstract")))
     candidates = matches.select("question_id", "uuid").distinct()
-    scored = scorer.all_scores(by_uuid(vectors)).join(candidates, "uuid")
+    scored = lookup(scorer.all_scores(by_uuid(vectors)), candidates, "uuid", "inner")
     return best_papers(scored.withColumn("cos_sim", scorer.score_of(F.col("question_id"))), k)

@@ -8,15 +8,15 @@ copies and count once.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from litsieve.primitives.running import running_count, running_max
+from litsieve.primitives.running import running_count, running_max, with_page
 
 METHODS_HEADING = "(?i)method"
 TABLE_TAG = "table"
 
 
 def distinct_blocks(blocks: DataFrame) -> DataFrame:
-    """The blocks without their copies."""
-    return blocks.dropDuplicates(["uuid", "pos"])
+    """The blocks without their copies, each with its `page`."""
+    return with_page(blocks.dropDuplicates(["uuid", "pos"]))
 
 
 def section_outline(blocks: DataFrame) -> DataFrame:
@@ -39,7 +39,9 @@ def section_blocks(blocks: DataFrame, heading_pattern: str | None = None) -> Dat
     depths = blocks.where(level.isNotNull() & wanted).select("uuid", level.alias("depth")).distinct()
     opens = (level == F.col("depth")) & wanted
     boundary = F.when(level <= F.col("depth"), F.struct("pos", opens.alias("opens")))
-    readings = distinct_blocks(blocks).join(depths, "uuid")
+    # Pages, not blocks, are joined on the document alone, so a huge document stays spread out.
+    pages = with_page(blocks).select("uuid", "page").distinct().join(depths, "uuid")
+    readings = distinct_blocks(blocks).join(pages, ["uuid", "page"])
     return (
         running_max(readings, ["uuid", "depth"], boundary, "boundary")
         .where("boundary.opens")

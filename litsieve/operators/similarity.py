@@ -118,7 +118,7 @@ def topic_clusters(
     def membership(embeddings: pa.Array) -> pa.Array:
         units = unit_rows(embeddings, dimension)
         cluster = nearest(units, grouping.anchors).astype(np.int32)
-        fit = np.einsum("ij,ij->i", units, grouping.centres[cluster])
+        fit = np.vecdot(units, grouping.centres[cluster])
         return pa.StructArray.from_arrays(
             [cluster, grouping.sizes[cluster], fit], ["cluster", "cluster_size", "cos_sim"]
         )

@@ -70,7 +70,9 @@ def _explained(
     documents: DataFrame, terms: pa.Array, rarity: np.ndarray, themes: np.ndarray
 ) -> np.ndarray:
     """For each term and theme, the weight of the term's occurrences that the theme explains."""
-    model = documents.sparkSession.sparkContext.broadcast((terms, rarity, themes))
+    model = documents.sparkSession.sparkContext.broadcast(
+        (terms, rarity.astype(np.float32), np.ascontiguousarray(themes.T, np.float32))
+    )
 
     def explain(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         vocabulary, weights, shares = model.value
@@ -78,12 +80,14 @@ def _explained(
         term = found.drop_null().to_numpy()
         document = pc.list_parent_indices(batch["terms"]).filter(found.is_valid()).to_numpy()
         _, starts, lengths = np.unique(document, return_index=True, return_counts=True)
-        prior, weight = shares[term], weights[term, None]
-        credit = prior * weight / prior.sum(axis=1, keepdims=True)
+        prior, weight = shares.take(term, axis=1), weights[term]
+        credit = prior * (weight / prior.sum(axis=0))
         for _ in range(MIXTURE_STEPS):
-            credit = prior * np.repeat(np.add.reduceat(credit, starts), lengths, axis=0)
-            credit *= weight / credit.sum(axis=1, keepdims=True)
-        return term, credit
+            credit = np.repeat(np.add.reduceat(credit, starts, axis=1) + SMOOTHING, lengths, axis=1)
+            credit *= prior
+            credit *= weight / credit.sum(axis=0)
+        seen, place = np.unique(term, return_inverse=True)
+        return seen, np.column_stack([np.bincount(place, own) for own in credit])
 
     explained = summed_matrix(documents, explain, themes.shape)
     model.unpersist()

@@ -26,7 +26,7 @@ def embed_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def save_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vectors of the bibliography's titles, checked for length and stored."""
-    encoder, entries = HashingEncoder(), table(spark, data_dir, "bibliography")
+    encoder, entries = HashingEncoder(), spread(table(spark, data_dir, "bibliography"))
     encoded = embeddings.embed_abstracts(entries, encoder, abstract="title")
     return jobs.save_embeddings(Store.scratch(spark), "titles", encoded, encoder)
 

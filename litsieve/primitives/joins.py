@@ -12,13 +12,15 @@ _ALL_PARTITIONS = 1 << 20
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | list[str] | list[Column], how: str = "left"
 ) -> DataFrame:
-    """Join rows, among which one key may be very frequent, to a table grouped by that key.
+    """Join rows, among which one key may be very frequent, to a table with few rows per key.
 
-    Adaptive execution splits a hot key only if both sides come straight from a shuffle, and a
-    grouped table normally skips that shuffle. `coalesce` merges nothing here; it makes Spark
-    forget the grouping, so that the split applies. Broadcasting a small table is unaffected.
+    Adaptive execution splits a hot key over many tasks, but not if the join inherits its
+    partitioning from a grouping before it or hands it on to one after it. `coalesce` merges nothing
+    here; it makes Spark forget the partitioning, so that the split always applies. Broadcasting a
+    small table is unaffected.
     """
-    return rows.join(table.coalesce(_ALL_PARTITIONS), on, how)
+    rows, table = rows.coalesce(_ALL_PARTITIONS), table.coalesce(_ALL_PARTITIONS)
+    return rows.join(table, on, how).coalesce(_ALL_PARTITIONS)
 
 
 def broadcast_if_small(narrow: DataFrame, at_most_rows: int) -> DataFrame:

@@ -10,9 +10,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from litsieve.functions.vectors import SCORE_STEPS
 from litsieve.primitives.cloud import Cloud
-from litsieve.primitives.matrices import normalised, sum_rows, unit_rows
+from litsieve.primitives.matrices import SCORE_STEPS, normalised, sum_rows, unit_rows
 from litsieve.primitives.sums import summed_matrix
 
 SEED = 42
@@ -38,14 +37,15 @@ class Grouping:
 
 def nearest(units: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     """The index of each row's closest anchor. Ties go to the first, so equal rows agree."""
-    return np.rint(units @ anchors.T * SCORE_STEPS).argmax(axis=1)
+    scores = units.astype(anchors.dtype, copy=False) @ anchors.T
+    return np.rint(scores * SCORE_STEPS).argmax(axis=1)
 
 
 def rough_cells(cloud: Cloud, count: int, steps: int = 2) -> tuple[np.ndarray, np.ndarray]:
     """The centres and sizes of up to `count` cells that follow the density of a non-empty cloud."""
     centres = cloud.draw(count, SEED)
     for _ in range(steps):
-        grouping, _ = _step(cloud, centres)
+        grouping, _ = _step(cloud, centres.astype(np.float32))
         centres, sizes = grouping.centres[grouping.sizes > 0], grouping.sizes[grouping.sizes > 0]
     return centres, sizes
 
@@ -78,7 +78,7 @@ def _step(
         gain = np.zeros(len(units))
         if earlier is not None:
             change = shared.value[group] - shared.value[nearest(units, earlier)]
-            gain = np.einsum("ij,ij->i", units, change)
+            gain = np.vecdot(units, change)
         return group, np.column_stack([units, np.ones(len(units)), gain > MOVE_MARGIN])
 
     sums = summed_matrix(cloud.rows, membership, (len(anchors), dimension + 2), len(anchors))

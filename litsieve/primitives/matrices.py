@@ -6,9 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from litsieve.functions.vectors import SCORE_STEPS
+# Scores that agree to nine decimals are a tie, so summation order never decides a ranking.
+SCORE_STEPS = 1e9
 
-# The most scores a task holds at once: 32 MB of doubles.
+# The most rows and scores that a task works on at once.
+MAX_ROWS = 1024
 MAX_SCORES = 4_000_000
 
 
@@ -23,24 +25,28 @@ def even_lists(values: pa.Array, rows: int, width: int) -> pa.ListArray:
 
 
 def normalised(matrix: np.ndarray) -> np.ndarray:
-    """The rows scaled to length 1. Rows that are zero or not finite become all NaN."""
-    norms = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
+    """The rows as doubles scaled to length 1. Rows that are zero or not finite become all NaN."""
+    units = matrix.astype(np.float64)
+    norms = np.sqrt(np.vecdot(units, units))
     norms[(norms == 0) | ~np.isfinite(norms)] = np.nan
-    return matrix / norms[:, None]
+    units /= norms[:, None]
+    return units
 
 
 def unit_rows(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
     """A vector column as doubles scaled to length 1, with a NaN row for each unusable vector."""
-    fits = pc.equal(pc.list_value_length(vectors), dimension).fill_null(False)
-    entries = pc.list_flatten(vectors.filter(fits)).to_numpy(zero_copy_only=False)
-    matrix = np.zeros((len(vectors), dimension))
-    matrix[fits.to_numpy(zero_copy_only=False)] = entries.reshape(-1, dimension)
-    return normalised(matrix)
-
-
-def in_chunks(batches: Iterable[pa.RecordBatch], partners: int) -> Iterator[pa.RecordBatch]:
-    """Slice batches so that scoring one slice against `partners` vectors fits in memory."""
-    rows = max(1, MAX_SCORES // max(1, partners))
+    fits = pc.list_value_length(vectors).to_numpy(zero_copy_only=False) == dimension
+    if fits.all():
+        entries = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
+        return normalised(entries.reshape(len(vectors), dimension))
+    units = np.full((len(vectors), dimension), np.nan)
+    units[fits] = unit_rows(vectors.filter(fits), dimension)
+    return units
+
+
+def in_chunks(batches: Iterable[pa.RecordBatch], partners: int = 1) -> Iterator[pa.RecordBatch]:
+    """Slice batches so that a slice and its scores against `partners` vectors stay small."""
+    rows = int(np.clip(MAX_SCORES // max(1, partners), 1, MAX_ROWS))
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
@@ -59,6 +65,10 @@ def top_columns(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The row and column indices of each row's `k` best cosines; ties go to the earlier column."""
     height, width = scores.shape
     k = min(k, width)
-    keys = np.floor(scores * SCORE_STEPS + 0.5) * -width + np.arange(width)
-    columns = np.mod(np.partition(keys, k - 1, axis=1)[:, :k], width).astype(np.int64)
+    # One exact number holds both the rounded score and the column, so one partition does it all.
+    keys = np.rint(scores * SCORE_STEPS)
+    keys *= -width
+    keys += np.arange(width, dtype=np.float64)
+    keys.partition(k - 1, axis=1)
+    columns = np.mod(keys[:, :k], width).astype(np.int64)
     return np.repeat(np.arange(height), k), columns.ravel()

@@ -12,8 +12,8 @@ from litsieve.primitives.ranking import top_per_group
 from litsieve.primitives.regions import Regions
 from litsieve.session import checkpointed
 
-RECALL = 0.98
-TRIAL_QUERIES = 256
+RECALL = 0.97
+TRIAL_QUERIES = 512
 TRIAL_SEED = 7
 
 # About the most queries, and the most candidates, that one task compares.
@@ -40,8 +40,8 @@ def nearest_neighbours(
         )
     )
     sizes = regions.sizes(indexed)
-    visits = regions.visits_needed(indexed, queries.draw(TRIAL_QUERIES, TRIAL_SEED), wanted, recall)
-    routes = regions.route(queries.rows.select("uuid", "embeddings"), visits, sizes, wanted)
+    reach = regions.reach_for(indexed, queries.draw(TRIAL_QUERIES, TRIAL_SEED), wanted, recall)
+    routes = regions.route(queries.rows.select("uuid", "embeddings"), reach, sizes, wanted)
     visitors = checkpointed(routes).select("uuid", "embeddings", F.explode("regions").alias("region"))
 
     # One row per region, of which there are at most MAX_CELLS.

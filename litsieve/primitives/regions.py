@@ -9,6 +9,7 @@ import hashlib
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,13 @@ MAX_CELLS = 16_384
 MIN_REGION_POINTS, MAX_REGION_POINTS = 64, 2048
 
 
+class Reach(NamedTuple):
+    """A query visits up to `visits` regions: those within `margin` of its closest, by cosine."""
+
+    visits: int
+    margin: float = math.inf
+
+
 @dataclass(frozen=True)
 class Regions:
     """Cell centres in region order, and the index of each region's first cell."""
@@ -69,12 +77,15 @@ class Regions:
         sizes[counts["region"].to_numpy()] = counts["count"].to_numpy()
         return sizes
 
-    def visits_needed(self, assigned: DataFrame, trials: np.ndarray, k: int, recall: float) -> int:
-        """How many regions the trial queries must visit to find `recall` of their true top `k`."""
+    def reach_for(self, assigned: DataFrame, trials: np.ndarray, k: int, recall: float) -> Reach:
+        """How far the trial queries must reach to find `recall` of their true top `k`.
+
+        The limit on visits may cost a third of the misses, and the margin the rest.
+        """
         dimension = self.dimension
 
         def exact(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in in_chunks(batches, max(len(trials), dimension)):
+            for batch in in_chunks(batches, len(trials)):
                 scores = trials @ unit_rows(batch["embeddings"], dimension).T
                 trial, point = top_columns(scores, k)
                 region = batch["region"].take(point)
@@ -84,18 +95,26 @@ class Regions:
         scored = assigned.mapInArrow(exact, "trial long, region int, cos_sim double")
         truth = top_per_group(scored, ["trial"], [best_first(), "region"], k).toArrow()
         if truth.num_rows == 0:
-            return 1
-        turn = (-self.closeness(trials)).argsort(axis=1).argsort(axis=1) + 1
-        found_at = turn[truth["trial"].to_numpy(), truth["region"].to_numpy()]
-        return int(np.quantile(found_at, recall, method="higher"))
-
-    def route(self, queries: DataFrame, visits: int, sizes: np.ndarray, at_least: int) -> DataFrame:
-        """Add `regions`: the `visits` closest, and more until they hold `at_least` points."""
+            return Reach(1)
+        closeness = self.closeness(trials)
+        found = truth["trial"].to_numpy(), truth["region"].to_numpy()
+        turn = (-closeness).argsort(axis=1).argsort(axis=1)[found] + 1
+        gap = (closeness.max(axis=1, keepdims=True) - closeness)[found]
+        visits = np.quantile(turn, 1 - (1 - recall) / 3, method="higher")
+        margin = np.quantile(np.where(turn <= visits, gap, np.inf), recall, method="higher")
+        return Reach(int(visits), float(margin))
+
+    def route(
+        self, queries: DataFrame, reach: Reach, sizes: np.ndarray, at_least: int
+    ) -> DataFrame:
+        """Add `regions`: those within reach, and more until they hold `at_least` points."""
 
         def plan(_: np.ndarray, closeness: np.ndarray) -> list[pa.Array]:
             order = (-closeness).argsort(axis=1).astype(np.int32)
-            wanted = sizes[order].cumsum(axis=1) - sizes[order] < at_least
-            wanted[:, :visits] = True
+            ordered = np.take_along_axis(closeness, order, axis=1)
+            wanted = ordered[:, :1] - ordered <= reach.margin
+            wanted[:, reach.visits :] = False
+            wanted |= sizes[order].cumsum(axis=1) - sizes[order] < at_least
             offsets = np.append(0, wanted.sum(axis=1).cumsum()).astype(np.int32)
             return [pa.ListArray.from_arrays(offsets, order[wanted])]
 

@@ -12,26 +12,30 @@ from pyspark.sql import functions as F
 PAGE_BITS = 12
 
 
-def running_count(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Add `page`, and the number of rows with the same keys up to each `pos`."""
+def with_page(rows: DataFrame) -> DataFrame:
+    """Add the `page` that each `pos` lies on."""
+    return rows.withColumn("page", F.shiftright("pos", PAGE_BITS))
+
+
+def running_count(paged: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add the number of rows with the same keys up to each `pos`."""
     total = F.col("_in_page") + F.coalesce("_before_page", F.lit(0))
-    return _running(rows, keys, F.lit(1), F.sum, total.alias(name))
+    return _running(paged, keys, F.lit(1), F.sum, total.alias(name))
 
 
-def running_max(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
-    """Add `page`, and the greatest `value` among rows with the same keys up to each `pos`."""
-    return _running(rows, keys, value, F.max, F.greatest("_in_page", "_before_page").alias(name))
+def running_max(paged: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Add the greatest `value` among rows with the same keys up to each `pos`."""
+    return _running(paged, keys, value, F.max, F.greatest("_in_page", "_before_page").alias(name))
 
 
 def _running(
-    rows: DataFrame,
+    paged: DataFrame,
     keys: Sequence[str],
     value: Column,
     aggregate: Callable[[Column], Column],
     combined: Column,
 ) -> DataFrame:
     page = [*keys, "page"]
-    paged = rows.withColumn("page", F.shiftright("pos", PAGE_BITS))
     earlier = Window.partitionBy(*keys).orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
     within = Window.partitionBy(*page).orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     carried = (

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from litsieve.encoders import Encoder, encode_texts
-from litsieve.functions.vectors import DIMENSION, SCORE_STEPS
-from litsieve.primitives.matrices import even_lists, in_chunks, unit_rows
+from litsieve.functions.vectors import DIMENSION
+from litsieve.primitives.matrices import SCORE_STEPS, even_lists, in_chunks, unit_rows
 from litsieve.primitives.panel import Panel
 
 # The most vectors that are broadcast: 25 MB at 768 floats each.
@@ -77,7 +77,7 @@ class Scorer:
         def score(batches: Iterable[pa.RecordBatch], members: pa.Table) -> Iterator[pa.RecordBatch]:
             keys = pa.record_batch({key: members[key].combine_chunks()})
             targets = unit_rows(members["vector"], dimension).T
-            for batch in in_chunks(batches, max(members.num_rows, dimension)):
+            for batch in in_chunks(batches, members.num_rows):
                 vectors = encode_texts(encoder, batch[source]) if encoder else batch[source]
                 yield emit(batch.drop_columns(source), keys, unit_rows(vectors, dimension) @ targets)
 

@@ -14,6 +14,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # By default a stream spends one task on looking up each arriving file.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # Recording the Python line of every column costs more than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

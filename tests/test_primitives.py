@@ -44,6 +44,7 @@ def test_lookup_splits_a_hot_key(skewed, configure):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
@@ -51,8 +52,9 @@ def test_lookup_splits_a_hot_key(skewed, configure):
     )
     rows = skewed.withColumn("payload", F.sha2(F.rand(1).cast("string"), 256))
     joined = joins.lookup(rows, skewed.groupBy("value").count(), "value")
-    assert len(joined.collect()) == 30_000
-    assert "skew=true" in plan_of(joined)
+    regrouped = joined.groupBy("value", "payload").agg(F.max("count"))
+    assert len(regrouped.collect()) == 30_000
+    assert "skew=true" in plan_of(regrouped)
 
 
 def test_nothing_large_is_broadcast(skewed, configure):
