@@ -11,8 +11,7 @@ from litsieve.jobs.embedding import made_by, vector_table
 from litsieve.jobs.ingest import ingest_works
 from litsieve.operators.corpus import select_corpus
 from litsieve.operators.embeddings import embed_abstracts
-from litsieve.operators.search import HIT_COLUMNS, ask, rank_all
-from litsieve.primitives.scoring import Scorer
+from litsieve.operators.search import ask, semantic_search
 from litsieve.session import checkpointed, spread
 from litsieve.sources.store import Series, Store
 
@@ -44,8 +43,8 @@ def review_from_dump(
         return embed_abstracts(spread(texts), encoder, keep=["abstract_digest"])
 
     encoding = {"corpus_version": store.version(table), **made_by(encoder)}
-    vectors = store.ensure(vector_table(table), encoding, encode).withColumnRenamed("id", "uuid")
+    vectors = store.ensure(vector_table(table), encoding, encode)
 
-    scorer = Scorer(ask(store.spark, question, encoder), "question_id", encoder.dimension)
-    scored = papers.join(scorer.all_scores(vectors), ["uuid", "abstract_digest"])
-    return rank_all(scored.select(*HIT_COLUMNS, F.inline("scores"))).drop("question_id")
+    asked = ask(store.spark, question, encoder)
+    ranking = semantic_search(papers, vectors, asked, encoder.dimension, ["abstract_digest"])
+    return ranking.drop("question_id")

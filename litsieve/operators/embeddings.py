@@ -25,9 +25,9 @@ def embed_abstracts(
     )
 
 
-def by_uuid(vectors: DataFrame) -> DataFrame:
-    """A vector table as (uuid, embeddings)."""
-    return vectors.select(F.col("id").alias("uuid"), "embeddings")
+def by_uuid(vectors: DataFrame, *keep: str) -> DataFrame:
+    """A vector table as (uuid, embeddings) and the columns to `keep`."""
+    return vectors.select(F.col("id").alias("uuid"), "embeddings", *keep)
 
 
 def attach_embeddings(entries: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -42,7 +42,8 @@ def points(entries: DataFrame, vectors: DataFrame, dimension: int = DIMENSION) -
     """
     usable = by_uuid(vectors).where(is_usable("embeddings", dimension))
     least = usable.groupBy("uuid").agg(F.min("embeddings").alias("embeddings"))
-    return least.join(entries.select("uuid").distinct(), "uuid", "left_semi")
+    # A semi join could be moved ahead of the grouping, which would then no longer thin a hot id.
+    return least.join(entries.select("uuid").distinct(), "uuid")
 
 
 def unembedded_papers(papers: DataFrame, vectors: DataFrame, dimension: int) -> DataFrame:

@@ -64,9 +64,9 @@ def author_slot(authors: Column, name: str) -> Column:
     return affiliation_names(value) if part == "affiliation" else value
 
 
-def project_fields(records: DataFrame) -> DataFrame:
+def project_fields(records: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """The nested layout of raw records: 16 fields are kept, and absent ones are null."""
-    return records.select(_fields_by_name(column_at, records.schema, WORK))
+    return records.select(*_fields_by_name(column_at, records.schema, WORK), *keep)
 
 
 def _fields_by_name(

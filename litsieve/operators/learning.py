@@ -86,9 +86,9 @@ def screen_for_causal_evidence(papers: DataFrame, judgements: DataFrame) -> Data
     vocabulary = sorted({_WORDING_TERM, *_telling_terms(training, n_all, n_causal)})
     encoder = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
     model = LogisticRegression(maxIter=15, regParam=0.02).fit(encoder.transform(training))
-    return model.transform(encoder.transform(texts)).select(
-        "uuid", held_out, vector_to_array("probability")[1].alias("score")
-    )
+    # Later decimals only reflect the order in which the tasks' gradients were added.
+    score = F.round(vector_to_array("probability")[1], 6).alias("score")
+    return model.transform(encoder.transform(texts)).select("uuid", held_out, score)
 
 
 def screening_auc(scores: DataFrame, judgements: DataFrame) -> DataFrame:

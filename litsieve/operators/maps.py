@@ -23,6 +23,7 @@ PAPERS, BIBLIOGRAPHY = "papers", "bibliography"
 MAX_LANDMARKS = 400
 LANDMARK_NEIGHBOURS = 6
 LAYOUT_STEPS = 300
+MAP_SCALE = 100
 
 
 def shared_cloud(
@@ -70,11 +71,11 @@ def neighbourhood_layout(cloud: Cloud) -> DataFrame:
     if cloud.size == 0:
         return _placed(cloud, lambda units: units[:, :2])
     landmarks, _ = rough_cells(cloud, min(cloud.size // 3 + 1, MAX_LANDMARKS), steps=3)
-    sites = _arranged(landmarks)
+    sites = MAP_SCALE * _arranged(landmarks)
     gaps = np.linalg.norm(sites[:, None] - sites, axis=2)
     reach = np.where(gaps > 0, gaps, gaps.max() + 1).min(axis=1) / 2
     # Tells apart points that lean alike.
-    grain = np.random.default_rng(SEED).normal(size=(cloud.dimension, 2)) / 50
+    grain = np.random.default_rng(SEED).normal(size=(cloud.dimension, 2)) / 8
 
     def place(units: np.ndarray) -> np.ndarray:
         distance = np.maximum(1 - units @ landmarks.T, 1e-12)

@@ -36,20 +36,24 @@ def encode_questions(questions: DataFrame, encoder: Encoder) -> DataFrame:
 
 
 def semantic_search(
-    papers: DataFrame, vectors: DataFrame, questions: DataFrame, dimension: int = DIMENSION
+    papers: DataFrame,
+    vectors: DataFrame,
+    questions: DataFrame,
+    dimension: int = DIMENSION,
+    also_on: Sequence[str] = (),
 ) -> DataFrame:
     """Rank every pair of a paper and one of its vectors for each question, without any cut.
 
-    A vector that is not usable has a null cosine and ranks last.
+    A vector that is not usable has a null cosine and ranks last. Papers and vectors are paired by
+    id and by the columns `also_on`.
     """
+    scorer = Scorer(questions, "question_id", dimension)
+    keys = ["uuid", *also_on]
     # The sort reads its input twice, which should not mean scoring the vectors twice.
-    scores = checkpointed(Scorer(questions, "question_id", dimension).all_scores(by_uuid(vectors)))
-    return rank_all(papers.join(scores, "uuid").select(*HIT_COLUMNS, F.inline("scores")))
-
-
-def rank_all(scored_papers: DataFrame) -> DataFrame:
-    """Number each question's scored papers from 1."""
-    ranked = numbered(scored_papers, ["question_id"], [best_first(), *ascending(*HIT_COLUMNS)])
+    scores = checkpointed(scorer.all_scores(by_uuid(vectors, *also_on)))
+    scored = papers.join(scores, keys).select(*HIT_COLUMNS, F.inline("scores"))
+    order = [best_first(), *ascending(*HIT_COLUMNS)]
+    ranked = numbered(scored, ["question_id"], order, at_most_groups=scorer.size)
     return ranked.select("question_id", "rank", *HIT_COLUMNS, "cos_sim")
 
 

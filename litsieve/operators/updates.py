@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litsieve.operators.layouts import FLAT, SLOTS, WIDE, conform, project_fields
-from litsieve.operators.reshape import union_batches
+from litsieve.operators.reshape import standard_name, union_batches
 from litsieve.primitives.joins import broadcast_if_small, lookup
+from litsieve.schemas import WORK
 from litsieve.sources.dump import PROVENANCE
 
 
@@ -27,14 +28,15 @@ def latest_per_doi(records: DataFrame, **totals: Column) -> DataFrame:
 def upsert_works(stored: DataFrame, latest: DataFrame, n_latest: int) -> DataFrame:
     """The stored works, with all rows of each DOI in `latest` replaced by its one nested record.
 
-    The result has the layout of `stored`, with the declared types. Unless `n_latest`, the number of
+    The result has the layout and any further columns of `stored`. Unless `n_latest`, the number of
     new records, is large, their DOIs are broadcast and the stored works are not shuffled.
     """
+    further = [name for name in stored.columns if standard_name(name) not in {*WIDE, *WORK.names}]
     if "year" in stored.columns:
         layout = FLAT if SLOTS.keys().isdisjoint(stored.columns) else WIDE
-        stored, latest = conform(stored, *layout), conform(latest, *layout)
+        stored, latest = conform(stored, *layout, keep=further), conform(latest, *layout)
     else:
-        stored, latest = project_fields(stored), project_fields(latest)
+        stored, latest = project_fields(stored, keep=further), project_fields(latest)
     replaced = broadcast_if_small(latest.select("doi"), n_latest)
     return union_batches(lookup(stored, replaced, "doi", "left_anti"), latest)
 

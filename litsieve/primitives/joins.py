@@ -23,6 +23,6 @@ def lookup(
     return rows.join(table, on, how).coalesce(_ALL_PARTITIONS)
 
 
-def broadcast_if_small(narrow: DataFrame, at_most_rows: int) -> DataFrame:
+def broadcast_if_small(narrow: DataFrame, at_most_rows: float) -> DataFrame:
     """Broadcast a table of ids and numbers if its known row bound allows; else leave it be."""
     return F.broadcast(narrow) if at_most_rows <= MAX_BROADCAST_ROWS else narrow

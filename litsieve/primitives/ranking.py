@@ -1,5 +1,6 @@
 """Ranks, cuts and sorts that never gather a whole group in one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -44,14 +45,18 @@ def top_per_group(
 
 
 def numbered(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName], name: str = "rank"
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[ColumnOrName],
+    name: str = "rank",
+    at_most_groups: float = math.inf,
 ) -> DataFrame:
     """Number all rows of each group from 1, however large a group is.
 
     One range sort lays the groups out over many slices; the sending task is the last sort key, so
     even exact copies spread. A row's number is its place in its slice plus the count of its
     group's rows in earlier slices. The slices are checkpointed because both steps must see the
-    same ones.
+    same ones. If the groups are known to be few, the counts are broadcast to the slices.
     """
     slices = checkpointed(
         sorted_evenly(rows, [*groups, *order]).withColumns(
@@ -61,8 +66,9 @@ def numbered(
     runs = slices.groupBy("_run").agg(F.count("*").alias("size"), F.min("_serial").alias("first"))
     so_far = Window.partitionBy(*[F.col("_run")[key] for key in groups]).orderBy("_run._slice")
     shift = F.sum("size").over(so_far) - F.col("size") - F.col("first") + 1
-    shifts = checkpointed(runs.select("_run", shift.alias("_shift")))
-    return slices.join(broadcast_if_small(shifts, shifts.count()), "_run").select(
+    shifts = runs.select("_run", shift.alias("_shift"))
+    at_most_runs = at_most_groups + slices.rdd.getNumPartitions()
+    return slices.join(broadcast_if_small(shifts, at_most_runs), "_run").select(
         *rows.columns, (F.col("_serial") + F.col("_shift")).alias(name)
     )
 
@@ -85,7 +91,7 @@ def ranked_by(rows: DataFrame, column: str) -> DataFrame:
     """As `ranked_by_level`, ascending, for a column with any number of different values."""
     rows = checkpointed(rows)
     ranks = (
-        numbered(rows.select(column), [], ascending(column))
+        numbered(rows.select(column), [], ascending(column), at_most_groups=1)
         .groupBy(F.col(column).alias("_value"))
         .agg(F.min("rank").alias("rank"))
     )

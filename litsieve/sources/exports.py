@@ -8,7 +8,6 @@ and no type is inferred.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from litsieve.functions.text import ascii_lower
 from litsieve.schemas import BIBLIOGRAPHY_ENTRY
 
 # Further fields beyond this many are kept in the map `other_fields` instead of own columns.
@@ -71,7 +70,7 @@ class Exports:
 
 
 def _standard(header: Column) -> Column:
-    return F.replace(ascii_lower(header), F.lit(" "), F.lit("_"))
+    return F.replace(F.lower(header), F.lit(" "), F.lit("_"))
 
 
 def _fields(record: Column) -> Column:
