@@ -23,7 +23,7 @@ ARGUMENTS = {
     "pdfs": {"help": "the full-text folder"},
     "question": {"help": "a question in plain text"},
     "--table": {"default": "papers", "help": "name of the corpus or bibliography table"},
-    "--keywords": {"nargs": "*", "default": DEFAULT_KEYWORDS, "help": "patterns that must all match"},
+    "--keywords": {"nargs": "*", "default": DEFAULT_KEYWORDS, "help": "all of these must match"},
     "--id-digits": {"type": int, "default": PAPER_ID_DIGITS, "help": "length of paper ids"},
     "--model": {"help": "a sentence-transformers model; without one, terms are hashed"},
     "--key": {"help": "column that identifies an entry"},

@@ -9,7 +9,7 @@ from litsieve.operators import corpus
 from litsieve.operators.corpus import DEFAULT_KEYWORDS
 from litsieve.session import checkpointed
 from litsieve.sources.exports import Exports
-from litsieve.sources.files import text_files
+from litsieve.sources.files import FileSource, text_files
 from litsieve.sources.store import Store
 from litsieve.sources.works import scan_works
 
@@ -60,12 +60,12 @@ def build_corpora(
 
 def import_bibliography(
     store: Store,
-    source: str | DataFrame,
+    source: FileSource,
     table: str = "bibliography",
     key: str = "Key",
     abstract: str = "Abstract Note",
 ) -> DataFrame:
-    """Replace a table with the records of a CSV file, a folder of them or a table of files.
+    """Replace a table with the records of CSV files, folders of them or a table of files.
 
     The key and abstract columns become `uuid` and `abstract`, and all others are kept. Files that
     lack either are listed in `<table>_rejected_files`.

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from litsieve.encoders import Encoder, encoding_function
+from litsieve.encoders import Encoder, encoding_function, made_by
 from litsieve.functions.vectors import checked_vector
 from litsieve.jobs.corpus import import_bibliography
 from litsieve.operators import embeddings
@@ -13,6 +13,7 @@ from litsieve.operators.reshape import union_batches
 from litsieve.operators.sections import methods_and_tables
 from litsieve.primitives.joins import broadcast_if_small
 from litsieve.session import checkpointed, instalments, spread
+from litsieve.sources.files import FileSource
 from litsieve.sources.store import Series, Store
 
 PAPERS_PER_INSTALMENT = 5_000_000
@@ -23,11 +24,6 @@ def vector_table(table: str) -> str:
     return f"{table}_embed_abstracts"
 
 
-def made_by(encoder: Encoder) -> dict:
-    """The table properties that record which encoder made the vectors."""
-    return {"encoder": encoder.name, "dimension": encoder.dimension}
-
-
 def require_encoder(store: Store, table: str, encoder: Encoder) -> None:
     """Refuse to mix a table's vectors with those of another encoder, if its own is recorded."""
     recorded = store.properties(vector_table(table))
@@ -57,13 +53,13 @@ def embed_abstracts(
 
 def embed_bibliography(
     store: Store,
-    source: str | DataFrame,
+    source: FileSource,
     table: str,
     encoder: Encoder,
     key: str = "Key",
     abstract: str = "Abstract Note",
 ) -> DataFrame:
-    """Import CSV exports as a table and encode its abstracts. Each vector keeps its file's `path`."""
+    """Import CSV exports as a table and encode its abstracts. Vectors keep their file's `path`."""
     entries = spread(import_bibliography(store, source, table, key, abstract))
     vectors = embeddings.embed_abstracts(entries, encoder, keep=["path"])
     return save_embeddings(store, table, vectors, encoder)

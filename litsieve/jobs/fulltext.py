@@ -25,11 +25,12 @@ def listing_of(spark: SparkSession, files: str | DataFrame) -> DataFrame:
     filesystem, location = hadoop_path(spark, files)
     if not filesystem.exists(location):
         return spark.createDataFrame([], LISTED_FILE)
-    return list_files(spark, files).withColumn("path", F.concat(F.lit(files.rstrip("/") + "/"), "path"))
+    prefix = F.lit(files.rstrip("/") + "/")
+    return list_files(spark, files).withColumn("path", F.concat(prefix, "path"))
 
 
 def list_fulltext(files: str | DataFrame, papers: DataFrame) -> DataFrame:
-    """The PDFs of a folder or listing, with the id that each names and whether the corpus has it."""
+    """The PDFs of a folder or listing, with their ids and whether the corpus has them."""
     listed = fulltext.list_fulltext(listing_of(papers.sparkSession, files), papers)
     return listed.select("path", "uuid", "length", "in_corpus")
 
@@ -70,7 +71,7 @@ def parse_fulltext(
     extract: Extractor = plain_text_runs,
     bytes_per_load: int = BYTES_PER_LOAD,
 ) -> DataFrame:
-    """Parse the PDFs of papers that have no blocks yet, and return all blocks parsed into the table.
+    """Parse the PDFs of papers that have no blocks yet, and return the table's blocks.
 
     Of several files of one paper the longest is read. The table grows by loads, so a stop costs at
     most one. Files that give no text are listed in `<table>_failures` and tried again next time.

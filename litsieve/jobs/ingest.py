@@ -11,7 +11,14 @@ from litsieve.primitives.joins import broadcast_if_small, lookup
 from litsieve.schemas import WORK
 from litsieve.session import checkpointed
 from litsieve.sources import dump
-from litsieve.sources.files import BYTES_PER_LOAD, in_loads, list_files, read_texts
+from litsieve.sources.files import (
+    BYTES_PER_LOAD,
+    FileSource,
+    hadoop_path,
+    in_loads,
+    list_files,
+    read_texts,
+)
 from litsieve.sources.store import Series, Store
 
 ROWS_PER_FILE = 1_000_000
@@ -34,13 +41,15 @@ def ingest_works(
     The layout is flat, or wide with `flatten_authors`, which also drops records without an author
     list. The output grows by folders `load=<n>`, and each row names its `shard`. A later run skips
     the shards that have rows, so it adds new and repaired shards and doubles nothing, and a stop
-    costs at most one load. Unreadable shards are listed in `ingest_reports`.
+    costs at most one load. A shard must not change once it has given rows. Unreadable shards
+    are listed in `ingest_reports`.
     """
     loads = Series(spark, output_folder, "load")
-    layout = {"flatten_authors": flatten_authors}
+    # Shards of different dumps have the same names, so an output folder is tied to one dump.
+    origin = hadoop_path(spark, dump_folder)[1].toString()
+    recipe = {"dump": origin, "flatten_authors": flatten_authors}
+    loads.require(recipe)
     earlier = loads.numbers()
-    if earlier and loads.properties(earlier[-1]) != layout:
-        raise ValueError(f"{output_folder} was written with flatten_authors={not flatten_authors}")
 
     def without_rows(shards: DataFrame, numbers: list[int]) -> DataFrame:
         if not numbers:
@@ -58,7 +67,7 @@ def ingest_works(
         if earlier and records.isEmpty():
             barren.append(shards)
             continue
-        load = loads.write(as_works(records, flatten_authors), options=sizes, properties=layout)
+        load = loads.write(as_works(records, flatten_authors), options=sizes, properties=recipe)
         barren.append(without_rows(shards, [load]))
 
     # Only the few shards that gave no rows are read again, to tell the broken from the empty.
@@ -97,7 +106,7 @@ def write_works(
     return store.replace(table, works, options=file_sizes(rows_per_file, rows_per_group))
 
 
-def check_dump(store: Store, source: str | DataFrame, table: str = "shard_manifest") -> DataFrame:
+def check_dump(store: Store, source: FileSource, table: str = "shard_manifest") -> DataFrame:
     """Store the manifest of a dump folder or a table of its files."""
     return store.replace(table, dump.manifest(dump.read_dump(store.spark, source)))
 
@@ -108,7 +117,7 @@ def validate_works(store: Store, works: DataFrame, table: str = "works_problems"
 
 
 def upsert_works(
-    store: Store, source: str | DataFrame, table: str = "works", initial: DataFrame | None = None
+    store: Store, source: FileSource, table: str = "works", initial: DataFrame | None = None
 ) -> DataFrame:
     """Merge a newer dump into stored works, and return these with what happened to each row.
 

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from litsieve.encoders import Encoder
+from litsieve.encoders import Encoder, made_by
 from litsieve.functions.text import keyword_list
-from litsieve.jobs.embedding import made_by, vector_table
+from litsieve.jobs.embedding import vector_table
 from litsieve.jobs.ingest import ingest_works
 from litsieve.operators.corpus import select_corpus
 from litsieve.operators.embeddings import embed_abstracts
@@ -26,9 +26,9 @@ def review_from_dump(
 ) -> DataFrame:
     """Ingest a dump, select and encode a corpus, and rank it against a question.
 
-    The store receives the folder `loaded_works`, the corpus and its vector table. Each table records
-    what it was made from, so a later run redoes only the stages whose input has changed. Vectors
-    carry a digest of their abstract, by which each version of a paper is scored by its own text.
+    The store receives the folder `loaded_works`, the corpus and its vector table. Each table
+    records what it was made from, so a later run redoes only the stages whose input has changed.
+    Vectors carry a digest of their abstract, so each version of a paper is scored by its own text.
     """
     works_folder = store.folder("loaded_works")
     works = ingest_works(store.spark, dump_folder, works_folder)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from litsieve.encoders import Encoder, encoding_function
 from litsieve.functions.vectors import DIMENSION, is_usable, vector_defects
 from litsieve.operators.reshape import column_at
+from litsieve.primitives.joins import lookup
 
 
 def embed_abstracts(
@@ -32,7 +33,7 @@ def by_uuid(vectors: DataFrame, *keep: str) -> DataFrame:
 
 def attach_embeddings(entries: DataFrame, vectors: DataFrame) -> DataFrame:
     """Every pair of an entry and a vector with its id. Entries without a vector drop out."""
-    return entries.join(by_uuid(vectors), "uuid")
+    return lookup(entries, by_uuid(vectors), "uuid", "inner")
 
 
 def points(entries: DataFrame, vectors: DataFrame, dimension: int = DIMENSION) -> DataFrame:

@@ -74,7 +74,7 @@ def fulltext_coverage(
     blocks: DataFrame,
     dimension: int = DIMENSION,
 ) -> DataFrame:
-    """By year, how many distinct papers are embedded, have a PDF, have only empty ones, are parsed."""
+    """By year, the distinct papers with a vector, a PDF, only empty PDFs, and parsed blocks."""
     evidence = union_batches(
         by_uuid(vectors).select("uuid", is_usable("embeddings", dimension).alias("embedded")),
         pdfs(files).select("uuid", "length"),

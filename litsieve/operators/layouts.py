@@ -52,9 +52,16 @@ def conform(works: DataFrame, *names: str, keep: Iterable[str] = ()) -> DataFram
             return author_slot(value("author"), name)
         return F.lit(None).cast(WIDE[name])
 
-    ready = {name for name, kind in works.dtypes if name in WIDE and kind == WIDE[name].simpleString()}
-    wanted = dict.fromkeys(names or WIDE)
-    return works.select(*[name if name in ready else value(name).alias(name) for name in wanted], *keep)
+    def column(name: str) -> Column | str:
+        is_in_place = stored.get(name) == ((name,), WIDE[name])
+        return name if is_in_place else value(name).alias(name)
+
+    return works.select(*map(column, dict.fromkeys(names or WIDE)), *keep)
+
+
+def further_columns(works: DataFrame) -> list[str]:
+    """The columns that belong to no layout, such as the `shard` that a row came from."""
+    return [name for name in works.columns if standard_name(name) not in {*WIDE, *WORK.names}]
 
 
 def author_slot(authors: Column, name: str) -> Column:
@@ -92,7 +99,8 @@ def _converted(value: Column, stored: DataType, wanted: DataType) -> Column:
         case AtomicType(), AtomicType():
             return value.try_cast(wanted)
         case ArrayType(), ArrayType():
-            return F.transform(value, lambda v: _converted(v, stored.elementType, wanted.elementType))
+            elements = stored.elementType, wanted.elementType
+            return F.transform(value, lambda element: _converted(element, *elements))
         case ArrayType(), AtomicType():
             return _converted(first_element(value), stored.elementType, wanted)
         case StructType(), StructType():

@@ -16,7 +16,6 @@ from litsieve.primitives.cloud import Cloud
 from litsieve.primitives.kmeans import SEED, rough_cells
 from litsieve.primitives.matrices import top_columns, unit_rows
 from litsieve.primitives.sums import summed_matrix
-from litsieve.session import checkpointed
 
 PAPERS, BIBLIOGRAPHY = "papers", "bibliography"
 
@@ -94,8 +93,9 @@ def literature_map(
     cloud: Cloud, bibliography: DataFrame, hits: DataFrame, rules: TopicRules = TOPIC_RULES
 ) -> DataFrame:
     """The layout of a `shared_cloud`, with the bibliography's topics and the papers in `hits`."""
+    labelled = label_topics(bibliography, rules)
     marks = union_batches(
-        label_topics(bibliography, rules).select(F.lit(BIBLIOGRAPHY).alias("source"), "uuid", "topic"),
+        labelled.select(F.lit(BIBLIOGRAPHY).alias("source"), "uuid", "topic"),
         hits.select(F.lit(PAPERS).alias("source"), "uuid", F.lit(True).alias("top_hit")),
     )
     per_point = marks.groupBy("source", "uuid").agg(
@@ -103,7 +103,7 @@ def literature_map(
     )
     return (
         neighbourhood_layout(cloud)
-        .join(checkpointed(per_point), ["source", "uuid"], "left")
+        .join(per_point, ["source", "uuid"], "left")
         .fillna({"top_hit": False})
         .select("source", "uuid", "topic", "top_hit", "x", "y")
     )
@@ -114,7 +114,8 @@ def _placed(cloud: Cloud, place: Callable[[np.ndarray], np.ndarray]) -> DataFram
 
     @F.arrow_udf("x double, y double")
     def position(embeddings: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(list(place(unit_rows(embeddings, dimension)).T), ["x", "y"])
+        x, y = place(unit_rows(embeddings, dimension)).T
+        return pa.StructArray.from_arrays([x, y], ["x", "y"])
 
     located = cloud.rows.withColumn("position", position("embeddings"))
     return located.select("*", "position.*").drop("embeddings", "position")

@@ -1,6 +1,6 @@
 """Recovering headings, paragraphs, list items and tables from positioned text."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from litsieve.operators.sections import TABLE_TAG
@@ -20,8 +20,8 @@ _PAGE = ["uuid", "page"]
 def blocks_from_runs(runs: DataFrame) -> DataFrame:
     """Blocks (uuid, pos, level, tag, text) from runs (uuid, seq, page, x, y, size, text).
 
-    Runs join into lines and lines into blocks within a page. The size that most of a document's text
-    has is its body size; larger sizes are its heading levels, from the largest down.
+    Runs join into lines and lines into blocks within a page. The size of most of a document's text
+    is its body size; larger sizes are its heading levels, from the largest down.
     """
     runs = runs.withColumn("size", F.rint(F.col("size") * 2) / 2)
     is_item = F.col("text").startswith(BULLET)
@@ -84,7 +84,7 @@ def _heading_levels(runs: DataFrame) -> DataFrame:
     return sizes.select("uuid", "size", F.when(F.col("size") > body, level).alias("level"))
 
 
-def _reading_order():
+def _reading_order() -> WindowSpec:
     return Window.partitionBy(*_PAGE).orderBy("seq")
 
 

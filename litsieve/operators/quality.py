@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from litsieve.functions.records import PAPER_ID_DIGITS, is_article, paper_id
 from litsieve.functions.text import ascii_lower, clean_abstract
 from litsieve.operators.corpus import PAPER_SOURCES
-from litsieve.operators.layouts import conform
+from litsieve.operators.layouts import conform, further_columns
 from litsieve.operators.reshape import column_at
 
 
@@ -36,9 +36,9 @@ def validate_works(works: DataFrame) -> DataFrame:
 def repeated_dois(works: DataFrame) -> DataFrame:
     """DOIs stored more than once in any ASCII case, with their rows, spellings and versions.
 
-    A version is the SHA-256 of all other columns, so only digests are shuffled.
+    A version is the SHA-256 of the record's other fields, so only digests are shuffled.
     """
-    others = F.struct(*[column_at(name) for name in works.drop("doi").columns])
+    others = F.struct(*map(column_at, works.drop("doi", *further_columns(works)).columns))
     version = F.unhex(F.sha2(F.to_json(others), 256)).alias("version")
     # Each row is counted once under its spelling and once under its version.
     facets = F.array(

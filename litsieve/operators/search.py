@@ -51,7 +51,7 @@ def semantic_search(
     keys = ["uuid", *also_on]
     # The sort reads its input twice, which should not mean scoring the vectors twice.
     scores = checkpointed(scorer.all_scores(by_uuid(vectors, *also_on)))
-    scored = papers.join(scores, keys).select(*HIT_COLUMNS, F.inline("scores"))
+    scored = lookup(papers, scores, keys, "inner").select(*HIT_COLUMNS, F.inline("scores"))
     order = [best_first(), *ascending(*HIT_COLUMNS)]
     ranked = numbered(scored, ["question_id"], order, at_most_groups=scorer.size)
     return ranked.select("question_id", "rank", *HIT_COLUMNS, "cos_sim")
@@ -117,7 +117,8 @@ def search_by_text(
 ) -> DataFrame:
     """Each question's `k` best papers, with questions and abstracts encoded on the fly.
 
-    A task encodes, scores and prunes its abstracts in one go, so no vector leaves it.
+    A task encodes, scores and prunes its abstracts in one go, so no vector leaves it. To use the
+    same encoder on any text column in SQL, see `encoders.register_encoder`.
     """
     scorer = Scorer(encode_questions(questions, encoder), "question_id", encoder.dimension)
     texts = spread(papers.select("uuid", F.col("abstract").alias("text")))

@@ -36,7 +36,8 @@ def section_blocks(blocks: DataFrame, heading_pattern: str | None = None) -> Dat
     """
     wanted = F.col("text").rlike(heading_pattern) if heading_pattern else F.lit(True)
     level = F.col("level")
-    depths = blocks.where(level.isNotNull() & wanted).select("uuid", level.alias("depth")).distinct()
+    headings = blocks.where(level.isNotNull() & wanted)
+    depths = headings.select("uuid", level.alias("depth")).distinct()
     opens = (level == F.col("depth")) & wanted
     boundary = F.when(level <= F.col("depth"), F.struct("pos", opens.alias("opens")))
     # Pages, not blocks, are joined on the document alone, so a huge document stays spread out.

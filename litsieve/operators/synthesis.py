@@ -82,7 +82,8 @@ def evidence_table(papers: DataFrame, blocks: DataFrame, judgements: DataFrame)
     subject. `verdict` is 'agree', 'differ' or, for a single paper, 'single'.
     """
     topics = latest_labels(judgements, "topic").toDF("uuid", "topic")
-    titles = checkpointed(lookup(papers.select("uuid", "title").distinct(), topics, "uuid", "inner"))
+    titles = papers.select("uuid", "title").distinct()
+    titles = checkpointed(lookup(titles, topics, "uuid", "inner"))
     subjects = titles.select("topic", _word_pairs("title").alias("subject")).distinct()
     is_plain = F.arrays_overlap(F.split("subject", " "), _stop_words())
     subjects = subjects.where(~is_plain & _direction("subject").isNull())
@@ -102,11 +103,8 @@ def evidence_table(papers: DataFrame, blocks: DataFrame, judgements: DataFrame)
     leading = F.greatest(
         *[F.struct(F.col(f"n_{name}").alias("n"), F.lit(name).alias("name")) for name in DIRECTIONS]
     )
-    verdict = (
-        F.when(F.col("n_papers") == 1, "single")
-        .when((leading["n"] / F.col("n_papers") >= AGREEMENT) & (leading["name"] != "mixed"), "agree")
-        .otherwise("differ")
-    )
+    agreed = (leading["n"] / F.col("n_papers") >= AGREEMENT) & (leading["name"] != "mixed")
+    verdict = F.when(F.col("n_papers") == 1, "single").when(agreed, "agree").otherwise("differ")
     return tallies.withColumns({"leading": leading["name"], "verdict": verdict})
 
 
@@ -150,8 +148,8 @@ def _stop_words() -> Column:
 
 
 def _direction(text: str) -> Column:
-    worded = [F.when(F.col(text).rlike(rf"(?i)\b({cue})"), name) for name, cue in DIRECTIONS.items()]
-    return F.coalesce(*worded)
+    worded = {name: F.col(text).rlike(rf"(?i)\b({cue})") for name, cue in DIRECTIONS.items()}
+    return F.coalesce(*[F.when(matches, name) for name, matches in worded.items()])
 
 
 def _sentences(text: ColumnOrName) -> Column:

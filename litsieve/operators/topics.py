@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from litsieve.functions.text import NO_TOPIC, TOPIC_RULES, TopicRules, topic_of
@@ -52,15 +52,17 @@ def topic_centres(members: DataFrame, dimension: int = DIMENSION) -> DataFrame:
         topics = batch["topic"].to_numpy(zero_copy_only=False)
         return topics, unit_rows(batch["embeddings"], dimension)
 
-    return sums_by_name(members.select("topic", "embeddings"), directions).toDF("topic", "embeddings")
+    sums = sums_by_name(members.select("topic", "embeddings"), directions)
+    return sums.toDF("topic", "embeddings")
 
 
 def closest_centre(located: DataFrame, centres: DataFrame, dimension: int = DIMENSION) -> DataFrame:
     """(uuid, topic, cos_sim) with each point's closest centre; ties go to the first name."""
     scored = Scorer(centres, "topic", dimension).all_scores(located.select("uuid", "embeddings"))
-    fits = F.transform(
-        F.filter("scores", lambda score: score["cos_sim"].isNotNull()),
-        lambda score: F.struct((-comparable(score["cos_sim"])).alias("order"), score.alias("score")),
-    )
+
+    def sortable(score: Column) -> Column:
+        return F.struct((-comparable(score["cos_sim"])).alias("order"), score.alias("score"))
+
+    fits = F.transform(F.filter("scores", lambda score: score["cos_sim"].isNotNull()), sortable)
     closest = scored.groupBy("uuid").agg(F.min(F.array_min(fits)).alias("closest"))
     return closest.dropna().select("uuid", "closest.score.*")

@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from litsieve.operators.layouts import FLAT, SLOTS, WIDE, conform, project_fields
-from litsieve.operators.reshape import standard_name, union_batches
+from litsieve.operators.layouts import FLAT, SLOTS, WIDE, conform, further_columns, project_fields
+from litsieve.operators.reshape import union_batches
 from litsieve.primitives.joins import broadcast_if_small, lookup
-from litsieve.schemas import WORK
 from litsieve.sources.dump import PROVENANCE
 
 
@@ -31,7 +30,7 @@ def upsert_works(stored: DataFrame, latest: DataFrame, n_latest: int) -> DataFra
     The result has the layout and any further columns of `stored`. Unless `n_latest`, the number of
     new records, is large, their DOIs are broadcast and the stored works are not shuffled.
     """
-    further = [name for name in stored.columns if standard_name(name) not in {*WIDE, *WORK.names}]
+    further = further_columns(stored)
     if "year" in stored.columns:
         layout = FLAT if SLOTS.keys().isdisjoint(stored.columns) else WIDE
         stored, latest = conform(stored, *layout, keep=further), conform(latest, *layout)

@@ -45,7 +45,8 @@ RECORDS = f"""(SELECT path, modified_at, position, item,
         (item->>'is-referenced-by-count')::BIGINT AS is_referenced_by_count,
         {{date_parts: json_transform(item->'published'->'date-parts', '[["INT"]]')}} AS published,
         json_transform(item->'author',
-            '[{{"given": "TEXT", "family": "TEXT", "affiliation": [{{"name": "TEXT"}}]}}]') AS author
+            '[{{"given": "TEXT", "family": "TEXT", "affiliation": [{{"name": "TEXT"}}]}}]'
+        ) AS author
     FROM (SELECT path, modified_at, unnest(items) AS item, generate_subscripts(items, 1) AS position
           FROM {SHARDS}))"""
 LATEST_RECORDS = f"""(SELECT *, count(*) OVER (PARTITION BY doi) AS n_received

@@ -42,7 +42,8 @@ def filter_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_eligible(spark: SparkSession, data_dir: str) -> DataFrame:
     """The works that could enter a corpus under any keywords."""
-    return corpus.filter_eligible(table(spark, data_dir, "works"), "doi", "title", "family_1", "year")
+    works = table(spark, data_dir, "works")
+    return corpus.filter_eligible(works, "doi", "title", "family_1", "year")
 
 
 def filter_title(spark: SparkSession, data_dir: str) -> DataFrame:

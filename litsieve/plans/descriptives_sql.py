@@ -2,7 +2,8 @@
 
 from litsieve.plans.common_sql import ARTICLE, PDF_URLS, YEAR, affiliation_names
 
-_TITLE_MATCHES = "(title LIKE '%climate adaptation%' OR title LIKE '%adaptation to climate change%')"
+_TITLE_MATCHES = """(title LIKE '%climate adaptation%'
+    OR title LIKE '%adaptation to climate change%')"""
 _MATCHES = f"(SELECT *, {YEAR} AS year FROM works WHERE {ARTICLE} AND {_TITLE_MATCHES})"
 _PHRASE = "'(^|[^A-Za-z0-9])(?i:generative ai)($|[^A-Za-z0-9])'"
 _AFFILIATION_YEARS = f"""(SELECT year, names[1] AS affiliation, count(*) AS n_works

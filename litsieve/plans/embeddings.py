@@ -57,9 +57,8 @@ def attach_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def paired(source: str, vector_table: str, author: str) -> DataFrame:
         pairs = embeddings.attach_embeddings(*tables(spark, data_dir, source, vector_table))
-        return pairs.select(
-            F.lit(source).alias("source"), "uuid", "title", F.col(author).alias("author"), "embeddings"
-        )
+        named = pairs.withColumns({"source": F.lit(source), "author": F.col(author)})
+        return named.select("source", "uuid", "title", "author", "embeddings")
 
     corpus = paired("papers", "paper_vectors", "first_author")
     return corpus.union(paired("bibliography", "bib_vectors", "author"))

@@ -81,7 +81,8 @@ def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evidence_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each topic and subject, how many full texts report each direction of effect."""
-    return synthesis.evidence_table(*tables(spark, data_dir, "papers", "doc_blocks", "paper_labels"))
+    inputs = tables(spark, data_dir, "papers", "doc_blocks", "paper_labels")
+    return synthesis.evidence_table(*inputs)
 
 
 def evidence_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,7 +87,8 @@ QUALIFY rank <= 30
 _PASSAGES = f"""(
     SELECT b.uuid, b.pos, h.text AS heading, b.text
     FROM (FROM {_BLOCKS} WHERE level IS NULL) b
-    ASOF LEFT JOIN (FROM {_BLOCKS} WHERE level IS NOT NULL) h ON b.uuid = h.uuid AND b.pos > h.pos)"""
+    ASOF LEFT JOIN (FROM {_BLOCKS} WHERE level IS NOT NULL) h
+        ON b.uuid = h.uuid AND b.pos > h.pos)"""
 
 PASSAGE_RETRIEVAL = f"""
 SELECT question_id, ({rank_by_cosine("uuid, pos")})::INT AS rank, uuid, pos, heading, text, cos_sim

@@ -12,7 +12,7 @@ _ALL_PARTITIONS = 1 << 20
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | list[str] | list[Column], how: str = "left"
 ) -> DataFrame:
-    """Join rows, among which one key may be very frequent, to a table with few rows per key.
+    """A join in which one key may be very frequent in `rows` or, if it is inner, on either side.
 
     Adaptive execution splits a hot key over many tasks, but not if the join inherits its
     partitioning from a grouping before it or hands it on to one after it. `coalesce` merges nothing

@@ -15,7 +15,7 @@ from litsieve.primitives.matrices import SCORE_STEPS, normalised, sum_rows, unit
 from litsieve.primitives.sums import summed_matrix
 
 SEED = 42
-START_DRAW = 2048
+START_DRAW = 1024
 START_STEPS = 30
 MAX_STEPS = 200
 
@@ -28,7 +28,7 @@ _SAME_DIRECTION = 1 - 2 / SCORE_STEPS
 
 @dataclass(frozen=True)
 class Grouping:
-    """Points belong to the nearest of `anchors`; `centres` are the directions of the groups' means."""
+    """Points belong to the nearest of `anchors`; `centres` are the groups' mean directions."""
 
     anchors: np.ndarray
     centres: np.ndarray

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from litsieve.functions.vectors import best_first
@@ -33,7 +33,7 @@ def nearest_neighbours(
     """
     wanted = k + 1 if queries is candidates else k
     regions = Regions.fit(candidates)
-    # Ties go to the least ids, so of any number of parallel vectors only these can ever be returned.
+    # Ties go to the least ids, so of any number of parallel vectors only these can be returned.
     indexed = checkpointed(
         top_per_group(regions.assign(candidates.rows), ["direction"], ["uuid"], wanted).select(
             "uuid", "embeddings", "region"
@@ -42,7 +42,7 @@ def nearest_neighbours(
     sizes = regions.sizes(indexed)
     reach = regions.reach_for(indexed, queries.draw(TRIAL_QUERIES, TRIAL_SEED), wanted, recall)
     routes = regions.route(queries.rows.select("uuid", "embeddings"), reach, sizes, wanted)
-    visitors = checkpointed(routes).select("uuid", "embeddings", F.explode("regions").alias("region"))
+    visitors = checkpointed(routes).withColumn("region", F.explode("regions")).drop("regions")
 
     # One row per region, of which there are at most MAX_CELLS.
     splits = pa.table(
@@ -54,7 +54,7 @@ def nearest_neighbours(
     )
     splits = indexed.sparkSession.createDataFrame(splits).where("query_parts * candidate_parts > 0")
 
-    def tiles(side: DataFrame, own: str, other: str):
+    def tiles(side: DataFrame, own: str, other: str) -> GroupedData:
         return (
             side.join(F.broadcast(splits), "region")
             .withColumn(own, F.pmod(F.xxhash64("uuid"), own))

@@ -79,7 +79,8 @@ class Scorer:
             targets = unit_rows(members["vector"], dimension).T
             for batch in in_chunks(batches, members.num_rows):
                 vectors = encode_texts(encoder, batch[source]) if encoder else batch[source]
-                yield emit(batch.drop_columns(source), keys, unit_rows(vectors, dimension) @ targets)
+                cosines = unit_rows(vectors, dimension) @ targets
+                yield emit(batch.drop_columns(source), keys, cosines)
 
         schema = StructType([*rows.drop(source).schema.toNullable(), *added])
         return self._panel.apply(rows, score, schema)

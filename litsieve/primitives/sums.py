@@ -12,7 +12,7 @@ from litsieve.primitives.matrices import as_lists, in_chunks, sum_rows
 # Maps a batch to some keys and a matrix with one row for each.
 Contribution = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
-MAX_COLLECTED_BYTES = 64 << 20
+MAX_COLLECTED_BYTES = 4 << 20
 
 
 def sums_by_name(rows: DataFrame, contribute: Contribution) -> DataFrame:

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
 
-from litsieve.functions.records import first_element
-from litsieve.sources.files import text_files
+from litsieve.sources.files import FileSource, text_files
 from litsieve.schemas import INSTANT, INT, TEXT, WORK, struct
 
 SHARD_SUFFIX = ".json.gz"
@@ -18,14 +17,11 @@ PROVENANCE = {"modified_at": INSTANT, "path": TEXT, "position": INT}
 _KEYS_IN_CAPITALS = ("doi", "url", "orcid")
 _LISTED_FIELDS = ("title", "container_title")
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "rejected",
-}
+_STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'rejected')"""
 
 
-def read_dump(spark: SparkSession, dump: str | DataFrame) -> DataFrame:
+def read_dump(spark: SparkSession, dump: FileSource) -> DataFrame:
     """`parse_shards` of a dump folder, or of a table of files (path, modified_at, content)."""
     return parse_shards(text_files(spark, dump, SHARD_SUFFIX))
 
@@ -36,14 +32,15 @@ def parse_shards(files: DataFrame) -> DataFrame:
     A file without records keeps one row with a null `position`, so that one pass serves both
     `records` and `manifest`. A shard is all or nothing: one that is cut off gives no record.
     """
-    items = F.when(is_shard(), _items(F.col("content")))
     # The list of one makes Spark parse each file once, whatever is selected or filtered later.
-    parsed = files.select("path", "modified_at", F.explode(F.array(items)).alias("items"))
-    status = F.when(~is_shard(), IGNORED).when(F.col("items").isNull(), UNREADABLE).otherwise(OK)
-    exploded = parsed.withColumn("status", status).select(
-        "path", "modified_at", "status", F.posexplode_outer("items").alias("position", "record")
+    items = F.explode(F.array(F.when(is_shard(), _items()))).alias("items")
+    status = F.when(~is_shard(), IGNORED).when(F.isnull("items"), UNREADABLE).otherwise(OK)
+    return (
+        files.select("path", "modified_at", items)
+        .withColumn("status", status)
+        .selectExpr("*", "posexplode_outer(items) AS (position, record)")
+        .selectExpr(*PROVENANCE, "status", *map(_stored_field, WORK.names))
     )
-    return exploded.selectExpr(*PROVENANCE, "status", *map(_stored_field, WORK.names))
 
 
 def is_shard() -> Column:
@@ -71,27 +68,26 @@ def manifest(shards: DataFrame) -> DataFrame:
     )
 
 
-def _items(content: Column) -> Column:
-    """A shard's records; null unless it is one well-formed object with a list of items.
+def _items() -> Column:
+    """The records in `content`; null unless it is one well-formed object with a list of items.
 
     The parsers stop after the first value, so the text is put in an envelope that exposes anything
     trailing it. What the fast parser rejects gets a second reading as a variant, which tells broken
     JSON from a field of the wrong type; the latter costs that field and not the shard.
     """
-    wrapped = F.concat(F.lit('{"values":['), content, F.lit('],"closed":true}'))
-    values = ArrayType(struct(items=ArrayType(_as_sent(WORK))))
-    envelope = struct(values=values, closed=BooleanType(), rejected=TEXT)
-    lenient = F.try_variant_get(F.try_parse_json(wrapped), "$", f"struct<{envelope.toDDL()}>")
-
-    def unwrap(parsed: Column) -> Column:
-        is_whole = parsed["closed"] & (F.array_size(parsed["values"]) == 1)
-        return F.when(is_whole, first_element(parsed["values"])["items"])
-
-    readings = F.transform(
-        F.array(F.from_json(wrapped, envelope, _STRICT_JSON)),
-        lambda fast: F.when(fast["rejected"].isNull(), fast).otherwise(lenient),
-    )
-    return first_element(F.transform(readings, unwrap))
+    wrapped = """concat('{"shards":[', content, '],"closed":true}')"""
+    shards = ArrayType(struct(items=ArrayType(_as_sent(WORK))))
+    envelope = f"'struct<{struct(shards=shards, closed=BooleanType(), rejected=TEXT).toDDL()}>'"
+    return F.expr(f"""
+        transform(
+            transform(
+                array(from_json({wrapped}, {envelope}, {_STRICT_JSON})),
+                fast -> if(
+                    fast.rejected IS NULL,
+                    fast,
+                    try_variant_get(try_parse_json({wrapped}), '$', {envelope}))),
+            parsed -> if(parsed.closed AND size(parsed.shards) = 1, parsed.shards[0].items, NULL)
+        )[0]""")
 
 
 def _sent_key(name: str) -> str:

@@ -18,6 +18,8 @@ _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 # A record starts at any character that is not a line end, so blank lines are passed over.
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
+_ACCEPTED = "array_size(lacking) <=> 0"
+
 
 class Exports:
     """A table of CSV files (path, content) and the headers of their key and abstract columns.
@@ -29,18 +31,22 @@ class Exports:
         self._renamed = {"uuid": _standard(F.lit(key)), "abstract": _standard(F.lit(abstract))}
         text = F.regexp_replace("content", "\\A\ufeff", "")
         header = F.transform(_fields(F.regexp_extract("text", _RECORD, 0)), _standard)
-        self._files = files.select("path", text.alias("text")).withColumn("header", header)
+        self._files = (
+            files.select("path", text.alias("text"))
+            .withColumn("header", header)
+            .withColumn("lacking", F.array_except(F.array(*self._renamed.values()), "header"))
+        )
 
     def rejected(self) -> DataFrame:
         """(path, problem) for the files that cannot be decoded or lack a required column."""
-        problem = F.concat(F.lit("no column "), F.array_join(self._lacking(), " or "))
-        return self._files.where(~self._accepted()).select(
+        problem = F.concat(F.lit("no column "), F.array_join("lacking", " or "))
+        return self._files.where(f"NOT ({_ACCEPTED})").select(
             "path", F.coalesce(problem, F.lit("not a readable CSV file")).alias("problem")
         )
 
     def entries(self) -> DataFrame:
         """One row per record of the accepted files, with `path` and every column of any of them."""
-        files = self._files.where(self._accepted())
+        files = self._files.where(_ACCEPTED)
         lines = F.regexp_extract_all("text", F.lit(_RECORD), 0)
         records = (
             files.select("path", "header", F.posexplode(lines).alias("line", "record"))
@@ -57,12 +63,6 @@ class Exports:
             columns.append(other_fields.alias("other_fields"))
         return records.select("path", *columns)
 
-    def _lacking(self) -> Column:
-        return F.array_except(F.array(*self._renamed.values()), "header")
-
-    def _accepted(self) -> Column:
-        return F.array_size(self._lacking()).eqNullSafe(0)
-
     def _further_columns(self, files: DataFrame) -> list[str]:
         names = files.select(F.explode("header").alias("name")).distinct()
         taken = F.col("name").isin("path", *BIBLIOGRAPHY_ENTRY.names, *self._renamed.values())

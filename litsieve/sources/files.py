@@ -8,9 +8,9 @@ with finished work before a single file is opened.
 import gzip
 import math
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 from litsieve.session import checkpointed, instalments
 from litsieve.schemas import TEXT_FILE
 
+# A file or folder, several of them, or a table that holds the files' paths and contents.
+FileSource = str | Sequence[str] | DataFrame
+
 # How much input a job saves at a time, a task reads, and a task holds in memory.
 BYTES_PER_LOAD = 1 << 40
 BYTES_PER_TASK = 256 << 20
@@ -125,10 +128,12 @@ def decode_texts(files: DataFrame) -> DataFrame:
     return files.select(*TEXT_FILE.names).mapInArrow(decode, TEXT_FILE)
 
 
-def text_files(spark: SparkSession, source: str | DataFrame, suffix: str = "") -> DataFrame:
-    """The files of a folder, or one file, as rows. A table of files is taken as it is."""
+def text_files(spark: SparkSession, source: FileSource, suffix: str = "") -> DataFrame:
+    """The rows (path, modified_at, content) of a source of files."""
     if isinstance(source, DataFrame):
         return source
+    if not isinstance(source, str):
+        return reduce(DataFrame.union, [text_files(spark, path, suffix) for path in source])
     filesystem, location = hadoop_path(spark, source)
     status = filesystem.getFileStatus(location)
     if status.isFile():

@@ -27,10 +27,8 @@ class Run(NamedTuple):
 # Gives a file's runs in reading order, and raises an error if it cannot.
 Extractor = Callable[[bytes], Iterable[Run]]
 
-_POINTS = DoubleType()
-_RUNS = struct(
-    uuid=TEXT, path=TEXT, problem=TEXT, seq=INT, page=INT, x=_POINTS, y=_POINTS, size=_POINTS, text=TEXT
-)
+_PLACE = dict.fromkeys(("x", "y", "size"), DoubleType())
+_RUNS = struct(uuid=TEXT, path=TEXT, problem=TEXT, seq=INT, page=INT, **_PLACE, text=TEXT)
 
 _STREAM = re.compile(rb"stream\r?\n(.*?)endstream", re.S)
 _TOKEN = re.compile(rb"\(((?:\\.|[^\\)])*)\)|(-?(?:\d+\.?\d*|\.\d+))|/[\w.+-]*|([A-Za-z*']+)", re.S)

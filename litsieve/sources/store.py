@@ -87,6 +87,12 @@ class Series:
         """The properties that were written with a folder."""
         return self._description(number)["properties"]
 
+    def require(self, properties: dict) -> None:
+        """Refuse to continue a series that was written with other properties."""
+        for number in self.numbers()[-1:]:
+            if (written := self.properties(number)) != properties:
+                raise ValueError(f"{self.root} was written with {written}, not {properties}")
+
     def _description(self, number: int) -> dict:
         stream = self._filesystem.open(self._root.suffix(f"/{self.label}={number}/{_DESCRIPTION}"))
         try:
@@ -113,7 +119,7 @@ class Store:
         return f"{self.root}/{name}"
 
     def versions(self, name: str) -> Series:
-        """All versions of a table. Those before the newest can be expired when no job reads them."""
+        """All versions of a table. The older ones can be expired when no job reads them."""
         return Series(self.spark, self.folder(name), "version")
 
     def version(self, name: str) -> int | None:
@@ -168,6 +174,14 @@ class Store:
         for name in names:
             self.read(name).createOrReplaceTempView(f"`{name}`")
 
+    def publish(self, name: str, view: str | None = None) -> None:
+        """Point a view in the catalog at a table as it is now, for other sessions to query."""
+        location = hadoop_path(self.spark, self.versions(name).path(self.version(name)))[1]
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {view or f'`{name}`'} AS "
+            f"SELECT * FROM parquet.`{location.toString().replace('`', '``')}`"
+        )
+
 
 def warn_about(files: DataFrame, report: str) -> None:
     """Log the first few paths of files that were passed over, and where the whole list is."""

@@ -12,6 +12,7 @@ from litsieve.operators.layouts import conform
 from litsieve.operators.reshape import union_batches
 from litsieve.session import checkpointed
 from litsieve.sources.files import Folder, hadoop_path, list_files
+from litsieve.sources.store import Series
 
 # Each different schema becomes one scan in the plan.
 MAX_SCHEMAS = 1000
@@ -22,7 +23,7 @@ def scan_works(spark: SparkSession, *paths: str, columns: Sequence[str] = ()) ->
 
     Spark can merge files that differ in columns but not files that differ in types. Files are
     therefore grouped by schema, and each group is read and conformed by itself. Filters and column
-    pruning reach every group's scan.
+    pruning reach every group's scan. Of a store's table, only the newest version is read.
     """
     scans = [scan for path in paths for scan in _uniform_scans(spark, path)]
     if not scans:
@@ -35,6 +36,10 @@ def _uniform_scans(spark: SparkSession, path: str) -> list[DataFrame]:
     if filesystem.getFileStatus(location).isFile():
         return [spark.read.parquet(path)]
 
+    versions = Series(spark, path, "version")
+    if newest := versions.numbers()[-1:]:
+        return [versions.read(newest)]
+
     footers = checkpointed(_footers(spark, path))
     partitioned = F.bool_and(F.col("path").rlike("^([^/=]+=[^/]*/)+[^/]+$"))
     groups = footers.groupBy("schema").agg(partitioned.alias("partitioned")).take(MAX_SCHEMAS + 1)

@@ -1,6 +1,6 @@
 """Jobs that keep a living review current as files arrive.
 
 Each starts a streaming query and returns it. Without an `interval` the query takes in what has
-arrived and ends; with one it keeps running. Its checkpoint lies with its table, so starting it again
-on the same store resumes it. No job has a watermark, because late files always count.
+arrived and ends; with one it keeps running. Its checkpoint lies with its table, so starting it
+again on the same store resumes it. No job has a watermark, because late files always count.
 """

@@ -1,7 +1,6 @@
 """Alerts to newly registered articles that match a standing question's keywords."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from litsieve.functions.records import paper_id

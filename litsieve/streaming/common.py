@@ -56,7 +56,7 @@ def start(
     interval: str | None,
     mode: str = "append",
 ) -> StreamingQuery:
-    """Start writing a stream. A batch can come twice after a stop, which `write_batch` must bear."""
+    """Start writing a stream. After a stop, `write_batch` may be given its last batch again."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(write_batch)
@@ -77,7 +77,7 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
 
 
 def unreadable_shards(store: Store, table: str) -> Series:
-    """The shards (path, modified_at) that the stream into a table could not read, batch by batch."""
+    """The shards (path, modified_at) that the stream into a table could not read."""
     folder = f"{store.folder(table)}/_unreadable_shards"
     return Series(store.spark, folder, "batch", struct(path=TEXT, modified_at=INSTANT))
 
@@ -88,7 +88,9 @@ def report_unreadable(store: Store, table: str, shards: DataFrame, batch_id: int
     warn_about(report.read([report.write(shards, batch_id)]), report.root)
 
 
-def _reader(spark: SparkSession, schema: StructType | str, files_per_batch: int) -> DataStreamReader:
+def _reader(
+    spark: SparkSession, schema: StructType | str, files_per_batch: int
+) -> DataStreamReader:
     # By default Spark passes over files that are a week older than the newest it has seen.
     return spark.readStream.schema(schema).options(
         maxFilesPerTrigger=files_per_batch, maxFileAge="365000d"

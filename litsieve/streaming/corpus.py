@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from litsieve.encoders import Encoder, encoding_function
-from litsieve.functions.text import has_all_keywords
+from litsieve.encoders import Encoder, encoding_function, made_by
+from litsieve.functions.text import has_all_keywords, keyword_list
 from litsieve.operators.corpus import PAPER_SOURCES, is_eligible, paper_columns
 from litsieve.operators.layouts import conform
 from litsieve.operators.updates import latest_per_doi
@@ -41,6 +41,8 @@ def stream_corpus(
 ) -> StreamingQuery:
     """Insert, update and delete papers and their vectors as shards arrive."""
     corpus = _table(store, table)
+    recipe = {"keywords": keyword_list(keywords), **made_by(encoder)}
+    corpus.require(recipe)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as shards:
@@ -49,7 +51,7 @@ def stream_corpus(
             paper = F.when(selected, F.struct(*paper_columns())).alias("paper")
             latest = latest_per_doi(records.select("doi", *dump.PROVENANCE, paper))
             vector = encoding_function(encoder)("paper.abstract")
-            corpus.upsert(latest.withColumn("embeddings", vector), batch_id)
+            corpus.upsert(latest.withColumn("embeddings", vector), batch_id, recipe)
             report_unreadable(store, table, dump.unreadable(shards), batch_id)
 
     shards = shard_stream(store.spark, dump_folder, files_per_batch)

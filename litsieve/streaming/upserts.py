@@ -30,9 +30,13 @@ class UpsertTable:
         self._snapshots = Series(store.spark, f"{store.folder(name)}/snapshots", "through_batch")
         self._changes = Series(store.spark, f"{store.folder(name)}/changes", "batch", schema)
 
-    def upsert(self, merged_rows: DataFrame, batch_id: int) -> None:
+    def require(self, recipe: dict) -> None:
+        """Refuse to continue a table whose rows were made by another recipe."""
+        self._changes.require(recipe)
+
+    def upsert(self, merged_rows: DataFrame, batch_id: int, recipe: dict | None = None) -> None:
         """Apply a batch with one row per key. A batch that was applied already changes nothing."""
-        self._changes.write(merged_rows, batch_id)
+        self._changes.write(merged_rows, batch_id, properties=recipe)
         if len(self._state()[1]) >= BATCHES_PER_SNAPSHOT:
             self._snapshots.write(self.read(), batch_id)
 

@@ -23,7 +23,7 @@ from litsieve.schemas import INT, struct
 WORDS = [
     "adaptation mortality temperature", "ADAPTATION", "immortality", "Temperatures", "Abstract",
     "<p>", "</p>", "<i x='mortality'>", "adap<b>tation", "<", ">", "&amp;", "\n", "\r", "\t",
-    " ", "　", "température", "TEMPÉRATURE", "İzvaril", "300K", "気温", "😀", "Ａ",
+    "\u00a0", "\u3000", "température", "TEMPÉRATURE", "İzvaril", "300\u212a", "気温", "😀", "Ａ",
     "generative AI", "generative aids", "heat waves", "causal", "a_b", "x1", "codes", "urban",
     "trees", "alert", "smoke", "Valuing", "climate adaptation", "it's",
 ]
@@ -54,7 +54,7 @@ class Maker:
         return " ".join(self.random.choices(WORDS, k=self.random.randint(0, most)))
 
     def doi(self):
-        return f"10.5555/{self.one('w', 'w', 'w', 'W')}{self.key(150)}{self.one('', '', '', '', ' ')}"
+        return f"10.5555/{self.one(*'wwwW')}{self.key(150)}{self.one('', '', '', '', ' ')}"
 
     def uuid(self):
         return f"{self.key(120):010x}"
@@ -69,7 +69,9 @@ class Maker:
         return START + timedelta(hours=6 * self.random.randrange(-8, 8))
 
     def date(self):
-        return self.maybe({"date_parts": self.some(lambda: self.some(lambda: self.one(*YEARS), 3), 3)})
+        return self.maybe(
+            {"date_parts": self.some(lambda: self.some(lambda: self.one(*YEARS), 3), 3)}
+        )
 
     def author(self):
         given, family = ("Ilvara", "Tessomund") if self.key(9) == 0 else (self.name(), self.name())
@@ -109,8 +111,9 @@ class Maker:
 
     def sent(self, value, name=""):
         if isinstance(value, dict):
+            capitals = {"doi": "DOI", "url": "URL"}
             return {
-                key.upper() if key in ("doi", "url") else key.replace("_", "-"): self.sent(item, key)
+                capitals.get(key, key.replace("_", "-")): self.sent(item, key)
                 for key, item in value.items()
                 if self.maybe(True)
             }
@@ -121,8 +124,9 @@ class Maker:
     def shard(self, number):
         whole = json.dumps({"items": self.some(lambda: self.sent(self.work()), 12)}, indent=1)
         broken = [whole[:-3], whole + "]", f"{whole} {whole}", f"[{whole}]", "", '{"items": {}}']
+        folder, ending = self.one("a", "b c", "é/x"), self.one(*[""] * 9, ".tmp")
         return {
-            "path": f"dump/{self.one('a', 'b c', 'é/x')}/{number}.json.gz{self.one(*[''] * 9, '.tmp')}",
+            "path": f"dump/{folder}/{number}.json.gz{ending}",
             "modified_at": self.instant(),
             "content": self.one(*[whole] * 15, *broken),
         }
@@ -130,7 +134,9 @@ class Maker:
     def vector(self):
         sound = (np.rint(self.one(*self.subjects) + self.numbers.normal(size=768)) / 8).tolist()
         copy = np.rint(self.subjects[0]).tolist()
-        defects = [[0.0] * 768, sound[1:], [], *[[bad, *sound[1:]] for bad in (math.nan, math.inf, None)]]
+        defects = [
+            [0.0] * 768, sound[1:], [], *[[bad, *sound[1:]] for bad in (math.nan, math.inf, None)]
+        ]
         return self.one(*[sound] * 24, *[copy] * 8, [3 * entry for entry in copy], *defects)
 
     def paper(self):
@@ -187,7 +193,12 @@ class Maker:
         ]
         vectors = [None, [0.0] * 768, [1.0]] + [self.vector() for _ in keyword_lists]
         return [
-            {"question_id": 2**40 - n, "question": self.text(), "keywords": kept, "embeddings": vector}
+            {
+                "question_id": 2**40 - n,
+                "question": self.text(),
+                "keywords": kept,
+                "embeddings": vector,
+            }
             for n, (kept, vector) in enumerate(zip(reversed(keyword_lists), vectors))
         ]
 

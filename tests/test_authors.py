@@ -56,7 +56,9 @@ def test_citation_percentiles(spark, folder):
             f"""SELECT {YEAR}, list(is_referenced_by_count) FROM works
                 WHERE {ARTICLE} AND is_referenced_by_count IS NOT NULL GROUP BY 1"""
         ).fetchall()
-    estimates = {year: rest for year, *rest in rows_of(descriptives.citation_percentiles(spark, folder))}
+    estimates = {
+        year: rest for year, *rest in rows_of(descriptives.citation_percentiles(spark, folder))
+    }
     assert len(estimates) == len(by_year)
     for year, counts in by_year:
         n_works, *values = estimates[year]

@@ -28,7 +28,9 @@ def test_vectors_of_another_length_or_encoder_are_refused(spark, store):
     store.replace("papers", frame(spark, PAPER, {"uuid": "a", "abstract": "x"}))
     embedding.embed_abstracts(store, "papers", length_encoder())
     with pytest.raises(Exception, match="must have 2 entries"):
-        embedding.save_embeddings(store, "papers", frame(spark, EMBEDDING, ("a", [1.0])), length_encoder())
+        embedding.save_embeddings(
+            store, "papers", frame(spark, EMBEDDING, ("a", [1.0])), length_encoder()
+        )
     with pytest.raises(ValueError, match="was made by"):
         search.search(store, "papers", "x", HashingEncoder(2))
     ranked = search.search(store, "papers", ["y", ""], length_encoder())
@@ -36,10 +38,14 @@ def test_vectors_of_another_length_or_encoder_are_refused(spark, store):
 
 
 def test_stopped_repair_is_continued_without_encoding_twice(spark, store, monkeypatch):
-    papers = frame(spark, "uuid string, abstract string", ("ok", "x"), ("bad", "xx"), ("new", "xxx"))
+    papers = frame(
+        spark, "uuid string, abstract string", ("ok", "x"), ("bad", "xx"), ("new", "xxx")
+    )
     kept = [("ok", [5.0, 5.0]), ("ok", [0.0]), ("orphan", [7.0, 7.0])]
     store.replace("papers", papers)
-    store.replace("papers_embed_abstracts", frame(spark, EMBEDDING, *kept, *[("bad", [0.0, 0.0])] * 2))
+    store.replace(
+        "papers_embed_abstracts", frame(spark, EMBEDDING, *kept, *[("bad", [0.0, 0.0])] * 2)
+    )
 
     def stop(*_, **__):
         raise InterruptedError

@@ -13,7 +13,7 @@ from litsieve.encoders import HashingEncoder, SentenceModelEncoder, encode_texts
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.none() | st.text("abAB1 _\n\0éİK😀"), max_size=6))
+@given(st.lists(st.none() | st.text("abAB1 _\n\0éİ\u212a😀"), max_size=6))
 def test_hashing_encoder_counts_terms_by_slot(texts):
     def counted(text):
         vector = [0.0] * 768

@@ -12,7 +12,9 @@ from tests.support import assert_same_rows, frame, rows_of
 
 
 def entries(spark, *contents):
-    files = frame(spark, "path string, content string", *[(str(n), c) for n, c in enumerate(contents)])
+    files = frame(
+        spark, "path string, content string", *[(str(n), c) for n, c in enumerate(contents)]
+    )
     return exports.Exports(files).entries()
 
 
@@ -22,16 +24,18 @@ def test_awkward_values_survive_writing_and_reading(spark):
         header = pick.sample(["Key", "ABSTRACT NOTE", "title", "Manual.Tags"], 4)
         text = io.StringIO()
         quoting = pick.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
-        writer = csv.DictWriter(text, header, quoting=quoting, lineterminator=pick.choice(["\n", "\r\n"]))
+        writer = csv.DictWriter(
+            text, header, quoting=quoting, lineterminator=pick.choice(["\n", "\r\n"])
+        )
         writer.writeheader()
         for _ in range(pick.randrange(5)):
-            pieces = ['"', ",", "\n", "\r\n", "\r", " ", "\\", "NA", "é", "﻿", "#"]
+            pieces = ['"', ",", "\n", "\r\n", "\r", " ", "\\", "NA", "é", "\ufeff", "#"]
             row = {name: "".join(pick.choices(pieces, k=pick.randrange(4))) for name in header}
             writer.writerow(row)
             text.write(pick.choice(["", "\n", "\r\n"]))
             expected.append((str(number), *[row[name] or None for name in sorted(header)]))
         body = pick.choice([text.getvalue(), text.getvalue().rstrip("\r\n")])
-        contents.append(pick.choice(["", "﻿", "﻿\r\n"]) + body)
+        contents.append(pick.choice(["", "\ufeff", "\ufeff\r\n"]) + body)
     read = rows_of(entries(spark, *contents), "path", "abstract", "uuid", "`manual.tags`", "title")
     assert_same_rows(read, expected)
 
@@ -65,7 +69,9 @@ def test_folder_import_reports_the_files_it_cannot_use(store, tmp_path):
         (tmp_path / "exports" / name).write_bytes(content)
 
     vectors = embed_bibliography(store, str(tmp_path / "exports"), "library", HashingEncoder(1))
-    assert rows_of(vectors) == rows_of(store.read("library_embed_abstracts")) == [("a.csv", "K1", [2.0])]
+    assert rows_of(vectors) == rows_of(store.read("library_embed_abstracts")) == [
+        ("a.csv", "K1", [2.0])
+    ]
     assert rows_of(store.read("library"), "uuid", "pages") == [("K1", "9"), ("K2", None)]
     assert sorted(rows_of(store.read("library_rejected_files"))) == [
         ("b.csv", "no column abstract_note"),
@@ -74,7 +80,10 @@ def test_folder_import_reports_the_files_it_cannot_use(store, tmp_path):
     ]
 
 
-def test_single_file_with_other_column_names(store, tmp_path):
-    (tmp_path / "one.csv").write_text("Entry ID,Summary,Key\n1,text,k")
-    imported = import_bibliography(store, str(tmp_path / "one.csv"), "one", "entry id", "SUMMARY")
-    assert rows_of(imported, "uuid", "abstract", "key") == [("1", "text", "k")]
+def test_listed_files_with_other_column_names(store, tmp_path):
+    (tmp_path / "1.csv").write_text("Entry ID,Summary,Key\n1,text,k")
+    (tmp_path / "2.csv").write_text("summary,ENTRY ID\nmore,2")
+    files = [str(tmp_path / name) for name in ("1.csv", "2.csv")]
+    imported = import_bibliography(store, files, "library", "entry id", "SUMMARY")
+    expected = [("1", "text", "k"), ("2", "more", None)]
+    assert sorted(rows_of(imported, "uuid", "abstract", "key")) == expected

@@ -80,8 +80,12 @@ def test_pdfs_are_parsed_once_and_failures_retried(spark, store, pdfs):
 
 
 def test_answers_quote_and_cite(spark):
-    questions = frame(spark, "question_id long, question string", (1, "Do trees cool?"), (2, "Is it?"))
-    papers = frame(spark, PAPER, {"uuid": "a", "first_author": "Ng, Ada", "year": 2020}, {"uuid": "b"})
+    questions = frame(
+        spark, "question_id long, question string", (1, "Do trees cool?"), (2, "Is it?")
+    )
+    papers = frame(
+        spark, PAPER, {"uuid": "a", "first_author": "Ng, Ada", "year": 2020}, {"uuid": "b"}
+    )
     passages = frame(
         spark,
         "question_id long, rank int, uuid string, text string",
@@ -89,7 +93,9 @@ def test_answers_quote_and_cite(spark):
         (1, 1, "a", "We counted trees in 3.5 parks. Trees cool streets. Nothing else."),
         (2, 1, "a", "It is unrelated."),
     )
-    answers = synthesis.answer_questions(passages, papers.union(papers), questions, HashingEncoder())
+    answers = synthesis.answer_questions(
+        passages, papers.union(papers), questions, HashingEncoder()
+    )
     assert sorted(rows_of(answers, "question_id", "answer", "cited")) == [
         (1, "Trees cool streets. (Ng 2020 [a]) Old trees fall. ([b])", ["a", "b"]),
         (2, synthesis.NO_ANSWER, []),
@@ -118,5 +124,7 @@ def test_evidence_counts_one_vote_per_paper(spark):
     evidence = synthesis.evidence_table(
         frame(spark, PAPER, *papers), frame(spark, BLOCK, *blocks * 2), frame(spark, LABEL, *labels)
     )
-    summary = "Papers agree on street trees (decrease 2). They differ on cool roofs (none 1, increase 1)."
+    summary = (
+        "Papers agree on street trees (decrease 2). They differ on cool roofs (none 1, increase 1)."
+    )
     assert rows_of(synthesis.evidence_summary(evidence)) == [("cities", 2, 1, 1, summary)]

@@ -23,7 +23,9 @@ def test_publication_year(check):
 
 
 def test_affiliation_names_tell_no_affiliations_from_no_names(check):
-    cases = [([("U",), (None,), None, ("U",)], ["U", "U"]), ([(None,)], []), ([], None), (None, None)]
+    cases = [
+        ([("U",), (None,), None, ("U",)], ["U", "U"]), ([(None,)], []), ([], None), (None, None)
+    ]
     check(records.affiliation_names, "array<struct<name: string>>", cases)
 
 
@@ -48,7 +50,7 @@ def test_clean_abstract(check):
         ("a\n\nb &amp; c", "a  b &amp; c"),
         ("Abs<i></i>tract", "Abstract"),
         ("<jats:title>Abstract</jats:title>", ""),
-        ("　\n\tx​\r ", "\tx​\r"),
+        ("\u3000\n\tx\u200b\r\u00a0", "\tx\u200b\r"),
         (None, None),
     ]
     check(text.clean_abstract, "string", cases)
@@ -62,7 +64,9 @@ def test_keywords_ignore_case_and_see_markup(check):
 
 
 def test_phrases_are_literal_whole_words(check):
-    cases = [("use C++ code.", True), ("_c++ codeé", True), ("c++ codes", False), ("cc code", False)]
+    cases = [
+        ("use C++ code.", True), ("_c++ codeé", True), ("c++ codes", False), ("cc code", False)
+    ]
     check(lambda value: text.has_phrase(value, "c++ code"), "string", cases)
 
 
@@ -79,7 +83,7 @@ def test_first_topic_rule_wins(check):
 
 
 def test_only_ascii_letters_and_digits_make_terms(check):
-    cases = [("İzvaril 300K a_B b", ["zvaril", "300", "a", "b"]), ("気温", []), (None, [])]
+    cases = [("İzvaril 300\u212a a_B b", ["zvaril", "300", "a", "b"]), ("気温", []), (None, [])]
     check(text.distinct_terms, "string", cases)
 
 
@@ -92,7 +96,9 @@ def test_usable_vectors(check):
 def test_cosine_is_null_where_it_is_undefined(check):
     undefined = [[0.0, 0.0], [1.0], [math.nan, 1.0], [math.inf, 1.0], None]
     cases = [([3.0, 4.0], 0.6), ([3e38, 0.0], 1.0), *[(vector, None) for vector in undefined]]
-    check(lambda vector: vectors.cosine_similarity(vector, F.lit([1.0, 0.0])), "array<float>", cases)
+    check(
+        lambda vector: vectors.cosine_similarity(vector, F.lit([1.0, 0.0])), "array<float>", cases
+    )
 
 
 def test_vector_of_another_length_fails(check):

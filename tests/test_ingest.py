@@ -13,6 +13,7 @@ from litsieve.operators.corpus import DEFAULT_KEYWORDS
 from litsieve.plans.tables import table, tables
 from litsieve.sources import dump
 from litsieve.sources.store import Series
+from litsieve.sources.works import scan_works
 from tests.support import assert_same_rows, record, rows_of, write_shard
 
 
@@ -71,8 +72,10 @@ def test_rerun_adds_repaired_shards_and_doubles_nothing(spark, shards, tmp_path)
         2020,
         "Adaptation cuts temperature mortality.",
     )
-    with pytest.raises(ValueError, match="flatten_authors=False"):
+    with pytest.raises(ValueError, match="'flatten_authors': False"):
         ingest.ingest_works(spark, str(shards), output, flatten_authors=True)
+    with pytest.raises(ValueError, match="the dump"):
+        ingest.ingest_works(spark, str(tmp_path / "another"), output)
 
 
 def test_stopped_ingest_keeps_its_loads(spark, tmp_path, monkeypatch):
@@ -131,13 +134,16 @@ def test_upsert_merges_whole_records_and_can_be_repeated(spark, store, odd):
     assert store.read("works").dtypes == works.dtypes
     assert_same_rows(rows_of(store.read("works")), first)
     assert not store.read("works_unreadable_shards").isEmpty()
+    assert scan_works(spark, store.folder("works")).count() == len(first)
 
 
 def test_upsert_into_the_wide_layout(spark, store, odd, shards):
-    merged = ingest.upsert_works(store, str(shards), initial=table(spark, odd, "works_flat"))
+    noted = table(spark, odd, "works_flat").selectExpr("*", "'checked' AS note")
+    merged = ingest.upsert_works(store, str(shards), initial=noted)
     added = merged.where("action = 'inserted'").orderBy("doi")
     assert rows_of(added, "doi", "year") == [("10.5555/a", 2020), ("10.5555/b", 2020)]
     assert "family_4" in merged.columns
+    assert set(rows_of(merged, "action", "note")) == {("kept", "checked"), ("inserted", None)}
 
 
 def test_refresh_and_fill_can_be_repeated(spark, store, odd):
@@ -153,7 +159,9 @@ def test_refresh_and_fill_can_be_repeated(spark, store, odd):
 
 
 def test_review_redoes_only_what_changed(store, tmp_path):
-    versions = [record("10.5555/a")] * 2 + [record("10.5555/a", abstract=" ".join(DEFAULT_KEYWORDS))]
+    versions = [record("10.5555/a")] * 2 + [
+        record("10.5555/a", abstract=" ".join(DEFAULT_KEYWORDS))
+    ]
     write_shard(tmp_path / "dump/0.json.gz", versions)
     write_shard(tmp_path / "dump/1.json.gz", "")
 

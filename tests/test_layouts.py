@@ -63,7 +63,9 @@ def test_all_layouts_give_the_same_answers(spark, odd, operator):
 
 
 def test_flattening_and_renaming_awkward_headers(spark):
-    rows = frame(spark, "`A-b` struct<`c.d`: int, e: array<struct<f: int>>>", ((1, [(2,)]),), (None,))
+    rows = frame(
+        spark, "`A-b` struct<`c.d`: int, e: array<struct<f: int>>>", ((1, [(2,)]),), (None,)
+    )
     flat = reshape.standardize_headers(reshape.flatten_structs(rows))
     assert flat.columns == ["a_b_c_d", "a_b_e"]
     assert rows_of(flat) == [(1, [{"f": 2}]), (None, None)]
@@ -71,6 +73,11 @@ def test_flattening_and_renaming_awkward_headers(spark):
         reshape.standardize_headers(frame(spark, "`a-b` int, `A.B` int"))
 
 
+def test_copies_from_different_shards_are_one_version(spark):
+    works = frame(spark, "doi string, title string, shard string", ("a", "T", "1"), ("a", "T", "2"))
+    assert rows_of(quality.repeated_dois(works)) == [("a", 2, 1, 1)]
+
+
 def test_lookup_by_one_id_or_a_list(spark):
     papers = frame(spark, "uuid string", ("ab",), ("ab",), ("a",), ("AB",))
     counts = [corpus.lookup_ids(papers, ids).count() for ids in ("ab", ["a", "a", "x"], [])]

@@ -45,17 +45,22 @@ def test_topics_are_as_accurate_as_the_class_means(spark, store, given):
 def test_screening_beats_the_wording_rule(spark, store, given):
     papers, judgements = tables(spark, given, "papers", "paper_labels")
     rows = rows_of(jobs.causal_screening(store, papers, judgements))
-    texts, labels = dict(sorted(stored(given, "papers", "uuid", "abstract"), reverse=True)), latest(given, "causal")
+    texts = dict(sorted(stored(given, "papers", "uuid", "abstract"), reverse=True))
+    labels = latest(given, "causal")
     scores = {uuid: score for uuid, _, score in rows}
     assert len(rows) == len(texts) and all(0 <= score <= 1 for score in scores.values())
     assert len({(texts[key], score) for key, score in scores.items()}) == len(set(texts.values()))
 
     def auc(score):
         tested = [key for key in texts if key[-1] in "0123" and key in labels]
-        causal, other = ([score(key) for key in tested if labels[key] == kind] for kind in (True, False))
+        causal, other = (
+            [score(key) for key in tested if labels[key] == kind] for kind in (True, False)
+        )
         return np.mean(np.sign(np.subtract.outer(causal, other))) / 2 + 0.5
 
-    assert auc(scores.get) >= auc(lambda key: int(bool(re.search("(?i)causal|experiment", texts[key]))))
+    assert auc(scores.get) >= auc(
+        lambda key: int(bool(re.search("(?i)causal|experiment", texts[key])))
+    )
     assert store.read("causal_scores_quality").first().auc == pytest.approx(auc(scores.get))
 
     blind = learning.screen_for_causal_evidence(papers, without_held_out(judgements))
@@ -71,14 +76,18 @@ def test_nothing_is_predicted_without_training_labels(spark, store, odd):
 
 def test_themes_hold_terms_that_occur_together(spark, given):
     abstracts = set(stored(given, "papers", "abstract"))
-    documents = [{term.lower() for term in re.findall("[A-Za-z0-9]+", text)} for (text,) in abstracts]
+    documents = [
+        {term.lower() for term in re.findall("[A-Za-z0-9]+", text)} for (text,) in abstracts
+    ]
     counts = Counter(term for terms in documents for term in terms)
     rows, lifts = sorted(rows_of(topics.abstract_topic_model(spark, given))), []
     assert [row[:2] for row in rows] == list(itertools.product(range(12), range(1, 11)))
     for start in range(0, 120, 10):
         _, _, terms, weights = zip(*rows[start : start + 10])
-        assert len(set(terms)) == 10 and all(3 <= counts[term] <= len(documents) / 2 for term in terms)
-        assert list(weights) == sorted(weights, reverse=True) and 0 <= weights[-1] <= sum(weights) <= 1
+        assert len(set(terms)) == 10
+        assert all(3 <= counts[term] <= len(documents) / 2 for term in terms)
+        assert list(weights) == sorted(weights, reverse=True)
+        assert 0 <= weights[-1] <= sum(weights) <= 1
         for one, other in itertools.combinations(terms, 2):
             together = sum(one in document and other in document for document in documents)
             lifts.append(together * len(documents) / (counts[one] * counts[other]))

@@ -20,14 +20,20 @@ def test_projection_is_the_first_two_principal_axes(spark, folder):
     axes = [axis * np.sign(max(axis, key=abs)) for axis in np.linalg.svd(centred).Vh[:2]]
     rows = sorted(rows_of(topics.project_2d(spark, folder)))
     assert [row[:2] for row in rows] == keys
-    assert np.array([row[2:] for row in rows]) == pytest.approx(centred @ np.array(axes).T, abs=1e-9)
+    assert np.array([row[2:] for row in rows]) == pytest.approx(
+        centred @ np.array(axes).T, abs=1e-9
+    )
 
 
 def test_map_marks_topics_and_hits(spark, odd):
     with duck(odd) as connection:
-        labels = connection.sql(f"SELECT uuid, min(topic) FROM ({topics_sql.LABEL_TOPICS}) GROUP BY 1")
+        labels = connection.sql(
+            f"SELECT uuid, min(topic) FROM ({topics_sql.LABEL_TOPICS}) GROUP BY 1"
+        )
         topic_of = {("bibliography", key): topic for key, topic in labels.fetchall()}
-        hits = connection.sql(f"SELECT 'papers', uuid FROM ({search_sql.SELECT_TOP_HITS})").fetchall()
+        hits = connection.sql(
+            f"SELECT 'papers', uuid FROM ({search_sql.SELECT_TOP_HITS})"
+        ).fetchall()
     rows = sorted(rows_of(topics.literature_map(spark, odd)))
     keys, units = all_points(odd)
     assert [row[:4] for row in rows] == [(*key, topic_of.get(key), key in hits) for key in keys]

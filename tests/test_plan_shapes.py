@@ -14,7 +14,9 @@ from tests.support import plan_of
 
 @pytest.fixture(autouse=True)
 def large_tables(configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "9999"})
+    configure(
+        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "9999"}
+    )
 
 
 def read_schema(result):

@@ -93,7 +93,7 @@ def test_invalid_keyword_matches_nothing_and_stops_nothing(spark, monkeypatch, i
 
 
 def test_plain_words_match_exactly_as_patterns_do(spark):
-    texts = ["SKI", "ſKİ", "skı", "sk i", "ßki", "skİs", "ski̇s"]
+    texts = ["SKI", "ſ\u212aİ", "skı", "sk i", "ßki", "skİs", "ski\u0307s"]
     rows = frame(spark, "abstract string", *[(text,) for text in texts])
     for keyword in ("ski", "skis|sski"):
         questions = frame(spark, "question_id long, keywords array<string>", (1, [keyword]))
@@ -121,6 +121,8 @@ def test_components_of_a_chain_a_hub_and_loners(spark, monkeypatch, configure):
     edges += [("hub", f"hub{n}") for n in range(300)] + [("x", "x"), ("y", "y"), ("y", "y")]
     random.Random(1).shuffle(edges)
     groups = defaultdict(list)
-    for node, label in rows_of(components.connected_components(frame(spark, "a string, b string", *edges))):
+    for node, label in rows_of(
+        components.connected_components(frame(spark, "a string, b string", *edges))
+    ):
         groups[label].append(node.rstrip("0123456789"))
     assert sorted(groups.values()) == [["chain"] * 501, ["hub"] * 301, ["x"], ["y"]]

@@ -3,6 +3,7 @@
 import importlib
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -21,9 +22,24 @@ def queries_with_sql():
                     yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, given, odd):
+    """Starts the selected comparisons side by side; alone, each leaves most cores idle."""
+
+    def compare(query, sql, tables):
+        folder = {"given": given, "odd": odd}[tables]
+        assert_matches_sql(query(spark, folder), folder, sql)
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    yield {item.nodeid: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["given", "odd"])
 @pytest.mark.parametrize("query, sql", list(queries_with_sql()))
-def test_query_matches_its_sql(spark, folder, query, sql):
-    assert_matches_sql(query(spark, folder), folder, sql)
+def test_query_matches_its_sql(request, comparisons, query, sql, tables):
+    comparisons[request.node.nodeid].result()
 
 
 def test_first_authored_works_have_one_id_per_doi(spark, folder):

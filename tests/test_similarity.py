@@ -87,7 +87,8 @@ def test_approx_search(spark, folder):
 
 def test_index_answers_later_questions_from_a_part_of_its_regions(spark, store):
     numbers = np.random.default_rng(1)
-    matrix = np.repeat(numbers.normal(size=(12, 16)), 150, axis=0) + numbers.normal(size=(1800, 16)) / 4
+    subjects = np.repeat(numbers.normal(size=(12, 16)), 150, axis=0)
+    matrix = subjects + numbers.normal(size=(1800, 16)) / 4
     papers, vectors, points = collection(spark, matrix)
     build_index(store, papers, vectors, dimension=16)
     description = store.properties("paper_index")
@@ -135,5 +136,7 @@ def test_clusters_are_settled(spark, folder):
 @pytest.mark.parametrize("k, directions", [(4, 4), (6, 4)])
 def test_rare_directions_get_clusters_of_their_own(spark, monkeypatch, k, directions):
     monkeypatch.setattr(kmeans, "START_DRAW", 5)
-    papers, vectors, points = collection(spark, [*np.eye(directions), *[np.eye(directions)[0]] * 200])
+    papers, vectors, points = collection(
+        spark, [*np.eye(directions), *[np.eye(directions)[0]] * 200]
+    )
     assert_settled(similarity.topic_clusters(papers, vectors, k, directions), points, directions)

@@ -14,10 +14,19 @@ def test_table_is_replaced_even_by_rows_made_from_it(spark, store):
     assert sorted(rows_of(spark.sql("SELECT n FROM numbers"))) == [(10,), (11,)]
 
 
+def test_published_view_follows_the_table(spark, store):
+    for size in (1, 2):
+        store.replace("numbers", spark.range(size))
+        store.publish("numbers", "default.published_numbers")
+        assert spark.newSession().table("published_numbers").count() == size
+
+
 def test_failed_write_leaves_the_old_table(spark, store):
     store.replace("numbers", spark.range(1))
     with pytest.raises(Exception, match="stopped"):
-        store.replace("numbers", spark.range(9).where(F.assert_true(F.col("id") < 8, "stopped").isNull()))
+        store.replace(
+            "numbers", spark.range(9).where(F.assert_true(F.col("id") < 8, "stopped").isNull())
+        )
     assert rows_of(store.read("numbers")) == [(0,)]
 
 

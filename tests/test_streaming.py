@@ -26,9 +26,10 @@ def stop_after_writing(monkeypatch):
             write(*arguments, **options)
             raise InterruptedError("stopped")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch:
             patch.setattr(Series, "write", write_and_stop)
-            start().awaitTermination()
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                start().awaitTermination()
 
     return run
 
@@ -45,7 +46,9 @@ def test_works_keep_the_latest_record_and_count_each_once(
     def titled(doi, title):
         return record(doi, title=[title])
 
-    write_shard(dump / "1.json.gz", [titled("a", "1"), titled("b", "1"), titled(None, "1")], 99 * DAY)
+    write_shard(
+        dump / "1.json.gz", [titled("a", "1"), titled("b", "1"), titled(None, "1")], 99 * DAY
+    )
     write_shard(dump / "x/2.json.gz", [titled("a", "2"), titled("a", None)], 99 * DAY)
     write_shard(dump / "3.json.gz", "made-up error page", 99 * DAY)
     stop_after_writing(start)
@@ -76,10 +79,14 @@ def test_papers_enter_change_and_leave_with_their_vectors(store, tmp_path):
         vectors = rows_of(corpus.current_vectors(store))
         assert len(dois) == len(vectors)
         assert {dois[key]: vector[0] for key, vector in vectors} == word_counts
+    with pytest.raises(ValueError, match="was written with"):
+        corpus.stream_corpus(store, str(tmp_path / "dump"), "cold", HashingEncoder(1))
 
 
 def test_each_alert_is_sent_once(spark, store, tmp_path, monkeypatch, stop_after_writing):
-    questions = frame(spark, "question_id long, keywords array<string>", (1, ["heat"]), (2, ["cold"]))
+    questions = frame(
+        spark, "question_id long, keywords array<string>", (1, ["heat"]), (2, ["cold"])
+    )
     known = frame(spark, "doi string", ("known",), ("known",))
 
     def start():
@@ -88,7 +95,11 @@ def test_each_alert_is_sent_once(spark, store, tmp_path, monkeypatch, stop_after
     first = [record(doi, abstract="heat") for doi in ("a", "a", "b", "known", None)]
     write_shard(tmp_path / "dump/1.json.gz", first, 50 * DAY)
     stop_after_writing(start)
-    later = [record("a", abstract="heat and cold"), record("b", type="book"), record("KNOWN", abstract="cold")]
+    later = [
+        record("a", abstract="heat and cold"),
+        record("b", type="book"),
+        record("KNOWN", abstract="cold"),
+    ]
     write_shard(tmp_path / "dump/2.json.gz", later, DAY)
     monkeypatch.setattr(keyword_questions, "MAX_INLINE_QUESTIONS", 1)
     start().awaitTermination()
@@ -105,7 +116,9 @@ def arrive_in_halves(source, folder, start, stop_after_writing):
     start().awaitTermination()
 
 
-def test_top_hits_do_not_depend_on_batches_or_stops(spark, store, odd, tmp_path, stop_after_writing):
+def test_top_hits_do_not_depend_on_batches_or_stops(
+    spark, store, odd, tmp_path, stop_after_writing
+):
     inbox, standing = tmp_path / "inbox", tables(spark, odd, "papers", "questions")
 
     def start():
