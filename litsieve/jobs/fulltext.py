@@ -10,7 +10,7 @@ from litsieve.operators.pages import blocks_from_runs
 from litsieve.operators.reshape import union_batches
 from litsieve.schemas import LISTED_FILE
 from litsieve.session import checkpointed
-from litsieve.sources.files import BYTES_PER_LOAD, hadoop_path, in_loads, list_files
+from litsieve.sources.files import BYTES_PER_LOAD, exists, in_loads, list_files
 from litsieve.sources.pdf import Extractor, plain_text_runs, read_runs
 from litsieve.sources.store import Series, Store
 
@@ -22,8 +22,7 @@ def listing_of(spark: SparkSession, files: str | DataFrame) -> DataFrame:
     """
     if isinstance(files, DataFrame):
         return files
-    filesystem, location = hadoop_path(spark, files)
-    if not filesystem.exists(location):
+    if not exists(spark, files):
         return spark.createDataFrame([], LISTED_FILE)
     prefix = F.lit(files.rstrip("/") + "/")
     return list_files(spark, files).withColumn("path", F.concat(prefix, "path"))

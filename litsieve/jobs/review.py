@@ -28,7 +28,8 @@ def review_from_dump(
 
     The store receives the folder `loaded_works`, the corpus and its vector table. Each table
     records what it was made from, so a later run redoes only the stages whose input has changed.
-    Vectors carry a digest of their abstract, so each version of a paper is scored by its own text.
+    Vectors carry a `version_key` of id and abstract, so each version of a paper is scored by its
+    own text, even one that has no DOI.
     """
     works_folder = store.folder("loaded_works")
     works = ingest_works(store.spark, dump_folder, works_folder)
@@ -36,15 +37,15 @@ def review_from_dump(
     loads = Series(store.spark, works_folder, "load").numbers()
     selection = {"loads": loads, "keywords": keyword_list(keywords)}
     papers = store.ensure(table, selection, lambda: select_corpus(works, keywords))
-    papers = papers.withColumn("abstract_digest", F.sha2("abstract", 256))
+    papers = papers.withColumn("version_key", F.sha2(F.to_json(F.struct("uuid", "abstract")), 256))
 
     def encode() -> DataFrame:
-        texts = checkpointed(papers.select("uuid", "abstract_digest", "abstract").distinct())
-        return embed_abstracts(spread(texts), encoder, keep=["abstract_digest"])
+        texts = checkpointed(papers.select("uuid", "version_key", "abstract").distinct())
+        return embed_abstracts(spread(texts), encoder, keep=["version_key"])
 
     encoding = {"corpus_version": store.version(table), **made_by(encoder)}
     vectors = store.ensure(vector_table(table), encoding, encode)
 
     asked = ask(store.spark, question, encoder)
-    ranking = semantic_search(papers, vectors, asked, encoder.dimension, ["abstract_digest"])
+    ranking = semantic_search(papers, vectors, asked, encoder.dimension, on="version_key")
     return ranking.drop("question_id")

@@ -40,18 +40,18 @@ def semantic_search(
     vectors: DataFrame,
     questions: DataFrame,
     dimension: int = DIMENSION,
-    also_on: Sequence[str] = (),
+    on: str = "uuid",
 ) -> DataFrame:
     """Rank every pair of a paper and one of its vectors for each question, without any cut.
 
     A vector that is not usable has a null cosine and ranks last. Papers and vectors are paired by
-    id and by the columns `also_on`.
+    id, or `on` another column that both have.
     """
     scorer = Scorer(questions, "question_id", dimension)
-    keys = ["uuid", *also_on]
+    keyed = vectors.withColumnRenamed("id", "uuid").select(on, "embeddings")
     # The sort reads its input twice, which should not mean scoring the vectors twice.
-    scores = checkpointed(scorer.all_scores(by_uuid(vectors, *also_on)))
-    scored = lookup(papers, scores, keys, "inner").select(*HIT_COLUMNS, F.inline("scores"))
+    scores = checkpointed(scorer.all_scores(keyed))
+    scored = lookup(papers, scores, on, "inner").select(*HIT_COLUMNS, F.inline("scores"))
     order = [best_first(), *ascending(*HIT_COLUMNS)]
     ranked = numbered(scored, ["question_id"], order, at_most_groups=scorer.size)
     return ranked.select("question_id", "rank", *HIT_COLUMNS, "cos_sim")

@@ -42,6 +42,20 @@ def hadoop_path(spark: SparkSession, path: str):
     return filesystem, filesystem.makeQualified(location)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    filesystem, location = hadoop_path(spark, path)
+    return filesystem.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path, which must exist, is a file and not a folder."""
+    filesystem, location = hadoop_path(spark, path)
+    if not filesystem.exists(location):
+        raise FileNotFoundError(f"no such file or folder: {path}")
+    return filesystem.getFileStatus(location).isFile()
+
+
 @dataclass(frozen=True)
 class Folder:
     """A folder, resolved as Spark resolves it, in a form that tasks can open."""
@@ -72,6 +86,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
     The folders of the first two levels are shared out among tasks. No file is opened.
     """
+    if is_file(spark, folder):
+        raise NotADirectoryError(folder)
     expand = partial(_expand, folder=Folder.at(spark, folder))
     cores = spark.sparkContext.defaultParallelism
     root = spark.sql("SELECT '' path, true is_folder, 0L length, 0L modified_micros")
@@ -134,12 +150,11 @@ def text_files(spark: SparkSession, source: FileSource, suffix: str = "") -> Dat
         return source
     if not isinstance(source, str):
         return reduce(DataFrame.union, [text_files(spark, path, suffix) for path in source])
-    filesystem, location = hadoop_path(spark, source)
-    status = filesystem.getFileStatus(location)
-    if status.isFile():
+    if is_file(spark, source):
+        filesystem, location = hadoop_path(spark, source)
         listing = spark.sql(
             "SELECT ? AS path, timestamp_millis(?) AS modified_at",
-            [location.getName(), status.getModificationTime()],
+            [location.getName(), filesystem.getFileStatus(location).getModificationTime()],
         )
         return read_texts(listing, location.getParent().toString(), suffix)
     [listing] = in_loads(checkpointed(list_files(spark, source)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from litsieve.operators.layouts import conform
 from litsieve.operators.reshape import union_batches
 from litsieve.session import checkpointed
-from litsieve.sources.files import Folder, hadoop_path, list_files
+from litsieve.sources.files import Folder, is_file, list_files
 from litsieve.sources.store import Series
 
 # Each different schema becomes one scan in the plan.
@@ -32,8 +32,7 @@ def scan_works(spark: SparkSession, *paths: str, columns: Sequence[str] = ()) ->
 
 
 def _uniform_scans(spark: SparkSession, path: str) -> list[DataFrame]:
-    filesystem, location = hadoop_path(spark, path)
-    if filesystem.getFileStatus(location).isFile():
+    if is_file(spark, path):
         return [spark.read.parquet(path)]
 
     versions = Series(spark, path, "version")

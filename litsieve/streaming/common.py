@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from litsieve.schemas import INSTANT, TEXT, struct
 from litsieve.sources.dump import SHARD_SUFFIX, parse_shards
-from litsieve.sources.files import decode_texts, hadoop_path
+from litsieve.sources.files import decode_texts, hadoop_path, is_file
 from litsieve.sources.store import Series, Store, warn_about
 
 FILES_PER_BATCH = 10_000
@@ -41,8 +41,7 @@ def parquet_stream(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int
 ) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder, or of one file."""
-    filesystem, location = hadoop_path(spark, path)
-    if filesystem.getFileStatus(location).isFile():
+    if is_file(spark, path):
         # A file source accepts a single file only in the form of a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
     return _reader(spark, schema, files_per_batch).parquet(path)

@@ -160,7 +160,7 @@ def test_refresh_and_fill_can_be_repeated(spark, store, odd):
 
 def test_review_redoes_only_what_changed(store, tmp_path):
     versions = [record("10.5555/a")] * 2 + [
-        record("10.5555/a", abstract=" ".join(DEFAULT_KEYWORDS))
+        record(doi, abstract=" ".join(DEFAULT_KEYWORDS)) for doi in ("10.5555/a", None)
     ]
     write_shard(tmp_path / "dump/0.json.gz", versions)
     write_shard(tmp_path / "dump/1.json.gz", "")
@@ -169,7 +169,7 @@ def test_review_redoes_only_what_changed(store, tmp_path):
         arguments = str(tmp_path / "dump"), keywords, HashingEncoder(), "cuts"
         return sorted(rows_of(review.review_from_dump(store, *arguments), "rank", "cos_sim"))
 
-    assert run(DEFAULT_KEYWORDS) == run(DEFAULT_KEYWORDS) == [(1, 0.5), (2, 0.5), (3, 0.0)]
+    assert run(DEFAULT_KEYWORDS) == run(DEFAULT_KEYWORDS) == [(1, 0.5), (2, 0.5), (3, 0), (4, 0)]
     assert store.version("papers") == store.version("papers_embed_abstracts") == 0
     assert run("cuts") == [(1, 0.5), (2, 0.5)]
     assert store.version("papers") == store.version("papers_embed_abstracts") == 1
