@@ -14,7 +14,7 @@ from litsieve.operators.embeddings import points
 from litsieve.operators.search import TOP_HITS, ask, semantic_search
 from litsieve.primitives.cloud import Cloud
 from litsieve.primitives.matrices import as_lists
-from litsieve.primitives.neighbours import TRIAL_QUERIES, TRIAL_SEED
+from litsieve.primitives.neighbours import TRIAL_QUERIES, TRIAL_SEED, compare_in_regions
 from litsieve.primitives.ranking import sorted_evenly, top_per_group
 from litsieve.primitives.regions import Reach, Regions
 from litsieve.primitives.scoring import Scorer
@@ -28,6 +28,9 @@ TUNING_RECALL = 0.98
 
 INDEX_ROWS_PER_GROUP = 2048
 
+# Up to this many questions, scoring all of them on all that is read is cheaper than a shuffle.
+MAX_QUESTIONS_IN_PLACE = 1024
+
 
 def search(
     store: Store, table: str, questions: str | Sequence[str], encoder: Encoder
@@ -77,20 +80,32 @@ def search_index(
     k: int = TOP_HITS,
     visits: int | None = None,
 ) -> DataFrame:
-    """Each question's `k` best papers in the regions that the questions visit, with true cosines.
+    """Each question's `k` best papers from a stored index, with true cosines.
 
-    More `visits` than the index was tuned to miss fewer hits and read more.
+    Only the regions that some question visits are read. More `visits` than the index was tuned to
+    miss fewer hits and read more.
     """
     description = store.properties(index)
     cells = store.read(index).toArrow().sort_by("cell")
     regions = Regions(np.stack(cells["centre"].to_numpy()), np.array(description["starts"]))
-    usable = questions.where(is_usable("embeddings", regions.dimension))
     reach, sizes = Reach(visits or description["visits"]), np.array(description["sizes"])
-    routes = regions.route(usable.select("embeddings"), reach, sizes, k)
+
+    usable = questions.where(is_usable("embeddings", regions.dimension))
+    queries = usable.select(F.col("question_id").cast("string").alias("uuid"), "embeddings")
+    routes = checkpointed(regions.route(queries, reach, sizes, k))
     visited = np.flatnonzero(regions.sizes(routes.select(F.explode("regions").alias("region"))))
     vectors = store.versions(f"{index}_vectors").read([description["vectors_version"]])
-    nearby = vectors.where(F.col("region").isin(visited.tolist())).drop("region")
-    scored = Scorer(usable, "question_id", regions.dimension).contenders(nearby, k)
+    nearby = vectors.where(F.col("region").isin(visited.tolist()))
+
+    scorer = Scorer(usable, "question_id", regions.dimension)
+    if scorer.size <= MAX_QUESTIONS_IN_PLACE:
+        scored = scorer.contenders(nearby.drop("region"), k)
+    else:
+        scored = compare_in_regions(routes, nearby, regions, sizes, k).select(
+            F.col("uuid").cast(questions.schema["question_id"].dataType).alias("question_id"),
+            F.col("neighbour").alias("uuid"),
+            "cos_sim",
+        )
     return top_per_group(scored, ["question_id"], [best_first(), "uuid"], k).select(
         "question_id", "rank", "uuid", "cos_sim"
     )

@@ -11,7 +11,7 @@ from litsieve.functions.text import KEYWORD_FLAGS, has_keyword
 from litsieve.primitives.panel import TILE, Panel
 
 # The most questions whose patterns are written into the plan, where each is compiled only once.
-MAX_INLINE_QUESTIONS = 256
+MAX_INLINE_QUESTIONS = 64
 
 # A keyword that is only ASCII words, or a choice between such.
 _PLAIN_WORDS = re.compile(r"[A-Za-z0-9 '|-]*")
@@ -54,7 +54,9 @@ class KeywordMatcher:
         slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         tiled_rows, questions = self._panel.tiled(rows, slices)
         matches = F.forall("keywords", lambda keyword: F.rlike("abstract", _pattern(keyword)))
-        return tiled_rows.join(questions, TILE).where(matches).select(*rows.columns, "question_id")
+        # Spark would size the questions as they were before being copied, and broadcast them.
+        tiles = tiled_rows.join(questions.hint("merge"), TILE)
+        return tiles.where(matches).select(*rows.columns, "question_id")
 
 
 def _folded(text: str) -> Column:

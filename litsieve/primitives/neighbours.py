@@ -29,7 +29,7 @@ def nearest_neighbours(
 
     Cosines are exact, and about `recall` of the true neighbours are found. If both clouds are the
     same object, a point is not its own neighbour. A query meets only the candidates of the few
-    regions that it visits, and a crowded region is split on both sides.
+    regions that it visits.
     """
     wanted = k + 1 if queries is candidates else k
     regions = Regions.fit(candidates)
@@ -42,8 +42,22 @@ def nearest_neighbours(
     sizes = regions.sizes(indexed)
     reach = regions.reach_for(indexed, queries.draw(TRIAL_QUERIES, TRIAL_SEED), wanted, recall)
     routes = regions.route(queries.rows.select("uuid", "embeddings"), reach, sizes, wanted)
-    visitors = checkpointed(routes).withColumn("region", F.explode("regions")).drop("regions")
+    pairs = compare_in_regions(checkpointed(routes), indexed, regions, sizes, wanted)
+    if queries is candidates:
+        pairs = pairs.where(F.col("uuid") != F.col("neighbour"))
+    return top_per_group(pairs, ["uuid"], [best_first(), "neighbour"], k).select(
+        "uuid", "rank", "neighbour", "cos_sim"
+    )
+
+
+def compare_in_regions(
+    routes: DataFrame, indexed: DataFrame, regions: Regions, sizes: np.ndarray, k: int
+) -> DataFrame:
+    """(uuid, neighbour, cos_sim) with each routed query's `k` best in every region that it visits.
 
+    A crowded region is split on both sides, into tiles of bounded size.
+    """
+    visitors = routes.withColumn("region", F.explode("regions")).drop("regions")
     # One row per region, of which there are at most MAX_CELLS.
     splits = pa.table(
         {
@@ -62,20 +76,15 @@ def nearest_neighbours(
             .groupBy(splits.columns)
         )
 
-    dimension = candidates.dimension
-    pairs = (
+    dimension = regions.dimension
+    return (
         tiles(visitors, "query_parts", "candidate_parts")
         .cogroup(tiles(indexed, "candidate_parts", "query_parts"))
         .applyInArrow(
-            lambda left, right: _best_pairs(left, right, wanted, dimension),
+            lambda left, right: _best_pairs(left, right, k, dimension),
             "uuid string, neighbour string, cos_sim double",
         )
     )
-    if queries is candidates:
-        pairs = pairs.where(F.col("uuid") != F.col("neighbour"))
-    return top_per_group(pairs, ["uuid"], [best_first(), "neighbour"], k).select(
-        "uuid", "rank", "neighbour", "cos_sim"
-    )
 
 
 def _best_pairs(queries: pa.Table, candidates: pa.Table, k: int, dimension: int) -> pa.Table:

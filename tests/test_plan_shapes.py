@@ -7,8 +7,10 @@ import pytest
 from litsieve.jobs.corpus import build_corpora
 from litsieve.jobs.ingest import as_works
 from litsieve.operators import authors, corpus, descriptives, search
+from litsieve.operators.fulltext import missing_fulltext
 from litsieve.plans.tables import table, tables
 from litsieve.sources import dump
+from litsieve.sources.files import list_files
 from tests.support import plan_of
 
 
@@ -53,6 +55,12 @@ def test_search_shuffles_scores_but_no_vectors_and_cuts_before_ranking(spark, gi
     assert "Cartesian" not in plan and "NestedLoop" not in plan
 
 
+def test_folder_listing_is_not_taken_for_small(spark, given, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    missing = missing_fulltext(table(spark, given, "papers"), list_files(spark, given))
+    assert "Broadcast" not in plan_of(missing)
+
+
 def test_one_question_reads_only_its_own_corpus(spark, store, given):
     corpora = build_corpora(store, *tables(spark, given, "works", "questions"))
     first = corpora.where("question_id = 1")

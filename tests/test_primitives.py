@@ -82,7 +82,7 @@ def test_panels_too_large_to_broadcast_give_the_same_rows(spark, odd, monkeypatc
     assert_matches_sql(query(spark, odd), odd, sql)
 
 
-@pytest.mark.parametrize("inline_questions", [1, 256])
+@pytest.mark.parametrize("inline_questions", [1, 64])
 def test_invalid_keyword_matches_nothing_and_stops_nothing(spark, monkeypatch, inline_questions):
     monkeypatch.setattr(keyword_questions, "MAX_INLINE_QUESTIONS", inline_questions)
     lists = [["("], ["a", "[z-a]"], ["A"], []]

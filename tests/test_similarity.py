@@ -80,7 +80,9 @@ def test_recommendations_are_near_and_not_held(spark, folder):
     assert_near_neighbours(rows_of(found), entries, candidates, 5)
 
 
-def test_approx_search(spark, folder):
+@pytest.mark.parametrize("questions_in_place", [0, 1024])
+def test_approx_search(spark, folder, monkeypatch, questions_in_place):
+    monkeypatch.setattr("litsieve.jobs.search.MAX_QUESTIONS_IN_PLACE", questions_in_place)
     found = rows_of(search.approx_search(spark, folder))
     assert_near_neighbours(found, question_points(folder), stored_points(folder), 30)
 
