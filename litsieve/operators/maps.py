@@ -69,7 +69,7 @@ def neighbourhood_layout(cloud: Cloud) -> DataFrame:
     """
     if cloud.size == 0:
         return _placed(cloud, lambda units: units[:, :2])
-    landmarks, _ = rough_cells(cloud, min(cloud.size // 3 + 1, MAX_LANDMARKS), steps=3)
+    landmarks, _ = rough_cells(cloud, min(cloud.size // 3 + 1, MAX_LANDMARKS))
     sites = MAP_SCALE * _arranged(landmarks)
     gaps = np.linalg.norm(sites[:, None] - sites, axis=2)
     reach = np.where(gaps > 0, gaps, gaps.max() + 1).min(axis=1) / 2

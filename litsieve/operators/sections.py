@@ -42,7 +42,8 @@ def section_blocks(blocks: DataFrame, heading_pattern: str | None = None) -> Dat
     boundary = F.when(level <= F.col("depth"), F.struct("pos", opens.alias("opens")))
     # Pages, not blocks, are joined on the document alone, so a huge document stays spread out.
     pages = with_page(blocks).select("uuid", "page").distinct().join(depths, "uuid")
-    readings = distinct_blocks(blocks).join(pages, ["uuid", "page"])
+    # The windows below need the rows by page anyway, so a broadcast would save nothing.
+    readings = distinct_blocks(blocks).join(pages.hint("merge"), ["uuid", "page"])
     return (
         running_max(readings, ["uuid", "depth"], boundary, "boundary")
         .where("boundary.opens")

@@ -59,11 +59,11 @@ def abstract_topic_model(
         mass = _explained(documents, terms, rarity, mass / mass.sum(axis=0)) + SMOOTHING
 
     leaders = [
-        (topic, rank, terms[term].as_py(), float(shares[term]))
+        {"topic": topic, "rank": rank, "term": terms[term].as_py(), "weight": shares[term]}
         for topic, shares in enumerate((mass / mass.sum(axis=0)).T)
         for rank, term in enumerate(np.argsort(-shares, kind="stable")[:n_terms], start=1)
     ]
-    return spark.createDataFrame(leaders, _THEMES)
+    return spark.createDataFrame(pa.Table.from_pylist(leaders), _THEMES)
 
 
 def _explained(

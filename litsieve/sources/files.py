@@ -10,7 +10,6 @@ import math
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
 from functools import partial, reduce
 from urllib.parse import quote
 
@@ -91,7 +90,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         raise NotADirectoryError(folder)
     expand = partial(_expand, folder=Folder.at(spark, folder))
     cores = spark.sparkContext.defaultParallelism
-    root = _one_row(spark, ("", True, None, None), _ENTRY)
+    root = _unsized(spark.sql("SELECT '' path, true is_folder, 0L length, 0L modified_micros"))
     return (
         root.mapInArrow(partial(expand, recursive=False), _ENTRY)
         .repartition(cores, "path")
@@ -153,20 +152,22 @@ def text_files(spark: SparkSession, source: FileSource, suffix: str = "") -> Dat
         return reduce(DataFrame.union, [text_files(spark, path, suffix) for path in source])
     if is_file(spark, source):
         filesystem, location = hadoop_path(spark, source)
-        seconds = filesystem.getFileStatus(location).getModificationTime() / 1000
-        entry = location.getName(), datetime.fromtimestamp(seconds, UTC)
-        listing = _one_row(spark, entry, "path string, modified_at timestamp")
-        return read_texts(listing, location.getParent().toString(), suffix)
+        listing = spark.sql(
+            "SELECT ? AS path, timestamp_millis(?) AS modified_at",
+            [location.getName(), filesystem.getFileStatus(location).getModificationTime()],
+        )
+        return read_texts(_unsized(listing), location.getParent().toString(), suffix)
     [listing] = in_loads(checkpointed(list_files(spark, source)))
     return read_texts(listing, source, suffix)
 
 
-def _one_row(spark: SparkSession, row: tuple, schema: str) -> DataFrame:
-    """A row to start from, of a size that Spark does not know.
+def _unsized(start: DataFrame) -> DataFrame:
+    """The same rows with an unknown size.
 
-    Were it a literal, Spark would take all that is read through it for tiny, and broadcast it.
+    Spark would take all that is read through one literal row for tiny, and broadcast it.
     """
-    return spark.createDataFrame(spark.sparkContext.parallelize([row], 1), schema)
+    spark = start.sparkSession
+    return start.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), start.schema))
 
 
 def _expand(

@@ -85,7 +85,7 @@ def test_panels_too_large_to_broadcast_give_the_same_rows(spark, odd, monkeypatc
 @pytest.mark.parametrize("inline_questions", [1, 64])
 def test_invalid_keyword_matches_nothing_and_stops_nothing(spark, monkeypatch, inline_questions):
     monkeypatch.setattr(keyword_questions, "MAX_INLINE_QUESTIONS", inline_questions)
-    lists = [["("], ["a", "[z-a]"], ["A"], []]
+    lists = [["("], ["a", "[z-a]"], ["A"], [], ["*"], ["?a"], ["a\\"]]
     questions = frame(spark, "question_id long, keywords array<string>", *enumerate(lists))
     rows = frame(spark, "abstract string", ("(a",))
     matches = keyword_questions.KeywordMatcher(questions).match(rows)
