@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import pkgutil
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from litsieve.operators.search import TOP_HITS
 from litsieve.session import build_session
 from litsieve.sources.store import Store
 from litsieve.sources.works import scan_works
+from litsieve.streaming.corpus import current_corpus, stream_corpus
+from litsieve.streaming.works import current_works, stream_works
 
 ARGUMENTS = {
     "store": {"help": "folder that holds the review's tables"},
@@ -22,6 +25,9 @@ ARGUMENTS = {
     "exports": {"help": "a CSV export or a folder of them"},
     "pdfs": {"help": "the full-text folder"},
     "question": {"help": "a question in plain text"},
+    "name": {"help": "a module and function in litsieve.plans, such as corpus.corpus_funnel"},
+    "tables": {"help": "folder of <name>.parquet input tables"},
+    "--interval": {"help": "keep running and look for new shards this often, such as '5 minutes'"},
     "--table": {"default": "papers", "help": "name of the corpus or bibliography table"},
     "--keywords": {"nargs": "*", "default": DEFAULT_KEYWORDS, "help": "all of these must match"},
     "--id-digits": {"type": int, "default": PAPER_ID_DIGITS, "help": "length of paper ids"},
@@ -55,6 +61,12 @@ COMMANDS = {
         "go from a dump to ranked papers",
         "store dump question --keywords --table --model --top",
     ),
+    "follow-works": ("take in new shards, keeping each DOI's latest", "store dump --interval"),
+    "follow-corpus": (
+        "take in new shards, keeping a corpus and its vectors current",
+        "store dump --keywords --model --interval",
+    ),
+    "query": ("run a ready-made query and store its result", "store name tables"),
 }
 
 DEFAULTS = {
@@ -101,6 +113,16 @@ def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
             return fulltext.missing_fulltext(store, store.read(args.table), args.pdfs)
         case "parse-fulltext":
             return fulltext.parse_fulltext(store, args.pdfs)
+        case "follow-works":
+            stream_works(store, args.dump, interval=args.interval).awaitTermination()
+            return current_works(store)
+        case "follow-corpus":
+            selection = args.keywords, _encoder(args)
+            stream_corpus(store, args.dump, *selection, interval=args.interval).awaitTermination()
+            return current_corpus(store)
+        case "query":
+            query = pkgutil.resolve_name(f"litsieve.plans.{args.name}")
+            return store.replace(query.__name__, query(spark, args.tables))
         case "search":
             ranking = search.search(store, args.table, args.question, _encoder(args))
         case "review":
@@ -113,6 +135,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run a command and print its best hits or its number of rows."""
     args = parse(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("litsieve").setLevel(logging.INFO)
     result = run(build_session(), args)
     if "top" in args:
         result.orderBy("rank").show(args.top, truncate=70)

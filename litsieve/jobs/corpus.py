@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from litsieve.functions.records import PAPER_ID_DIGITS
 from litsieve.operators import corpus
 from litsieve.operators.corpus import DEFAULT_KEYWORDS
+from litsieve.operators.updates import Update
 from litsieve.session import checkpointed
 from litsieve.sources.exports import Exports
 from litsieve.sources.files import FileSource, text_files
@@ -44,10 +45,9 @@ def refresh_corpus(
     The table starts from `initial` if it does not exist yet. `action` is not stored, so a second
     refresh leaves the same table.
     """
-    fresh = checkpointed(corpus.select_corpus(works, keywords, id_digits))
-    merged = checkpointed(corpus.refresh_corpus(store.read(table, default=initial), fresh))
-    store.replace(table, merged.drop("action"))
-    return merged
+    stored = store.read(table, default=initial)
+    update = Update(corpus.select_corpus(works, keywords, id_digits).distinct())
+    return update.with_actions(store.replace(table, update.into_corpus(stored)), stored)
 
 
 def build_corpora(

@@ -7,7 +7,6 @@ from litsieve.functions.records import publication_year
 from litsieve.operators import bibliography, quality, updates
 from litsieve.operators.authors import cap_authors, widen_authors
 from litsieve.operators.reshape import flatten_structs, standardize_headers, union_batches
-from litsieve.primitives.joins import broadcast_if_small, lookup
 from litsieve.schemas import WORK
 from litsieve.session import checkpointed
 from litsieve.sources import dump
@@ -127,11 +126,8 @@ def upsert_works(
     stored = store.read(table, default=initial)
     shards = checkpointed(dump.read_dump(store.spark, source))
     store.report(f"{table}_{UNREADABLE_SHARDS}", dump.unreadable(shards))
-    latest = checkpointed(updates.latest_per_doi(dump.records(shards)))
-    n_dois = latest.count()
-    merged = write_works(store, updates.upsert_works(stored, latest, n_dois), table)
-    actions = broadcast_if_small(updates.upsert_actions(stored, latest), n_dois)
-    return lookup(merged, actions, "doi").fillna({"action": "kept"})
+    update = updates.Update(updates.latest_per_doi(dump.records(shards)))
+    return update.with_actions(write_works(store, update.into_works(stored), table), stored)
 
 
 def fill_missing_abstracts(

@@ -11,7 +11,6 @@ from litsieve.operators.layouts import conform
 from litsieve.operators.questions import KeywordMatcher
 from litsieve.primitives.joins import lookup
 from litsieve.primitives.ranking import ascending, sorted_evenly
-from litsieve.schemas import PAPER
 from litsieve.session import spread
 
 DEFAULT_KEYWORDS = ("adaptation", "mortality", "temperature")
@@ -65,17 +64,6 @@ def corpora_by_question(works: DataFrame, questions: DataFrame) -> DataFrame:
     return matches.select("question_id", *paper_columns())
 
 
-def refresh_corpus(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The distinct fresh papers and the distinct stored ones of other DOIs, with their `action`."""
-    stored, fresh = stored.select(PAPER.names), fresh.select(PAPER.names)
-    known = stored.select("doi").distinct().withColumn("action", F.lit("updated"))
-    changed = lookup(fresh.distinct(), known, "doi").fillna({"action": "inserted"})
-    kept = lookup(stored.distinct(), fresh.select("doi").distinct(), "doi", "left_anti")
-    return changed.unionByName(kept.withColumn("action", F.lit("kept"))).select(
-        *PAPER.names, "action"
-    )
-
-
 def filter_title(rows: DataFrame, pattern: str) -> DataFrame:
     """The rows whose title matches a case-sensitive pattern."""
     return rows.where(F.col("title").rlike(pattern))

@@ -13,7 +13,7 @@ from litsieve.functions.text import ascii_lower, distinct_terms
 from litsieve.functions.vectors import best_first, cosine_similarity
 from litsieve.operators.learning import latest_labels
 from litsieve.operators.sections import TABLE_TAG, section_blocks
-from litsieve.primitives.joins import lookup
+from litsieve.primitives.joins import broadcast_if_small, lookup
 from litsieve.primitives.ranking import top_per_group
 from litsieve.session import checkpointed
 
@@ -59,7 +59,9 @@ def answer_questions(
     quotes = top_per_group(sentences, ["question_id", "place"], [best_first(), "sentence"], 1)
     family = F.substring_index("first_author", ",", 1)
     label = F.concat_ws(" ", family, F.col("year").cast("string"), F.format_string("[%s]", "uuid"))
-    citations = papers.groupBy("uuid").agg(F.min(label).alias("citation"))
+    quoted = broadcast_if_small(sentences.select("uuid"), sentences.count())
+    sources = papers.join(quoted, "uuid", "left_semi")
+    citations = sources.groupBy("uuid").agg(F.min(label).alias("citation"))
     statement = F.format_string("%s (%s)", "sentence", "citation").alias("statement")
     answers = (
         quotes.join(citations, "uuid")

@@ -1,4 +1,4 @@
-"""Replacing records by the versions that the registry sent later."""
+"""Replacing stored records and papers by later versions."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from litsieve.operators.layouts import FLAT, SLOTS, WIDE, conform, further_columns, project_fields
 from litsieve.operators.reshape import union_batches
 from litsieve.primitives.joins import broadcast_if_small, lookup
+from litsieve.session import checkpointed
 from litsieve.sources.dump import PROVENANCE
 
 
@@ -24,23 +25,39 @@ def latest_per_doi(records: DataFrame, **totals: Column) -> DataFrame:
     )
 
 
-def upsert_works(stored: DataFrame, latest: DataFrame, n_latest: int) -> DataFrame:
-    """The stored works, with all rows of each DOI in `latest` replaced by its one nested record.
+class Update:
+    """Incoming rows, each of which replaces all stored rows with its DOI.
 
-    The result has the layout and any further columns of `stored`. Unless `n_latest`, the number of
-    new records, is large, their DOIs are broadcast and the stored works are not shuffled.
+    Unless there are very many, their DOIs are broadcast and the stored rows are not shuffled.
     """
-    further = further_columns(stored)
-    if "year" in stored.columns:
-        layout = FLAT if SLOTS.keys().isdisjoint(stored.columns) else WIDE
-        stored, latest = conform(stored, *layout, keep=further), conform(latest, *layout)
-    else:
-        stored, latest = project_fields(stored, keep=further), project_fields(latest)
-    replaced = broadcast_if_small(latest.select("doi"), n_latest)
-    return union_batches(lookup(stored, replaced, "doi", "left_anti"), latest)
-
-
-def upsert_actions(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    """(doi, action) for each DOI in `latest`: 'updated' if it was stored, else 'inserted'."""
-    known = stored.select("doi").distinct().withColumn("action", F.lit("updated"))
-    return latest.select("doi").join(known, "doi", "left").fillna({"action": "inserted"})
+
+    def __init__(self, incoming: DataFrame):
+        self._incoming = checkpointed(incoming)
+        self._count = self._incoming.count()
+        self._dois = self._incoming.select("doi").distinct()
+
+    def into_works(self, stored: DataFrame) -> DataFrame:
+        """Merge nested records into works, keeping their layout and any further columns."""
+        further = further_columns(stored)
+        if "year" in stored.columns:
+            layout = FLAT if SLOTS.keys().isdisjoint(stored.columns) else WIDE
+            old, new = conform(stored, *layout, keep=further), conform(self._incoming, *layout)
+        else:
+            old, new = project_fields(stored, keep=further), project_fields(self._incoming)
+        return union_batches(self._matched(old, "left_anti"), new)
+
+    def into_corpus(self, stored: DataFrame) -> DataFrame:
+        """Merge papers into a corpus, whose exact repeats come once."""
+        return union_batches(self._matched(stored, "left_anti").distinct(), self._incoming)
+
+    def with_actions(self, merged: DataFrame, before: DataFrame) -> DataFrame:
+        """Add each merged row's `action`: 'inserted', 'updated' or 'kept'."""
+        known = self._matched(before.select("doi"), "left_semi").distinct()
+        actions = self._dois.join(known.withColumn("action", F.lit("updated")), "doi", "left")
+        actions = broadcast_if_small(actions.fillna({"action": "inserted"}), self._count)
+        action = F.coalesce("action", F.lit("kept")).alias("action")
+        return lookup(merged, actions, "doi").select(*merged.columns, action)
+
+    def _matched(self, stored: DataFrame, how: str) -> DataFrame:
+        dois = broadcast_if_small(self._dois, self._count)
+        return lookup(stored, dois, "doi", how).select(stored.columns)

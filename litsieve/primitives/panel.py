@@ -2,8 +2,10 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -42,7 +44,7 @@ class Panel:
     def apply(self, rows: DataFrame, kernel: Kernel, schema: StructType) -> DataFrame:
         """Run `kernel(row batches, members)` once for every part of the rows and of the panel."""
         if self.members is not None:
-            shared = rows.sparkSession.sparkContext.broadcast(self.members)
+            shared = self._broadcast
             return rows.mapInArrow(lambda batches: kernel(batches, shared.value), schema)
 
         nothing = to_arrow_schema(schema).empty_table()
@@ -54,6 +56,10 @@ class Panel:
         left, right = self.tiled(rows, max(1, math.ceil(rows.count() / ROWS_PER_SLICE)))
         return left.groupBy(TILE).cogroup(right.groupBy(TILE)).applyInArrow(run_tile, schema)
 
+    @cached_property
+    def _broadcast(self) -> Broadcast:
+        return self.frame.sparkSession.sparkContext.broadcast(self.members)
+
 
 def _each_of(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))

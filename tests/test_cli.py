@@ -1,15 +1,19 @@
+import pytest
+
 from litsieve import cli
 from tests.support import record, rows_of, write_shard
 
 
-def test_commands_lead_from_a_dump_to_hits(spark, store, tmp_path):
+@pytest.fixture
+def run(spark):
+    return lambda *words: cli.run(spark, cli.parse(list(map(str, words))))
+
+
+def test_commands_lead_from_a_dump_to_hits(run, store, tmp_path):
     dump, works = tmp_path / "dump", tmp_path / "works"
     write_shard(dump / "0.json.gz", [record("10.5555/a"), record("10.5555/b", abstract="Other")])
     (tmp_path / "library.csv").write_text("Key,Abstract Note\nK1,heat")
 
-    def run(*words):
-        return cli.run(spark, cli.parse(list(map(str, words))))
-
     assert run("check-dump", store.root, dump).first().n_records == 2
     assert run("ingest", dump, works, "--flatten-authors").count() == 2
     assert run("corpus", store.root, works, "--keywords", "cuts", "MORTALITY").count() == 1
@@ -18,3 +22,20 @@ def test_commands_lead_from_a_dump_to_hits(spark, store, tmp_path):
     assert run("missing-fulltext", store.root, tmp_path / "pdfs").first().doi == "10.5555/a"
     assert run("bibliography", store.root, tmp_path / "library.csv").first().id == "K1"
     assert store.read("papers").count() == store.read("bibliography").count() == 1
+
+
+def test_following_a_dump(run, store, tmp_path):
+    (tmp_path / "dump").mkdir()
+    assert run("follow-works", store.root, tmp_path / "dump").count() == 0
+    write_shard(tmp_path / "dump/0.json.gz", [record("10.5555/a")])
+    assert run("follow-corpus", store.root, tmp_path / "dump").first().uuid == "2948d23a2d"
+
+
+def test_ready_made_query_is_stored_under_its_name(run, store, odd):
+    run("query", store.root, "corpus.corpus_funnel", odd)
+    assert store.read("corpus_funnel").count() == 7
+
+
+def test_missing_folder_is_named(run, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no dump"):
+        run("ingest", tmp_path / "no dump", tmp_path / "works")

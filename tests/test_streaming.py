@@ -64,17 +64,24 @@ def test_works_keep_the_latest_record_and_count_each_once(
     assert rows_of(common.unreadable_shards(store, "live_works").read(), "path") == [("3.json.gz",)]
 
 
-def test_papers_enter_change_and_leave_with_their_vectors(store, tmp_path):
+def test_papers_enter_change_and_leave_with_their_vectors(request, store, tmp_path):
     arrivals = [
         (20, {"a": "heat", "b": "heat"}, {"a": 1, "b": 1}),
         (30, {"a": "cold", "b": "more heat", "c": "cold"}, {"b": 2}),
         (10, {"a": "heat", "c": "heat", "d": "a b heat"}, {"b": 2, "d": 3}),
     ]
+    (tmp_path / "dump").mkdir()
+    query = corpus.stream_corpus(
+        store, str(tmp_path / "dump"), "heat", HashingEncoder(1), interval="100 milliseconds"
+    )
+    request.addfinalizer(query.stop)
     for day, abstracts, word_counts in arrivals:
         items = [record(doi, abstract=abstract) for doi, abstract in abstracts.items()]
-        write_shard(tmp_path / f"dump/{day}.json.gz", items, day * DAY)
-        query = corpus.stream_corpus(store, str(tmp_path / "dump"), "heat", HashingEncoder(1))
-        query.awaitTermination()
+        write_shard(tmp_path / "next.tmp", items, day * DAY)
+        (tmp_path / "next.tmp").rename(tmp_path / f"dump/{day}.json.gz")
+        # The first wait may end with a look at the folder that began before the shard came.
+        query.processAllAvailable()
+        query.processAllAvailable()
         dois = dict(rows_of(corpus.current_corpus(store), "uuid", "doi"))
         vectors = rows_of(corpus.current_vectors(store))
         assert len(dois) == len(vectors)
