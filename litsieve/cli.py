@@ -55,6 +55,10 @@ COMMANDS = {
         "store exports --table --model --key --abstract",
     ),
     "search": ("rank a corpus against a question", "store question --table --model --top"),
+    "reading-list": (
+        "list a question's best hits that have a PDF",
+        "store question pdfs --table --model",
+    ),
     "missing-fulltext": ("list the papers that have no PDF yet", "store pdfs --table"),
     "parse-fulltext": ("parse new PDFs into blocks", "store pdfs"),
     "review": (
@@ -109,6 +113,8 @@ def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         case "bibliography":
             encoding = _encoder(args), args.key, args.abstract
             return embedding.embed_bibliography(store, args.exports, args.table, *encoding)
+        case "reading-list":
+            return search.reading_list(store, args.table, args.question, _encoder(args), args.pdfs)
         case "missing-fulltext":
             return fulltext.missing_fulltext(store, store.read(args.table), args.pdfs)
         case "parse-fulltext":

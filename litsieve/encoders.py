@@ -20,6 +20,7 @@ from litsieve.functions.text import blank_out_separators
 from litsieve.functions.vectors import DIMENSION
 from litsieve.primitives.matrices import as_lists
 
+# The sentence model that is loaded unless another is named.
 DEFAULT_MODEL = "all-mpnet-base-v1"
 
 

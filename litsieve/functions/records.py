@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from litsieve.functions import ColumnOrName, as_column
 from litsieve.functions.text import ascii_lower
 
+# The registry's names for an article and a PDF link, and the form of a paper's file name.
 JOURNAL_ARTICLE = "journal-article"
 PDF_CONTENT_TYPE = "application/pdf"
 PDF_SUFFIX = ".pdf"

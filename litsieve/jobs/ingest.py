@@ -20,6 +20,7 @@ from litsieve.sources.files import (
 )
 from litsieve.sources.store import Series, Store
 
+# The default sizes of a Parquet file of works and of its row groups.
 ROWS_PER_FILE = 1_000_000
 ROWS_PER_GROUP = 100_000
 

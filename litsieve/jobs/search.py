@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from litsieve.encoders import Encoder
 from litsieve.functions.vectors import DIMENSION, best_first, is_usable
 from litsieve.jobs.embedding import require_encoder, vector_table
+from litsieve.jobs.fulltext import hits_with_fulltext
 from litsieve.operators.embeddings import points
+from litsieve.operators.fulltext import READING_LIST_HITS
 from litsieve.operators.search import TOP_HITS, ask, semantic_search
 from litsieve.primitives.cloud import Cloud
 from litsieve.primitives.matrices import as_lists
@@ -32,13 +34,24 @@ INDEX_ROWS_PER_GROUP = 2048
 MAX_QUESTIONS_IN_PLACE = 1024
 
 
-def search(
-    store: Store, table: str, questions: str | Sequence[str], encoder: Encoder
-) -> DataFrame:
+def search(store: Store, table: str, questions: str | Sequence[str], encoder: Encoder) -> DataFrame:
     """Rank all embedded papers of a stored corpus against questions in plain text."""
-    require_encoder(store, table, encoder)
-    papers, vectors = store.read(table), store.read(vector_table(table))
-    return semantic_search(papers, vectors, ask(store.spark, questions, encoder), encoder.dimension)
+    asked = ask(store.spark, questions, encoder)
+    return semantic_search(*_embedded_corpus(store, table, encoder), asked, encoder.dimension)
+
+
+def reading_list(
+    store: Store,
+    table: str,
+    questions: str | Sequence[str],
+    encoder: Encoder,
+    files: str | DataFrame,
+    k: int = READING_LIST_HITS,
+) -> DataFrame:
+    """Store `<table>_reading_list`: those of each question's `k` best hits that have a PDF."""
+    inputs = *_embedded_corpus(store, table, encoder), ask(store.spark, questions, encoder)
+    readable = hits_with_fulltext(*inputs, files, k, encoder.dimension)
+    return store.replace(f"{table}_reading_list", readable)
 
 
 def build_index(
@@ -109,3 +122,8 @@ def search_index(
     return top_per_group(scored, ["question_id"], [best_first(), "uuid"], k).select(
         "question_id", "rank", "uuid", "cos_sim"
     )
+
+
+def _embedded_corpus(store: Store, table: str, encoder: Encoder) -> tuple[DataFrame, DataFrame]:
+    require_encoder(store, table, encoder)
+    return store.read(table), store.read(vector_table(table))

@@ -13,6 +13,7 @@ from litsieve.primitives.joins import lookup
 from litsieve.primitives.ranking import ascending, sorted_evenly
 from litsieve.session import spread
 
+# The keywords that select a corpus unless others are given.
 DEFAULT_KEYWORDS = ("adaptation", "mortality", "temperature")
 
 # The columns of the wide layout that decide eligibility, and those that a paper is made from.

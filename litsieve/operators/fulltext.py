@@ -12,6 +12,7 @@ from litsieve.operators.search import top_hits
 from litsieve.primitives.joins import lookup
 from litsieve.primitives.ranking import ascending, numbered
 
+# The default name of the PDF folder, and how many hits a reading list is drawn from.
 FULLTEXT_FOLDER = "papers"
 READING_LIST_HITS = 59
 

@@ -19,6 +19,7 @@ from litsieve.primitives.ranking import ascending, numbered, top_per_group
 from litsieve.primitives.scoring import Scorer
 from litsieve.session import checkpointed, spread
 
+# How many hits a question keeps by default, and what is shown of each.
 TOP_HITS = 30
 HIT_COLUMNS = ("uuid", "title", "first_author", "year")
 

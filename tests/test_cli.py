@@ -20,6 +20,9 @@ def test_commands_lead_from_a_dump_to_hits(run, store, tmp_path):
     assert run("embed", store.root).count() == 1
     assert rows_of(run("search", store.root, "cuts"), "uuid", "cos_sim") == [("2948d23a2d", 0.5)]
     assert run("missing-fulltext", store.root, tmp_path / "pdfs").first().doi == "10.5555/a"
+    (tmp_path / "pdfs").mkdir()
+    (tmp_path / "pdfs/2948d23a2d.pdf").touch()
+    assert run("reading-list", store.root, "cuts", tmp_path / "pdfs").first().position == 1
     assert run("bibliography", store.root, tmp_path / "library.csv").first().id == "K1"
     assert store.read("papers").count() == store.read("bibliography").count() == 1
 

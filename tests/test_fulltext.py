@@ -14,7 +14,8 @@ from tests.support import frame, rows_of
 FIRST_PAGE = rb"""
 BT /F1 18 Tf 50 750 Td (Heat and) Tj 0 -20 Td (health) Tj ET
 BT /F1 14 Tf 50 690 Td (Methods) Tj ET
-BT /F1 10 Tf 12 TL 50 660 Td (We compare caf\351s \(n = 3\)) Tj T* [(over ) -5 (ten years.)] TJ
+BT /F1 10 Tf 12 TL 50 660 Td (We compare caf\351s \(n = 3\)) Tj
+T* [(o) 20 (ver) -333 (ten years.)] TJ
 0 -30 Td (\225 First item) Tj (\225 Second item) ' ET
 BT /F1 1 Tf 10 0 0 10 50 560 Tm (Site) Tj 20 0 Td (Deaths) Tj -20 -1.2 Td (A) Tj 20 0 Td (7) Tj ET
 """
@@ -35,6 +36,7 @@ def pdfs(tmp_path):
         "x/y/z/c.pdf": pdf(SECOND_PAGE),
         "d.PDF": b"",
         "stray.pdf": pdf(),
+        "locked.pdf": pdf(SECOND_PAGE) + b"trailer <</Encrypt 2 0 R>>",
     }
     for name, content in files.items():
         (tmp_path / "pdfs" / name).parent.mkdir(parents=True, exist_ok=True)
@@ -45,7 +47,7 @@ def pdfs(tmp_path):
 def test_folder_listing_and_work_list(spark, store, pdfs):
     papers = frame(spark, "uuid string, doi string", *[(key, key) for key in "abcdd"])
     listed = rows_of(fulltext.list_fulltext(str(pdfs), papers), "uuid", "in_corpus")
-    assert sorted(listed) == [("a", True), ("a", True), ("b", True), ("c", True), ("stray", False)]
+    assert sorted(listed) == [*[(key, True) for key in "aabc"], ("locked", False), ("stray", False)]
 
     def missing(folder):
         return sorted(rows_of(fulltext.missing_fulltext(store, papers, str(folder)), "target_path"))
@@ -71,6 +73,7 @@ def test_pdfs_are_parsed_once_and_failures_retried(spark, store, pdfs):
     ]
     assert sorted(rows_of(store.read("doc_blocks_failures"))) == [
         ("b.pdf", "ValueError: not a PDF"),
+        ("locked.pdf", "ValueError: uses /Encrypt"),
         ("stray.pdf", "no text"),
     ]
 
