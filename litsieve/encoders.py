@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from litsieve.functions.text import blank_out_separators
 from litsieve.functions.vectors import DIMENSION
-from litsieve.primitives.matrices import as_lists
+from litsieve.matrices import as_lists
 
 # The sentence model that is loaded unless another is named.
 DEFAULT_MODEL = "all-mpnet-base-v1"
@@ -101,16 +101,14 @@ def made_by(encoder: Encoder) -> dict:
 
 
 def encode_texts(encoder: Encoder, texts: pa.Array) -> pa.Array:
-    """Encode a batch and check the length of the vectors. Null texts give null vectors."""
-    present = texts.drop_null().to_pylist()
-    expected = (len(present), encoder.dimension)
-    matrix = np.asarray(encoder.encode(present) if present else np.empty(expected), np.float32)
+    """Encode each different text of a batch once, and check the length. Nulls stay null."""
+    coded = texts.dictionary_encode()
+    different = coded.dictionary.to_pylist()
+    expected = (len(different), encoder.dimension)
+    matrix = np.asarray(encoder.encode(different) if different else np.empty(expected), np.float32)
     if matrix.shape != expected:
         raise ValueError(f"encoder {encoder.name} gave shape {matrix.shape}, not {expected}")
-    if texts.null_count == 0:
-        return as_lists(matrix)
-    valid = texts.is_valid().to_numpy(zero_copy_only=False)
-    return as_lists(matrix).take(pa.array(np.cumsum(valid) - 1, mask=~valid))
+    return as_lists(matrix).take(coded.indices) if len(different) < len(texts) else as_lists(matrix)
 
 
 def encoding_function(encoder: Encoder) -> Callable[..., Column]:

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from litsieve.functions import ColumnOrName, as_column
-from litsieve.primitives.matrices import SCORE_STEPS, unit_rows
+from litsieve.matrices import SCORE_STEPS, unit_rows
 
 # The vector length of the default sentence model.
 DIMENSION = 768

@@ -64,6 +64,7 @@ def ingest_works(
     sizes, barren = file_sizes(rows_per_file, rows_per_group), []
     for shards in in_loads(checkpointed(pending), bytes_per_load):
         records = dump.records(parsed(shards)).select(*WORK.names, F.col("path").alias("shard"))
+        # A run that finds nothing new adds no load, so later stages see that nothing changed.
         if earlier and records.isEmpty():
             barren.append(shards)
             continue

@@ -11,23 +11,18 @@ from litsieve.encoders import Encoder
 from litsieve.functions.vectors import DIMENSION, best_first, is_usable
 from litsieve.jobs.embedding import require_encoder, vector_table
 from litsieve.jobs.fulltext import hits_with_fulltext
+from litsieve.matrices import as_lists, normalised
 from litsieve.operators.embeddings import points
 from litsieve.operators.fulltext import READING_LIST_HITS
 from litsieve.operators.search import TOP_HITS, ask, semantic_search
 from litsieve.primitives.cloud import Cloud
-from litsieve.primitives.matrices import as_lists
-from litsieve.primitives.neighbours import TRIAL_QUERIES, TRIAL_SEED, compare_in_regions
+from litsieve.primitives.neighbours import RECALL, TRIAL_QUERIES, TRIAL_SEED, compare_in_regions
 from litsieve.primitives.ranking import sorted_evenly, top_per_group
 from litsieve.primitives.regions import Reach, Regions
 from litsieve.primitives.scoring import Scorer
 from litsieve.session import checkpointed
 from litsieve.sources.store import Store
 
-# Questions lie further from papers than papers do from each other, so an index is tuned on a
-# deeper search among its own papers than questions will ask of it, and uses no margin.
-TUNING_DEPTH = 100
-TUNING_RECALL = 0.98
-
 INDEX_ROWS_PER_GROUP = 2048
 
 # Up to this many questions, scoring all of them on all that is read is cheaper than a shuffle.
@@ -75,13 +70,13 @@ def build_index(
         sorted_evenly(assigned, ["region", "uuid"]),
         options={"parquet.block.row.count.limit": INDEX_ROWS_PER_GROUP},
     )
-    trials = cloud.draw(TRIAL_QUERIES, TRIAL_SEED)
+    trials = _trial_questions(cloud)
     cells = pa.table({"cell": np.arange(len(regions.centres)), "centre": as_lists(regions.centres)})
     description = {
         "vectors_version": store.version(f"{index}_vectors"),
         "starts": regions.starts.tolist(),
         "sizes": regions.sizes(assigned).tolist(),
-        "visits": regions.reach_for(assigned, trials, TUNING_DEPTH, TUNING_RECALL).visits,
+        "visits": regions.reach_for(assigned, trials, TOP_HITS, RECALL).visits,
     }
     store.replace(index, store.spark.createDataFrame(cells), properties=description)
 
@@ -124,6 +119,12 @@ def search_index(
     )
 
 
+def _trial_questions(cloud: Cloud) -> np.ndarray:
+    """Blends of three papers to tune an index on. Like real questions, they lie between papers."""
+    drawn = cloud.draw(TRIAL_QUERIES, TRIAL_SEED)
+    return np.nan_to_num(normalised(sum(np.roll(drawn, shift, axis=0) for shift in range(3))))
+
+
 def _embedded_corpus(store: Store, table: str, encoder: Encoder) -> tuple[DataFrame, DataFrame]:
     require_encoder(store, table, encoder)
     return store.read(table), store.read(vector_table(table))

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from litsieve.functions.text import TOPIC_RULES, TopicRules
 from litsieve.functions.vectors import DIMENSION
+from litsieve.matrices import top_columns, unit_rows
 from litsieve.operators.embeddings import points
 from litsieve.operators.reshape import union_batches
 from litsieve.operators.topics import label_topics
 from litsieve.primitives.cloud import Cloud
 from litsieve.primitives.kmeans import SEED, rough_cells
-from litsieve.primitives.matrices import top_columns, unit_rows
 from litsieve.primitives.sums import summed_matrix
 
 PAPERS, BIBLIOGRAPHY = "papers", "bibliography"

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from litsieve.functions.records import doi_key
 from litsieve.functions.vectors import DIMENSION, best_first
+from litsieve.matrices import unit_rows
 from litsieve.operators.embeddings import points
 from litsieve.operators.reshape import union_batches
 from litsieve.primitives.cloud import Cloud
 from litsieve.primitives.joins import broadcast_if_small, lookup
 from litsieve.primitives.kmeans import nearest, settled_groups
-from litsieve.primitives.matrices import unit_rows
 from litsieve.primitives.neighbours import nearest_neighbours
 from litsieve.primitives.ranking import top_per_group
 from litsieve.primitives.scoring import Scorer

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from litsieve.functions.text import NO_TOPIC, TOPIC_RULES, TopicRules, topic_of
 from litsieve.functions.vectors import DIMENSION, comparable
+from litsieve.matrices import unit_rows
 from litsieve.operators.embeddings import points
-from litsieve.primitives.matrices import unit_rows
 from litsieve.primitives.scoring import Scorer
 from litsieve.primitives.sums import sums_by_name
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from litsieve.operators.layouts import FLAT, SLOTS, WIDE, conform, further_columns, project_fields
 from litsieve.operators.reshape import union_batches
 from litsieve.primitives.joins import broadcast_if_small, lookup
+from litsieve.schemas import PROVENANCE
 from litsieve.session import checkpointed
-from litsieve.sources.dump import PROVENANCE
 
 
 def latest_per_doi(records: DataFrame, **totals: Column) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from litsieve.primitives.matrices import unit_rows
+from litsieve.matrices import unit_rows
 from litsieve.session import checkpointed
 
 

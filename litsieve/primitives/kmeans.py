@@ -10,8 +10,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from litsieve.matrices import SCORE_STEPS, normalised, sum_rows, unit_rows
 from litsieve.primitives.cloud import Cloud
-from litsieve.primitives.matrices import SCORE_STEPS, normalised, sum_rows, unit_rows
 from litsieve.primitives.sums import summed_matrix
 
 SEED = 42

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from litsieve.functions.vectors import best_first
+from litsieve.matrices import in_chunks, top_columns, unit_rows
 from litsieve.primitives.cloud import Cloud
-from litsieve.primitives.matrices import in_chunks, top_columns, unit_rows
 from litsieve.primitives.ranking import top_per_group
 from litsieve.primitives.regions import Regions
 from litsieve.session import checkpointed

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, StructType
 
 from litsieve.functions.vectors import best_first
+from litsieve.matrices import in_chunks, top_columns, unit_rows
 from litsieve.primitives.cloud import Cloud
 from litsieve.primitives.kmeans import rough_cells
-from litsieve.primitives.matrices import in_chunks, top_columns, unit_rows
 from litsieve.primitives.ranking import top_per_group
 from litsieve.schemas import INT, struct
 

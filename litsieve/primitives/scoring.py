@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from litsieve.encoders import Encoder, encode_texts
 from litsieve.functions.vectors import DIMENSION
-from litsieve.primitives.matrices import SCORE_STEPS, even_lists, in_chunks, unit_rows
+from litsieve.matrices import SCORE_STEPS, even_lists, in_chunks, unit_rows
 from litsieve.primitives.panel import Panel
 
 # The most vectors that are broadcast: 25 MB at 768 floats each.

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from litsieve.primitives.matrices import as_lists, in_chunks, sum_rows
+from litsieve.matrices import as_lists, in_chunks, sum_rows
 
 # Maps a batch to some keys and a matrix with one row for each.
 Contribution = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]

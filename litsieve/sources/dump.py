@@ -4,15 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
 
+from litsieve.schemas import PROVENANCE, TEXT, WORK, struct
 from litsieve.sources.files import FileSource, text_files
-from litsieve.schemas import INSTANT, INT, TEXT, WORK, struct
 
 SHARD_SUFFIX = ".json.gz"
 OK, UNREADABLE, IGNORED = "ok", "unreadable", "ignored"
 
-# Where a record came from. Of two records of one DOI, the one that is greater here is the later.
-PROVENANCE = {"modified_at": INSTANT, "path": TEXT, "position": INT}
-
 # How the registry's JSON differs from the stored layout, besides writing '-' for '_'.
 _KEYS_IN_CAPITALS = ("doi", "url", "orcid")
 _LISTED_FIELDS = ("title", "container_title")

@@ -15,7 +15,7 @@ from litsieve.functions.text import has_all_keywords, keyword_list
 from litsieve.operators.corpus import PAPER_SOURCES, is_eligible, paper_columns
 from litsieve.operators.layouts import conform
 from litsieve.operators.updates import latest_per_doi
-from litsieve.schemas import PAPER, TEXT, VECTOR, struct
+from litsieve.schemas import PAPER, PROVENANCE, TEXT, VECTOR, struct
 from litsieve.sources import dump
 from litsieve.sources.store import Store
 from litsieve.streaming.common import (
@@ -27,7 +27,7 @@ from litsieve.streaming.common import (
 )
 from litsieve.streaming.upserts import UpsertTable
 
-_SCHEMA = struct(doi=TEXT, **dump.PROVENANCE, paper=PAPER, embeddings=VECTOR)
+_SCHEMA = struct(doi=TEXT, **PROVENANCE, paper=PAPER, embeddings=VECTOR)
 
 
 def stream_corpus(
@@ -46,10 +46,10 @@ def stream_corpus(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as shards:
-            records = conform(dump.records(shards), *PAPER_SOURCES, keep=dump.PROVENANCE)
+            records = conform(dump.records(shards), *PAPER_SOURCES, keep=PROVENANCE)
             selected = is_eligible() & has_all_keywords("abstract", keywords)
             paper = F.when(selected, F.struct(*paper_columns())).alias("paper")
-            latest = latest_per_doi(records.select("doi", *dump.PROVENANCE, paper))
+            latest = latest_per_doi(records.select("doi", *PROVENANCE, paper))
             vector = encoding_function(encoder)("paper.abstract")
             corpus.upsert(latest.withColumn("embeddings", vector), batch_id, recipe)
             report_unreadable(store, table, dump.unreadable(shards), batch_id)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from litsieve.operators.updates import latest_per_doi
-from litsieve.schemas import LONG, WORK, struct
+from litsieve.schemas import LONG, PROVENANCE, WORK, struct
 from litsieve.sources import dump
 from litsieve.sources.store import Store
 from litsieve.streaming.common import (
@@ -18,7 +18,7 @@ from litsieve.streaming.common import (
 )
 from litsieve.streaming.upserts import UpsertTable
 
-_SCHEMA = StructType([*WORK, *struct(**dump.PROVENANCE, n_received=LONG)])
+_SCHEMA = StructType([*WORK, *struct(**PROVENANCE, n_received=LONG)])
 
 
 def stream_works(
