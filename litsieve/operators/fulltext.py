@@ -24,22 +24,28 @@ def pdfs(files: DataFrame) -> DataFrame:
 
 def list_fulltext(files: DataFrame, papers: DataFrame) -> DataFrame:
     """The listed PDFs with `uuid` and `in_corpus`, which is false for strays."""
-    known = papers.select("uuid").distinct().withColumn("in_corpus", F.lit(True))
-    return lookup(pdfs(files), known, "uuid").fillna({"in_corpus": False})
+    return _with_membership(pdfs(files), papers)
 
 
 def daily_arrivals(files: DataFrame, papers: DataFrame) -> DataFrame:
-    """By UTC day, the PDFs that arrived, the empty ones and the strays. Files may be a stream."""
-    return (
-        list_fulltext(files, papers)
-        .groupBy(utc_day("modified_at").alias("day"))
+    """By UTC day, the PDFs that arrived, the empty ones, the strays and their bytes."""
+    per_name = (
+        pdfs(files)
+        .groupBy(utc_day("modified_at").alias("day"), "uuid")
         .agg(
             F.count("*").alias("n_files"),
             F.count_if(F.col("length") == 0).alias("n_empty"),
-            F.count_if(~F.col("in_corpus")).alias("n_strays"),
             F.sum("length").alias("total_bytes"),
         )
     )
+    strays = F.when(F.col("in_corpus"), 0).otherwise(F.col("n_files"))
+    return daily_totals(_with_membership(per_name, papers).withColumn("n_strays", strays))
+
+
+def daily_totals(*arrivals: DataFrame) -> DataFrame:
+    """Add up tables of `daily_arrivals`."""
+    counts = ("n_files", "n_empty", "n_strays", "total_bytes")
+    return union_batches(*arrivals).groupBy("day").agg(*[F.sum(n).alias(n) for n in counts])
 
 
 def missing_fulltext(
@@ -113,3 +119,8 @@ def hits_with_fulltext(
     return numbered(readable, ["question_id"], order, "position").select(
         "question_id", "position", *columns
     )
+
+
+def _with_membership(rows: DataFrame, papers: DataFrame) -> DataFrame:
+    known = papers.select("uuid").distinct().withColumn("in_corpus", F.lit(True))
+    return lookup(rows, known, "uuid").fillna({"in_corpus": False})

@@ -53,13 +53,11 @@ def start(
     table: str,
     write_batch: Callable[[DataFrame, int], None],
     interval: str | None,
-    mode: str = "append",
 ) -> StreamingQuery:
     """Start writing a stream. After a stop, `write_batch` may be given its last batch again."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(write_batch)
-        .outputMode(mode)
         .option("checkpointLocation", f"{store.folder(table)}/_checkpoint")
         .trigger(**trigger)
         .start()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from litsieve.operators.fulltext import daily_arrivals
+from litsieve.operators.fulltext import daily_arrivals, daily_totals
 from litsieve.schemas import LISTED_FILE
 from litsieve.sources.store import Store
 from litsieve.streaming.common import FILES_PER_BATCH, parquet_stream, start
@@ -19,11 +19,15 @@ def stream_fulltext_progress(
 ) -> StreamingQuery:
     """Keep the table of `daily_arrivals` current as parts of a file listing arrive.
 
-    The counts are a streaming aggregation whose state is one row per day.
+    Each batch adds its counts to the stored ones and becomes the version with its own number, so a
+    batch that comes twice is counted once.
     """
-    listing = parquet_stream(store.spark, listing_folder, LISTED_FILE, files_per_batch)
 
-    def write_batch(days: DataFrame, _: int) -> None:
-        store.replace(table, days)
+    def write_batch(files: DataFrame, batch_id: int) -> None:
+        days = daily_arrivals(files, papers)
+        if store.exists(table):
+            days = daily_totals(days, store.read(table))
+        store.versions(table).write(days, batch_id)
 
-    return start(daily_arrivals(listing, papers), store, table, write_batch, interval, "complete")
+    listing = parquet_stream(store.spark, listing_folder, LISTED_FILE, files_per_batch)
+    return start(listing, store, table, write_batch, interval)
