@@ -8,7 +8,6 @@ from litsieve.functions.records import PAPER_ID_DIGITS
 from litsieve.operators import corpus
 from litsieve.operators.corpus import DEFAULT_KEYWORDS
 from litsieve.operators.updates import Update
-from litsieve.session import checkpointed
 from litsieve.sources.exports import Exports
 from litsieve.sources.files import FileSource, text_files
 from litsieve.sources.store import Store
@@ -70,6 +69,6 @@ def import_bibliography(
     The key and abstract columns become `uuid` and `abstract`, and all others are kept. Files that
     lack either are listed in `<table>_rejected_files`.
     """
-    exports = Exports(checkpointed(text_files(store.spark, source)), key, abstract)
+    exports = Exports(text_files(store.spark, source), key, abstract)
     store.report(f"{table}_rejected_files", exports.rejected())
     return store.replace(table, exports.entries())

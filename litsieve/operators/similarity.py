@@ -65,35 +65,37 @@ def snowball_search(
     which the newly reached papers of all questions are scored together, each only once.
     """
     cloud = Cloud(points(papers, vectors, dimension), dimension)
-
-    def links_from(scorer: Scorer, allowed=F.lit(True)) -> DataFrame:
-        scored = scorer.contenders(cloud.rows, width + 1).where(allowed)
-        best = top_per_group(scored, [scorer.key], [best_first(), "uuid"], width)
-        return checkpointed(best.select(scorer.key, "uuid"))
-
     scorer = Scorer(questions, "question_id", dimension)
-    seeds = newest = links_from(scorer)
+    seeds = _closest(scorer.contenders(cloud.rows, width), "question_id", width)
+    reached = seeds.withColumn("hops", F.lit(0))
+
     links, n_links = [], scorer.size * width
-    while len(links) < max_hops:
-        frontier = cloud.rows.join(broadcast_if_small(newest, n_links), "uuid", "left_semi")
-        frontier = frontier.withColumnRenamed("uuid", "origin")
+    for _ in range(max_hops):
+        newest = broadcast_if_small(links[-1] if links else seeds, n_links)
+        frontier = cloud.rows.join(newest, "uuid", "left_semi").withColumnRenamed("uuid", "origin")
         if links:
             followed = broadcast_if_small(union_batches(*links), n_links)
             frontier = frontier.join(followed, "origin", "left_anti")
         scorer = Scorer(frontier, "origin", dimension)
         if scorer.size == 0:
             break
-        newest = links_from(scorer, F.col("origin") != F.col("uuid"))
-        links.append(newest)
+        others = scorer.contenders(cloud.rows, width + 1).where(F.col("origin") != F.col("uuid"))
+        links.append(_closest(others, "origin", width))
         n_links += scorer.size * width
+    if not links:
+        return reached
 
-    reached = seeds.withColumn("hops", F.lit(0))
-    for hop in range(1, max_hops + 1 if links else 0):
-        graph = union_batches(*links).groupBy("origin").agg(F.collect_list("uuid").alias("next"))
+    graph = union_batches(*links).groupBy("origin").agg(F.collect_list("uuid").alias("next"))
+    for hop in range(1, max_hops + 1):
         reached = _follow(reached, broadcast_if_small(graph, n_links), hop)
     return reached
 
 
+def _closest(scored: DataFrame, key: str, width: int) -> DataFrame:
+    best = top_per_group(scored, [key], [best_first(), "uuid"], width)
+    return checkpointed(best.select(key, "uuid"))
+
+
 def _follow(reached: DataFrame, graph: DataFrame, hop: int) -> DataFrame:
     """The papers reached so far and those one link further, each with its least number of hops."""
     itself_and_next = F.array_prepend(F.coalesce("next", F.array()), F.col("uuid"))

@@ -9,9 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litsieve.schemas import BIBLIOGRAPHY_ENTRY
+from litsieve.session import checkpointed
 
 # Further fields beyond this many are kept in the map `other_fields` instead of own columns.
 MAX_FURTHER_COLUMNS = 500
+# A further field with one of these names is kept as `original_<name>`.
+_RESERVED = ("path", "uuid", "abstract", "other_fields")
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
@@ -28,13 +31,14 @@ class Exports:
     """
 
     def __init__(self, files: DataFrame, key: str = "key", abstract: str = "abstract_note"):
-        self._renamed = {"uuid": _standard(F.lit(key)), "abstract": _standard(F.lit(abstract))}
+        required = {"uuid": _standard(F.lit(key)), "abstract": _standard(F.lit(abstract))}
+        self._headers = {name: F.lit(name) for name in BIBLIOGRAPHY_ENTRY.names} | required
         text = F.regexp_replace("content", "\\A\ufeff", "")
         header = F.transform(_fields(F.regexp_extract("text", _RECORD, 0)), _standard)
-        self._files = (
+        self._files = checkpointed(
             files.select("path", text.alias("text"))
             .withColumn("header", header)
-            .withColumn("lacking", F.array_except(F.array(*self._renamed.values()), "header"))
+            .withColumn("lacking", F.array_except(F.array(*required.values()), "header"))
         )
 
     def rejected(self) -> DataFrame:
@@ -47,25 +51,29 @@ class Exports:
     def entries(self) -> DataFrame:
         """One row per record of the accepted files, with `path` and every column of any of them."""
         files = self._files.where(_ACCEPTED)
+        # Only finding the records needs a whole file; those of a large one are then shared out.
         lines = F.regexp_extract_all("text", F.lit(_RECORD), 0)
         records = (
             files.select("path", "header", F.posexplode(lines).alias("line", "record"))
             .where(F.col("line") > 0)
+            .hint("rebalance")
             .select("path", "header", _fields(F.col("record")).alias("values"))
         )
         further = self._further_columns(files)
-        names = BIBLIOGRAPHY_ENTRY.names + further[:MAX_FURTHER_COLUMNS]
-        headers = [self._renamed.get(name, F.lit(name)) for name in names]
-        columns = [_value_under(header).alias(name) for header, name in zip(headers, names)]
+        headers = self._headers | {
+            f"original_{name}" if name in _RESERVED else name: F.lit(name)
+            for name in further[:MAX_FURTHER_COLUMNS]
+        }
+        columns = [_value_under(header).alias(name) for name, header in headers.items()]
         if len(further) > MAX_FURTHER_COLUMNS:
-            others = F.array_except(F.array_compact("header"), F.array(*headers))
+            others = F.array_except(F.array_compact("header"), F.array(*headers.values()))
             other_fields = F.map_from_arrays(others, F.transform(others, _value_under))
             columns.append(other_fields.alias("other_fields"))
         return records.select("path", *columns)
 
     def _further_columns(self, files: DataFrame) -> list[str]:
         names = files.select(F.explode("header").alias("name")).distinct()
-        taken = F.col("name").isin("path", *BIBLIOGRAPHY_ENTRY.names, *self._renamed.values())
+        taken = F.col("name").isin(*self._headers.values())
         return [row.name for row in names.where(~taken).sort("name").take(MAX_FURTHER_COLUMNS + 1)]
 
 

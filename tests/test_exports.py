@@ -43,10 +43,10 @@ def test_awkward_values_survive_writing_and_reading(spark):
 def test_short_long_and_huge_records(spark):
     huge = 'say ""x"", ' * 20_000
     content = f'key,abstract_note,doi\na\nb,5" disk,c,surplus\n ,x\ry\nd,"{huge}"'
-    assert rows_of(entries(spark, content), "uuid", "abstract", "doi") == [
+    assert sorted(rows_of(entries(spark, content), "uuid", "abstract", "doi")) == [
+        (" ", "x\ry", None),
         ("a", None, None),
         ("b", '5" disk', "c"),
-        (" ", "x\ry", None),
         ("d", huge.replace('""', '"'), None),
     ]
 
@@ -57,6 +57,11 @@ def test_columns_beyond_the_limit_are_kept_in_a_map(spark, monkeypatch):
     assert (row.a, row.other_fields) == ("5", {"c": "3", "b": "4"})
 
 
+def test_fields_with_reserved_names_are_kept(spark):
+    row = entries(spark, "Key,Abstract Note,UUID,Path\n1,2,3,4").first()
+    assert (row.uuid, row.original_uuid, row.path, row.original_path) == ("1", "3", "0", "4")
+
+
 def test_folder_import_reports_the_files_it_cannot_use(store, tmp_path):
     files = {
         "a.csv": b"Key,Abstract Note,Pages\nK1,heat heat,9\nK2,,\n",
@@ -72,7 +77,7 @@ def test_folder_import_reports_the_files_it_cannot_use(store, tmp_path):
     assert rows_of(vectors) == rows_of(store.read("library_embed_abstracts")) == [
         ("a.csv", "K1", [2.0])
     ]
-    assert rows_of(store.read("library"), "uuid", "pages") == [("K1", "9"), ("K2", None)]
+    assert sorted(rows_of(store.read("library"), "uuid", "pages")) == [("K1", "9"), ("K2", None)]
     assert sorted(rows_of(store.read("library_rejected_files"))) == [
         ("b.csv", "no column abstract_note"),
         ("c.csv", "no column key or abstract_note"),
