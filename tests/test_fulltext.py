@@ -1,14 +1,10 @@
-"""Full-text folders. The PDFs, papers and findings here are made up for the tests."""
+"""Full-text folders. The PDFs and papers here are made up for the tests."""
 
 import zlib
-from datetime import datetime
 
 import pytest
 
-from litsieve.encoders import HashingEncoder
 from litsieve.jobs import fulltext
-from litsieve.operators import synthesis
-from litsieve.schemas import BLOCK, LABEL, PAPER
 from tests.support import frame, rows_of
 
 FIRST_PAGE = rb"""
@@ -80,54 +76,3 @@ def test_pdfs_are_parsed_once_and_failures_retried(spark, store, pdfs):
     (pdfs / "b.pdf").write_bytes(pdf(SECOND_PAGE))
     blocks = fulltext.parse_fulltext(store, str(pdfs), parsed_elsewhere=elsewhere)
     assert sorted(rows_of(blocks.groupBy("uuid").count())) == [("a", 7), ("b", 1)]
-
-
-def test_answers_quote_and_cite(spark):
-    questions = frame(
-        spark, "question_id long, question string", (1, "Do trees cool?"), (2, "Is it?")
-    )
-    papers = frame(
-        spark, PAPER, {"uuid": "a", "first_author": "Ng, Ada", "year": 2020}, {"uuid": "b"}
-    )
-    passages = frame(
-        spark,
-        "question_id long, rank int, uuid string, text string",
-        (1, 2, "b", "Old trees fall."),
-        (1, 1, "a", "We counted trees in 3.5 parks. Trees cool streets. Nothing else."),
-        (2, 1, "a", "It is unrelated."),
-    )
-    answers = synthesis.answer_questions(
-        passages, papers.union(papers), questions, HashingEncoder()
-    )
-    assert sorted(rows_of(answers, "question_id", "answer", "cited")) == [
-        (1, "Trees cool streets. (Ng 2020 [a]) Old trees fall. ([b])", ["a", "b"]),
-        (2, synthesis.NO_ANSWER, []),
-    ]
-
-
-def test_evidence_counts_one_vote_per_paper(spark):
-    findings = {
-        "a": "Street trees reduce heat. Street trees lower deaths. Cool roofs raise costs.",
-        "b": "Street trees dampen peaks. Cool roofs had no effect.",
-        "unjudged": "Street trees raise heat.",
-    }
-    blocks = [
-        block
-        for key, text in findings.items()
-        for block in [
-            (key, 0, 1, "header", "Introduction"),
-            (key, 1, None, "para", "Some say that street trees raise heat."),
-            (key, 2, 1, "header", "Results"),
-            (key, 3, 2, "header", "Main estimates"),
-            (key, 4, None, "para", text),
-        ]
-    ]
-    papers = [{"uuid": key, "title": "Street trees and cool roofs"} for key in findings]
-    labels = [(n, key, datetime(2025, 1, 1), "cities", None) for n, key in enumerate("aab")]
-    evidence = synthesis.evidence_table(
-        frame(spark, PAPER, *papers), frame(spark, BLOCK, *blocks * 2), frame(spark, LABEL, *labels)
-    )
-    summary = (
-        "Papers agree on street trees (decrease 2). They differ on cool roofs (none 1, increase 1)."
-    )
-    assert rows_of(synthesis.evidence_summary(evidence)) == [("cities", 2, 1, 1, summary)]

@@ -74,6 +74,15 @@ def test_nothing_is_predicted_without_training_labels(spark, store, odd):
     assert set(rows_of(predicted, "topic")) == set(rows_of(scored, "score")) == {(None,)}
 
 
+def test_odd_papers_each_get_one_prediction(spark, odd):
+    predicted = rows_of(topics.topic_classifier(spark, odd), "uuid", "topic")
+    assert sorted(uuid for uuid, _ in predicted) == stored_points(odd)[0]
+    assert {topic for _, topic in predicted} <= set(latest(odd, "topic").values())
+    scored = rows_of(topics.causal_screening(spark, odd), "uuid", "score")
+    assert sorted(row[:1] for row in scored) == sorted(set(stored(odd, "papers", "uuid")))
+    assert all(0 <= score <= 1 for _, score in scored)
+
+
 def test_themes_hold_terms_that_occur_together(spark, given):
     abstracts = set(stored(given, "papers", "abstract"))
     documents = [
