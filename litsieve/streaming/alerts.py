@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 from litsieve.functions.records import paper_id
 from litsieve.operators.corpus import filter_eligible
 from litsieve.operators.questions import KeywordMatcher
-from litsieve.primitives.joins import broadcast_if_small
 from litsieve.schemas import LONG, TEXT, struct
 from litsieve.sources import dump
 from litsieve.sources.store import Series, Store
@@ -16,6 +15,7 @@ from litsieve.streaming.common import (
     report_unreadable,
     shard_stream,
     start,
+    touched_by,
 )
 
 _ALERT = ["question_id", "doi"]
@@ -39,16 +39,15 @@ def stream_alerts(
     matcher, alerts = KeywordMatcher(questions), _alerts(store, table)
 
     def unseen(matches: DataFrame) -> DataFrame:
-        probe = broadcast_if_small(matches, matches.count())
-        new = matches.join(works.select("doi").join(probe, "doi", "semi").distinct(), "doi", "anti")
+        new = matches.distinct().join(touched_by(matches, works, "doi"), "doi", "left_anti")
         if alerts.numbers():
-            new = new.join(alerts.read().join(probe, _ALERT, "semi"), _ALERT, "anti")
+            new = new.join(touched_by(matches, alerts.read(), *_ALERT), _ALERT, "left_anti")
         return new.select(*_ALERT, paper_id("doi").alias("uuid"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as shards:
             articles = filter_eligible(dump.records(shards), "doi", "abstract").dropna()
-            with cached(matcher.match(articles).select(_ALERT).distinct()) as matches:
+            with cached(matcher.match(articles).select(_ALERT)) as matches:
                 alerts.write(unseen(matches), batch_id)
             report_unreadable(store, table, dump.unreadable(shards), batch_id)
 

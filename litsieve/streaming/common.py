@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from litsieve.primitives.joins import broadcast_if_small, lookup
 from litsieve.schemas import INSTANT, TEXT, struct
 from litsieve.sources.dump import SHARD_SUFFIX, parse_shards
 from litsieve.sources.files import decode_texts, hadoop_path, is_file
@@ -73,6 +74,15 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
+def touched_by(batch: DataFrame, standing: DataFrame, *on: str) -> DataFrame:
+    """The distinct keys of a large standing table that also occur in a cached batch.
+
+    Unless the batch is large too, the table is only scanned and not shuffled.
+    """
+    keys = broadcast_if_small(batch.select(*on).distinct(), batch.count())
+    return lookup(standing.select(*on), keys, list(on), "left_semi").distinct()
+
+
 def unreadable_shards(store: Store, table: str) -> Series:
     """The shards (path, modified_at) that the stream into a table could not read."""
     folder = f"{store.folder(table)}/_unreadable_shards"

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from litsieve.operators.fulltext import daily_arrivals, daily_totals
+from litsieve.operators.fulltext import daily_arrivals, daily_totals, pdfs
 from litsieve.schemas import LISTED_FILE
 from litsieve.sources.store import Store
-from litsieve.streaming.common import FILES_PER_BATCH, parquet_stream, start
+from litsieve.streaming.common import FILES_PER_BATCH, cached, parquet_stream, start, touched_by
 
 
 def stream_fulltext_progress(
@@ -23,11 +23,12 @@ def stream_fulltext_progress(
     batch that comes twice is counted once.
     """
 
-    def write_batch(files: DataFrame, batch_id: int) -> None:
-        days = daily_arrivals(files, papers)
-        if store.exists(table):
-            days = daily_totals(days, store.read(table))
-        store.versions(table).write(days, batch_id)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(pdfs(batch)) as files:
+            days = daily_arrivals(files, touched_by(files, papers, "uuid"))
+            if store.exists(table):
+                days = daily_totals(days, store.read(table))
+            store.versions(table).write(days, batch_id)
 
     listing = parquet_stream(store.spark, listing_folder, LISTED_FILE, files_per_batch)
     return start(listing, store, table, write_batch, interval)

@@ -11,7 +11,7 @@ from litsieve.operators.search import TOP_HITS, best_papers
 from litsieve.primitives.scoring import Scorer
 from litsieve.schemas import EMBEDDING
 from litsieve.sources.store import Store
-from litsieve.streaming.common import FILES_PER_BATCH, parquet_stream, start
+from litsieve.streaming.common import FILES_PER_BATCH, cached, parquet_stream, start, touched_by
 
 
 def stream_top_hits(
@@ -33,11 +33,12 @@ def stream_top_hits(
     scorer = Scorer(questions, "question_id", dimension)
 
     def write_batch(vectors: DataFrame, _: int) -> None:
-        known = lookup_ids(scorer.all_scores(by_uuid(vectors)), papers)
-        scored = known.select("uuid", F.inline("scores"))
-        if store.exists(table):
-            scored = scored.unionByName(store.read(table).drop("rank"))
-        store.replace(table, best_papers(scored, k))
+        with cached(scorer.all_scores(by_uuid(vectors))) as scores:
+            known = lookup_ids(scores, touched_by(scores, papers, "uuid"))
+            scored = known.select("uuid", F.inline("scores"))
+            if store.exists(table):
+                scored = scored.unionByName(store.read(table).drop("rank"))
+            store.replace(table, best_papers(scored, k))
 
     vectors = parquet_stream(store.spark, vector_folder, EMBEDDING, files_per_batch)
     return start(vectors, store, table, write_batch, interval)
