@@ -52,8 +52,8 @@ def checked_vector(vector: ColumnOrName, dimension: int) -> Column:
 def cosine_similarity(left: ColumnOrName, right: ColumnOrName) -> Column:
     """The cosine of two vectors of one row, in double precision.
 
-    It is null if the lengths differ or either vector is zero or not finite. NumPy does this many
-    times faster than Spark's interpreted array lambdas.
+    It is null if the lengths differ or either vector is zero or not finite. NumPy does this about
+    twice as fast as Spark's interpreted array lambdas.
     """
 
     @F.arrow_udf("double")
