@@ -5,6 +5,7 @@ import zlib
 import pytest
 
 from litsieve.jobs import fulltext
+from litsieve.schemas import BLOCK
 from tests.support import frame, rows_of
 
 FIRST_PAGE = rb"""
