@@ -2,14 +2,15 @@
 
 Each task merges the edges it holds into stars. Wherever two tasks gave one node different
 centres, those centres are linked, and these links are the next, smaller graph. Centres are chosen
-by a fresh hash each time, so even one long chain takes a logarithmic number of steps.
+by a fresh hash each time, so even one long chain takes a logarithmic number of steps. Once
+the graph has shrunk to what a task contracts at once, one more step ends it.
 """
 
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litsieve.primitives.joins import lookup
@@ -20,21 +21,22 @@ MAX_EDGES = 1_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, component) for the string nodes of the edges (a, b).
+    """(node, component) for the nodes of the edges (a, b), which are strings or integers.
 
     A component is labelled by one of its nodes. Give a node without links an edge to itself.
     """
     levels = []
     while True:
         seed = F.lit(len(levels))
-        weighed = edges.select("a", "b", F.xxhash64(seed, "a"), F.xxhash64(seed, "b"))
-        # A retried task may choose other stars, so they are fixed before anything reads them.
-        stars = checkpointed(weighed.mapInArrow(_contract, "node string, centre string"))
+        stars = _contracted(edges, seed)
         chosen = F.min_by("centre", F.struct(F.xxhash64(seed, "centre"), "centre"))
         levels.append(stars.groupBy("node").agg(chosen.alias("component")))
         disputed = lookup(stars, levels[-1], "node").where(F.col("centre") != F.col("component"))
         links = checkpointed(disputed.select("centre", "component").distinct()).toDF("a", "b")
-        if links.isEmpty():
+        n_links = links.count()
+        if n_links < MAX_EDGES:
+            if n_links:
+                levels.append(_contracted(links.coalesce(1), seed).toDF("node", "component"))
             break
         # Rebalancing brings a node's edges together but splits those of a hub.
         edges = links.union(links.select("b", "a")).hint("rebalance", "a")
@@ -47,6 +49,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _contracted(edges: DataFrame, seed: Column) -> DataFrame:
+    """(node, centre) of each task's stars, fixed because a retried task may choose others."""
+    kind = edges.schema["a"].dataType.simpleString()
+    weighed = edges.select("a", "b", F.xxhash64(seed, "a"), F.xxhash64(seed, "b"))
+    return checkpointed(weighed.mapInArrow(_contract, f"node {kind}, centre {kind}"))
+
+
 def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, n_held = [], 0
     for batch in batches:

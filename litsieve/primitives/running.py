@@ -19,8 +19,13 @@ def with_page(rows: DataFrame) -> DataFrame:
 
 def running_count(paged: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add the number of rows with the same keys up to each `pos`."""
+    return running_sum(paged, keys, F.lit(1), name)
+
+
+def running_sum(paged: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Add the sum of `value`, which is never null, over rows with the same keys up to each `pos`."""
     total = F.col("_in_page") + F.coalesce("_before_page", F.lit(0))
-    return _running(paged, keys, F.lit(1), F.sum, total.alias(name))
+    return _running(paged, keys, value, F.sum, total.alias(name))
 
 
 def running_max(paged: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
