@@ -1,11 +1,13 @@
 """Grouping very many small records by key, in compressed parcels instead of one Spark row each.
 
 A Spark row would cost several times the record it carries. So tasks cut their records into ranges of
-a uniform 64-bit `key`, and Spark shuffles and groups one row per range.
+a uniform 64-bit key, and Spark shuffles and groups one row per range.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,47 +25,58 @@ _PARCEL = "shard long, parcel binary"
 Batches = Iterable[pa.RecordBatch]
 
 
-def reduce_in_shards(
-    rows: DataFrame,
-    n_shards: int,
-    produce: Callable[[Batches], Batches],
-    combine: Callable[[pa.RecordBatch], pa.RecordBatch],
-    finish: Callable[[pa.RecordBatch], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Apply `finish` to each shard of the records that `produce` makes of `rows`.
+class Grouping(NamedTuple):
+    """One regrouping of records, in which all records with the same `key` reach the same shard.
 
-    All records of a key reach the same shard. `combine` runs before every shuffle and before
-    `finish`, and is where a frequent key must be reduced.
+    `combine` runs before every shuffle and before `finish`, and is where a frequent key must be
+    reduced. `finish` takes a whole shard.
     """
-    n_shards = max(n_shards, 2 * rows.sparkSession.sparkContext.defaultParallelism)
-    n_hops = max(1, math.ceil(math.log(n_shards, FAN_OUT)))
-    for hop in range(1, n_hops + 1):
-        packer = _packer(produce, combine, round(n_shards ** (hop / n_hops)))
-        rows, produce = rows.mapInArrow(packer, _PARCEL), _unpack
-        if hop < n_hops:
-            rows = rows.hint("rebalance", "shard").sortWithinPartitions("shard")
-
-    def finish_shard(parcels: pa.Table) -> pa.Table:
-        return finish(combine(pa.concat_batches(_unpack(parcels.to_batches()))))
-
-    return rows.groupBy("shard").applyInArrow(finish_shard, schema)
-
-
-def _packer(
-    produce: Callable[[Batches], Batches],
-    combine: Callable[[pa.RecordBatch], pa.RecordBatch],
-    n_ranges: int,
-) -> Callable[[Batches], Batches]:
-    def pack(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for records in map(combine, gathered(produce(batches), PACKED_BYTES)):
-            shard = ((records["key"].to_numpy() >> 32) * n_ranges >> 32).astype(np.int64)
-            order = np.argsort(shard.astype(np.min_scalar_type(n_ranges)), kind="stable")
-            starts, lengths = runs(shard[order])
-            parcels = map(_compressed, map(records.take(order).slice, starts, lengths))
-            yield pa.record_batch({"shard": shard[order[starts]], "parcel": list(parcels)})
-
-    return pack
+
+    n_shards: int
+    key: Callable[[pa.RecordBatch], np.ndarray]
+    finish: Callable[[pa.RecordBatch], pa.Table]
+    combine: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda records: records
+
+
+def regroup(
+    rows: DataFrame, produce: Callable[[Batches], Batches], groupings: list[Grouping], schema: str
+) -> DataFrame:
+    """Take the records that `produce` makes of `rows` through the groupings, the last giving rows."""
+    least_shards = 2 * rows.sparkSession.sparkContext.defaultParallelism
+    apply = partial(_apply_to_batches, rows, produce)
+    for grouping in groupings:
+        n_shards = max(grouping.n_shards, least_shards)
+        n_hops = max(1, math.ceil(math.log(n_shards, FAN_OUT)))
+        for hop in range(1, n_hops + 1):
+            n_ranges = round(n_shards ** (hop / n_hops))
+            parcels = apply(partial(_pack, grouping=grouping, n_ranges=n_ranges), _PARCEL)
+            by_range = parcels.hint("rebalance", "shard").sortWithinPartitions("shard")
+            apply = partial(_apply_to_batches, by_range, _unpack)
+        apply = partial(_apply_to_shards, parcels, grouping)
+    return apply(iter, schema)
+
+
+def _apply_to_batches(rows: DataFrame, produce: Callable, then: Callable, schema: str) -> DataFrame:
+    return rows.mapInArrow(lambda batches: then(produce(batches)), schema)
+
+
+def _apply_to_shards(
+    parcels: DataFrame, grouping: Grouping, then: Callable, schema: str
+) -> DataFrame:
+    def finish_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        result = grouping.finish(grouping.combine(pa.concat_batches(_unpack(batches))))
+        yield from then(result.to_batches())
+
+    return parcels.groupBy("shard").applyInArrow(finish_shard, schema)
+
+
+def _pack(batches: Batches, grouping: Grouping, n_ranges: int) -> Iterator[pa.RecordBatch]:
+    for records in map(grouping.combine, gathered(batches, PACKED_BYTES)):
+        shard = ((grouping.key(records) >> 32) * n_ranges >> 32).astype(np.int64)
+        order = np.argsort(shard.astype(np.min_scalar_type(n_ranges)), kind="stable")
+        starts, lengths = runs(shard[order])
+        parcels = map(_compressed, map(records.take(order).slice, starts, lengths))
+        yield pa.record_batch({"shard": shard[order[starts]], "parcel": list(parcels)})
 
 
 def _compressed(records: pa.RecordBatch) -> bytes:

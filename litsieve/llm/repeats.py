@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litsieve.llm import batches as arrays
-from litsieve.llm.parcels import Batches, reduce_in_shards
+from litsieve.llm.parcels import Batches, Grouping, regroup
 from litsieve.llm.suffix_array import suffix_array
 from litsieve.session import settled
 
@@ -97,37 +97,29 @@ def _marks(texts: DataFrame, length: int) -> DataFrame:
         raise ValueError("min_length must be positive")
     texts = texts.where(F.col("doc_id").isNotNull())
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_anchors = 2 * n_bytes / (length - _anchor_length(length) + 2)
-    census = reduce_in_shards(
+    n_shards = math.ceil(2 * n_bytes / (length - _anchor_length(length) + 2) / ANCHORS_PER_SHARD)
+    census = regroup(
         texts,
-        math.ceil(n_anchors / ANCHORS_PER_SHARD),
         partial(_list_anchors, length=length),
-        _count_anchors,
-        _shared_anchors,
-        "doc_id long, starts array<int>, crowded long, weight long",
+        [
+            Grouping(n_shards, _by_anchor, _shared_anchors, _count_anchors),
+            Grouping(n_shards, _by_document, _list_suspects),
+        ],
+        "doc_id long, starts array<int>, crowded array<struct<anchor: long, weight: float>>",
     ).transform(settled)
 
-    heaviest = census.where("crowded IS NOT NULL").orderBy(F.desc("weight"))
-    crowded = heaviest.limit(MAX_CROWDED_ANCHORS).select("crowded").toArrow()["crowded"]
-    n_pieces = census.agg(F.sum(F.array_size("starts"))).first()[0] or 0
-    suspects = (
-        census.where("doc_id IS NOT NULL")
-        .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list("starts")).alias("starts"))
-    )
-    return (
-        reduce_in_shards(
-            texts.join(suspects.hint("shuffle_hash"), "doc_id"),
-            math.ceil(n_pieces / PIECES_PER_SHARD),
-            partial(_list_pieces, length=length, crowded=crowded.to_numpy().view(np.uint64)),
-            _settle_copies,
-            partial(_mark_repeats, length=length),
-            "doc_id long, version long, marks array<long>",
-        )
-        .groupBy("doc_id", "version")
-        .agg(F.flatten(F.collect_list("marks")).alias("marks"))
-        .transform(settled)
-    )
+    heaviest = census.select(F.inline("crowded")).orderBy(F.desc("weight"))
+    crowded = heaviest.limit(MAX_CROWDED_ANCHORS).toArrow()["anchor"].to_numpy()
+    n_shards = math.ceil((census.agg(F.sum(F.size("starts"))).first()[0] or 0) / PIECES_PER_SHARD)
+    return regroup(
+        texts.join(census.drop("crowded").hint("shuffle_hash"), "doc_id"),
+        partial(_list_pieces, length=length, crowded=crowded.view(np.uint64)),
+        [
+            Grouping(n_shards, _by_anchor, partial(_mark_repeats, length=length), _settle_copies),
+            Grouping(n_shards, _by_document, _list_marks),
+        ],
+        "doc_id long, version long, marks array<long>",
+    ).transform(settled)
 
 
 class _Pieces(NamedTuple):
@@ -183,12 +175,17 @@ def _split(data: np.ndarray, offsets: np.ndarray, length: int) -> _Pieces:
     end, row = np.minimum(first + length, cuts[1:].repeat(n_parts)), row.repeat(n_parts)
     ends_hash = arrays.scrambled(hashes[first] * np.uint64(3) + hashes[end - 1 + slack])
     start = (first - offsets[row]).astype(np.int32)
-    return _Pieces(row, start, end - first, arrays.scrambled(least[first]), ends_hash)
+    return _Pieces(row, start, end - first, arrays.scrambled(least[first]) | 1, ends_hash)
+
+
+def _by_document(records: pa.RecordBatch) -> np.ndarray:
+    return arrays.scrambled(records["doc_id"].to_numpy().view(np.uint64))
 
 
-def _home(doc_id: np.ndarray) -> np.ndarray:
-    """The key of a record whose fate is settled, and which only has to reach its document."""
-    return arrays.scrambled(doc_id.view(np.uint64))
+def _by_anchor(records: pa.RecordBatch) -> np.ndarray:
+    """A record whose fate is settled has the key 0, and only has to reach its document."""
+    key = records["key"].to_numpy()
+    return np.where(key == 0, _by_document(records), key)
 
 
 def _list_anchors(batches: Batches, length: int) -> Iterator[pa.RecordBatch]:
@@ -218,26 +215,31 @@ def _count_anchors(records: pa.RecordBatch) -> pa.RecordBatch:
     weight[shared[starts]] = np.add.reduceat(weight[shared], starts)
     variety[shared[starts]] = np.maximum.reduceat(variety[shared], starts)
     others = np.delete(shared, starts)
-    weight[others], key[others] = 0, _home(columns["doc_id"][others])
+    weight[others] = key[others] = variety[others] = 0
     return pa.record_batch(columns)
 
 
 def _shared_anchors(records: pa.RecordBatch) -> pa.Table:
-    """Rows (doc_id, starts) of pieces whose anchor recurs, then rows (crowded, weight)."""
+    """The pieces whose anchor recurs. The record of a crowded anchor keeps its key and weight."""
     key, doc_id, start, weight, variety = (column.to_numpy() for column in records.columns)
-    shared = weight != 1
-    suspects = _lists_by({"doc_id": doc_id[shared]}, "starts", start[shared])
     crowded = (weight >= CROWDED_PIECES) & (variety >= math.log2(CROWDED_PIECES) - 2)
-    heavy = {"crowded": key[crowded].view(np.int64), "weight": weight[crowded].astype(np.int64)}
-    return pa.concat_tables([suspects, pa.table(heavy)], promote_options="default")
-
-
-def _lists_by(keys: dict[str, np.ndarray], name: str, values: np.ndarray) -> pa.Table:
-    """The different values that each combination of keys has."""
-    rows = pa.table(keys | {name: values})
-    rows = rows.group_by(rows.column_names, use_threads=False).aggregate([])
-    lists = rows.group_by(list(keys), use_threads=False).aggregate([(name, "list")])
-    return lists.rename_columns({f"{name}_list": name}).combine_chunks()
+    heavy = {"anchor": key.view(np.int64) * crowded, "weight": weight * crowded}
+    return pa.table({"doc_id": doc_id, "start": start} | heavy).filter(weight != 1)
+
+
+def _list_suspects(records: pa.RecordBatch) -> pa.Table:
+    """One row per document, with the starts of its suspect pieces."""
+    records = records.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    firsts, counts = arrays.runs(records["doc_id"].to_numpy())
+    offsets, crowded = arrays.offsets_of(counts), records["weight"].to_numpy().nonzero()[0]
+    heavy = records.select(["anchor", "weight"]).take(crowded).to_struct_array()
+    return pa.table(
+        {
+            "doc_id": records["doc_id"].take(firsts),
+            "starts": arrays.list_column(records["start"], offsets),
+            "crowded": arrays.list_column(heavy, crowded.searchsorted(offsets)),
+        }
+    )
 
 
 def _list_pieces(batches: Batches, length: int, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -258,7 +260,7 @@ def _list_pieces(batches: Batches, length: int, crowded: np.ndarray) -> Iterator
             start, n_windows = arrays.ranges(start, parts), (n_windows // parts).repeat(parts)
             row, key, singly = row.repeat(parts), key.repeat(parts), singly.repeat(parts)
             own_hashes = _substring_hashes(data, length)[(offsets[row] + start)[singly]]
-            key[singly] = arrays.scrambled(own_hashes)
+            key[singly] = arrays.scrambled(own_hashes) | 1
 
         size = n_windows + length - 1
         content = data[arrays.ranges(offsets[row] + start, size)]
@@ -282,7 +284,7 @@ def _settle_copies(records: pa.RecordBatch) -> pa.RecordBatch:
     earliest = np.full(len(kind), np.iinfo(np.int64).max)
     np.minimum.at(earliest, kind, doc_id)
     is_copy = doc_id > earliest[kind]
-    key = np.where(is_copy, _home(doc_id), records["key"].to_numpy())
+    key = np.where(is_copy, 0, records["key"].to_numpy())
     content = pc.if_else(is_copy, pa.scalar(None, pa.binary()), content)
     columns = dict(zip(records.schema.names, records.columns))
     return pa.record_batch(columns | {"key": key, "content": content})
@@ -301,9 +303,23 @@ def _mark_repeats(records: pa.RecordBatch, length: int) -> pa.Table:
         owners, within = members[piece[firsts]], windows[firsts] - offsets[piece[firsts]]
         found.append((owners, start[owners] + within, n_windows + length - 1))
 
-    owners, first, size = (np.concatenate(column).astype(np.int64) for column in zip(*found))
-    documents = {"doc_id": doc_id[owners], "version": version[owners].astype(np.int64)}
-    return _lists_by(documents, "marks", first << 32 | first + size)
+    owners, start, size = (np.concatenate(column).astype(np.int32) for column in zip(*found))
+    columns = {"doc_id": doc_id[owners], "version": version[owners], "start": start, "size": size}
+    return pa.table(columns).take(doc_id[owners].argsort(kind="stable"))
+
+
+def _list_marks(records: pa.RecordBatch) -> pa.Table:
+    """One row per text, with its marks merged into maximal runs."""
+    records = records.sort_by([(name, "ascending") for name in ("doc_id", "version", "start")])
+    doc_id, version, start, size = (column.to_numpy().astype(np.int64) for column in records.columns)
+    firsts, counts = arrays.runs(doc_id, version)
+    # Each text gets a stretch of its own on one axis, so that one running maximum serves all.
+    origin = np.arange(len(firsts)).repeat(counts) << 32
+    reach = np.maximum.accumulate(origin + start + size)
+    opening = np.append(True, (origin + start)[1:] > reach[:-1]).nonzero()[0]
+    marks = start[opening] << 32 | reach[np.append(opening[1:], 0) - 1] - origin[opening]
+    listed = arrays.list_column(marks, opening.searchsorted(arrays.offsets_of(counts)))
+    return pa.table({"doc_id": doc_id[firsts], "version": version[firsts], "marks": listed})
 
 
 def _rival_pieces(
@@ -345,13 +361,10 @@ def _cut_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut(text: pa.StringScalar, marks: pa.ListScalar) -> dict:
-    """Merge a text's marks into spans and remove them."""
-    data, starts, ends = text.as_buffer().to_pybytes(), [], []
-    if marks.is_valid:
-        ordered = np.sort(marks.values.to_numpy())
-        first, reach = ordered >> 32, np.maximum.accumulate(ordered & 0xFFFFFFFF)
-        gaps = (first[1:] > reach[:-1]).nonzero()[0]
-        starts, ends = first[np.append(0, gaps + 1)].tolist(), reach[np.append(gaps, -1)].tolist()
+    """Remove a text's marked runs."""
+    data = text.as_buffer().to_pybytes()
+    runs = marks.values.to_numpy() if marks.is_valid else np.empty(0, np.int64)
+    starts, ends = (runs >> 32).tolist(), (runs & 0xFFFFFFFF).tolist()
     parts = [data[low:high] for low, high in zip([0, *ends], [*starts, len(data)])]
     return {
         "n_bytes": len(data),
