@@ -8,12 +8,11 @@ what is left. Only hashes are aggregated, so a host with a third of all pages is
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from litsieve.llm.batches import text_slices
-from litsieve.llm.markup import article_blocks, parse
+from litsieve.llm.markup import article_blocks, content_digest, parse
 from litsieve.primitives.joins import broadcast_if_small, lookup
 from litsieve.session import settled
 
@@ -85,12 +84,11 @@ def _templates_by_page(outlines: DataFrame, min_pages: int, site_wide_share: flo
 
 
 def _outline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The different subtree digests of each page, and a digest of its likely article."""
+    """The different subtree digests of each page, and a digest that its copies share."""
     for batch in text_slices(batches, "html"):
         articles, digests = [], []
         for nodes in map(parse, batch["html"].to_pylist()):
-            likely = "\n".join(article_blocks(nodes, set(), set()))
-            articles.append(xxhash.xxh3_64_intdigest(likely.encode()) >> 1)
+            articles.append(content_digest(nodes))
             digests.append(list({node.digest for node in nodes[1:] if node.tag} - {0}))
         columns = {
             "article": pa.array(articles, pa.int64()),

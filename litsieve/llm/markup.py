@@ -32,6 +32,7 @@ _UNTRACKED = frozenset(
     "area base body col embed head html img input link meta param source track wbr".split()
 )
 _MAX_DEPTH = 256
+_UNIQUE_WEIGHT = 9
 
 # A comment, a declaration, an element whose content is not text, or a tag with its attributes.
 _MARKUP = re.compile(
@@ -171,20 +172,26 @@ class _Builder:
 def article_blocks(nodes: list[Node], recurring: set[int], site_wide: set[int]) -> list[str]:
     """The texts of a page's article, given the digests of its host's template subtrees.
 
-    All recurring subtrees are deleted to find where the page's own text is. Within that element
-    only the site-wide ones stay deleted, since articles do quote the same lines.
+    Site-wide subtrees are deleted wherever they are, and the other recurring ones outside the
+    article, since articles do quote the same lines. They count for little in finding the article,
+    which is then still found if all of it is repeated on other pages.
     """
-    furniture = _furniture(nodes, _own_chars(nodes, _under(nodes, recurring)))
-    own = _own_chars(nodes, _under(nodes, recurring, furniture))
-    deleted = _under(nodes, site_wide, furniture)
-    if not own[0]:
-        # The whole article is repeated on other pages.
-        own = _own_chars(nodes, deleted)
+    unique = _own_chars(nodes, _under(nodes, recurring))
+    deleted = _under(nodes, site_wide, _furniture(nodes, unique))
+    unique = _own_chars(nodes, _under(nodes, recurring, deleted))
+    own = [_UNIQUE_WEIGHT * a + b for a, b in zip(unique, _own_chars(nodes, deleted))]
     root = _article_root(nodes, own)
     inside = range(root, nodes[root].end)
     return [nodes[i].text for i in inside if nodes[i].text and not deleted[i]]
 
 
+def content_digest(nodes: list[Node]) -> int:
+    """A hash of a page's text outside marked furniture, which copies of the page share."""
+    gone = _under(nodes, set(), _furniture(nodes, _own_chars(nodes, [False] * len(nodes))))
+    text = "\n".join(node.text for node, is_gone in zip(nodes, gone) if node.text and not is_gone)
+    return xxhash.xxh3_64_intdigest(text.encode()) >> 1
+
+
 def _under(nodes: list[Node], digests: set[int], flagged: list[bool] | None = None) -> list[bool]:
     """For each node, whether it lies in a subtree that has one of the digests or is flagged."""
     gone = list(flagged or [False] * len(nodes))
@@ -227,7 +234,7 @@ def _furniture(nodes: list[Node], own: list[int]) -> list[bool]:
 def _article_root(nodes: list[Node], own: list[int]) -> int:
     """The narrowest element with the bulk of the page's own text, its title and its paragraphs."""
     titles = _summed(nodes, [int(n.tag == "h1" and size > 0) for n, size in zip(nodes, own)])
-    root = 0
+    n_texts, root = _summed(nodes, [int(bool(node.text)) for node in nodes]), 0
     for tag in ("main", "article"):
         marked = [i for i in range(root, nodes[root].end) if nodes[i].tag == tag and own[i]]
         best = max(marked, key=lambda i: (titles[i] > 0, own[i]), default=root)
@@ -240,7 +247,8 @@ def _article_root(nodes: list[Node], own: list[int]) -> int:
             index = nodes[index].end
         best = max(children, key=own.__getitem__, default=root)
         has_prose = any(nodes[i].tag in PROSE or nodes[i].text for i in children)
-        if best == root or has_prose or titles[best] < titles[root] or own[best] < 0.6 * own[root]:
+        is_bulk = n_texts[best] > 1 and titles[best] == titles[root] and own[best] >= 0.6 * own[root]
+        if best == root or has_prose or not is_bulk:
             break
         root = best
     return root
