@@ -145,10 +145,12 @@ class DualTreeSearch:
         if (is_leaf & is_needed).any():
             asking = self.queries.members(groups[alive[:, is_leaf].any(axis=1)])
             self._score(asking, self.data.members(nodes[is_leaf & is_needed]))
-        inner = (~is_leaf & is_needed).nonzero()[0]
+        # Every group first opens the node that promises it most, which raises its k-th scores early.
+        is_best = bounds == bounds.max(axis=1, keepdims=True, where=~is_leaf, initial=-np.inf)
         return [
-            (groups[alive[:, i]], self.data.children(nodes[i : i + 1]), bounds[alive[:, i], i])
-            for i in inner[bounds[:, inner].mean(axis=0).argsort()]
+            (groups[turn[:, i]], self.data.children(nodes[i : i + 1]), bounds[turn[:, i], i])
+            for turn in (alive & ~is_best, alive & is_best)
+            for i in (~is_leaf & turn.any(axis=0)).nonzero()[0]
         ]
 
     def _descend(self, groups: np.ndarray, radius: float) -> np.ndarray:
