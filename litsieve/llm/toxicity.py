@@ -23,7 +23,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from litsieve.llm.batches import Memo, id_and_text, text_slices
+from litsieve.llm.batches import Memo, flat_bytes, id_and_text, text_slices
+from litsieve.llm.minhash import shingle_hashes
 from litsieve.primitives.joins import broadcast_if_small
 from litsieve.session import settled
 
@@ -120,7 +121,7 @@ def train(
     """Fit a model on at most `rows_per_class` labelled documents of each class, drawn by hash.
 
     Each dictionary is trained on at most `dictionary_windows` different windows. Null labels and
-    ids are ignored, a document with conflicting labels is toxic, and equal texts count once. If a
+    ids are ignored, a document with conflicting labels is toxic, and near copies count once. If a
     class has no example, every text gets the smoothed share of toxic labels as its score.
     """
     judged = (
@@ -141,7 +142,9 @@ def train(
     *by_fold, overall = _train_dictionaries(sample, n_drawn, dictionary_windows)
     features, toxic = _held_out_features(sample, by_fold)
     fits = [_fit_logistic(features[:, index], toxic) for index in range(len(THRESHOLDS))]
-    best = int(np.argmin([loss for loss, _ in fits]))
+    # Of the thresholds that fit about equally well, the highest flags the fewest look-alikes.
+    losses = np.array([loss for loss, _ in fits])
+    best = np.flatnonzero(losses <= losses.min() + 0.5)[-1]
     *weights, bias = np.round(fits[best][1], 6).tolist()
     # The classes were drawn at different rates, which shifts the odds by a known factor.
     rates = [min(1, rows_per_class / size) for size in n_labelled]
@@ -155,16 +158,25 @@ def _class_sizes(rows: DataFrame) -> tuple[int, int]:
 
 
 def _draw(texts: DataFrame, judged: DataFrame, rows_per_class: int) -> DataFrame:
-    """(text, toxic, fold) of the different texts of the drawn documents."""
+    """(toxic, text, fold) of the drawn documents. Those with one least shingle hash count once."""
+
+    def add_family(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            hashes, counts = shingle_hashes(*flat_bytes(batch["text"]), 5)
+            each = np.split(hashes.view(np.int64), counts.cumsum()[:-1])
+            yield batch.append_column("family", pa.array([own.min(initial=0) for own in each]))
+
     ordinary, toxic = (
         judged.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(rows_per_class)
         for label in (False, True)
     )
     return settled(
         texts.join(broadcast_if_small(ordinary.union(toxic), 2 * rows_per_class), "doc_id")
-        .groupBy("text")
-        .agg(F.max("toxic").alias("toxic"))
-        .withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)))
+        .select("toxic", "text")
+        .mapInArrow(add_family, "toxic boolean, text string, family long")
+        .groupBy("toxic", "family")
+        .agg(F.min("text").alias("text"))
+        .select("toxic", "text", F.pmod(F.xxhash64("family"), F.lit(FOLDS)).alias("fold"))
     )
 
 
