@@ -1,5 +1,5 @@
 """Preparing text for training language models: filtering, deduplication, mixing and tokenizing.
 
-Operators take DataFrames and the names of the columns to read, and ignore all other columns. Nothing
-else in litsieve depends on this package.
+Operators take DataFrames and the names of the columns to read, and ignore all other columns.
+Nothing else in litsieve depends on this package.
 """

@@ -5,14 +5,14 @@ tree. Neighbours that begin alike are merged into one token sequence, in which e
 appears once. Position ids and attention intervals let each conversation see exactly what it would
 see alone. A range sort spreads even a system prompt that most conversations share over all tasks.
 
-The template of a turn is `<|im_start|>role\\ntext<|im_end|>\\n`. Inside roles and texts, a backslash
-is put between `<` and `|`, so that no text can pass for a control string.
+The template of a turn is `<|im_start|>role\\ntext<|im_end|>\\n`. Inside roles and texts, a
+backslash is put between `<` and `|`, so that no text can pass for a control string.
 """
 
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from itertools import islice
+from itertools import islice, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -62,8 +62,9 @@ def format_as_trees(
     and causally to each other. Position ids count along the path from the root, and the loss mask
     covers the texts of assistant turns. `conversations` names the node at which each one ends.
 
-    A tree is closed at `tree_tokens` tokens or as many conversations, and the next repeats the shared
-    turns. Nothing is cut: a longer conversation is a tree of its own, and must fit in a task.
+    A tree is closed at `tree_tokens` tokens or as many conversations, and the next repeats the
+    shared turns. Nothing is cut: a longer conversation is a tree of its own, and must fit in a
+    task.
 
     A null role or text is empty. Rows are ordered by turn with nulls last, then by role and text;
     repeated rows are repeated turns. Rows without a conversation id form one conversation.
@@ -201,9 +202,8 @@ def _trees(conversations: Iterable[dict], codec: Codec, limit: int) -> Iterator[
     """Merge sorted conversations. Hashes only sorted them; sharing is decided on the turns."""
     tree, previous = _Tree(), []
     for conversation in conversations:
-        turns, n_shared = list(zip(conversation["role"], conversation["text"])), 0
-        while n_shared < min(len(turns), len(previous)) and turns[n_shared] == previous[n_shared].turn:
-            n_shared += 1
+        turns = list(zip(conversation["role"], conversation["text"]))
+        n_shared = sum(takewhile(bool, (turn == old.turn for turn, old in zip(turns, previous))))
         new = [_Encoded.of(turn, codec) for turn in turns[n_shared:]]
         previous = previous[:n_shared] + new
         overflows = bool(new) and tree.n_tokens + sum(len(turn.tokens) for turn in new) > limit

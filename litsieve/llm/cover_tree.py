@@ -68,7 +68,8 @@ class CoverTree:
     @classmethod
     def row_type(cls, number: str) -> str:
         """The Spark type of a tree whose points hold this type of number."""
-        kinds = {field.name: "long" for field in fields(cls)} | {"points": number, "radius": "double"}
+        kinds = {field.name: "long" for field in fields(cls)}
+        kinds |= {"points": number, "radius": "double"}
         return f"struct<{', '.join(f'{name}: array<{kind}>' for name, kind in kinds.items())}>"
 
     def children(self, nodes: np.ndarray) -> np.ndarray:
@@ -145,7 +146,7 @@ class DualTreeSearch:
         if (is_leaf & is_needed).any():
             asking = self.queries.members(groups[alive[:, is_leaf].any(axis=1)])
             self._score(asking, self.data.members(nodes[is_leaf & is_needed]))
-        # Every group first opens the node that promises it most, which raises its k-th scores early.
+        # Every group first opens its most promising node, which raises its k-th scores early.
         is_best = bounds == bounds.max(axis=1, keepdims=True, where=~is_leaf, initial=-np.inf)
         return [
             (groups[turn[:, i]], self.data.children(nodes[i : i + 1]), bounds[turn[:, i], i])

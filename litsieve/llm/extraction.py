@@ -16,6 +16,7 @@ from litsieve.llm.markup import article_blocks, content_digest, parse
 from litsieve.primitives.joins import broadcast_if_small, lookup
 from litsieve.session import settled
 
+_OUTLINE = "page long, host long, article long, digests array<long>"
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 
 
@@ -31,12 +32,12 @@ def extract_main_text(
 
     A subtree is template if it is on at least `min_pages` pages of its host; copies of one article
     count as one page. Inside the article itself it must also be on `site_wide_share` of them. What
-    the markup declares to be a menu, advert, form or comment goes too, which is all that can be done
-    for a page whose URL is null or whose host has few pages.
+    the markup declares to be a menu, advert, form or comment goes too, which is all that can be
+    done for a page whose URL is null or whose host has few pages.
 
-    Character references are decoded, white space in a block becomes one space, and blocks are joined
-    by line feeds. Pages of any length and with broken markup are read whole. Null or empty HTML
-    gives an empty text. Repeated rows and null ids pass through.
+    Character references are decoded, white space in a block becomes one space, and blocks are
+    joined by line feeds. Pages of any length and with broken markup are read whole. Null or empty
+    HTML gives an empty text. Repeated rows and null ids pass through.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1))
     pages = (
@@ -45,8 +46,8 @@ def extract_main_text(
         .withColumn("page", F.xxhash64(host, "html"))
     )
     hosted = pages.where(host != "").select("page", F.xxhash64(host).alias("host"), "html")
-    outlines = hosted.mapInArrow(_outline, "page long, host long, article long, digests array<long>")
-    found = _templates_by_page(settled(outlines), min_pages, site_wide_share)
+    outlines = settled(hosted.mapInArrow(_outline, _OUTLINE))
+    found = _templates_by_page(outlines, min_pages, site_wide_share)
     n_found = found.agg(F.sum(F.size("recurring"))).first()[0] or 0
     return lookup(pages, broadcast_if_small(found, n_found), "page").mapInArrow(
         _extract,

@@ -247,8 +247,8 @@ def _article_root(nodes: list[Node], own: list[int]) -> int:
             index = nodes[index].end
         best = max(children, key=own.__getitem__, default=root)
         has_prose = any(nodes[i].tag in PROSE or nodes[i].text for i in children)
-        is_bulk = n_texts[best] > 1 and titles[best] == titles[root] and own[best] >= 0.6 * own[root]
-        if best == root or has_prose or not is_bulk:
+        is_bulk = titles[best] == titles[root] and own[best] >= 0.6 * own[root]
+        if best == root or has_prose or n_texts[best] < 2 or not is_bulk:
             break
         root = best
     return root

@@ -1,9 +1,10 @@
 """Sampling a corpus to target shares of tokens, by iterative proportional fitting.
 
-Documents are counted into cells, one for each combination of source, language, topic or whatever the
-dimensions are. Each sweep rakes the cells' sampling probabilities along one dimension after another,
-until the expected tokens meet all marginal targets at once. Documents are then drawn by a hash of
-their id. All of it is DataFrame operations, and texts are not shuffled while the cells are few.
+Documents are counted into cells, one for each combination of source, language, topic or whatever
+the dimensions are. Each sweep rakes the cells' sampling probabilities along one dimension after
+another, until the expected tokens meet all marginal targets at once. Documents are then drawn by a
+hash of their id. All of it is DataFrame operations, and texts are not shuffled while the cells are
+few.
 """
 
 import logging
@@ -50,7 +51,7 @@ class Marginal:
         """The unnormalised target of a value that has this many tokens."""
         if self.weights is None:
             return F.pow(natural_tokens, self.exponent)
-        named = [(str(key), float(weight)) for key, weight in self.weights.items() if key is not None]
+        named = [(str(key), float(own)) for key, own in self.weights.items() if key is not None]
         table = F.create_map(*map(F.lit, chain.from_iterable(named))).cast("map<string, double>")
         for_null = F.when(value.isNull(), float(self.weights.get(None, 0)))
         return F.coalesce(for_null, F.try_element_at(table, value), F.lit(0.0))
@@ -95,9 +96,8 @@ class Mixture:
 
     def decisions(self, docs: DataFrame) -> DataFrame:
         """(doc_id, each dimension, n_tokens, probability, selected) for every row."""
-        return self._drawn(docs).select(
-            F.col("row")[self.id_col].alias("doc_id"), "cell.*", "n_tokens", "probability", "selected"
-        )
+        doc_id = F.col("row")[self.id_col].alias("doc_id")
+        return self._drawn(docs).select(doc_id, "cell.*", "n_tokens", "probability", "selected")
 
     def calibrate(self, docs: DataFrame) -> DataFrame:
         """(cell, tokens, probability) for each combination of values that has tokens."""
@@ -141,7 +141,7 @@ class Mixture:
         )
 
     def _with_goals(self, cells: DataFrame, budget: float, few: bool) -> DataFrame:
-        """Add `goal`: by dimension, the tokens that all cells with this cell's value should give."""
+        """Add `goal`: by dimension, the tokens that all cells with this value should give."""
         cells = cells.withColumn("goal", F.struct())
         for name, marginal in self.marginals.items():
             cells = _with_total(cells, name, F.col("tokens"), few)

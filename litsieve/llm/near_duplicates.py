@@ -6,9 +6,9 @@
    pairs are pruned by the posterior of their similarity. A pair is looked at in one band only.
 4. Texts are fetched for the survivors alone and compared as full sets. A tile returns a spanning
    forest of its links, never its pairs.
-5. A large bucket is first tiled along its diagonal, which joins up a family of near copies in linear
-   time. Its members that then still lie in different components meet in a second set of tiles, so
-   no link is lost.
+5. A large bucket is first tiled along its diagonal, which joins up a family of near copies in
+   linear time. Its members that then still lie in different components meet in a second set of
+   tiles, so no link is lost.
 """
 
 from collections import defaultdict

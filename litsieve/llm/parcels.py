@@ -1,7 +1,7 @@
 """Grouping very many small records by key, in compressed parcels instead of one Spark row each.
 
-A Spark row would cost several times the record it carries. So tasks cut their records into ranges of
-a uniform 64-bit key, and Spark shuffles and groups one row per range.
+A Spark row would cost several times the record it carries. So tasks cut their records into ranges
+of a uniform 64-bit key, and Spark shuffles and groups one row per range.
 """
 
 import math
@@ -41,7 +41,7 @@ class Grouping(NamedTuple):
 def regroup(
     rows: DataFrame, produce: Callable[[Batches], Batches], groupings: list[Grouping], schema: str
 ) -> DataFrame:
-    """Take the records that `produce` makes of `rows` through the groupings, the last giving rows."""
+    """Take the records that `produce` makes of `rows` through the groupings, in turn."""
     least_shards = 2 * rows.sparkSession.sparkContext.defaultParallelism
     apply = partial(_apply_to_batches, rows, produce)
     for grouping in groupings:

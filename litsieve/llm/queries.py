@@ -35,7 +35,7 @@ def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when repeats of 50 bytes or more are cut, and a digest of the rest."""
+    """What each document loses to repeats of 50 bytes or more, and a digest of the rest."""
     return cut_repeats(documents(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
@@ -47,10 +47,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
+    listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return bpe.encode(documents(spark, data_dir), Automaton.from_file(), round_trip=True).select(
         "doc_id",
         "n_tokens",
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(listed, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -311,7 +311,7 @@ def _mark_repeats(records: pa.RecordBatch, length: int) -> pa.Table:
 def _list_marks(records: pa.RecordBatch) -> pa.Table:
     """One row per text, with its marks merged into maximal runs."""
     records = records.sort_by([(name, "ascending") for name in ("doc_id", "version", "start")])
-    doc_id, version, start, size = (column.to_numpy().astype(np.int64) for column in records.columns)
+    doc_id, version, start, size = (np.asarray(column, np.int64) for column in records.columns)
     firsts, counts = arrays.runs(doc_id, version)
     # Each text gets a stretch of its own on one axis, so that one running maximum serves all.
     origin = np.arange(len(firsts)).repeat(counts) << 32

@@ -1,10 +1,10 @@
 """Suffix sorting by grouping, without recursion (Baier, CPM 2016).
 
 Suffixes start out grouped by their first byte. Groups are processed from the greatest down: each
-member hands its prefix to the suffix that its previous-smaller pointer names, and the receivers move
-into new groups just above their old ones. In the end a group holds the suffixes that share their
-longest Lyndon prefix. Going up again, each group is put in the order of the smaller suffixes that
-follow those prefixes.
+member hands its prefix to the suffix that its previous-smaller pointer names, and the receivers
+move into new groups just above their old ones. In the end a group holds the suffixes that share
+their longest Lyndon prefix. Going up again, each group is put in the order of the smaller suffixes
+that follow those prefixes.
 
 Neighbouring groups that cannot affect each other are processed in one array operation, which gives
 the same result as taking them one by one.

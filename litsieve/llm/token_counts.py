@@ -2,8 +2,8 @@
 
 Such a file is nothing but little-endian token ids, with one id marking the end of each document.
 Files are cut into blocks that tasks search independently, so one huge file is as parallel as many
-small ones. A prefix scan over one summary per block then tells each block how many documents precede
-it and where the document that reaches into it began.
+small ones. A prefix scan over one summary per block then tells each block how many documents
+precede it and where the document that reaches into it began.
 """
 
 import math

@@ -39,11 +39,11 @@ def top_k_search(
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's `k` greatest inner products, or all if fewer.
 
-    Scores are exact longs if both sides hold integers, and doubles otherwise. Ties go to the smaller
-    id. Rows without an id take no part, nor do vectors that are null or hold a null or a number
-    that is not finite. A vector meets only those of its own length. Of rows that repeat an id with
-    one length, the least vector counts. An integer vector whose scores might not fit a long is an
-    error. If either side is empty, so is the result.
+    Scores are exact longs if both sides hold integers, and doubles otherwise. Ties go to the
+    smaller id. Rows without an id take no part, nor do vectors that are null or hold a null or a
+    number that is not finite. A vector meets only those of its own length. Of rows that repeat an
+    id with one length, the least vector counts. An integer vector whose scores might not fit a long
+    is an error. If either side is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be positive")

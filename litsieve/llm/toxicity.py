@@ -1,14 +1,14 @@
 """Toxicity by compression distance.
 
 Two zstandard dictionaries are trained, one on toxic and one on ordinary text. Each window of a text
-is compressed with both, and its gain is the number of bytes that the toxic dictionary saves over the
-other. Windows whose gain reaches a calibrated threshold are flagged, and a calibrated logistic curve
-turns the number and density of flags into a score.
+is compressed with both, and its gain is the number of bytes that the toxic dictionary saves over
+the other. Windows whose gain reaches a calibrated threshold are flagged, and a calibrated logistic
+curve turns the number and density of flags into a score.
 
 Abuse is a few words in otherwise ordinary prose. So a window is one word, which keeps the noise of
 its neighbours out of the comparison, and the toxic dictionary is trained on the windows that set
-toxic texts apart. A window ends in a digest of itself: zstandard pays about three bytes for a match,
-and could otherwise not tell a short word from its look-alikes.
+toxic texts apart. A window ends in a digest of itself: zstandard pays about three bytes for a
+match, and could otherwise not tell a short word from its look-alikes.
 """
 
 import math

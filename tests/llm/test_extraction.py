@@ -57,13 +57,13 @@ def test_copies_of_an_article_are_not_a_template(spark):
         ("<title>t</title><script>x='</p>'</script><!-- <p>c --><style>a{}</style>ok", ["ok"]),
         ('<p title="a > b">one<br>two<br> <br>three</p>', ["one two", "three"]),
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d</table>", ["a", "b", "c", "d"]),
-        ("<header><h1>Site</h1></header><article><h2>T</h2><p>Long text</p></article>", ["T", "Long text"]),
+        ("<header><h1>Site</h1></header><article><h2>T</h2><p>Longer", ["T", "Longer"]),
         ("<article><header><h1>T</h1></header>x<footer>f</footer></article>", ["T", "x"]),
         ("<p>Text <span class=ad>buy <i>it</i></span>here<button>Go</button></p>", ["Text here"]),
-        ("<p>Text</p><form><p>Name</p></form><div hidden>h</div><div role=dialog>d</div>", ["Text"]),
-        ("<p>Text</p><div id=readerComments><article><p>A far longer reply</p></article></div>", ["Text"]),
-        ("<div class=has-sidebar><h1>T</h1><p>Text</p><div class=sidebar>s</div></div>", ["T", "Text"]),
-        ("<div><a href=/>Home</a> <a href=/a>About</a></div><p><a href=/b>Cited</a>.</p>", ["Cited."]),
+        ("<p>Text</p><form>Name</form><div hidden>h</div><div role=dialog>d</div>", ["Text"]),
+        ("<p>Text</p><div id=readerComments><article><p>A far longer reply", ["Text"]),
+        ("<div class=has-sidebar><h1>T</h1><p>Text</p><div class=sidebar>s", ["T", "Text"]),
+        ("<div><a href=/>Home</a> <a href=a>Us</a></div><p><a href=b>Cited</a>.", ["Cited."]),
         ("<p>cut off <a href='x", ["cut off"]),
         ("</div></p>stray<script>never closed", ["stray"]),
         ("<div>" * 20_000 + "deep", ["deep"]),

@@ -55,9 +55,10 @@ def test_probabilities_and_the_sample_meet_all_marginals(spark):
     budget = 0.4 * sum(row[4] for row in rows)
     for axis, wanted in enumerate(TARGETS.values(), start=1):
         for value, weight in wanted.items():
-            goal, own = budget * weight / sum(wanted.values()), [r for r in decided if r[axis] == value]
-            assert sum(size * chance for *_, size, chance, _ in own) == pytest.approx(goal, rel=1e-4)
-            assert sum(size * drawn for *_, size, _, drawn in own) == pytest.approx(goal, rel=0.08)
+            goal = budget * weight / sum(wanted.values())
+            own = [row[4:] for row in decided if row[axis] == value]
+            assert sum(size * chance for size, chance, _ in own) == pytest.approx(goal, rel=1e-4)
+            assert sum(size * drawn for size, _, drawn in own) == pytest.approx(goal, rel=0.08)
 
 
 def test_many_cells_are_raked_across_tasks_with_the_same_result(spark, monkeypatch):
@@ -71,7 +72,7 @@ def test_many_cells_are_raked_across_tasks_with_the_same_result(spark, monkeypat
 
 def test_scarce_unnamed_and_empty_values(spark):
     rows = [(n, "web", "en", "a", 10) for n in range(100)]
-    rows += [(200, "books", "en", "a", 10), (200, "books", "en", "a", 10), (None, "books", *"xy", -5)]
+    rows += [(200, "books", "en", "a", 10)] * 2 + [(None, "books", "de", "b", -5)]
     rows += [(300, "spam", "en", "a", 180), (301, None, None, None, None)]
     docs = with_clashes(frame(spark, SCHEMA, *rows))
     mixed = mixture({"source": {"web": 1, "books": 1, "absent": 5}})

@@ -91,7 +91,7 @@ def test_pruning_bounds_hold_the_miss_probability():
 
 @pytest.mark.parametrize(("n_shared", "survivors"), [(75, 300), (35, 0)])
 def test_the_sequential_test_separates_near_from_far(n_shared, survivors):
-    texts = [numbered_words(200 * pair, size + 4) for pair in range(300) for size in (100, n_shared)]
+    texts = [numbered_words(200 * n, size + 4) for n in range(300) for size in (100, n_shared)]
     hashes, counts = minhash.shingle_hashes(*flat_bytes(pa.array(texts)), 5)
     signed = minhash.signatures(hashes, counts, Similarity().n_hashes)
     a = np.arange(0, 600, 2)

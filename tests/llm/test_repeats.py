@@ -61,7 +61,7 @@ def test_odd_rows(spark):
     texts += ["a" * 49, "a" * 5000, "a" * 60, "ab" * 900, "b" + "ab" * 40, "\0" * 70, "\0" * 51]
     texts += [long, edited(long, 300, 3), prose(30, 4) * 3, "é" * 40 + "à", "©" + "é" * 30 + "á"]
     docs = list(enumerate(texts, start=-4))
-    docs += [(None, fifty), (50, prose(40, 5)), (50, prose(40, 5)), (50, f"{fifty}!"), (2**62, long)]
+    docs += [(None, fifty), *[(50, prose(40, 5))] * 2, (50, f"{fifty}!"), (2**62, long)]
     check(spark, docs)
 
 

@@ -41,7 +41,7 @@ def test_held_out_accuracy(spark):
     for doc_id, held_out, score, predicted in rows:
         assert held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0)
         assert 0 <= score <= 1 and predicted == (score >= 0.5)
-    tested = [(truth[d], predicted) for d, held_out, _, predicted in rows if held_out and d in truth]
+    tested = [(truth[d], guess) for d, held_out, _, guess in rows if held_out and d in truth]
     caught, missed, wronged = (tested.count(case) for case in [(1, 1), (1, 0), (0, 1)])
     assert caught / (caught + missed) > 0.85 and caught / (caught + wronged) > 0.9
 
@@ -58,7 +58,8 @@ def test_held_out_labels_do_not_shape_the_model(spark, given, tmp_path):
 
 def test_whole_texts_are_scored_whatever_they_hold(spark, model):
     clean = prose(100_000, 1000)
-    rows = [(1, None), (2, ""), (3, "?!"), (4, prose(100, 1001)), (None, insulting(prose(99, 7), 1))]
+    rows = [(1, None), (2, ""), (3, "?!"), (4, prose(100, 1001))]
+    rows += [(None, insulting(prose(99, 7), 1))]
     rows += [(5, clean), (6, f"{clean} DOLT, grubwit! Snarfle."), (4, prose(100, 1001))]
     scores = rows_of(toxicity.score_documents(corpus(spark, rows), model))
     assert [(d, predicted) for d, _, predicted in scores] == [(d, d in (None, 6)) for d, _ in rows]
@@ -88,4 +89,4 @@ def test_training_without_both_classes(spark, judged, predicted):
 def test_training_on_almost_nothing(spark):
     docs = corpus(spark, [(1, "some words"), (2, None)])
     fitted = toxicity.train(docs, labels(spark, [(1, 1), (2, 0)]))
-    assert all(0 < score < 1 for (score,) in rows_of(toxicity.score_documents(docs, fitted), "score"))
+    assert all(0 < score < 1 for _, score, _ in rows_of(toxicity.score_documents(docs, fitted)))

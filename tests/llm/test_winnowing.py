@@ -54,8 +54,11 @@ def test_ties_go_to_the_rightmost(spark):
 
 def test_a_shared_run_of_the_guaranteed_length_is_found_and_located(spark):
     run = winnowing.K + winnowing.WINDOW - 1
-    texts = [f"{prose(lead, lead + n)} {prose(run, -n)} {prose(9, lead * n)}" for n in range(1, 60)
-             for lead in (1000, 1020)]
+    texts = [
+        f"{prose(lead, lead + n)} {prose(run, -n)} {prose(9, lead * n)}"
+        for n in range(1, 60)
+        for lead in (1000, 1020)
+    ]
     prints = fingerprints_of(spark, texts)
     for first, second in zip(prints[::2], prints[1::2]):
         assert {(position + 20, value) for position, value in first} & set(second)
@@ -70,7 +73,8 @@ def test_odd_texts(spark):
 
 def test_likeness(spark):
     text = prose(2000, 1)
-    pairs = [(text, text), (None, ""), (text, ""), (text, prose(2000, 2)), (text, edited(text, 99, 3))]
+    pairs = [(text, text), (None, ""), (text, "")]
+    pairs += [(text, prose(2000, 2)), (text, edited(text, 99, 3))]
     left, right = (winnowing.fingerprints(F.col(name)) for name in "ab")
     result = frame(spark, "a string, b string", *pairs).select(winnowing.likeness(left, right))
     same, both_empty, one_empty, unrelated, near = (value for (value,) in rows_of(result))
