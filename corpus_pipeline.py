@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns that they were given, extra ones included. A null text counts as
-empty, an empty table passes through, and each operator's docstring covers repeated rows and null ids.
+empty, an empty table passes through, and each operator's docstring covers repeated rows and null
+ids.
 """
 
 from pyspark.sql import DataFrame, SparkSession
