@@ -5,7 +5,7 @@ the document's next heading of the same or a smaller level. Blocks that repeat a
 copies and count once.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from litsieve.primitives.running import running_count, running_max, with_page
@@ -27,46 +27,78 @@ def section_outline(blocks: DataFrame) -> DataFrame:
     )
 
 
-def section_blocks(blocks: DataFrame, heading_pattern: str | None = None) -> DataFrame:
-    """Each block once for every section that holds it, with the heading's `section_pos`.
+def section_parts(blocks: DataFrame, heading_pattern: str | None = None) -> DataFrame:
+    """(uuid, page, section_pos, parent_pos, blocks): each section's blocks on each of its pages.
 
-    A document is read once per heading level that it uses. At depth d, a block lies in a section if
-    the last heading before it of level d or less has exactly level d. With a pattern, only sections
-    whose heading matches it count, and documents without any drop out first.
+    Blocks are shuffled once, by page, so a huge document spreads over many tasks. What a page needs
+    to know about earlier ones, the last heading of each level, comes from a scan without the texts.
+    With a pattern, only sections whose heading matches it count.
     """
     wanted = F.col("text").rlike(heading_pattern) if heading_pattern else F.lit(True)
-    level = F.col("level")
-    headings = blocks.where(level.isNotNull() & wanted)
-    depths = headings.select("uuid", level.alias("depth")).distinct()
-    opens = (level == F.col("depth")) & wanted
-    boundary = F.when(level <= F.col("depth"), F.struct("pos", opens.alias("opens")))
-    # Pages, not blocks, are joined on the document alone, so a huge document stays spread out.
-    pages = with_page(blocks).select("uuid", "page").distinct().join(depths, "uuid")
-    # The windows below need the rows by page anyway, so a broadcast would save nothing.
-    readings = distinct_blocks(blocks).join(pages.hint("merge"), ["uuid", "page"])
+    paged = with_page(blocks).withColumn("wanted", F.col("level").isNotNull() & wanted)
+    block = F.struct("pos", "level", "wanted", "tag", "text")
+    pages = paged.groupBy("uuid", "page").agg(F.sort_array(F.collect_set(block)).alias("blocks"))
+
+    def placed(one: Column, index: Column) -> Column:
+        fields = (one[name].alias(name) for name in ("pos", "level", "wanted"))
+        return F.struct(*fields, index.alias("index"))
+
+    carried = F.transform(F.coalesce("earlier", F.array()), lambda one: placed(one, F.lit(0)))
+    own = F.filter(F.transform("blocks", placed), lambda one: one.level.isNotNull())
+
+    def part(heading: Column) -> Column:
+        closing = F.filter("headings", lambda h: (h.pos > heading.pos) & (h.level <= heading.level))
+        above = F.filter("headings", lambda h: (h.pos < heading.pos) & (h.level < heading.level))
+        length = F.coalesce(F.get(closing, 0)["index"], F.size("blocks")) - heading["index"]
+        return F.struct(
+            heading.pos.alias("section_pos"),
+            F.array_max(above["pos"]).alias("parent_pos"),
+            F.slice("blocks", heading["index"] + 1, length).alias("blocks"),
+        )
+
+    parts = F.transform(F.filter("headings", lambda heading: heading.wanted), part)
     return (
-        running_max(readings, ["uuid", "depth"], boundary, "boundary")
-        .where("boundary.opens")
-        .withColumn("section_pos", F.col("boundary.pos"))
-        .drop("boundary")
+        pages.join(_earlier_headings(paged), ["uuid", "page"], "left")
+        .withColumn("headings", F.concat(carried, own))
+        .select("uuid", "page", F.inline(parts))
+        .where(F.size("blocks") > 0)
     )
 
 
-def section_text(blocks: DataFrame, heading_pattern: str | None = None) -> DataFrame:
-    """The number of blocks and the text of each section, with its subsections included.
+def section_blocks(blocks: DataFrame, heading_pattern: str | None = None) -> DataFrame:
+    """Each block once for every section that holds it, with the heading's `section_pos`."""
+    parts = section_parts(blocks, heading_pattern)
+    return parts.select("uuid", "section_pos", F.inline("blocks")).drop("wanted")
 
-    The text is joined page by page first, so no task gathers the blocks of a long section.
-    """
-    pages = (
-        section_blocks(blocks, heading_pattern)
-        .groupBy("uuid", "depth", "page", "section_pos")
-        .agg(F.count("*").alias("n_blocks"), _joined_by("pos").alias("text"))
+
+def section_text(blocks: DataFrame, heading_pattern: str | None = None) -> DataFrame:
+    """The number of blocks and the text of each section, with its subsections included."""
+    texts = F.array_compact("blocks.text")
+    return (
+        section_parts(blocks, heading_pattern)
+        .withColumn("text", F.when(F.size(texts) > 0, F.array_join(texts, " ")))
+        .groupBy("uuid", "section_pos")
+        .agg(F.sum(F.size("blocks")).alias("n_blocks"), _joined_by_page("text", " ").alias("text"))
     )
-    return pages.groupBy("uuid", "section_pos").agg(
-        F.sum("n_blocks").alias("n_blocks"), F.coalesce(_joined_by("page"), F.lit("")).alias("text")
+
+
+def section_html(blocks: DataFrame) -> DataFrame:
+    """Each section as HTML, with its subsections, lists and tables, and its parent's position."""
+    # Texts are escaped, so these tags can only be the seam between two neighbouring list items.
+    html = F.replace(_joined_by_page("html", ""), F.lit("</ul><ul>"))
+    return (
+        section_parts(blocks)
+        .withColumn("html", F.array_join(F.transform("blocks", _as_html), ""))
+        .groupBy("uuid", "section_pos")
+        .agg(F.min_by("parent_pos", "page").alias("parent_pos"), html.alias("html"))
     )
 
 
+def tables_with_text(blocks: DataFrame) -> DataFrame:
+    """The table blocks that have a text, without their copies."""
+    return distinct_blocks(blocks.where((F.col("tag") == TABLE_TAG) & F.col("text").isNotNull()))
+
+
 def methods_sections(blocks: DataFrame) -> DataFrame:
     """(uuid, pos, text) of the sections whose heading mentions methods."""
     sections = section_text(blocks, METHODS_HEADING)
@@ -75,7 +107,7 @@ def methods_sections(blocks: DataFrame) -> DataFrame:
 
 def methods_and_tables(blocks: DataFrame) -> DataFrame:
     """(uuid, pos, kind, text) of the methods sections and of the tables that have text."""
-    tables = distinct_blocks(blocks.where((F.col("tag") == TABLE_TAG) & F.col("text").isNotNull()))
+    tables = tables_with_text(blocks)
 
     def of_kind(passages: DataFrame, kind: str) -> DataFrame:
         return passages.select("uuid", "pos", F.lit(kind).alias("kind"), "text")
@@ -93,5 +125,50 @@ def passages(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _joined_by(order: str) -> Column:
-    return F.expr(f"listagg(text, ' ') WITHIN GROUP (ORDER BY {order})")
+def _earlier_headings(paged: DataFrame) -> DataFrame:
+    """(uuid, page, earlier): the last heading of each level on the pages before, if there is one.
+
+    A document takes part with one row per page and level. Each such heading is handed on to the
+    following pages, up to the next one that has a heading of its level.
+    """
+    document = Window.partitionBy("uuid")
+    number, at = F.col("number"), F.col("at")
+    next_of_level = F.lead(number).over(Window.partitionBy("uuid", "level").orderBy("page"))
+    last_page = F.max(number).over(document)
+    until = F.coalesce(F.when(F.isnull("level"), number), next_of_level, last_page)
+    return (
+        paged.groupBy("uuid", "page", "level")
+        .agg(F.max("pos").alias("pos"), F.max_by("wanted", "pos").alias("wanted"))
+        .withColumn("number", F.dense_rank().over(document.orderBy("page")))
+        .withColumn("until", until)
+        .withColumn("at", F.explode(F.sequence(number, "until")))
+        .groupBy("uuid", "at")
+        .agg(
+            F.max("page").alias("page"),
+            F.sort_array(
+                F.collect_list(F.when(number < at, F.struct("pos", "level", "wanted")))
+            ).alias("earlier"),
+        )
+        .where(F.size("earlier") > 0)
+    )
+
+
+def _as_html(block: Column) -> Column:
+    def replaced(text: Column, replacements: dict[str, str]) -> Column:
+        for old, new in replacements.items():
+            text = F.replace(text, F.lit(old), F.lit(new))
+        return text
+
+    text = replaced(F.coalesce(block.text, F.lit("")), {"&": "&amp;", "<": "&lt;", ">": "&gt;"})
+    cells = replaced(text, {" | ": "</td><td>", "\n": "</td></tr><tr><td>"})
+    level = F.least(F.greatest(block.level, F.lit(1)), F.lit(6))
+    return (
+        F.when(block.level.isNotNull(), F.format_string("<h%d>%s</h%d>", level, text, level))
+        .when(block.tag == "list_item", F.format_string("<ul><li>%s</li></ul>", text))
+        .when(block.tag == TABLE_TAG, F.format_string("<table><tr><td>%s</td></tr></table>", cells))
+        .otherwise(F.format_string("<p>%s</p>", text))
+    )
+
+
+def _joined_by_page(column: str, separator: str) -> Column:
+    return F.expr(f"coalesce(listagg({column}, '{separator}') WITHIN GROUP (ORDER BY page), '')")

@@ -1,5 +1,7 @@
 """The results of `fulltext` in DuckDB SQL."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from litsieve.plans.common_sql import (
     ENCODED_QUESTIONS,
     PDF_URLS,
@@ -97,3 +99,32 @@ SEMI JOIN ({HITS_WITH_FULLTEXT}) USING (question_id, uuid)
 WHERE cos_sim IS NOT NULL
 QUALIFY rank <= 5
 """
+
+POOLED_ESTIMATES = f"""
+WITH grids AS (
+    SELECT uuid, [[trim(cell, ' ' || chr(9) || chr(13)) FOR cell IN string_split(line, '|')]
+        FOR line IN string_split(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), chr(10))
+    ] AS grid
+    FROM {_BLOCKS} WHERE tag = 'table' AND uuid IN (SELECT p.uuid FROM papers p)
+), lines AS (
+    SELECT uuid, grid[1] AS header, unnest(grid[2:]) AS cells FROM grids
+    WHERE list_sort([name FOR name IN grid[1] IF name IN ('variable', 'estimate', 'n')])
+        = ['estimate', 'n', 'variable']
+), named AS (
+    SELECT uuid, cells[list_position(header, 'variable')] AS variable,
+        cells[list_position(header, 'estimate')] AS estimate, cells[list_position(header, 'n')] AS n
+    FROM lines WHERE len(cells) = len(header)
+), counted AS (
+    SELECT uuid, variable, try_cast(estimate AS DOUBLE) AS x, try_cast(n AS BIGINT) AS weight,
+        min(x) OVER paper > 0 AS positive, max(x) OVER paper < 0 AS negative
+    FROM named
+    WHERE variable <> '' AND regexp_full_match(estimate, '[+-]?[0-9]{{1,9}}([.][0-9]+)?')
+        AND regexp_full_match(n, '[0-9]{{1,9}}') AND try_cast(n AS BIGINT) > 0
+    WINDOW paper AS (PARTITION BY variable, uuid)
+)
+SELECT variable, count(*) AS n_estimates, count(DISTINCT uuid) AS n_papers,
+    count(DISTINCT uuid) FILTER (positive) AS n_positive,
+    count(DISTINCT uuid) FILTER (negative) AS n_negative, sum(weight)::BIGINT AS total_n,
+    sum(x * weight) / sum(weight) AS pooled, min(x) AS lowest, max(x) AS highest
+FROM counted GROUP BY variable
+"""

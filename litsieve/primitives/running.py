@@ -23,7 +23,7 @@ def running_count(paged: DataFrame, keys: Sequence[str], name: str) -> DataFrame
 
 
 def running_sum(paged: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
-    """Add the sum of `value`, which is never null, over rows with the same keys up to each `pos`."""
+    """Add the sum of a non-null `value` over rows with the same keys up to each `pos`."""
     total = F.col("_in_page") + F.coalesce("_before_page", F.lit(0))
     return _running(paged, keys, value, F.sum, total.alias(name))
 
