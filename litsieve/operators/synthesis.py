@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litsieve.encoders import Encoder, encoding_function
-from litsieve.functions import ColumnOrName
+from litsieve.functions import ColumnOrName, findings
+from litsieve.functions.findings import DIRECTIONS
 from litsieve.functions.text import ascii_lower, distinct_terms
 from litsieve.functions.vectors import best_first, cosine_similarity
 from litsieve.operators.learning import latest_labels
@@ -18,17 +19,12 @@ from litsieve.primitives.ranking import top_per_group
 from litsieve.session import checkpointed
 
 NO_ANSWER = "The collected full texts hold no passage on this question."
+NO_FINDINGS = "The collected full texts state no finding on a subject of this topic."
 
 FINDINGS_HEADING = "(?i)result|finding|discussion|conclusion"
+UNLABELLED = "unlabelled"
 
-# How a sentence words the direction of a finding. The first pattern that matches decides.
-DIRECTIONS = {
-    "none": r"no (clear |significant )?(relation|effect|association|difference)|negligible",
-    "mixed": r"mixed|uneven|inconsistent|heterogeneous|ambiguous",
-    "decrease": r"reduc|decreas|lower|dampen|offset|mitigat|declin|weaken",
-    "increase": r"rais|increas|higher|amplif|accelerat|worsen|strengthen|rose\b",
-}
-# Papers agree on a subject if at least this share of them report its leading direction.
+# Papers agree on a subject if this share of them report one direction and none the opposite.
 AGREEMENT = 2 / 3
 SUBJECTS_NAMED = 5
 
@@ -40,13 +36,13 @@ def answer_questions(
 
     An answer quotes the sentence of each passage that fits the question best, in the order of the
     passages, each with its citation. Sentences that share only stop words with the question are
-    not quoted. `cited` lists the ids of the quoted papers.
+    not quoted, and a fragment only if no whole sentence fits. `cited` lists the quoted papers.
     """
     asked, encode = questions.select("question_id", "question"), encoding_function(encoder)
     content_words = F.array_except(distinct_terms("question"), _stop_words())
     sentences = checkpointed(
         passages.join(asked, "question_id")
-        .withColumn("sentence", _sentences("text"))
+        .withColumn("sentence", F.explode(findings.sentences("text")))
         .where(F.arrays_overlap(content_words, distinct_terms("sentence")))
         .select(
             "question_id",
@@ -56,7 +52,9 @@ def answer_questions(
             cosine_similarity(encode("sentence"), encode("question")).alias("cos_sim"),
         )
     )
-    quotes = top_per_group(sentences, ["question_id", "place"], [best_first(), "sentence"], 1)
+    is_fragment = ~F.col("sentence").rlike(f"{findings.SENTENCE_END}$")
+    order = [is_fragment, best_first(), "sentence"]
+    quotes = top_per_group(sentences, ["question_id", "place"], order, 1)
     family = F.substring_index("first_author", ",", 1)
     label = F.concat_ws(" ", family, F.col("year").cast("string"), F.format_string("[%s]", "uuid"))
     quoted = broadcast_if_small(sentences.select("uuid"), sentences.count())
@@ -79,40 +77,25 @@ def answer_questions(
 def evidence_table(papers: DataFrame, blocks: DataFrame, judgements: DataFrame) -> DataFrame:
     """For each topic and subject, how many papers find an increase, a decrease, none or a mix.
 
-    A finding is a sentence with a direction in a results, discussion or conclusion section. Its
+    A finding is a clause with a direction in a results, discussion or conclusion section. Its
     subjects are its word pairs that also occur in a title of the topic. Each paper has one vote per
-    subject. `verdict` is 'agree', 'differ' or, for a single paper, 'single'.
+    subject, and papers that no reader has given a topic are 'unlabelled'. `verdict` is 'agree',
+    'differ' or, for a single paper, 'single'.
     """
-    topics = latest_labels(judgements, "topic").toDF("uuid", "topic")
-    titles = papers.select("uuid", "title").distinct()
-    titles = checkpointed(lookup(titles, topics, "uuid", "inner"))
-    subjects = titles.select("topic", _word_pairs("title").alias("subject")).distinct()
-    is_plain = F.arrays_overlap(F.split("subject", " "), _stop_words())
-    subjects = subjects.where(~is_plain & _direction("subject").isNull())
+    return _tallies(_votes(_titles_by_topic(papers, judgements), blocks))
 
-    mentions = lookup(_findings(blocks), titles.select("uuid", "topic").distinct(), "uuid", "inner")
-    mentions = mentions.withColumn("subject", _word_pairs("sentence"))
-    undivided = F.min("direction") == F.max("direction")
-    votes = (
-        lookup(mentions, subjects, ["topic", "subject"], "left_semi")
-        .groupBy("topic", "subject", "uuid")
-        .agg(F.when(undivided, F.min("direction")).otherwise("mixed").alias("direction"))
-    )
-    tallies = votes.groupBy("topic", "subject").agg(
-        F.count("*").alias("n_papers"),
-        *[F.count_if(F.col("direction") == name).alias(f"n_{name}") for name in DIRECTIONS],
-    )
-    leading = F.greatest(
-        *[F.struct(F.col(f"n_{name}").alias("n"), F.lit(name).alias("name")) for name in DIRECTIONS]
-    )
-    agreed = (leading["n"] / F.col("n_papers") >= AGREEMENT) & (leading["name"] != "mixed")
-    verdict = F.when(F.col("n_papers") == 1, "single").when(agreed, "agree").otherwise("differ")
-    return tallies.withColumns({"leading": leading["name"], "verdict": verdict})
 
+def evidence_summary(
+    papers: DataFrame, blocks: DataFrame, judgements: DataFrame, named: int = SUBJECTS_NAMED
+) -> DataFrame:
+    """One row per topic of the corpus, with a summary of the best-covered subjects.
 
-def evidence_summary(evidence: DataFrame, named: int = SUBJECTS_NAMED) -> DataFrame:
-    """One row per topic of an `evidence_table`, with a summary of its best-covered subjects."""
-    evidence = checkpointed(evidence)
+    It counts the topic's papers, those whose full text was read, and those with a vote in the
+    `evidence_table`, so that a thin base shows.
+    """
+    titles = _titles_by_topic(papers, judgements)
+    votes = checkpointed(_votes(titles, blocks))
+    evidence = checkpointed(_tallies(votes))
     agrees, differs = F.col("verdict") == "agree", F.col("verdict") == "differ"
     counts = [
         F.when(F.col(f"n_{name}") > 0, F.format_string(f"{name} %d", f"n_{name}"))
@@ -124,23 +107,73 @@ def evidence_summary(evidence: DataFrame, named: int = SUBJECTS_NAMED) -> DataFr
         listed = F.sort_array(F.collect_list(F.when(verdict, F.struct("rank", note))))["note"]
         return F.coalesce(F.nullif(F.array_join(listed, "; "), F.lit("")), F.lit("no subject"))
 
-    best = top_per_group(evidence, ["topic", "verdict"], [F.desc("n_papers"), "subject"], named)
-    prose = F.format_string("Papers agree on %s. They differ on %s.", notes(agrees), notes(differs))
+    def ids(rows: DataFrame, flag: str) -> DataFrame:
+        return rows.select("uuid").distinct().withColumn(flag, F.lit(True))
+
+    read = (
+        titles.select("uuid", "topic")
+        .distinct()
+        .join(ids(blocks, "read"), "uuid", "left")
+        .join(ids(votes, "voted"), "uuid", "left")
+        .groupBy("topic")
+        .agg(F.count("*"), F.count("read"), F.count("voted"))
+        .toDF("topic", "n_papers", "n_read", "n_with_findings")
+    )
     totals = evidence.groupBy("topic").agg(
         F.count("*").alias("n_subjects"),
         F.count_if(agrees).alias("n_agreed"),
         F.count_if(differs).alias("n_disputed"),
     )
-    return totals.join(best.groupBy("topic").agg(prose.alias("summary")), "topic")
+    best = top_per_group(evidence, ["topic", "verdict"], [F.desc("n_papers"), "subject"], named)
+    prose = F.format_string("Papers agree on %s. They differ on %s.", notes(agrees), notes(differs))
+    summaries = totals.join(best.groupBy("topic").agg(prose.alias("summary")), "topic")
+    return read.join(summaries, "topic", "left").fillna(0).fillna({"summary": NO_FINDINGS})
+
+
+def _titles_by_topic(papers: DataFrame, judgements: DataFrame) -> DataFrame:
+    topics = latest_labels(judgements, "topic").toDF("uuid", "topic")
+    titles = lookup(papers.select("uuid", "title").distinct(), topics, "uuid")
+    return checkpointed(titles.fillna({"topic": UNLABELLED}))
+
+
+def _votes(titles: DataFrame, blocks: DataFrame) -> DataFrame:
+    """(topic, subject, uuid, direction). A paper that reports several directions votes 'mixed'."""
+    subjects = titles.select("topic", _word_pairs("title").alias("subject")).distinct()
+    is_plain = F.arrays_overlap(F.split("subject", " "), _stop_words())
+    subjects = subjects.where(~is_plain & findings.direction(F.col("subject")).isNull())
+
+    mentions = lookup(_findings(blocks), titles.select("uuid", "topic").distinct(), "uuid", "inner")
+    mentions = mentions.withColumn("subject", _word_pairs("clause"))
+    undivided = F.min("direction") == F.max("direction")
+    return (
+        lookup(mentions, subjects, ["topic", "subject"], "left_semi")
+        .groupBy("topic", "subject", "uuid")
+        .agg(F.when(undivided, F.min("direction")).otherwise("mixed").alias("direction"))
+    )
+
+
+def _tallies(votes: DataFrame) -> DataFrame:
+    tallies = votes.groupBy("topic", "subject").agg(
+        F.count("*").alias("n_papers"),
+        *[F.count_if(F.col("direction") == name).alias(f"n_{name}") for name in DIRECTIONS],
+    )
+    leading = F.greatest(
+        *[F.struct(F.col(f"n_{name}").alias("n"), F.lit(name).alias("name")) for name in DIRECTIONS]
+    )
+    unopposed = (F.least("n_increase", "n_decrease") == 0) & (leading["name"] != "mixed")
+    agreed = unopposed & (leading["n"] / F.col("n_papers") >= AGREEMENT)
+    verdict = F.when(F.col("n_papers") == 1, "single").when(agreed, "agree").otherwise("differ")
+    return tallies.withColumns({"leading": leading["name"], "verdict": verdict})
 
 
 def _findings(blocks: DataFrame) -> DataFrame:
     is_prose = F.col("level").isNull() & ~F.col("tag").eqNullSafe(TABLE_TAG)
+    clauses = F.flatten(F.transform(findings.sentences("text"), findings.clauses))
     return (
         section_blocks(blocks, FINDINGS_HEADING)
         .where(is_prose)
-        .select("uuid", _sentences("text").alias("sentence"))
-        .withColumn("direction", _direction("sentence"))
+        .select("uuid", F.explode(clauses).alias("clause"))
+        .withColumn("direction", findings.direction(F.col("clause")))
         .dropna()
     )
 
@@ -149,17 +182,6 @@ def _stop_words() -> Column:
     return F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
 
 
-def _direction(text: str) -> Column:
-    worded = {name: F.col(text).rlike(rf"(?i)\b({cue})") for name, cue in DIRECTIONS.items()}
-    return F.coalesce(*[F.when(matches, name) for name, matches in worded.items()])
-
-
-def _sentences(text: ColumnOrName) -> Column:
-    """One row per sentence: a stretch of text that ends in '.', '!' or '?'."""
-    pieces = F.split(F.trim(F.regexp_replace(text, r"\s+", " ")), "(?<=[.!?]) (?![a-z])")
-    return F.explode(F.filter(pieces, lambda piece: piece.rlike("[.!?]$")))
-
-
 def _word_pairs(text: ColumnOrName) -> Column:
     """One row per two neighbouring words, in lower case."""
     pairs = F.regexp_extract_all(ascii_lower(text), F.lit(r"(?<![\w-])(?=([a-z-]+ [a-z-]+))"), 1)

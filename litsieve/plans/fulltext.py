@@ -50,6 +50,17 @@ def section_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return sections.section_text(table(spark, data_dir, "doc_blocks"))
 
 
+def section_html(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every section of every parsed document as HTML, with its structure kept."""
+    return sections.section_html(table(spark, data_dir, "doc_blocks"))
+
+
+def pooled_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimates printed in the corpus's full-text tables, pooled by variable."""
+    inputs = tables(spark, data_dir, "doc_blocks", "papers")
+    return jobs.pooled_estimates(Store.scratch(spark), *inputs)
+
+
 def embed_methods_and_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The methods sections and tables of the parsed documents with their vectors, as stored."""
     blocks = table(spark, data_dir, "doc_blocks")
@@ -87,4 +98,5 @@ def evidence_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evidence_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each topic, where the collected full texts agree and where they differ."""
-    return synthesis.evidence_summary(evidence_table(spark, data_dir))
+    inputs = tables(spark, data_dir, "papers", "doc_blocks", "paper_labels")
+    return synthesis.evidence_summary(*inputs)

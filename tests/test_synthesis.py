@@ -8,6 +8,7 @@ from itertools import pairwise
 from pyspark.ml.feature import StopWordsRemover
 
 from litsieve.encoders import HashingEncoder
+from litsieve.functions import findings
 from litsieve.operators import synthesis
 from litsieve.plans import fulltext, fulltext_sql
 from litsieve.schemas import BLOCK, LABEL, PAPER
@@ -38,14 +39,14 @@ def test_answers_quote_and_cite(spark):
 
 
 def test_evidence_counts_one_vote_per_paper(spark):
-    findings = {
+    results = {
         "a": "Street trees reduce heat. Street trees lower deaths. Cool roofs raise costs.",
         "b": "Street trees dampen peaks. Cool roofs had no effect.",
         "unjudged": "Street trees raise heat.",
     }
     blocks = [
         block
-        for key, text in findings.items()
+        for key, text in results.items()
         for block in [
             (key, 0, 1, "header", "Introduction"),
             (key, 1, None, "para", "Some say that street trees raise heat."),
@@ -54,15 +55,56 @@ def test_evidence_counts_one_vote_per_paper(spark):
             (key, 4, None, "para", text),
         ]
     ]
-    papers = [{"uuid": key, "title": "Street trees and cool roofs"} for key in findings]
+    papers = [{"uuid": key, "title": "Street trees and cool roofs"} for key in results]
     labels = [(n, key, datetime(2025, 1, 1), "cities", None) for n, key in enumerate("aab")]
-    evidence = synthesis.evidence_table(
+    papers += [{"uuid": "unread"}, {"uuid": "farm"}]
+    labels += [(7, "unread", *labels[0][2:]), (8, "farm", labels[0][2], "farms", None)]
+    summary = synthesis.evidence_summary(
         frame(spark, PAPER, *papers), frame(spark, BLOCK, *blocks * 2), frame(spark, LABEL, *labels)
     )
-    summary = (
+    cities = (
         "Papers agree on street trees (decrease 2). They differ on cool roofs (none 1, increase 1)."
     )
-    assert rows_of(synthesis.evidence_summary(evidence)) == [("cities", 2, 1, 1, summary)]
+    assert sorted(rows_of(summary)) == [
+        ("cities", 3, 2, 2, 2, 1, 1, cities),
+        ("farms", 1, 0, 0, 0, 0, 0, synthesis.NO_FINDINGS),
+        ("unlabelled", 1, 1, 1, 1, 0, 0, "Papers agree on no subject. They differ on no subject."),
+    ]
+
+
+def test_opposite_findings_are_never_agreement(spark):
+    texts = ["Sowing dates reduce losses.[12] Wet soils raise them", "Sowing dates reduce losses."]
+    texts.append("Sowing dates raise losses, but wet soils reduce them.")
+    blocks = [(str(n), 0, 1, "header", "Results") for n in range(3)]
+    blocks += [(str(n), 1, None, "para", text) for n, text in enumerate(texts)]
+    papers = [{"uuid": str(n), "title": "Sowing dates on wet soils"} for n in range(3)]
+    table = synthesis.evidence_table(
+        frame(spark, PAPER, *papers), frame(spark, BLOCK, *blocks), frame(spark, LABEL)
+    )
+    assert sorted(rows_of(table, "subject", "n_decrease", "n_increase", "verdict")) == [
+        ("sowing dates", 2, 1, "differ"),
+        ("wet soils", 1, 1, "differ"),
+    ]
+
+
+def test_directions_as_a_reader_labels_them(spark):
+    labelled = [
+        ("Cooling centres reduce deaths.", "decrease"),
+        ("Cooling centres did not reduce deaths.", "none"),
+        ("Alerts didn't significantly raise uptake", "none"),
+        ("Alerts failed to lower deaths", "none"),
+        ("We found no increase in visits", "none"),
+        ("Cooling centres raised survival in lower income areas.", "increase"),
+        ("Deaths were lower near parks", "decrease"),
+        ("We sampled among the lower floors", None),
+        ("Trees not only reduce heat but also please", "decrease"),
+        ("Shade reduced deaths and raised costs", "mixed"),
+        ("Deaths rose where there was no shade", "increase"),
+        ("No clear relation appears between heat and deaths", "none"),
+        ("We ask whether shade can reduce deaths", None),
+    ]
+    rows = frame(spark, "clause string", *[row[:1] for row in labelled])
+    assert rows_of(rows.withColumn("direction", findings.direction(rows.clause))) == labelled
 
 
 def test_answers_say_only_what_the_retrieved_passages_say(spark, folder):
@@ -75,24 +117,19 @@ def test_answers_say_only_what_the_retrieved_passages_say(spark, folder):
     answers = rows_of(fulltext.answer_questions(spark, folder), "question_id", "answer", "cited")
     assert sorted(row[:1] for row in answers) == sorted(stored(folder, "questions", "question_id"))
     for question, answer, cited in answers:
-        quotes = re.findall(r"(.+?[.!?]) \([^()]*\[(\w+)\]\) ?", answer)
+        quotes = re.findall(r"(.+?) \([^()]*\[(\w+)\]\) ?", answer)
         assert all(sentence in retrieved[question, uuid] for sentence, uuid in quotes)
         assert cited == list(dict.fromkeys(uuid for _, uuid in quotes))
         assert cited or answer == synthesis.NO_ANSWER
 
 
-def direction(text):
-    cues = synthesis.DIRECTIONS.items()
-    return next((name for name, cue in cues if re.search(rf"(?i)\b({cue})", text)), None)
-
-
 def word_pairs(text):
     stretches = re.findall(r"(?a)(?<![\w-])[a-z-]+(?: [a-z-]+)+", text.encode().lower().decode())
     return {" ".join(pair) for stretch in stretches for pair in pairwise(stretch.split())}
 
 
-def findings(folder):
-    """(uuid, sentence) for the prose that has a findings heading among its open headings."""
+def finding_clauses(folder):
+    """(uuid, clause) for the prose that has a findings heading among its open headings."""
     open_headings = defaultdict(list)
     blocks = sorted(set(stored(folder, "doc_blocks", "uuid", "pos", "level", "tag", "text")))
     for uuid, _, level, tag, text in blocks:
@@ -101,24 +138,31 @@ def findings(folder):
             open_headings[uuid] = [*[own for own in above if own[0] < level], (level, text or "")]
         elif tag != "table" and any(re.search(synthesis.FINDINGS_HEADING, h) for _, h in above):
             pieces = re.split("(?<=[.!?]) (?![a-z])", re.sub(r"(?a)\s+", " ", text or "").strip())
-            yield from ((uuid, piece) for piece in pieces if piece.endswith((".", "!", "?")))
+            breaks = r";|,? (?:but|whereas|while|although|though)\b|, and\b"
+            yield from ((uuid, clause) for piece in pieces for clause in re.split(breaks, piece))
 
 
 def test_evidence_table_against_a_plain_count(spark, given):
     judgements = sorted(stored(given, "paper_labels", "decided_at", "label_id", "uuid", "topic"))
     titles, subjects = stored(given, "papers", "uuid", "title"), defaultdict(set)
-    topics = {uuid: topic for *_, uuid, topic in judgements if topic and uuid in dict(titles)}
+    topics = dict.fromkeys(dict(titles), "unlabelled")
+    topics |= {uuid: topic for *_, uuid, topic in judgements if topic and uuid in topics}
+    clauses = list(finding_clauses(given))
+    texts = {clause for _, clause in clauses}
+    texts.update(pair for _, title in titles for pair in word_pairs(title or ""))
+    rows = frame(spark, "text string", *zip(texts))
+    direction = dict(rows_of(rows.withColumn("direction", findings.direction(rows.text))))
     stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
     for uuid, title in titles:
-        for pair in word_pairs(title or "") if uuid in topics else ():
-            if stop_words.isdisjoint(pair.split()) and not direction(pair):
+        for pair in word_pairs(title or ""):
+            if stop_words.isdisjoint(pair.split()) and not direction[pair]:
                 subjects[topics[uuid]].add(pair)
 
     reported = defaultdict(lambda: defaultdict(set))
-    for uuid, sentence in findings(given):
-        for subject in word_pairs(sentence) & subjects[topics.get(uuid)]:
-            if direction(sentence):
-                reported[topics[uuid], subject][uuid].add(direction(sentence))
+    for uuid, clause in clauses:
+        for subject in word_pairs(clause) & subjects[topics.get(uuid)]:
+            if direction[clause]:
+                reported[topics[uuid], subject][uuid].add(direction[clause])
     expected = []
     for key, papers in reported.items():
         votes = Counter(own.pop() if len(own) == 1 else "mixed" for own in papers.values())
