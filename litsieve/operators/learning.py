@@ -6,7 +6,7 @@ shape it.
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from litsieve.functions.text import distinct_terms, has_keyword
 from litsieve.functions.vectors import DIMENSION
 from litsieve.operators.embeddings import least_abstracts, points
 from litsieve.operators.topics import closest_centre, topic_centres
+from litsieve.primitives.joins import broadcast_if_small, lookup
 from litsieve.session import checkpointed
 
 HELD_OUT_ENDINGS = ("0", "1", "2", "3")
@@ -23,9 +24,9 @@ HELD_OUT_ENDINGS = ("0", "1", "2", "3")
 CAUSAL_WORDING = "causal|experiment"
 _WORDING_TERM = "<wording>"
 
-# A term becomes a feature if its chi-squared statistic is significant at 0.1%.
+# A term becomes a feature if its chi-squared statistic is significant at 0.1%. All such terms stay
+# in a table and are hashed into the model, so there can be any number of them.
 MIN_CHI_SQUARED = 10.83
-MAX_FEATURES = 10_000
 
 
 def is_held_out() -> Column:
@@ -83,12 +84,18 @@ def screen_for_causal_evidence(papers: DataFrame, judgements: DataFrame) -> Data
     if n_causal in (0, n_all):
         return texts.select("uuid", held_out, F.lit(None).cast("double").alias("score"))
 
-    vocabulary = sorted({_WORDING_TERM, *_telling_terms(training, n_all, n_causal)})
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    model = LogisticRegression(maxIter=15, regParam=0.02).fit(encoder.transform(training))
+    telling = checkpointed(_telling_terms(training, n_all, n_causal))
+    occurrences = texts.select("uuid", "label", F.explode_outer("terms").alias("term"))
+    features = checkpointed(
+        lookup(occurrences, broadcast_if_small(telling, telling.count()), "term")
+        .groupBy("uuid", "label")
+        .agg(F.collect_list(F.when(F.col("telling"), F.col("term"))).alias("terms"))
+        .transform(HashingTF(inputCol="terms", outputCol="features").transform)
+    )
+    model = LogisticRegression(maxIter=15, regParam=0.02).fit(features.dropna(subset="label"))
     # Later decimals only reflect the order in which the tasks' gradients were added.
     score = F.round(vector_to_array("probability")[1], 6).alias("score")
-    return model.transform(encoder.transform(texts)).select("uuid", held_out, score)
+    return model.transform(features).select("uuid", held_out, score)
 
 
 def screening_auc(scores: DataFrame, judgements: DataFrame) -> DataFrame:
@@ -106,15 +113,14 @@ def screening_auc(scores: DataFrame, judgements: DataFrame) -> DataFrame:
     return classes.withColumn("auc", F.lit(auc).cast("double"))
 
 
-def _telling_terms(training: DataFrame, n_all: int, n_causal: int) -> list[str]:
+def _telling_terms(training: DataFrame, n_all: int, n_causal: int) -> DataFrame:
     rate, with_term = n_causal / n_all, F.count("*")
     variance = with_term * (1 - with_term / n_all) * rate * (1 - rate)
     chi_squared = F.try_divide((F.sum("label") - with_term * rate) ** 2, variance)
-    telling = (
+    telling = (chi_squared >= MIN_CHI_SQUARED) | (F.col("term") == _WORDING_TERM)
+    return (
         training.select("label", F.explode("terms").alias("term"))
         .groupBy("term")
-        .agg(chi_squared.alias("chi_squared"))
-        .where(F.col("chi_squared") >= MIN_CHI_SQUARED)
-        .orderBy(F.desc("chi_squared"), "term")
+        .agg(telling.alias("telling"))
+        .where("telling")
     )
-    return [row.term for row in telling.take(MAX_FEATURES)]

@@ -3,29 +3,32 @@
 The model is probabilistic latent semantic analysis, fitted by expectation maximisation. Every step
 passes over all documents: tasks infer each document's mixture of themes and add up which theme
 explains which term. Terms are weighted by rarity, or the themes would be stock phrases.
+
+The model is a table with one row per term, so the vocabulary can have any size. Documents are
+worked on in blocks, and a block fetches the rows of just the terms that it holds.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litsieve.functions.text import distinct_terms
-from litsieve.primitives.sums import summed_matrix
+from litsieve.matrices import as_lists, in_chunks
+from litsieve.primitives.joins import broadcast_if_small, lookup
+from litsieve.primitives.ranking import top_per_group
 from litsieve.session import checkpointed, spread
 
 # The vocabulary is the terms in at least this many documents and in at most half of them.
 MIN_DOCUMENTS = 3
-# The size of the broadcast model. Of a larger vocabulary, it holds the most widespread terms.
-MAX_MODEL_TERMS = 1 << 18
+DOCUMENTS_PER_BLOCK = 20_000
 
 RARITY_POWER = 1.5
 SMOOTHING = 0.01
 MIXTURE_STEPS = 8
-SEED = 42
-
-_THEMES = "topic int, rank int, term string, weight double"
 
 
 def abstract_topic_model(
@@ -36,47 +39,68 @@ def abstract_topic_model(
     There are no rows if the vocabulary has fewer than `n_terms` terms.
     """
     spark = papers.sparkSession
-    abstracts = spread(checkpointed(papers.select("abstract").dropna().distinct()))
-    documents = checkpointed(abstracts.select(distinct_terms("abstract").alias("terms")))
-    n_documents = documents.count()
-    vocabulary = (
-        documents.select(F.explode("terms").alias("term"))
-        .groupBy("term")
-        .count()
-        .where(F.col("count").between(MIN_DOCUMENTS, n_documents / 2))
-        .orderBy(F.desc("count"), "term")
-        .limit(MAX_MODEL_TERMS)
-        .toArrow()
+    abstracts = checkpointed(papers.select("abstract").dropna().distinct())
+    n_documents = abstracts.count()
+    cores = spark.sparkContext.defaultParallelism
+    n_blocks = max(cores, math.ceil(n_documents / DOCUMENTS_PER_BLOCK))
+    block = F.pmod(F.xxhash64("abstract"), F.lit(n_blocks))
+    documents = checkpointed(spread(abstracts).select(block, distinct_terms("abstract")))
+    documents = documents.toDF("block", "terms")
+    occurrences = documents.select("block", F.explode("terms")).toDF("block", "term")
+    needs = checkpointed(occurrences.groupBy("block", "term").count())
+
+    count = F.col("count")
+    rarity = F.log(n_documents / count) ** RARITY_POWER
+    start = F.array([_noise(topic) * count * rarity for topic in range(n_topics)])
+    model = checkpointed(
+        needs.groupBy("term")
+        .agg(F.sum("count").alias("count"))
+        .where(count.between(MIN_DOCUMENTS, n_documents / 2))
+        .select("term", rarity.alias("rarity"), start.alias("mass"))
     )
-    if vocabulary.num_rows < n_terms:
-        return spark.createDataFrame([], _THEMES)
+    n_vocabulary = model.count()
+    if n_vocabulary < n_terms:
+        return spark.createDataFrame([], "topic int, rank int, term string, weight double")
 
-    terms, counts = vocabulary["term"].combine_chunks(), vocabulary["count"].to_numpy()
-    rarity = np.log(n_documents / counts) ** RARITY_POWER
-    noise = np.random.default_rng(SEED).exponential(size=(len(terms), n_topics))
-    mass = noise * (counts * rarity)[:, None]
     for _ in range(steps):
-        mass = _explained(documents, terms, rarity, mass / mass.sum(axis=0)) + SMOOTHING
+        shares = broadcast_if_small(_shares(model, n_topics), n_vocabulary * n_topics)
+        model = checkpointed(
+            documents.groupBy("block")
+            .cogroup(lookup(needs, shares, "term", "inner").groupBy("block"))
+            .applyInArrow(_explain, "term string, rarity double, mass array<double>")
+            .groupBy("term", "rarity")
+            .agg(F.array([total + SMOOTHING for total in _totals(n_topics)]).alias("mass"))
+        )
+    weights = _shares(model, n_topics).select("term", F.posexplode("mass").alias("topic", "weight"))
+    leaders = top_per_group(weights, ["topic"], [F.desc("weight"), "term"], n_terms)
+    return leaders.select("topic", "rank", "term", "weight")
 
-    leaders = [
-        {"topic": topic, "rank": rank, "term": terms[term].as_py(), "weight": shares[term]}
-        for topic, shares in enumerate((mass / mass.sum(axis=0)).T)
-        for rank, term in enumerate(np.argsort(-shares, kind="stable")[:n_terms], start=1)
-    ]
-    return spark.createDataFrame(pa.Table.from_pylist(leaders), _THEMES)
 
+def _noise(topic: int) -> Column:
+    """An exponential variate that depends on the term and the theme alone."""
+    return -F.log((F.shiftrightunsigned(F.xxhash64(F.lit(topic), "term"), 12) + 1) / 2.0**52)
 
-def _explained(
-    documents: DataFrame, terms: pa.Array, rarity: np.ndarray, themes: np.ndarray
-) -> np.ndarray:
-    """For each term and theme, the weight of the term's occurrences that the theme explains."""
-    model = documents.sparkSession.sparkContext.broadcast(
-        (terms, rarity.astype(np.float32), np.ascontiguousarray(themes.T, np.float32))
-    )
 
-    def explain(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        vocabulary, weights, shares = model.value
-        found = pc.index_in(batch["terms"].flatten(), vocabulary)
+def _totals(n_topics: int) -> list[Column]:
+    return [F.sum(F.col("mass")[topic]) for topic in range(n_topics)]
+
+
+def _shares(model: DataFrame, n_topics: int) -> DataFrame:
+    """The model with each theme's mass scaled to 1."""
+    totals = F.lit(list(model.agg(*_totals(n_topics)).first()))
+    return model.withColumn("mass", F.zip_with("mass", totals, lambda own, total: own / total))
+
+
+def _explain(documents: pa.Table, model: pa.Table) -> pa.Table:
+    """For each term and theme, the weight of the term's occurrences that the theme explains."""
+    if model.num_rows == 0:
+        return model.select(["term", "rarity", "mass"])
+    shares = pc.list_flatten(model["mass"]).to_numpy().reshape(model.num_rows, -1).T.copy()
+    terms = documents["terms"].combine_chunks()
+    numbered = pa.ListArray.from_arrays(terms.offsets, pc.index_in(terms.values, model["term"]))
+    weights, explained = model["rarity"].to_numpy(), np.zeros_like(shares)
+    for batch in in_chunks([pa.record_batch({"terms": numbered})]):
+        found = batch["terms"].flatten()
         term = found.drop_null().to_numpy()
         document = pc.list_parent_indices(batch["terms"]).filter(found.is_valid()).to_numpy()
         _, starts, lengths = np.unique(document, return_index=True, return_counts=True)
@@ -86,9 +110,6 @@ def _explained(
             credit = np.repeat(np.add.reduceat(credit, starts, axis=1) + SMOOTHING, lengths, axis=1)
             credit *= prior
             credit *= weight / credit.sum(axis=0)
-        seen, place = np.unique(term, return_inverse=True)
-        return seen, np.column_stack([np.bincount(place, own) for own in credit])
-
-    explained = summed_matrix(documents, explain, themes.shape)
-    model.unpersist()
-    return explained
+        for total, own in zip(explained, credit):
+            total += np.bincount(term, own, model.num_rows)
+    return model.select(["term", "rarity"]).append_column("mass", as_lists(explained.T))

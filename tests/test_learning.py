@@ -10,6 +10,7 @@ from litsieve.jobs import learning as jobs
 from litsieve.operators import learning, themes
 from litsieve.plans import topics
 from litsieve.plans.tables import tables
+from litsieve.schemas import LABEL
 from tests.support import assert_same_rows, frame, rows_of, stored, stored_points
 
 
@@ -109,3 +110,23 @@ def test_themes_need_ten_vocabulary_terms(spark, shared, n_rows):
     papers = frame(spark, "abstract string", *[(text,) for text in texts * 2])
     weights = rows_of(themes.abstract_topic_model(papers, steps=2), "weight")
     assert len(weights) == n_rows and np.isfinite(weights).all()
+
+
+def test_every_term_of_a_large_vocabulary_is_in_the_model(spark):
+    terms = "array_join(transform(sequence(1, 30000), n -> concat('t', id % 9, 'x', n)), ' ')"
+    papers = spark.range(27).selectExpr(f"concat(id, ' ', {terms}) AS abstract")
+    weights = rows_of(themes.abstract_topic_model(papers, n_topics=1, steps=1), "weight")
+    assert weights == [(pytest.approx(1 / 270_000),)] * 10
+
+
+def test_every_one_of_very_many_telling_terms_counts(spark):
+    strong = " ".join(f"t{n}" for n in range(11_000))
+    texts = [f"{strong} {'weak' * (n < 12)}" if n < 15 else "plain" for n in range(30)]
+    papers = [(f"{n}f", text) for n, text in enumerate([*texts, "weak", "unseen"])]
+    labels = [{"label_id": n, "uuid": f"{n}f", "causal": n < 15} for n in range(30)]
+    inputs = frame(spark, "uuid string, abstract string", *papers), frame(spark, LABEL, *labels)
+    scores = dict(rows_of(learning.screen_for_causal_evidence(*inputs), "uuid", "score"))
+    assert scores["0f"] > 0.99 > 0.01 > scores["20f"]
+    training = inputs[0].join(inputs[1], "uuid")
+    training = training.selectExpr("int(causal) AS label", "split(abstract, ' ') AS terms")
+    assert ("weak",) in rows_of(learning._telling_terms(training, 30, 15), "term")
