@@ -11,23 +11,19 @@ from litsieve.encoders import Encoder
 from litsieve.functions.vectors import DIMENSION, best_first, is_usable
 from litsieve.jobs.embedding import require_encoder, vector_table
 from litsieve.jobs.fulltext import hits_with_fulltext
-from litsieve.matrices import as_lists, normalised
+from litsieve.matrices import as_lists, unit_rows
 from litsieve.operators.embeddings import points
 from litsieve.operators.fulltext import READING_LIST_HITS
 from litsieve.operators.search import TOP_HITS, ask, semantic_search
 from litsieve.primitives.cloud import Cloud
-from litsieve.primitives.neighbours import RECALL, TRIAL_QUERIES, TRIAL_SEED, compare_in_regions
+from litsieve.primitives.neighbours import RECALL, TRIAL_SEED, InvertedFile, trial_count
 from litsieve.primitives.ranking import sorted_evenly, top_per_group
 from litsieve.primitives.regions import Reach, Regions
-from litsieve.primitives.scoring import Scorer
-from litsieve.session import checkpointed
+from litsieve.primitives.sums import sums_by_name
 from litsieve.sources.store import Store
 
 INDEX_ROWS_PER_GROUP = 2048
 
-# Up to this many questions, scoring all of them on all that is read is cheaper than a shuffle.
-MAX_QUESTIONS_IN_PLACE = 1024
-
 
 def search(store: Store, table: str, questions: str | Sequence[str], encoder: Encoder) -> DataFrame:
     """Rank all embedded papers of a stored corpus against questions in plain text."""
@@ -64,19 +60,24 @@ def build_index(
     """
     cloud = Cloud(points(papers, vectors, dimension), dimension)
     regions = Regions.fit(cloud)
-    assigned = checkpointed(regions.assign(cloud.rows).drop("direction"))
+    filed = InvertedFile.of(regions.assign(cloud.rows), regions)
+    filed = filed.tuned(_trial_questions(cloud), TOP_HITS, RECALL)
     store.replace(
         f"{index}_vectors",
-        sorted_evenly(assigned, ["region", "uuid"]),
+        sorted_evenly(filed.vectors, ["region", "cell", "uuid"]),
         options={"parquet.block.row.count.limit": INDEX_ROWS_PER_GROUP},
     )
-    trials = _trial_questions(cloud)
+    if filed.divided:
+        store.replace(f"{index}_centres", filed.centres)
     cells = pa.table({"cell": np.arange(len(regions.centres)), "centre": as_lists(regions.centres)})
     description = {
         "vectors_version": store.version(f"{index}_vectors"),
+        "centres_version": store.version(f"{index}_centres"),
         "starts": regions.starts.tolist(),
-        "sizes": regions.sizes(assigned).tolist(),
-        "visits": regions.reach_for(assigned, trials, TOP_HITS, RECALL).visits,
+        "sizes": filed.sizes.tolist(),
+        "divided": filed.divided,
+        "visits": filed.reach.visits,
+        "cell_visits": filed.cell_visits,
     }
     store.replace(index, store.spark.createDataFrame(cells), properties=description)
 
@@ -90,39 +91,46 @@ def search_index(
 ) -> DataFrame:
     """Each question's `k` best papers from a stored index, with true cosines.
 
-    Only the regions that some question visits are read. More `visits` than the index was tuned to
-    miss fewer hits and read more.
+    A question is compared with the regions that it visits and no others, so it gets the same hits
+    whatever else is asked. More `visits` than the index was tuned to miss fewer hits and read more.
     """
     description = store.properties(index)
-    cells = store.read(index).toArrow().sort_by("cell")
-    regions = Regions(np.stack(cells["centre"].to_numpy()), np.array(description["starts"]))
-    reach, sizes = Reach(visits or description["visits"]), np.array(description["sizes"])
 
-    usable = questions.where(is_usable("embeddings", regions.dimension))
+    def part(name: str) -> DataFrame:
+        return store.versions(f"{index}_{name}").read([description[f"{name}_version"]])
+
+    cells = store.read(index).toArrow().sort_by("cell")
+    filed = InvertedFile(
+        part("vectors"),
+        Regions(np.stack(cells["centre"].to_numpy()), np.array(description["starts"])),
+        np.array(description["sizes"]),
+        tuple(description["divided"]),
+        part("centres") if description["divided"] else None,
+        Reach(visits or description["visits"]),
+        description["cell_visits"],
+    )
+    usable = questions.where(is_usable("embeddings", filed.regions.dimension))
     queries = usable.select(F.col("question_id").cast("string").alias("uuid"), "embeddings")
-    routes = checkpointed(regions.route(queries, reach, sizes, k))
-    visited = np.flatnonzero(regions.sizes(routes.select(F.explode("regions").alias("region"))))
-    vectors = store.versions(f"{index}_vectors").read([description["vectors_version"]])
-    nearby = vectors.where(F.col("region").isin(visited.tolist()))
-
-    scorer = Scorer(usable, "question_id", regions.dimension)
-    if scorer.size <= MAX_QUESTIONS_IN_PLACE:
-        scored = scorer.contenders(nearby.drop("region"), k)
-    else:
-        scored = compare_in_regions(routes, nearby, regions, sizes, k).select(
-            F.col("uuid").cast(questions.schema["question_id"].dataType).alias("question_id"),
-            F.col("neighbour").alias("uuid"),
-            "cos_sim",
-        )
+    scored = filed.compare(queries, k).select(
+        F.col("uuid").cast(questions.schema["question_id"].dataType).alias("question_id"),
+        F.col("neighbour").alias("uuid"),
+        "cos_sim",
+    )
     return top_per_group(scored, ["question_id"], [best_first(), "uuid"], k).select(
         "question_id", "rank", "uuid", "cos_sim"
     )
 
 
-def _trial_questions(cloud: Cloud) -> np.ndarray:
-    """Blends of three papers to tune an index on. Like real questions, they lie between papers."""
-    drawn = cloud.draw(TRIAL_QUERIES, TRIAL_SEED)
-    return np.nan_to_num(normalised(sum(np.roll(drawn, shift, axis=0) for shift in range(3))))
+def _trial_questions(cloud: Cloud) -> DataFrame:
+    """Blends of a few papers to tune an index on. Like real questions, they lie between papers."""
+    count, dimension = max(1, min(cloud.size, trial_count(cloud))), cloud.dimension
+    blends = [F.pmod(F.xxhash64("uuid", F.lit(turn)), F.lit(count)) for turn in range(3)]
+    members = cloud.sample(count, TRIAL_SEED).withColumn("blend", F.explode(F.array(blends)))
+
+    def add(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        return batch["blend"].to_numpy().astype(str), unit_rows(batch["embeddings"], dimension)
+
+    return sums_by_name(members, add).toDF("uuid", "embeddings")
 
 
 def _embedded_corpus(store: Store, table: str, encoder: Encoder) -> tuple[DataFrame, DataFrame]:

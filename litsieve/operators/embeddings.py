@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from litsieve.encoders import Encoder, encoding_function
 from litsieve.functions.vectors import DIMENSION, is_usable, vector_defects
 from litsieve.operators.reshape import column_at
-from litsieve.primitives.joins import lookup
+from litsieve.primitives.joins import broadcast_if_small, lookup
+from litsieve.session import checkpointed
 
 
 def embed_abstracts(
@@ -39,12 +40,22 @@ def attach_embeddings(entries: DataFrame, vectors: DataFrame) -> DataFrame:
 def points(entries: DataFrame, vectors: DataFrame, dimension: int = DIMENSION) -> DataFrame:
     """(uuid, embeddings) with one row for each id of `entries` that has a usable vector.
 
-    Of several usable vectors the lexicographically least is taken, so row order never matters.
+    Of several usable vectors the lexicographically least is taken, so row order never matters. The
+    id columns alone show which ids repeat or have no entry. Unless those are very many, all other
+    vectors pass without a shuffle or a sort.
     """
-    usable = by_uuid(vectors).where(is_usable("embeddings", dimension))
-    least = usable.groupBy("uuid").agg(F.min("embeddings").alias("embeddings"))
-    # A semi join could be moved ahead of the grouping, which would then no longer thin a hot id.
-    return least.join(entries.select("uuid").distinct(), "uuid")
+    known = entries.select("uuid").distinct().withColumn("known", F.lit(True))
+    uses = by_uuid(vectors).groupBy("uuid").count().join(known, "uuid", "left")
+    special = checkpointed(uses.where((F.col("count") > 1) | F.isnull("known")))
+    n_special, n_repeated = special.agg(F.count("*"), F.count("known")).first()
+
+    usable = by_uuid(vectors).where(F.isnotnull("uuid") & is_usable("embeddings", dimension))
+    single = lookup(usable, broadcast_if_small(special, n_special), "uuid", "left_anti")
+    if not n_repeated:
+        return single
+    repeated = broadcast_if_small(special.where("known"), n_repeated)
+    rivals = lookup(usable, repeated, "uuid", "left_semi")
+    return single.union(rivals.groupBy("uuid").agg(F.min("embeddings")))
 
 
 def unembedded_papers(papers: DataFrame, vectors: DataFrame, dimension: int) -> DataFrame:

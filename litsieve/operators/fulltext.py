@@ -116,9 +116,8 @@ def hits_with_fulltext(
     columns = ["uuid", "doi", "title", "first_author", "year"]
     readable = papers.join(hits, "uuid").select("question_id", *columns)
     order = ascending("first_author", "uuid", "doi", "title", "year")
-    return numbered(readable, ["question_id"], order, "position").select(
-        "question_id", "position", *columns
-    )
+    listed = numbered(readable, ["question_id"], order, "position", questions.count())
+    return listed.select("question_id", "position", *columns)
 
 
 def _with_membership(rows: DataFrame, papers: DataFrame) -> DataFrame:

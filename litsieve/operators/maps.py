@@ -1,5 +1,6 @@
 """Placing a corpus and a bibliography in one plane."""
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -9,21 +10,31 @@ from pyspark.sql import functions as F
 
 from litsieve.functions.text import TOPIC_RULES, TopicRules
 from litsieve.functions.vectors import DIMENSION
-from litsieve.matrices import top_columns, unit_rows
+from litsieve.matrices import as_lists, unit_rows
 from litsieve.operators.embeddings import points
 from litsieve.operators.reshape import union_batches
 from litsieve.operators.topics import label_topics
+from litsieve.primitives.cells import draw_centres, meet_centres
 from litsieve.primitives.cloud import Cloud
-from litsieve.primitives.kmeans import SEED, rough_cells
+from litsieve.primitives.joins import broadcast_if_small, lookup
+from litsieve.primitives.kmeans import SEED, nearest, rough_cells
 from litsieve.primitives.sums import summed_matrix
+from litsieve.session import checkpointed
 
 PAPERS, BIBLIOGRAPHY = "papers", "bibliography"
 
-MAX_LANDMARKS = 400
+# The map is divided among this many landmarks. An area with more than so many points is divided
+# again among about so many of its own, as often as it takes.
+TOP_LANDMARKS = 400
+AREA_POINTS = 2048
+SUB_LANDMARKS = 128
 LANDMARK_NEIGHBOURS = 6
 LAYOUT_STEPS = 300
 MAP_SCALE = 100
 
+# More levels than any corpus needs. What is still crowded then is parallel vectors.
+_DEEPEST_LEVEL = 6
+
 
 def shared_cloud(
     papers: DataFrame,
@@ -64,29 +75,35 @@ def project_2d(cloud: Cloud) -> DataFrame:
 def neighbourhood_layout(cloud: Cloud) -> DataFrame:
     """Each point's `x` and `y` in a layout that keeps similar points together.
 
-    k-means over all points finds a bounded number of landmarks, t-SNE arranges these, and every
-    point is then set down near its own landmark, leaning towards the next closest ones.
+    k-means over all points finds landmarks, and t-SNE gives each an area of the map. Tasks divide
+    crowded areas in the same way, level by level, and finally lay out the points of each area among
+    themselves. So the detail of the map grows with the corpus.
     """
     if cloud.size == 0:
         return _placed(cloud, lambda units: units[:, :2])
-    landmarks, _ = rough_cells(cloud, min(cloud.size // 3 + 1, MAX_LANDMARKS))
-    sites = MAP_SCALE * _arranged(landmarks)
-    gaps = np.linalg.norm(sites[:, None] - sites, axis=2)
-    reach = np.where(gaps > 0, gaps, gaps.max() + 1).min(axis=1) / 2
-    # Tells apart points that lean alike.
-    grain = np.random.default_rng(SEED).normal(size=(cloud.dimension, 2)) / 8
-
-    def place(units: np.ndarray) -> np.ndarray:
-        distance = np.maximum(1 - units @ landmarks.T, 1e-12)
-        closest = top_columns(-distance, LANDMARK_NEIGHBOURS)[1].reshape(len(units), -1)
-        pull = np.take_along_axis(distance, closest, axis=1)[:, :, None] ** -2.0
-        home = distance.argmin(axis=1)
-        towards = sites[closest] - sites[home, None]
-        towards /= np.maximum(np.linalg.norm(towards, axis=2, keepdims=True), 1e-12)
-        lean = (pull * towards).sum(axis=1) / pull.sum(axis=1)
-        return sites[home] + reach[home, None] * (lean + units @ grain)
-
-    return _placed(cloud, place)
+    dimension, labels = cloud.dimension, cloud.rows.drop("embeddings").schema.toNullable()
+    landmarks, _ = rough_cells(cloud, min(math.isqrt(cloud.size), TOP_LANDMARKS))
+    areas = _areas(landmarks, np.array([0, 0, MAP_SCALE]))
+
+    @F.arrow_udf("cell long, area array<double>")
+    def home(embeddings: pa.Array) -> pa.Array:
+        closest = nearest(unit_rows(embeddings, dimension), landmarks)
+        return pa.StructArray.from_arrays([closest, as_lists(areas[closest])], ["cell", "area"])
+
+    def lay_out(members: pa.Table) -> pa.Table:
+        members = members.sort_by("uuid")
+        units, place = np.unique(
+            unit_rows(members["embeddings"], dimension).round(6), axis=0, return_inverse=True
+        )
+        x, y, _ = _spread_out(units, members["area"][0].values.to_numpy())[place].T
+        return pa.table({name: members[name] for name in labels.names} | {"x": x, "y": y})
+
+    rows = cloud.rows.withColumn("home", home("embeddings")).select(*cloud.rows.columns, "home.*")
+    return (
+        _in_small_areas(rows, dimension)
+        .groupBy("cell", "slice")
+        .applyInArrow(lay_out, f"{labels.toDDL()}, x double, y double")
+    )
 
 
 def literature_map(
@@ -121,6 +138,69 @@ def _placed(cloud: Cloud, place: Callable[[np.ndarray], np.ndarray]) -> DataFram
     return located.select("*", "position.*").drop("embeddings", "position")
 
 
+def _in_small_areas(rows: DataFrame, dimension: int) -> DataFrame:
+    """Divide areas until each is small or holds copies of one vector, which `slice` spreads."""
+
+    def arrange(centres: pa.Table) -> pa.Table:
+        centres = centres.sort_by("part")
+        within = centres["area"][0].values.to_numpy()
+        areas = _areas(unit_rows(centres["centre"], dimension), within)
+        return centres.drop_columns("area").append_column("area", as_lists(areas))
+
+    def move_in(batch: pa.RecordBatch, centres: pa.Table, cosines: np.ndarray) -> pa.RecordBatch:
+        [chosen] = centres.take(cosines.argmax(axis=1)).to_batches()
+        moved = batch.drop_columns(["cell", "area"])
+        return moved.append_column("cell", chosen["part"]).append_column("area", chosen["area"])
+
+    finished, schema = [], rows.schema.toNullable()
+    is_divisible = F.coalesce(F.col("different") > 1, F.lit(False))
+    while True:
+        sizes = rows.groupBy("cell").agg(
+            F.count("*").alias("size"),
+            F.approx_count_distinct(F.xxhash64("embeddings")).alias("different"),
+            F.first("area").alias("area"),
+        )
+        crowded = checkpointed(sizes.where(F.col("size") > AREA_POINTS))
+        n_crowded, n_divisible = crowded.agg(F.count("*"), F.count_if(is_divisible)).first()
+        rows = lookup(rows, broadcast_if_small(crowded.drop("area"), n_crowded), "cell")
+        if not n_divisible or len(finished) == _DEEPEST_LEVEL:
+            break
+        finished.append(rows.where(~is_divisible))
+        crowd = rows.where(is_divisible)
+        centres = draw_centres(crowd, SUB_LANDMARKS / F.col("different"))
+        centres = centres.join(crowded.select("cell", "area"), "cell")
+        centres = centres.groupBy("cell").applyInArrow(arrange, centres.schema.toNullable())
+        moved = meet_centres(crowd.select(schema.names), centres, dimension, move_in, schema)
+        rows = checkpointed(moved)
+    n_slices = F.coalesce(F.ceil(F.col("size") / AREA_POINTS), F.lit(1))
+    return union_batches(*finished, rows).withColumn("slice", F.pmod(F.xxhash64("uuid"), n_slices))
+
+
+def _spread_out(units: np.ndarray, area: np.ndarray) -> np.ndarray:
+    """An area for each of a task's different points, by way of landmarks if they are many."""
+    if len(units) <= SUB_LANDMARKS:
+        return _areas(units, area)
+    chosen = np.random.default_rng(SEED).choice(len(units), SUB_LANDMARKS // 4, replace=False)
+    home, areas = nearest(units, units[chosen]), np.empty((len(units), 3))
+    home[chosen] = np.arange(len(chosen))
+    for landmark, own in enumerate(_areas(units[chosen], area)):
+        areas[home == landmark] = _spread_out(units[home == landmark], own)
+    return areas
+
+
+def _areas(landmarks: np.ndarray, within: np.ndarray) -> np.ndarray:
+    """Discs (x, y, radius) that do not overlap, one for each landmark, inside a given disc."""
+    if len(landmarks) == 1:
+        return within[None].astype(float)
+    sites = _arranged(landmarks)
+    sites -= sites.mean(axis=0)
+    gaps = np.linalg.norm(sites[:, None] - sites, axis=2)
+    np.fill_diagonal(gaps, np.inf)
+    radii = gaps.min(axis=1) / 2
+    scale = within[2] / (np.linalg.norm(sites, axis=1) + radii).max()
+    return np.column_stack([within[:2] + scale * sites, scale * radii])
+
+
 def _arranged(landmarks: np.ndarray) -> np.ndarray:
     """t-SNE positions of the landmarks, with affinities that fall off by neighbour rank."""
     count = len(landmarks)

@@ -136,6 +136,7 @@ def filtered_search(
     """Each question's `k` best papers among those that match all its keywords."""
     scorer = Scorer(questions, "question_id", dimension)
     matches = KeywordMatcher(questions).match(spread(papers.select("uuid", "abstract")))
-    candidates = matches.select("question_id", "uuid").distinct()
-    scored = lookup(scorer.all_scores(by_uuid(vectors)), candidates, "uuid", "inner")
-    return best_papers(scored.withColumn("cos_sim", scorer.score_of(F.col("question_id"))), k)
+    askers = matches.groupBy("uuid").agg(F.collect_set("question_id").alias("askers"))
+    asked = F.filter("scores", lambda score: F.array_contains("askers", score.question_id))
+    scored = lookup(scorer.all_scores(by_uuid(vectors)), askers, "uuid", "inner")
+    return best_papers(scored.select("uuid", F.inline(asked)), k)

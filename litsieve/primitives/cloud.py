@@ -3,7 +3,7 @@
 from functools import cached_property
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litsieve.matrices import unit_rows
@@ -21,10 +21,17 @@ class Cloud:
         """The number of points."""
         return self.rows.count()
 
-    def draw(self, count: int, seed: int) -> np.ndarray:
-        """Up to `count` unit vectors to start or tune a model with, the same in every run."""
-        lot = F.xxhash64(F.lit(seed), "uuid")
-        # The filter only saves work: nearly always it passes more points than are drawn.
-        share = (2 * count + 100) / max(self.size, 1)
-        drawn = self.rows.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot).limit(count)
-        return unit_rows(drawn.toArrow()["embeddings"], self.dimension)
+    def sample(self, count: int, seed: int) -> DataFrame:
+        """About `count` of the rows, or all if they are fewer, the same in every run."""
+        share = count / max(self.size, 1)
+        return self.rows.where(F.xxhash64(F.lit(seed), "uuid") / 2.0**64 + 0.5 <= share)
+
+    def draw(self, count: int, seed: int, odds: Column | None = None) -> np.ndarray:
+        """Up to `count` unit vectors to serve as centres, drawn from all points by their `odds`."""
+        lot = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "uuid"), 12) + 1) / 2.0**52
+        # Without odds, a sample saves work: nearly always it has more points than are drawn.
+        rows = self.sample(2 * count + 100, seed) if odds is None else self.rows
+        waiting = lot if odds is None else F.try_divide(-F.log(lot), odds)
+        drawn = rows.select("embeddings", waiting.alias("waiting"))
+        drawn = drawn.orderBy(F.asc_nulls_last("waiting")).limit(count).toArrow().drop_null()
+        return unit_rows(drawn["embeddings"], self.dimension)

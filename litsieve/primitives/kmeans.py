@@ -1,13 +1,14 @@
 """Spherical k-means.
 
-A bounded draw of points gives the starting centres. Each step then assigns every point with one
-matrix product per batch and adds up the members of each centre.
+The starting centres come from all points, by k-means|| (Bahmani et al., VLDB 2012). Each step then
+assigns every point with one matrix product per batch and adds up the members of each centre.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from litsieve.matrices import SCORE_STEPS, normalised, sum_rows, unit_rows
@@ -15,7 +16,9 @@ from litsieve.primitives.cloud import Cloud
 from litsieve.primitives.sums import summed_matrix
 
 SEED = 42
-START_DRAW = 1024
+# Seeding draws this many candidates per centre in each of so many passes.
+OVERSAMPLING = 8
+SEEDING_PASSES = 3
 START_STEPS = 30
 MAX_STEPS = 200
 
@@ -52,7 +55,7 @@ def rough_cells(cloud: Cloud, count: int, steps: int = 2) -> tuple[np.ndarray, n
 
 def settled_groups(cloud: Cloud, count: int) -> Grouping:
     """A settled grouping of a non-empty cloud: `count` groups, if it has that many directions."""
-    grouping, _ = _step(cloud, _starting_centres(cloud.draw(START_DRAW, SEED), count))
+    grouping, _ = _step(cloud, _starting_centres(cloud, count))
     for _ in range(MAX_STEPS):
         centres = grouping.centres[grouping.sizes > 0]
         if len(centres) < count and (outlier := _worst_served(cloud, centres)) is not None:
@@ -87,27 +90,40 @@ def _step(
     return Grouping(anchors, centres, sums[:, -2].astype(np.int64)), sums[:, -1].sum()
 
 
-def _starting_centres(drawn: np.ndarray, count: int) -> np.ndarray:
-    """k-means++ seeds, refined on the draw so that few passes over all points are needed."""
+def _starting_centres(cloud: Cloud, count: int) -> np.ndarray:
+    """Draw candidates far from each other, sum all points around them, and cluster those sums."""
+    candidates = cloud.draw(OVERSAMPLING * count, SEED)
+    for turn in range(1, SEEDING_PASSES):
+        odds = _distance(candidates, cloud.dimension)
+        candidates = np.vstack([candidates, cloud.draw(OVERSAMPLING * count, SEED + turn, odds)])
+    grouping, _ = _step(cloud, candidates)
+    means, sizes = grouping.centres[grouping.sizes > 0], grouping.sizes[grouping.sizes > 0]
+
     random = np.random.default_rng(SEED)
-    seeds, closest = [drawn[0]], drawn @ drawn[0]
+    seeds, closest = [means[0]], means @ means[0]
     while len(seeds) < count and (closest < _SAME_DIRECTION).any():
-        odds = np.maximum(_SAME_DIRECTION - closest, 0)
-        seeds.append(drawn[random.choice(len(drawn), p=odds / odds.sum())])
-        closest = np.maximum(closest, drawn @ seeds[-1])
-    centres = np.array(seeds)
+        odds = sizes * np.maximum(_SAME_DIRECTION - closest, 0)
+        seeds.append(means[random.choice(len(means), p=odds / odds.sum())])
+        closest = np.maximum(closest, means @ seeds[-1])
+    centres, sums = np.array(seeds), means * sizes[:, None]
     for _ in range(START_STEPS):
-        centres = np.nan_to_num(normalised(sum_rows(nearest(drawn, centres), drawn)[1]))
+        centres = np.nan_to_num(normalised(sum_rows(nearest(means, centres), sums)[1]))
     return centres
 
 
-def _worst_served(cloud: Cloud, centres: np.ndarray) -> np.ndarray | None:
-    """The point furthest from every centre; None if all points lie on a centre."""
-    dimension = cloud.dimension
+def _distance(centres: np.ndarray, dimension: int) -> Column:
+    """How far `embeddings` is from its closest centre; 0 if it lies on one."""
 
     @F.arrow_udf("double")
-    def fit(vectors: pa.Array) -> pa.Array:
-        return pa.array((unit_rows(vectors, dimension) @ centres.T).max(axis=1))
+    def distance(vectors: pa.Array) -> pa.Array:
+        fit = (unit_rows(vectors, dimension) @ centres.T).max(axis=1)
+        return pa.array(np.maximum(_SAME_DIRECTION - fit, 0))
 
-    worst = cloud.rows.withColumn("fit", fit("embeddings")).orderBy("fit", "uuid").first()
-    return normalised(np.array([worst.embeddings])) if worst.fit < _SAME_DIRECTION else None
+    return distance("embeddings")
+
+
+def _worst_served(cloud: Cloud, centres: np.ndarray) -> np.ndarray | None:
+    """The point furthest from every centre; None if all points lie on a centre."""
+    rows = cloud.rows.withColumn("distance", _distance(centres, cloud.dimension))
+    worst = rows.orderBy(F.desc("distance"), "uuid").first()
+    return normalised(np.array([worst.embeddings])) if worst.distance > 0 else None

@@ -1,4 +1,12 @@
-"""An approximate nearest-neighbour join of two large sets of vectors."""
+"""An approximate nearest-neighbour join of two large sets of vectors.
+
+Vectors are filed on two levels. Broadcast centres give each a region. A region that is crowded is
+divided into cells of about a thousand points, whose centres are kept in a table. So the work per
+query does not grow in step with the number of points.
+"""
+
+import math
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -7,15 +15,22 @@ from pyspark.sql import functions as F
 
 from litsieve.functions.vectors import best_first
 from litsieve.matrices import in_chunks, top_columns, unit_rows
+from litsieve.primitives.cells import draw_centres, meet_centres
 from litsieve.primitives.cloud import Cloud
+from litsieve.primitives.joins import broadcast_if_small, lookup
 from litsieve.primitives.ranking import top_per_group
-from litsieve.primitives.regions import Regions
+from litsieve.primitives.regions import Reach, Regions
+from litsieve.primitives.scoring import Scorer
+from litsieve.schemas import LONG, struct
 from litsieve.session import checkpointed
 
 RECALL = 0.97
-TRIAL_QUERIES = 512
 TRIAL_SEED = 7
 
+# A region with more points than this is divided into cells of about that many.
+CROWDED_POINTS = 8192
+CELL_POINTS = 1024
+
 # About the most queries, and the most candidates, that one task compares.
 MAX_SIDE = 8192
 
@@ -29,20 +44,15 @@ def nearest_neighbours(
 
     Cosines are exact, and about `recall` of the true neighbours are found. If both clouds are the
     same object, a point is not its own neighbour. A query meets only the candidates of the few
-    regions that it visits.
+    cells that it visits.
     """
     wanted = k + 1 if queries is candidates else k
     regions = Regions.fit(candidates)
     # Ties go to the least ids, so of any number of parallel vectors only these can be returned.
-    indexed = checkpointed(
-        top_per_group(regions.assign(candidates.rows), ["direction"], ["uuid"], wanted).select(
-            "uuid", "embeddings", "region"
-        )
-    )
-    sizes = regions.sizes(indexed)
-    reach = regions.reach_for(indexed, queries.draw(TRIAL_QUERIES, TRIAL_SEED), wanted, recall)
-    routes = regions.route(queries.rows.select("uuid", "embeddings"), reach, sizes, wanted)
-    pairs = compare_in_regions(checkpointed(routes), indexed, regions, sizes, wanted)
+    assigned = top_per_group(regions.assign(candidates.rows), ["direction"], ["uuid"], wanted)
+    index = InvertedFile.of(assigned, regions)
+    index = index.tuned(queries.sample(trial_count(queries), TRIAL_SEED), wanted, recall)
+    pairs = index.compare(queries.rows, wanted)
     if queries is candidates:
         pairs = pairs.where(F.col("uuid") != F.col("neighbour"))
     return top_per_group(pairs, ["uuid"], [best_first(), "neighbour"], k).select(
@@ -50,41 +60,138 @@ def nearest_neighbours(
     )
 
 
-def compare_in_regions(
-    routes: DataFrame, indexed: DataFrame, regions: Regions, sizes: np.ndarray, k: int
-) -> DataFrame:
-    """(uuid, neighbour, cos_sim) with each routed query's `k` best in every region that it visits.
+def trial_count(cloud: Cloud) -> int:
+    """How many queries recall is measured on. Each of them is searched exactly."""
+    return 512 + math.isqrt(cloud.size)
+
+
+@dataclass(frozen=True)
+class InvertedFile:
+    """Vectors (uuid, embeddings, region, cell), with what it takes to route a query to them.
 
-    A crowded region is split on both sides, into tiles of bounded size.
+    An undivided region is one cell with the region's own number. `centres` has (cell, part, centre,
+    size) for the divided ones, where `cell` is the region and `part` the number of a cell in it.
     """
-    visitors = routes.withColumn("region", F.explode("regions")).drop("regions")
-    # One row per region, of which there are at most MAX_CELLS.
-    splits = pa.table(
-        {
-            "region": np.arange(len(sizes), dtype=np.int32),
-            "query_parts": -(-regions.sizes(visitors) // MAX_SIDE),
-            "candidate_parts": -(-sizes // MAX_SIDE),
-        }
-    )
-    splits = indexed.sparkSession.createDataFrame(splits).where("query_parts * candidate_parts > 0")
 
-    def tiles(side: DataFrame, own: str, other: str) -> GroupedData:
+    vectors: DataFrame
+    regions: Regions
+    sizes: np.ndarray
+    divided: tuple[int, ...] = ()
+    centres: DataFrame | None = None
+    reach: Reach = Reach(1)
+    cell_visits: int = 1
+
+    @classmethod
+    def of(cls, assigned: DataFrame, regions: Regions) -> "InvertedFile":
+        """File vectors that have their `region`, dividing the crowded regions."""
+        vectors = checkpointed(_in_own_cell(assigned.select("uuid", "embeddings", "region")))
+        sizes = regions.sizes(vectors)
+        if not (divided := tuple(np.flatnonzero(sizes > CROWDED_POINTS).tolist())):
+            return cls(vectors, regions, sizes)
+
+        def join_closest(rows: pa.RecordBatch, own: pa.Table, cosines: np.ndarray):
+            return _moved(rows, own, np.arange(len(rows)), cosines.argmax(axis=1))
+
+        is_divided = F.col("region").isin(*divided)
+        crowd = vectors.where(is_divided)
+        centres = draw_centres(crowd, F.lit(1 / CELL_POINTS))
+        schema = vectors.schema.toNullable()
+        moved = checkpointed(meet_centres(crowd, centres, regions.dimension, join_closest, schema))
+        counts = moved.groupBy(F.col("cell").alias("part")).agg(F.count("*").alias("size"))
+        centres = checkpointed(centres.join(counts, "part"))
+        return cls(vectors.where(~is_divided).union(moved), regions, sizes, divided, centres)
+
+    def tuned(self, trials: DataFrame, k: int, recall: float) -> "InvertedFile":
+        """The same file, reaching far enough for the trials to find `recall` of their top `k`."""
+        trials = checkpointed(trials.select("uuid", "embeddings"))
+        scorer = Scorer(trials.withColumnRenamed("uuid", "trial"), "trial", self.regions.dimension)
+        truth = (
+            top_per_group(scorer.contenders(self.vectors, k), ["trial"], [best_first(), "uuid"], k)
+            .groupBy(F.col("trial").alias("uuid"))
+            .agg(F.collect_list(F.struct("region", F.col("cell").alias("part"))).alias("hits"))
+            .join(trials, "uuid")
+        )
+        if not self.divided:
+            return replace(self, reach=self.regions.reach_for(truth, recall))
+
+        def turn_of_hit(rows: pa.RecordBatch, own: pa.Table, cosines: np.ndarray):
+            column = own["part"].to_numpy().searchsorted(rows["part"].to_numpy())
+            closer = cosines >= cosines[np.arange(len(rows)), column, None]
+            return pa.record_batch({"turn": closer.sum(axis=1)})
+
+        # Each of the two levels may cost half of the misses.
+        truth, recall = checkpointed(truth), (1 + recall) / 2
+        hits = _in_own_cell(truth.select("uuid", "embeddings", F.inline("hits")))
+        turns = meet_centres(
+            hits, self.centres, self.regions.dimension, turn_of_hit, struct(turn=LONG)
+        )
+        visits = math.ceil(turns.agg(F.percentile("turn", recall)).first()[0] or 1)
+        return replace(self, reach=self.regions.reach_for(truth, recall), cell_visits=visits)
+
+    def compare(self, queries: DataFrame, k: int) -> DataFrame:
+        """(uuid, neighbour, cos_sim) with each query's `k` best in every cell that it visits.
+
+        Only visited regions are read, and a query's result does not depend on the other queries. A
+        cell with very many points or visitors is split on both sides, into tiles of bounded size.
+        """
+        routes = self.regions.route(queries.select("uuid", "embeddings"), self.reach, self.sizes, k)
+        visitors = checkpointed(routes).withColumn("region", F.explode("regions")).drop("regions")
+        visited = np.flatnonzero(self.regions.sizes(visitors)).tolist()
+        visitors = self._into_cells(_in_own_cell(visitors), k)
+        nearby = self.vectors.where(F.col("region").isin(visited))
+
+        def parts(side: DataFrame, name: str) -> DataFrame:
+            return side.groupBy("cell").agg(F.ceil(F.count("*") / MAX_SIDE).alias(name))
+
+        splits = checkpointed(parts(visitors, "query_part").join(parts(nearby, "own_part"), "cell"))
+        splits = broadcast_if_small(splits, splits.count())
+
+        def tiles(side: DataFrame, own: str, other: str) -> GroupedData:
+            return (
+                lookup(side, splits, "cell", "inner")
+                .withColumn(own, F.pmod(F.xxhash64("uuid"), own))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+                .groupBy(splits.columns)
+            )
+
+        dimension = self.regions.dimension
         return (
-            side.join(F.broadcast(splits), "region")
-            .withColumn(own, F.pmod(F.xxhash64("uuid"), own))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            .groupBy(splits.columns)
+            tiles(visitors, "query_part", "own_part")
+            .cogroup(tiles(nearby, "own_part", "query_part"))
+            .applyInArrow(
+                lambda left, right: _best_pairs(left, right, k, dimension),
+                "uuid string, neighbour string, cos_sim double",
+            )
         )
 
-    dimension = regions.dimension
-    return (
-        tiles(visitors, "query_parts", "candidate_parts")
-        .cogroup(tiles(indexed, "candidate_parts", "query_parts"))
-        .applyInArrow(
-            lambda left, right: _best_pairs(left, right, k, dimension),
-            "uuid string, neighbour string, cos_sim double",
+    def _into_cells(self, visitors: DataFrame, at_least: int) -> DataFrame:
+        """Send a divided region's visitors to its closest cells, which hold `at_least` points."""
+        if not self.divided:
+            return visitors
+        visits = self.cell_visits
+
+        def visit_closest(rows: pa.RecordBatch, own: pa.Table, cosines: np.ndarray):
+            order = (-cosines).argsort(axis=1, kind="stable")
+            sizes = own["size"].to_numpy()[order]
+            wanted = sizes.cumsum(axis=1) - sizes < at_least
+            wanted[:, :visits] = True
+            return _moved(rows, own, wanted.nonzero()[0], order[wanted])
+
+        is_divided, schema = F.col("region").isin(*self.divided), visitors.schema.toNullable()
+        moved = meet_centres(
+            visitors.where(is_divided), self.centres, self.regions.dimension, visit_closest, schema
         )
-    )
+        return visitors.where(~is_divided).union(checkpointed(moved))
+
+
+def _in_own_cell(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("cell", F.col("region").cast("long"))
+
+
+def _moved(rows: pa.RecordBatch, centres: pa.Table, row: np.ndarray, centre: np.ndarray):
+    """These rows, each in the cell of its centre."""
+    cells = pa.array(centres["part"].to_numpy()[centre])
+    return rows.take(row).set_column(rows.schema.get_field_index("cell"), "cell", cells)
 
 
 def _best_pairs(queries: pa.Table, candidates: pa.Table, k: int, dimension: int) -> pa.Table:

@@ -3,12 +3,14 @@
 import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
+from itertools import groupby, pairwise
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Kernel = Callable[[Iterable[pa.RecordBatch], pa.Table], Iterator[pa.RecordBatch]]
@@ -47,14 +49,24 @@ class Panel:
             shared = self._broadcast
             return rows.mapInArrow(lambda batches: kernel(batches, shared.value), schema)
 
-        nothing = to_arrow_schema(schema).empty_table()
+        def run_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            current, members = None, None
+            for (tile, is_row), parts in groupby(_runs(batches), itemgetter(0)):
+                own = (part for _, part in parts)
+                if not is_row:
+                    current, members = tile, pa.Table.from_batches(own)
+                elif tile == current:
+                    yield from kernel(own, members)
 
-        def run_tile(own_rows: pa.Table, members: pa.Table) -> pa.Table:
-            results = list(kernel(own_rows.drop_columns(TILE).to_batches(), members))
-            return pa.Table.from_batches(results) if results else nothing
+        def packed(side: DataFrame, name: str) -> DataFrame:
+            fields = F.struct(*[column for column in side.columns if column not in TILE])
+            return side.select(*TILE, F.lit(name == "row").alias("is_row"), fields.alias(name))
 
+        # A tile's members come first. Its rows then stream past them, and so do the results.
         left, right = self.tiled(rows, max(1, math.ceil(rows.count() / ROWS_PER_SLICE)))
-        return left.groupBy(TILE).cogroup(right.groupBy(TILE)).applyInArrow(run_tile, schema)
+        both = packed(left, "row").unionByName(packed(right, "member"), allowMissingColumns=True)
+        in_order = both.repartition(*TILE).sortWithinPartitions(*TILE, "is_row")
+        return in_order.mapInArrow(run_tiles, schema)
 
     @cached_property
     def _broadcast(self) -> Broadcast:
@@ -63,3 +75,14 @@ class Panel:
 
 def _each_of(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Cut sorted batches where the tile or the side changes: ((tile, is_row), that side's rows)."""
+    for batch in filter(len, batches):
+        keys = np.column_stack([batch[name].to_numpy(False) for name in (*TILE, "is_row")])
+        changes = np.flatnonzero(np.diff(keys, axis=0).any(axis=1)) + 1
+        for start, end in pairwise([0, *changes, len(keys)]):
+            *tile, is_row = keys[start].tolist()
+            side = batch["row" if is_row else "member"][start:end]
+            yield (tile, is_row), pa.RecordBatch.from_struct_array(side)

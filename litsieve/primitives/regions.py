@@ -9,24 +9,27 @@ import hashlib
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StructType
 
-from litsieve.functions.vectors import best_first
-from litsieve.matrices import in_chunks, top_columns, unit_rows
+from litsieve.matrices import in_chunks, unit_rows
 from litsieve.primitives.cloud import Cloud
 from litsieve.primitives.kmeans import rough_cells
-from litsieve.primitives.ranking import top_per_group
-from litsieve.schemas import INT, struct
+from litsieve.schemas import INT, LONG, struct
 
-# The centres are broadcast: 50 MB at 768 floats each.
+# The centres are broadcast: 50 MB at 768 floats each. Finer cells than these live in a table.
 MAX_CELLS = 16_384
 MIN_REGION_POINTS, MAX_REGION_POINTS = 64, 2048
 
+_MARGIN_STEPS = 500
+
 
 class Reach(NamedTuple):
     """A query visits up to `visits` regions: those within `margin` of its closest, by cosine."""
@@ -65,7 +68,7 @@ class Regions:
     def assign(self, points: DataFrame) -> DataFrame:
         """Add each point's `region`, and a `direction` that parallel vectors share."""
 
-        def locate(units: np.ndarray, closeness: np.ndarray) -> list[pa.Array]:
+        def locate(_: pa.RecordBatch, units: np.ndarray, closeness: np.ndarray) -> list[pa.Array]:
             return [pa.array(closeness.argmax(axis=1), pa.int32()), _digest(units)]
 
         return self._extended(points, locate, struct(region=INT, direction=BinaryType()))
@@ -77,31 +80,31 @@ class Regions:
         sizes[counts["region"].to_numpy()] = counts["count"].to_numpy()
         return sizes
 
-    def reach_for(self, assigned: DataFrame, trials: np.ndarray, k: int, recall: float) -> Reach:
-        """How far the trial queries must reach to find `recall` of their true top `k`.
+    def reach_for(self, trials: DataFrame, recall: float) -> Reach:
+        """How far trial queries (embeddings, hits) must reach to find `recall` of their true hits.
 
-        The limit on visits may cost a third of the misses, and the margin the rest.
+        Each hit names its `region`. The limit on visits may cost a third of the misses, and the
+        margin the rest.
         """
-        dimension = self.dimension
-
-        def exact(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in in_chunks(batches, len(trials)):
-                scores = trials @ unit_rows(batch["embeddings"], dimension).T
-                trial, point = top_columns(scores, k)
-                region = batch["region"].take(point)
-                yield pa.record_batch([trial, region, scores[trial, point]], names)
-
-        names = ["trial", "region", "cos_sim"]
-        scored = assigned.mapInArrow(exact, "trial long, region int, cos_sim double")
-        truth = top_per_group(scored, ["trial"], [best_first(), "region"], k).toArrow()
-        if truth.num_rows == 0:
+
+        def measure(batch: pa.RecordBatch, _: np.ndarray, closeness: np.ndarray) -> list[pa.Array]:
+            hits = batch["hits"]
+            found = hits.value_parent_indices(), hits.flatten().field("region")
+            turn = (-closeness).argsort(axis=1).argsort(axis=1)[found] + 1
+            gap = (closeness.max(axis=1, keepdims=True) - closeness)[found]
+            steps = np.ceil(gap * _MARGIN_STEPS).astype(np.int64)
+            efforts = pa.StructArray.from_arrays([turn, steps], ["turn", "steps"])
+            return [pa.ListArray.from_arrays(pc.subtract(hits.offsets, hits.offsets[0]), efforts)]
+
+        efforts = struct(efforts=ArrayType(struct(turn=LONG, steps=LONG)))
+        measured = self._extended(trials, measure, efforts).select(F.inline("efforts"))
+        histogram = measured.groupBy("turn", "steps").count().toArrow()
+        if histogram.num_rows == 0:
             return Reach(1)
-        closeness = self.closeness(trials)
-        found = truth["trial"].to_numpy(), truth["region"].to_numpy()
-        turn = (-closeness).argsort(axis=1).argsort(axis=1)[found] + 1
-        gap = (closeness.max(axis=1, keepdims=True) - closeness)[found]
-        visits = np.quantile(turn, 1 - (1 - recall) / 3, method="higher")
-        margin = np.quantile(np.where(turn <= visits, gap, np.inf), recall, method="higher")
+        turn, steps, weights = (column.to_numpy() for column in histogram.columns)
+        quantile = partial(np.quantile, weights=weights, method="inverted_cdf")
+        visits = quantile(turn, 1 - (1 - recall) / 3)
+        margin = quantile(np.where(turn <= visits, steps / _MARGIN_STEPS, np.inf), recall)
         return Reach(int(visits), float(margin))
 
     def route(
@@ -109,7 +112,7 @@ class Regions:
     ) -> DataFrame:
         """Add `regions`: those within reach, and more until they hold `at_least` points."""
 
-        def plan(_: np.ndarray, closeness: np.ndarray) -> list[pa.Array]:
+        def plan(_: pa.RecordBatch, __: np.ndarray, closeness: np.ndarray) -> list[pa.Array]:
             order = (-closeness).argsort(axis=1).astype(np.int32)
             ordered = np.take_along_axis(closeness, order, axis=1)
             wanted = ordered[:, :1] - ordered <= reach.margin
@@ -123,10 +126,10 @@ class Regions:
     def _extended(
         self,
         rows: DataFrame,
-        derive: Callable[[np.ndarray, np.ndarray], list[pa.Array]],
+        derive: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], list[pa.Array]],
         added: StructType,
     ) -> DataFrame:
-        """Add the columns that `derive` makes of the unit vectors and their `closeness`."""
+        """Add the columns that `derive` makes of a batch, its unit vectors and `closeness`."""
         shared = rows.sparkSession.sparkContext.broadcast((self.centres, self.starts))
         schema = StructType([*rows.schema.toNullable(), *added])
 
@@ -134,7 +137,7 @@ class Regions:
             regions = Regions(*shared.value)
             for batch in in_chunks(batches, len(regions.centres)):
                 units = unit_rows(batch["embeddings"], regions.dimension)
-                columns = derive(units, regions.closeness(units))
+                columns = derive(batch, units, regions.closeness(units))
                 yield pa.record_batch([*batch.columns, *columns], schema.names)
 
         return rows.mapInArrow(extend, schema)

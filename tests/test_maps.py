@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from litsieve.matrices import normalised
 from litsieve.operators import maps
 from litsieve.plans import search_sql, topics, topics_sql
 from litsieve.primitives.cloud import Cloud
@@ -41,8 +42,25 @@ def test_map_marks_topics_and_hits(spark, odd):
 
 
 def test_neighbours_on_the_map_are_similar_papers(spark, given):
-    _, units = all_points(given)
     places = np.array([row[4:] for row in sorted(rows_of(topics.literature_map(spark, given)))])
+    assert_keeps_neighbours(places, all_points(given)[1])
+
+
+def test_crowded_areas_get_landmarks_of_their_own(spark, monkeypatch):
+    for name, value in {"TOP_LANDMARKS": 2, "AREA_POINTS": 100, "SUB_LANDMARKS": 16}.items():
+        monkeypatch.setattr(maps, name, value)
+    numbers = np.random.default_rng(1)
+    matrix = numbers.normal(size=(30, 16)).repeat(30, axis=0) + numbers.normal(size=(900, 16)) / 5
+    matrix[::3] = matrix[0]
+    rows = [(f"{n:03}", vector.tolist()) for n, vector in enumerate(matrix)]
+    cloud = Cloud(frame(spark, "uuid string, embeddings array<float>", *rows), 16)
+    places = np.array([row[1:] for row in sorted(rows_of(maps.neighbourhood_layout(cloud)))])
+    assert len(np.unique(places[::3], axis=0)) == 1
+    others = np.arange(900) % 3 > 0
+    assert_keeps_neighbours(places[others], normalised(matrix[others]))
+
+
+def assert_keeps_neighbours(places, units):
     distances, cosines = np.linalg.norm(places[:, None] - places, axis=2), units @ units.T
     np.fill_diagonal(distances, np.inf)
     to_neighbour = cosines[np.arange(len(units)), distances.argmin(axis=1)]

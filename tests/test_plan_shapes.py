@@ -6,7 +6,7 @@ import pytest
 
 from litsieve.jobs.corpus import build_corpora
 from litsieve.jobs.ingest import as_works
-from litsieve.operators import authors, corpus, descriptives, search
+from litsieve.operators import authors, corpus, descriptives, embeddings, search, sections
 from litsieve.operators.fulltext import missing_fulltext
 from litsieve.plans.tables import table, tables
 from litsieve.sources import dump
@@ -55,6 +55,21 @@ def test_search_shuffles_scores_but_no_vectors_and_cuts_before_ranking(spark, gi
     assert "Cartesian" not in plan and "NestedLoop" not in plan
 
 
+@pytest.mark.parametrize(
+    "operator", [sections.section_text, sections.section_html, sections.methods_sections]
+)
+def test_sections_take_two_scans(spark, given, operator):
+    plan = plan_of(operator(table(spark, given, "doc_blocks")))
+    assert plan.count("FileScan") == 2 and plan.count("Exchange") <= 5
+
+
+def test_only_the_vectors_of_repeated_ids_are_shuffled(spark, given):
+    plan = plan_of(embeddings.points(*tables(spark, given, "papers", "paper_vectors")))
+    single, repeated = plan.split("SortAggregate", 1)
+    assert "FileScan" in single and "hashpartitioning" not in single and "Sort" not in single
+    assert "LeftSemi" in repeated
+
+
 def test_folder_listing_is_not_taken_for_small(spark, given, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
     missing = missing_fulltext(table(spark, given, "papers"), list_files(spark, given))

@@ -11,7 +11,7 @@ from litsieve.plans import search, topics
 from litsieve.plans.common_sql import DOI_KEY
 from litsieve.primitives import kmeans, neighbours
 from litsieve.schemas import EMBEDDING
-from tests.support import duck, frame, rows_of, stored, stored_points, unit_points
+from tests.support import assert_same_rows, duck, frame, rows_of, stored, stored_points, unit_points
 
 
 def question_points(folder):
@@ -80,9 +80,7 @@ def test_recommendations_are_near_and_not_held(spark, folder):
     assert_near_neighbours(rows_of(found), entries, candidates, 5)
 
 
-@pytest.mark.parametrize("questions_in_place", [0, 1024])
-def test_approx_search(spark, folder, monkeypatch, questions_in_place):
-    monkeypatch.setattr("litsieve.jobs.search.MAX_QUESTIONS_IN_PLACE", questions_in_place)
+def test_approx_search(spark, folder):
     found = rows_of(search.approx_search(spark, folder))
     assert_near_neighbours(found, question_points(folder), stored_points(folder), 30)
 
@@ -101,6 +99,31 @@ def test_index_answers_later_questions_from_a_part_of_its_regions(spark, store):
         assert_near_neighbours(rows_of(found), question, points, 30)
 
 
+def test_crowded_regions_are_divided_and_a_question_gets_the_same_hits_in_any_company(
+    spark, store, monkeypatch
+):
+    monkeypatch.setattr("litsieve.primitives.regions.MAX_CELLS", 2)
+    monkeypatch.setattr("litsieve.primitives.cells.SLICE_ROWS", 400)
+    monkeypatch.setattr(neighbours, "CROWDED_POINTS", 200)
+    monkeypatch.setattr(neighbours, "CELL_POINTS", 25)
+    numbers = np.random.default_rng(2)
+    matrix = numbers.normal(size=(40, 16)).repeat(50, axis=0) + numbers.normal(size=(2000, 16)) / 4
+    papers, vectors, points = collection(spark, matrix)
+    found = similarity.similar_papers(papers, vectors, dimension=16)
+    assert_near_neighbours(rows_of(found), points, points, 10)
+
+    build_index(store, papers, vectors, dimension=16)
+    cells = store.read("paper_index_vectors").groupBy("cell").count().collect()
+    assert max(cell["count"] for cell in cells) < 400
+    assert 2 * store.properties("paper_index")["cell_visits"] < 0.75 * len(cells)
+    _, asked, questions = collection(spark, matrix[::100] + 0.1)
+    asked = asked.withColumnRenamed("id", "question_id")
+    together = sorted(rows_of(search_index(store, asked)))
+    assert_near_neighbours(together, questions, points, 30)
+    alone = search_index(store, asked.where("question_id = '00000'"))
+    assert_same_rows(rows_of(alone), together[:30])
+
+
 def test_snowball_search_is_exact(spark, folder):
     ids, units = stored_points(folder)
 
@@ -137,7 +160,8 @@ def test_clusters_are_settled(spark, folder):
 
 @pytest.mark.parametrize("k, directions", [(4, 4), (6, 4)])
 def test_rare_directions_get_clusters_of_their_own(spark, monkeypatch, k, directions):
-    monkeypatch.setattr(kmeans, "START_DRAW", 5)
+    monkeypatch.setattr(kmeans, "OVERSAMPLING", 1)
+    monkeypatch.setattr(kmeans, "SEEDING_PASSES", 1)
     papers, vectors, points = collection(
         spark, [*np.eye(directions), *[np.eye(directions)[0]] * 200]
     )
