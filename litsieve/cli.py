@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from litsieve.encoders import Encoder, HashingEncoder, SentenceModelEncoder
+from litsieve.encoders import DEFAULT_MODEL, Encoder, HashingEncoder, SentenceModelEncoder
 from litsieve.functions.records import PAPER_ID_DIGITS
 from litsieve.jobs import corpus, embedding, fulltext, ingest, review, search
 from litsieve.operators.corpus import DEFAULT_KEYWORDS
@@ -18,6 +18,8 @@ from litsieve.sources.works import scan_works
 from litsieve.streaming.corpus import current_corpus, stream_corpus
 from litsieve.streaming.works import current_works, stream_works
 
+HASHING = "hashing"
+
 ARGUMENTS = {
     "store": {"help": "folder that holds the review's tables"},
     "dump": {"help": "folder of *.json.gz shards"},
@@ -31,7 +33,11 @@ ARGUMENTS = {
     "--table": {"default": "papers", "help": "name of the corpus or bibliography table"},
     "--keywords": {"nargs": "*", "default": DEFAULT_KEYWORDS, "help": "all of these must match"},
     "--id-digits": {"type": int, "default": PAPER_ID_DIGITS, "help": "length of paper ids"},
-    "--model": {"help": "a sentence-transformers model; without one, terms are hashed"},
+    "--model": {
+        "default": DEFAULT_MODEL,
+        "help": f"a sentence-transformers model, or '{HASHING}' to match words without one",
+    },
+    "--further-fields": {"nargs": "*", "help": "keep these fields too, and all nested fields"},
     "--key": {"help": "column that identifies an entry"},
     "--abstract": {"help": "column that holds the abstract"},
     "--rows-per-file": {"type": int, "default": ingest.ROWS_PER_FILE},
@@ -44,7 +50,7 @@ COMMANDS = {
     "check-dump": ("list what each file of a dump holds", "store dump"),
     "ingest": (
         "load a dump into Parquet works",
-        "dump works --rows-per-file --rows-per-group --flatten-authors",
+        "dump works --rows-per-file --rows-per-group --flatten-authors --further-fields",
     ),
     "upsert": ("merge a newer dump into a stored copy of works", "store works dump"),
     "corpus": ("select a corpus by keywords", "store works --keywords --table --id-digits"),
@@ -60,7 +66,6 @@ COMMANDS = {
         "store question pdfs --table --model",
     ),
     "missing-fulltext": ("list the papers that have no PDF yet", "store pdfs --table"),
-    "parse-fulltext": ("parse new PDFs into blocks", "store pdfs"),
     "review": (
         "go from a dump to ranked papers",
         "store dump question --keywords --table --model --top",
@@ -95,7 +100,8 @@ def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a command and return the table that it stored."""
     if args.command == "ingest":
         sizes = args.rows_per_file, args.rows_per_group
-        return ingest.ingest_works(spark, args.dump, args.works, *sizes, args.flatten_authors)
+        layout = {"flatten_authors": args.flatten_authors, "further_fields": args.further_fields}
+        return ingest.ingest_works(spark, args.dump, args.works, *sizes, **layout)
     store = Store(spark, args.store)
     match args.command:
         case "check-dump":
@@ -117,8 +123,6 @@ def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
             return search.reading_list(store, args.table, args.question, _encoder(args), args.pdfs)
         case "missing-fulltext":
             return fulltext.missing_fulltext(store, store.read(args.table), args.pdfs)
-        case "parse-fulltext":
-            return fulltext.parse_fulltext(store, args.pdfs)
         case "follow-works":
             stream_works(store, args.dump, interval=args.interval).awaitTermination()
             return current_works(store)
@@ -150,4 +154,4 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _encoder(args: argparse.Namespace) -> Encoder:
-    return SentenceModelEncoder(args.model) if args.model else HashingEncoder()
+    return HashingEncoder() if args.model == HASHING else SentenceModelEncoder(args.model)

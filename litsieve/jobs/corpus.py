@@ -8,7 +8,7 @@ from litsieve.functions.records import PAPER_ID_DIGITS
 from litsieve.operators import corpus
 from litsieve.operators.corpus import DEFAULT_KEYWORDS
 from litsieve.operators.updates import Update
-from litsieve.sources.exports import Exports
+from litsieve.sources.exports import Exports, read_pieces
 from litsieve.sources.files import FileSource, text_files
 from litsieve.sources.store import Store
 from litsieve.sources.works import scan_works
@@ -66,9 +66,9 @@ def import_bibliography(
 ) -> DataFrame:
     """Replace a table with the records of CSV files, folders of them or a table of files.
 
-    The key and abstract columns become `uuid` and `abstract`, and all others are kept. Files that
-    lack either are listed in `<table>_rejected_files`.
+    The key and abstract columns become `uuid` and `abstract`. Columns beyond the usual ones are
+    kept in the map `other_fields`. Files that lack either are listed in `<table>_rejected_files`.
     """
-    exports = Exports(text_files(store.spark, source), key, abstract)
+    exports = Exports(text_files(store.spark, source, read=read_pieces), key, abstract)
     store.report(f"{table}_rejected_files", exports.rejected())
     return store.replace(table, exports.entries())

@@ -14,14 +14,15 @@ from litsieve.operators.sections import methods_and_tables
 from litsieve.primitives.joins import broadcast_if_small
 from litsieve.session import checkpointed, instalments, spread
 from litsieve.sources.files import FileSource
-from litsieve.sources.store import Series, Store
+from litsieve.sources.series import Series
+from litsieve.sources.store import VECTORS_SUFFIX, Store
 
 PAPERS_PER_INSTALMENT = 5_000_000
 
 
 def vector_table(table: str) -> str:
     """The name of the table that holds the vectors of a table's abstracts."""
-    return f"{table}_embed_abstracts"
+    return table + VECTORS_SUFFIX
 
 
 def require_encoder(store: Store, table: str, encoder: Encoder) -> None:
@@ -76,7 +77,8 @@ def embed_missing(
     """Encode only the papers without a usable vector, merge them in, and return the new vectors.
 
     New vectors are saved in instalments beside the version of the table that they repair, so a run
-    that was stopped is continued and no paper is encoded twice.
+    that was stopped is continued and no paper is encoded twice. The stored vectors are not
+    rewritten.
     """
     require_encoder(store, table, encoder)
     name = vector_table(table)
@@ -93,8 +95,11 @@ def embed_missing(
         parts.append(encoded.write(vectors, properties=made_by(encoder)))
 
     fresh = encoded.read(parts)
-    kept = stored.join(broadcast_if_small(fresh.select("id"), fresh.count()), "id", "left_anti")
-    store.replace(name, union_batches(kept, fresh.drop("reason")), properties=made_by(encoder))
+    if store.exists(name):
+        store.patch(name, fresh.drop("reason"), "id", properties=made_by(encoder))
+    else:
+        kept = stored.join(broadcast_if_small(fresh.select("id"), fresh.count()), "id", "left_anti")
+        store.replace(name, union_batches(kept, fresh.drop("reason")), properties=made_by(encoder))
     return fresh.select("id", "reason", "embeddings")
 
 

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litsieve.functions.vectors import DIMENSION
-from litsieve.operators import fulltext
+from litsieve.operators import estimates, fulltext
 from litsieve.operators.fulltext import FULLTEXT_FOLDER, READING_LIST_HITS
 from litsieve.operators.pages import blocks_from_runs
 from litsieve.operators.reshape import union_batches
 from litsieve.schemas import LISTED_FILE
 from litsieve.session import checkpointed
 from litsieve.sources.files import BYTES_PER_LOAD, exists, in_loads, list_files
-from litsieve.sources.pdf import Extractor, plain_text_runs, read_runs
-from litsieve.sources.store import Series, Store
+from litsieve.sources.pdf import Extractor, read_runs
+from litsieve.sources.series import Series
+from litsieve.sources.store import Store
 
 
 def listing_of(spark: SparkSession, files: str | DataFrame) -> DataFrame:
@@ -62,31 +63,46 @@ def hits_with_fulltext(
     return fulltext.hits_with_fulltext(papers, vectors, questions, listing, k, dimension)
 
 
+def pooled_estimates(
+    store: Store, blocks: DataFrame, papers: DataFrame, table: str = "estimates"
+) -> DataFrame:
+    """Store the estimates in the tables of a corpus's full texts, and pool them by variable.
+
+    The tables and lines that give no estimate are listed in `<table>_problems`.
+    """
+    lines = checkpointed(estimates.read_estimates(blocks, papers))
+    problems = lines.where(F.col("problem").isNotNull()).drop(*estimates.COLUMNS)
+    store.replace(f"{table}_problems", problems)
+    counted = store.replace(table, lines.where(F.col("problem").isNull()).drop("problem"))
+    return estimates.pool_estimates(counted)
+
+
 def parse_fulltext(
     store: Store,
     folder: str,
+    extract: Extractor,
     table: str = "doc_blocks",
     parsed_elsewhere: DataFrame | None = None,
-    extract: Extractor = plain_text_runs,
     bytes_per_load: int = BYTES_PER_LOAD,
 ) -> DataFrame:
     """Parse the PDFs of papers that have no blocks yet, and return the table's blocks.
 
-    Of several files of one paper the longest is read. The table grows by loads, so a stop costs at
-    most one. Files that give no text are listed in `<table>_failures` and tried again next time.
+    Of several files of one paper, the longest that can be read counts. The table grows by loads, so
+    a stop costs at most one. Files that give no text are listed in `<table>_failures`, and their
+    papers are tried again next time.
     """
     loads = Series(store.spark, store.folder(table), "load")
-    longest = F.max(F.struct("length", "path")).alias("file")
-    pending = fulltext.pdfs(list_files(store.spark, folder)).groupBy("uuid").agg(longest)
+    pending = fulltext.pdfs(list_files(store.spark, folder))
     for parsed in (parsed_elsewhere, loads.read() if loads.numbers() else None):
         if parsed is not None:
             pending = pending.join(parsed.select("uuid").distinct(), "uuid", "left_anti")
-    pending = checkpointed(pending.select("uuid", "file.*"))
 
     failures = []
-    for files in in_loads(pending, bytes_per_load):
+    for files in in_loads(checkpointed(pending), bytes_per_load, together="uuid"):
         runs = checkpointed(read_runs(files, folder, extract))
-        loads.write(blocks_from_runs(runs.where("problem IS NULL")))
         failures.append(runs.select("path", "problem").dropna())
+        longest = F.max_by("path", F.struct("length", "path")).alias("path")
+        chosen = files.join(failures[-1], "path", "left_anti").groupBy("uuid").agg(longest)
+        loads.write(blocks_from_runs(runs.join(chosen, ["uuid", "path"], "left_semi")))
     store.report(f"{table}_failures", union_batches(*failures))
     return loads.read()

@@ -1,15 +1,20 @@
 """Loading registry dumps into works, and keeping stored works up to date."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from litsieve.functions.records import publication_year
 from litsieve.operators import bibliography, quality, updates
 from litsieve.operators.authors import cap_authors, widen_authors
-from litsieve.operators.reshape import flatten_structs, standardize_headers, union_batches
-from litsieve.schemas import WORK
+from litsieve.operators.reshape import flatten_structs, standardize_headers
+from litsieve.primitives.joins import broadcast_if_small
+from litsieve.schemas import LISTED_FILE
 from litsieve.session import checkpointed
-from litsieve.sources import dump
+from litsieve.sources import dump, subfields
 from litsieve.sources.files import (
     BYTES_PER_LOAD,
     FileSource,
@@ -18,7 +23,8 @@ from litsieve.sources.files import (
     list_files,
     read_texts,
 )
-from litsieve.sources.store import Series, Store
+from litsieve.sources.series import Series
+from litsieve.sources.store import Store
 
 # The default sizes of a Parquet file of works and of its row groups.
 ROWS_PER_FILE = 1_000_000
@@ -35,48 +41,79 @@ def ingest_works(
     rows_per_group: int = ROWS_PER_GROUP,
     flatten_authors: bool = False,
     bytes_per_load: int = BYTES_PER_LOAD,
+    further_fields: Sequence[str] | None = None,
 ) -> DataFrame:
     """Turn the `*.json.gz` shards under a folder into Parquet works, and return these as written.
 
     The layout is flat, or wide with `flatten_authors`, which also drops records without an author
-    list. The output grows by folders `load=<n>`, and each row names its `shard`. A later run skips
-    the shards that have rows, so it adds new and repaired shards and doubles nothing, and a stop
-    costs at most one load. A shard must not change once it has given rows. Unreadable shards
-    are listed in `ingest_reports`.
+    list. Files are sorted by year, so that filters on it skip row groups. For `further_fields` see
+    `ingest_all_subfields`.
+
+    The output grows by folders `load=<n>`, each with a manifest of its shards, and each row names
+    its `shard`. A later run reads only the manifests and adds new and repaired shards, so nothing
+    is doubled and a stop costs at most one load. It fails if a loaded shard has changed in length
+    or time. Unreadable shards are listed in `ingest_reports`.
     """
     loads = Series(spark, output_folder, "load")
     # Shards of different dumps have the same names, so an output folder is tied to one dump.
     origin = hadoop_path(spark, dump_folder)[1].toString()
     recipe = {"dump": origin, "flatten_authors": flatten_authors}
+    if further_fields is not None:
+        recipe["further_fields"] = sorted(further_fields)
     loads.require(recipe)
     earlier = loads.numbers()
 
-    def without_rows(shards: DataFrame, numbers: list[int]) -> DataFrame:
-        if not numbers:
-            return shards
-        loaded = loads.read(numbers).select(F.col("shard").alias("path")).distinct()
-        return shards.join(loaded, "path", "left_anti")
-
-    def parsed(shards: DataFrame) -> DataFrame:
-        return dump.parse_shards(read_texts(shards, dump_folder, dump.SHARD_SUFFIX))
-
-    pending = without_rows(list_files(spark, dump_folder).where(dump.is_shard()), earlier)
-    sizes, barren = file_sizes(rows_per_file, rows_per_group), []
-    for shards in in_loads(checkpointed(pending), bytes_per_load):
-        records = dump.records(parsed(shards)).select(*WORK.names, F.col("path").alias("shard"))
+    pending = checkpointed(list_files(spark, dump_folder).where(dump.is_shard()))
+    if earlier:
+        pending = _not_loaded(pending, loads.manifests(LISTED_FILE))
+    texts = partial(read_texts, folder=dump_folder, suffix=dump.SHARD_SUFFIX)
+    sent = StructType.fromJson(loads.notes(earlier[-1])["sent"]) if earlier else dump.sent_schema()
+    if further_fields is not None:
+        sent = subfields.discover(texts(*in_loads(pending)), sent, further_fields)
+
+    for shards in in_loads(pending, bytes_per_load):
+        records = dump.records(dump.parse_shards(texts(shards), sent))
+        records = records.drop("modified_at", "position").withColumnRenamed("path", "shard")
         # A run that finds nothing new adds no load, so later stages see that nothing changed.
-        if earlier and records.isEmpty():
-            barren.append(shards)
-            continue
-        load = loads.write(as_works(records, flatten_authors), options=sizes, properties=recipe)
-        barren.append(without_rows(shards, [load]))
+        if not (earlier and records.isEmpty()):
+            loads.write(
+                as_works(records, flatten_authors).sortWithinPartitions("year"),
+                options=file_sizes(rows_per_file, rows_per_group),
+                properties=recipe,
+                notes={"sent": sent.jsonValue()},
+                manifest=partial(_with_rows, shards),
+            )
 
     # Only the few shards that gave no rows are read again, to tell the broken from the empty.
-    broken = dump.unreadable(parsed(union_batches(*barren)))
+    barren = pending.join(loads.manifests(LISTED_FILE), "path", "left_anti")
+    broken = dump.unreadable(dump.parse_shards(texts(barren)))
     ingest_reports(spark, output_folder).report(UNREADABLE_SHARDS, broken)
     return loads.read()
 
 
+def ingest_all_subfields(
+    spark: SparkSession, dump_folder: str, output_folder: str, further_fields: Sequence[str] = ()
+) -> DataFrame:
+    """As `ingest_works`, keeping every subfield of the 16 fields and of the further ones.
+
+    A first pass over the shards finds the subfields and their types, even those of a single record.
+    A later run that meets new ones adds them to the schema.
+    """
+    return ingest_works(spark, dump_folder, output_folder, further_fields=further_fields)
+
+
+def _with_rows(shards: DataFrame, works: DataFrame) -> DataFrame:
+    return shards.join(works.select(F.col("shard").alias("path")).distinct(), "path", "left_semi")
+
+
+def _not_loaded(shards: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The listed shards that no manifest names. It is an error if one that is named has changed."""
+    other = checkpointed(shards.join(loaded, LISTED_FILE.names, "left_anti"))
+    if changed := [row.path for row in other.join(loaded, "path", "left_semi").take(5)]:
+        raise ValueError(f"shards such as {changed} changed after loading; use a new output folder")
+    return other
+
+
 def ingest_reports(spark: SparkSession, output_folder: str) -> Store:
     """The store, hidden from Parquet readers, that holds an ingest's `unreadable_shards`."""
     return Store(spark, f"{output_folder.rstrip('/')}/_reports")
@@ -122,19 +159,35 @@ def upsert_works(
 ) -> DataFrame:
     """Merge a newer dump into stored works, and return these with what happened to each row.
 
-    The table starts from `initial` if it does not exist yet. `action` is not stored, so merging the
-    same dump again leaves the same table.
+    The table starts from `initial` if it does not exist yet. After that only the new records are
+    written. `action` is not stored, so merging the same dump again leaves the same table.
     """
     stored = store.read(table, default=initial)
     shards = checkpointed(dump.read_dump(store.spark, source))
     store.report(f"{table}_{UNREADABLE_SHARDS}", dump.unreadable(shards))
     update = updates.Update(updates.latest_per_doi(dump.records(shards)))
-    return update.with_actions(write_works(store, update.into_works(stored), table), stored)
+    old, new = update.in_layout_of(stored)
+    if store.exists(table) and dict(old.dtypes) == dict(stored.dtypes):
+        merged = store.patch(table, new, "doi", options=file_sizes())
+    else:
+        merged = write_works(store, update.into_works(stored), table)
+    return update.with_actions(merged, stored)
 
 
 def fill_missing_abstracts(
     store: Store, entries: DataFrame, table: str = "works", initial: DataFrame | None = None
 ) -> DataFrame:
-    """Fill the null abstracts of stored works from a bibliography, starting from `initial`."""
-    filled = bibliography.fill_missing_abstracts(store.read(table, default=initial), entries)
-    return write_works(store, filled, table)
+    """Fill the null abstracts of stored works from a bibliography, starting from `initial`.
+
+    Once the table exists, only the rows of the DOIs that gain an abstract are written.
+    """
+    stored = store.read(table, default=initial)
+    if not store.exists(table):
+        return write_works(store, bibliography.fill_missing_abstracts(stored, entries), table)
+    lacking = stored.where(F.col("abstract").isNull()).select("doi", "abstract")
+    gaining = bibliography.fill_missing_abstracts(lacking, entries).dropna()
+    gaining = checkpointed(gaining.select("doi"))
+    touched = stored.join(broadcast_if_small(gaining, gaining.count()), "doi", "left_semi")
+    filled = bibliography.fill_missing_abstracts(touched, entries)
+    patched = store.patch(table, filled, "doi", options=file_sizes())
+    return bibliography.with_abstract_source(patched)

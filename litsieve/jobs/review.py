@@ -13,7 +13,8 @@ from litsieve.operators.corpus import select_corpus
 from litsieve.operators.embeddings import embed_abstracts
 from litsieve.operators.search import ask, semantic_search
 from litsieve.session import checkpointed, spread
-from litsieve.sources.store import Series, Store
+from litsieve.sources.series import Series
+from litsieve.sources.store import Store
 
 
 def review_from_dump(

@@ -81,12 +81,17 @@ def fill_missing_abstracts(works: DataFrame, bibliography: DataFrame) -> DataFra
         .groupBy("doi_key")
         .agg(F.min("abstract").alias("abstract"))
     )
-    source = F.lit("registry")
-    if "abstract_source" in works.columns:
-        source = F.coalesce("abstract_source", source)
-    complete = works.where(F.col("abstract").isNotNull()).withColumn("abstract_source", source)
+    complete = with_abstract_source(works.where(F.col("abstract").isNotNull()))
     lacking = works.where(F.col("abstract").isNull()).drop("abstract")
     filled = lookup(lacking.withColumn("doi_key", doi_key("doi")), offered, "doi_key").withColumn(
         "abstract_source", F.when(F.col("abstract").isNotNull(), "bibliography")
     )
     return complete.unionByName(filled.drop("doi_key"))
+
+
+def with_abstract_source(works: DataFrame) -> DataFrame:
+    """Set `abstract_source` to 'registry' for each abstract whose source is not recorded."""
+    source = F.when(F.col("abstract").isNotNull(), "registry")
+    if "abstract_source" in works.columns:
+        source = F.coalesce("abstract_source", source)
+    return works.withColumn("abstract_source", source)

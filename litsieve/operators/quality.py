@@ -1,7 +1,10 @@
 """Checks on stored works, to run before they feed a review."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from litsieve.functions.records import PAPER_ID_DIGITS, is_article, paper_id
 from litsieve.functions.text import ascii_lower, clean_abstract
@@ -10,6 +13,30 @@ from litsieve.operators.layouts import conform, further_columns
 from litsieve.operators.reshape import column_at
 
 
+def field_census(rows: DataFrame) -> DataFrame:
+    """(field, n_records, n_values, n_distinct) for every field, at any depth, that holds a value.
+
+    A field is named by the names that lead to it, joined by '_'. The elements of lists count
+    singly.
+    """
+    listed = [
+        F.struct(F.lit(name).alias("field"), values.cast("array<string>").alias("values"))
+        for field in rows.schema
+        for name, values in _leaf_values(field.name, F.array(column_at(field.name)), field.dataType)
+    ]
+    # Long values are told apart by their digests, which keeps the shuffle small.
+    short = F.when(F.length("value") < 64, F.col("value")).otherwise(F.sha2("value", 256))
+    return (
+        rows.select(F.inline(F.array(listed)))
+        .select("field", F.posexplode(F.array_compact("values")).alias("index", "value"))
+        .groupBy("field", short)
+        .agg(F.count_if(F.col("index") == 0).alias("firsts"), F.count("*").alias("uses"))
+        .groupBy("field")
+        .agg(F.sum("firsts"), F.sum("uses"), F.count("*"))
+        .toDF("field", "n_records", "n_values", "n_distinct")
+    )
+
+
 def validate_works(works: DataFrame) -> DataFrame:
     """(doi, problem, n_rows) for articles with an abstract whose metadata has gaps."""
     has_authors = F.coalesce(F.array_size("author.family"), F.lit(0)) > 0
@@ -84,3 +111,14 @@ def paper_id_collisions(works: DataFrame, id_digits: int = PAPER_ID_DIGITS) -> D
 def _first_difference(one: Column, other: Column) -> Column:
     places = F.sequence(F.lit(1), F.length(one))
     return F.array_min(F.filter(places, lambda n: F.left(one, n) != F.left(other, n)))
+
+
+def _leaf_values(name: str, values: Column, kind: DataType) -> Iterator[tuple[str, Column]]:
+    """The name of each field within a list of values of this type, and the list of its values."""
+    if isinstance(kind, ArrayType):
+        yield from _leaf_values(name, F.flatten(F.array_compact(values)), kind.elementType)
+    elif isinstance(kind, StructType):
+        for field in kind:
+            yield from _leaf_values(f"{name}_{field.name}", values[field.name], field.dataType)
+    else:
+        yield name, values

@@ -36,14 +36,17 @@ class Update:
         self._count = self._incoming.count()
         self._dois = self._incoming.select("doi").distinct()
 
+    def in_layout_of(self, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Stored works with their further columns, and the incoming records, in one layout."""
+        further = further_columns(stored)
+        if "year" not in stored.columns:
+            return project_fields(stored, keep=further), project_fields(self._incoming)
+        layout = FLAT if SLOTS.keys().isdisjoint(stored.columns) else WIDE
+        return conform(stored, *layout, keep=further), conform(self._incoming, *layout)
+
     def into_works(self, stored: DataFrame) -> DataFrame:
         """Merge nested records into works, keeping their layout and any further columns."""
-        further = further_columns(stored)
-        if "year" in stored.columns:
-            layout = FLAT if SLOTS.keys().isdisjoint(stored.columns) else WIDE
-            old, new = conform(stored, *layout, keep=further), conform(self._incoming, *layout)
-        else:
-            old, new = project_fields(stored, keep=further), project_fields(self._incoming)
+        old, new = self.in_layout_of(stored)
         return union_batches(self._matched(old, "left_anti"), new)
 
     def into_corpus(self, stored: DataFrame) -> DataFrame:

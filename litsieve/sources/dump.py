@@ -1,10 +1,13 @@
 """Registry dumps: folders of `*.json.gz` shards, each one JSON object with a list of `items`."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
-from litsieve.schemas import PROVENANCE, TEXT, WORK, struct
+from litsieve.operators.reshape import standard_name
+from litsieve.schemas import PROVENANCE, WORK, struct
 from litsieve.sources.files import FileSource, text_files
 
 SHARD_SUFFIX = ".json.gz"
@@ -13,9 +16,12 @@ OK, UNREADABLE, IGNORED = "ok", "unreadable", "ignored"
 # How the registry's JSON differs from the stored layout, besides writing '-' for '_'.
 _KEYS_IN_CAPITALS = ("doi", "url", "orcid")
 _LISTED_FIELDS = ("title", "container_title")
+_OWN_COLUMNS = (*PROVENANCE, "status", "shard", "year")
 
 _STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'rejected')"""
+_WRAPPED = """concat('{"shards":[', content, '],"closed":true}')"""
+_UNWRAP = "parsed -> if(parsed.closed AND size(parsed.shards) = 1, parsed.shards[0].items, NULL)"
 
 
 def read_dump(spark: SparkSession, dump: FileSource) -> DataFrame:
@@ -23,20 +29,28 @@ def read_dump(spark: SparkSession, dump: FileSource) -> DataFrame:
     return parse_shards(text_files(spark, dump, SHARD_SUFFIX))
 
 
-def parse_shards(files: DataFrame) -> DataFrame:
-    """One row per record with its provenance, its file's `status` and the 16 fields of a work.
+def sent_schema() -> StructType:
+    """The 16 fields of a work as the registry's JSON has them."""
+    return _as_sent(WORK)
+
+
+def parse_shards(files: DataFrame, sent: StructType | None = None) -> DataFrame:
+    """One row per record with its provenance, its file's `status` and its fields.
 
+    These are the fields of `sent`, by default of `sent_schema`, under their stored names.
     A file without records keeps one row with a null `position`, so that one pass serves both
     `records` and `manifest`. A shard is all or nothing: one that is cut off gives no record.
     """
+    sent = sent or sent_schema()
+    fields = map(_stored_field, sent, _as_stored(sent, _OWN_COLUMNS))
     # The list of one makes Spark parse each file once, whatever is selected or filtered later.
-    items = F.explode(F.array(F.when(is_shard(), _items()))).alias("items")
+    items = F.explode(F.array(F.when(is_shard(), _items(_ddl(sent))))).alias("items")
     status = F.when(~is_shard(), IGNORED).when(F.isnull("items"), UNREADABLE).otherwise(OK)
     return (
         files.select("path", "modified_at", items)
         .withColumn("status", status)
         .selectExpr("*", "posexplode_outer(items) AS (position, record)")
-        .selectExpr(*PROVENANCE, "status", *map(_stored_field, WORK.names))
+        .selectExpr(*PROVENANCE, "status", *fields)
     )
 
 
@@ -47,7 +61,8 @@ def is_shard() -> Column:
 
 def records(shards: DataFrame) -> DataFrame:
     """The records of parsed shards in the nested layout, with their provenance."""
-    return shards.where(F.col("position").isNotNull()).select(*WORK.names, *PROVENANCE)
+    fields = [_quoted(name) for name in shards.columns if name not in _OWN_COLUMNS]
+    return shards.where(F.col("position").isNotNull()).select(*fields, *PROVENANCE)
 
 
 def unreadable(shards: DataFrame) -> DataFrame:
@@ -65,25 +80,31 @@ def manifest(shards: DataFrame) -> DataFrame:
     )
 
 
-def _items() -> Column:
+def untyped_items() -> Column:
+    """The records in the `content` column as maps of variants; null if it is no sound shard."""
+    envelope = "struct<shards: array<struct<items: array<map<string, variant>>>>, closed: boolean>"
+    return F.expr(f"""transform(
+        array(try_variant_get(try_parse_json({_WRAPPED}), '$', '{envelope}')), {_UNWRAP})[0]""")
+
+
+def _items(record_type: str) -> Column:
     """The records in `content`; null unless it is one well-formed object with a list of items.
 
     The parsers stop after the first value, so the text is put in an envelope that exposes anything
     trailing it. What the fast parser rejects gets a second reading as a variant, which tells broken
     JSON from a field of the wrong type; the latter costs that field and not the shard.
     """
-    wrapped = """concat('{"shards":[', content, '],"closed":true}')"""
-    shards = ArrayType(struct(items=ArrayType(_as_sent(WORK))))
-    envelope = f"'struct<{struct(shards=shards, closed=BooleanType(), rejected=TEXT).toDDL()}>'"
+    fields = f"shards array<struct<items array<{record_type}>>>, closed boolean, rejected string"
+    envelope = "'struct<" + fields.replace("\\", "\\\\").replace("'", "\\'") + ">'"
     return F.expr(f"""
         transform(
             transform(
-                array(from_json({wrapped}, {envelope}, {_STRICT_JSON})),
+                array(from_json({_WRAPPED}, {envelope}, {_STRICT_JSON})),
                 fast -> if(
                     fast.rejected IS NULL,
                     fast,
-                    try_variant_get(try_parse_json({wrapped}), '$', {envelope}))),
-            parsed -> if(parsed.closed AND size(parsed.shards) = 1, parsed.shards[0].items, NULL)
+                    try_variant_get(try_parse_json({_WRAPPED}), '$', {envelope}))),
+            {_UNWRAP}
         )[0]""")
 
 
@@ -100,8 +121,35 @@ def _as_sent(stored: DataType, name: str = "") -> DataType:
     return ArrayType(stored) if name in _LISTED_FIELDS else stored
 
 
-def _stored_field(name: str) -> str:
+def _as_stored(sent: DataType, taken: Sequence[str] = ()) -> DataType:
+    """The same type under standard names. A name that is taken gets a trailing '_'."""
+    if isinstance(sent, ArrayType):
+        return ArrayType(_as_stored(sent.elementType))
+    if not isinstance(sent, StructType):
+        return sent
+    fields = {}
+    for field in sent:
+        name = standard_name(field.name)
+        while name in fields or name in taken:
+            name += "_"
+        fields[name] = _as_stored(field.dataType)
+    return struct(**fields)
+
+
+def _stored_field(sent: StructField, stored: StructField) -> str:
     """The SQL for a field of `record`. The cast gives nested fields their stored names."""
-    sent = f"record.`{_sent_key(name)}`"
-    value = f"get({sent}, 0)" if name in _LISTED_FIELDS else sent
-    return f"CAST({value} AS {WORK[name].dataType.simpleString()}) AS {name}"
+    value = f"CAST(record.{_quoted(sent.name)} AS {_ddl(stored.dataType)})"
+    value = f"get({value}, 0)" if stored.name in _LISTED_FIELDS else value
+    return f"{value} AS {_quoted(stored.name)}"
+
+
+def _ddl(kind: DataType) -> str:
+    if isinstance(kind, StructType):
+        return f"struct<{', '.join(f'{_quoted(f.name)}: {_ddl(f.dataType)}' for f in kind)}>"
+    if isinstance(kind, ArrayType):
+        return f"array<{_ddl(kind.elementType)}>"
+    return kind.simpleString()
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

@@ -5,29 +5,40 @@ files are split with built-in expressions instead. Only empty fields are null; n
 and no type is inferred.
 """
 
+import codecs
+import re
+from collections import deque
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from litsieve.schemas import BIBLIOGRAPHY_ENTRY
-from litsieve.session import checkpointed
+from litsieve.schemas import BIBLIOGRAPHY_ENTRY, TEXT_FILE
+from litsieve.sources.files import Folder, with_content
 
-# Further fields beyond this many are kept in the map `other_fields` instead of own columns.
-MAX_FURTHER_COLUMNS = 500
-# A further field with one of these names is kept as `original_<name>`.
-_RESERVED = ("path", "uuid", "abstract", "other_fields")
+# A file is read, and passed on, in pieces of about this size.
+PIECE_BYTES = 4 << 20
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 # A record starts at any character that is not a line end, so blank lines are passed over.
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
+# For cutting, a record is complete only once its quotes are closed and its line has ended.
+_CLOSED_FIELD = rf'(?:{_QUOTED}|(?!"))[^,\n]*+'
+_CLOSED_RECORD = rf"{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\n"
+_HEADER = re.compile(rf"\ufeff?+(?:\r?\n)*+{_CLOSED_RECORD}")
+_CLOSED_RECORDS = re.compile(rf"(?:{_CLOSED_RECORD})*+")
+
 _ACCEPTED = "array_size(lacking) <=> 0"
 
 
 class Exports:
     """A table of CSV files (path, content) and the headers of their key and abstract columns.
 
-    Headers compare in lower case, with '_' for each space.
+    Headers compare in lower case, with '_' for each space. A file may come as several rows that
+    each begin with its header, as `read_pieces` gives them.
     """
 
     def __init__(self, files: DataFrame, key: str = "key", abstract: str = "abstract_note"):
@@ -35,7 +46,7 @@ class Exports:
         self._headers = {name: F.lit(name) for name in BIBLIOGRAPHY_ENTRY.names} | required
         text = F.regexp_replace("content", "\\A\ufeff", "")
         header = F.transform(_fields(F.regexp_extract("text", _RECORD, 0)), _standard)
-        self._files = checkpointed(
+        self._files = (
             files.select("path", text.alias("text"))
             .withColumn("header", header)
             .withColumn("lacking", F.array_except(F.array(*required.values()), "header"))
@@ -44,37 +55,64 @@ class Exports:
     def rejected(self) -> DataFrame:
         """(path, problem) for the files that cannot be decoded or lack a required column."""
         problem = F.concat(F.lit("no column "), F.array_join("lacking", " or "))
-        return self._files.where(f"NOT ({_ACCEPTED})").select(
-            "path", F.coalesce(problem, F.lit("not a readable CSV file")).alias("problem")
-        )
+        problem = F.coalesce(problem, F.lit("not a readable CSV file")).alias("problem")
+        return self._files.where(f"NOT ({_ACCEPTED})").select("path", problem).distinct()
 
     def entries(self) -> DataFrame:
-        """One row per record of the accepted files, with `path` and every column of any of them."""
-        files = self._files.where(_ACCEPTED)
-        # Only finding the records needs a whole file; those of a large one are then shared out.
+        """One row per record of the accepted files, with further columns in `other_fields`."""
         lines = F.regexp_extract_all("text", F.lit(_RECORD), 0)
         records = (
-            files.select("path", "header", F.posexplode(lines).alias("line", "record"))
-            .where(F.col("line") > 0)
+            self._files.where(_ACCEPTED)
             .hint("rebalance")
+            .select("path", "header", F.posexplode(lines).alias("line", "record"))
+            .where(F.col("line") > 0)
             .select("path", "header", _fields(F.col("record")).alias("values"))
         )
-        further = self._further_columns(files)
-        headers = self._headers | {
-            f"original_{name}" if name in _RESERVED else name: F.lit(name)
-            for name in further[:MAX_FURTHER_COLUMNS]
-        }
-        columns = [_value_under(header).alias(name) for name, header in headers.items()]
-        if len(further) > MAX_FURTHER_COLUMNS:
-            others = F.array_except(F.array_compact("header"), F.array(*headers.values()))
-            other_fields = F.map_from_arrays(others, F.transform(others, _value_under))
-            columns.append(other_fields.alias("other_fields"))
-        return records.select("path", *columns)
-
-    def _further_columns(self, files: DataFrame) -> list[str]:
-        names = files.select(F.explode("header").alias("name")).distinct()
-        taken = F.col("name").isin(*self._headers.values())
-        return [row.name for row in names.where(~taken).sort("name").take(MAX_FURTHER_COLUMNS + 1)]
+        columns = [_value_under(header).alias(name) for name, header in self._headers.items()]
+        others = F.array_except(F.array_compact("header"), F.array(*self._headers.values()))
+        other_fields = F.map_from_arrays(others, F.transform(others, _value_under))
+        return records.select("path", *columns, other_fields.alias("other_fields"))
+
+
+def read_pieces(listing: DataFrame, folder: str, suffix: str = "") -> DataFrame:
+    """(path, modified_at, content) for listed CSV files, cut at record ends while they are read.
+
+    Every piece begins with its file's header. A file that is not UTF-8 is one row without content.
+    """
+    source = Folder.at(listing.sparkSession, folder)
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, prefix = source.open()
+
+        def chunks(path: str) -> Iterator[str]:
+            with filesystem.open_input_stream(prefix + path) as stream:
+                yield from codecs.iterdecode(iter(lambda: stream.read(PIECE_BYTES), b""), "utf-8")
+
+        def pieces(path: str) -> Iterable[str | None]:
+            # A file counts whole or not at all, so a long one is decoded once before it is cut.
+            try:
+                ending = deque(chunks(path), maxlen=2)
+            except UnicodeDecodeError:
+                return [None]
+            return _cut(chunks(path)) if len(ending) > 1 else ["".join(ending)]
+
+        for batch in batches:
+            paths = enumerate(batch["path"].to_pylist())
+            yield from with_content(batch, ((i, one) for i, path in paths for one in pieces(path)))
+
+    files = listing.where(F.col("path").endswith(suffix))
+    return files.select("path", "modified_at").mapInArrow(read, TEXT_FILE)
+
+
+def _cut(chunks: Iterable[str]) -> Iterator[str]:
+    held = ""
+    for chunk in chunks:
+        held += chunk
+        if header := _HEADER.match(held):
+            end = _CLOSED_RECORDS.match(held, header.end()).end()
+            yield held[:end]
+            held = header[0] + held[end:]
+    yield held
 
 
 def _standard(header: Column) -> Column:

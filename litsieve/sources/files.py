@@ -7,10 +7,12 @@ with finished work before a single file is opened.
 
 import gzip
 import math
+import os
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -28,11 +30,15 @@ FileSource = str | Sequence[str] | DataFrame
 BYTES_PER_LOAD = 1 << 40
 BYTES_PER_TASK = 256 << 20
 BYTES_PER_BATCH = 16 << 20
+ENTRIES_PER_PAGE = 10_000
 
 # Hadoop's names for file systems that Arrow knows by another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 _ENTRY = "path string, is_folder boolean, length long, modified_micros long"
+_ENTRY_BATCH = pa.schema(
+    {"path": "string", "is_folder": "bool", "length": "int64", "modified_micros": "int64"}
+)
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -84,7 +90,8 @@ class Folder:
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """(path, length, modified_at) of every file under a folder, with paths relative to it.
 
-    The folders of the first two levels are shared out among tasks. No file is opened.
+    The entries of the first two levels are shared out among tasks page by page, so even the files
+    of one flat folder are looked up in parallel. No file is opened.
     """
     if is_file(spark, folder):
         raise NotADirectoryError(folder)
@@ -101,13 +108,18 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def in_loads(listing: DataFrame, bytes_per_load: float = math.inf) -> list[DataFrame]:
-    """Divide a checkpointed listing into loads, each partitioned for its files to be read."""
+def in_loads(
+    listing: DataFrame, bytes_per_load: float = math.inf, together: str = "path"
+) -> list[DataFrame]:
+    """Divide a checkpointed listing into loads, each partitioned for its files to be read.
+
+    Files that agree in the column `together` are in the same load.
+    """
     size = listing.agg(F.sum("length")).first()[0] or 0
     count = max(1, math.ceil(size / bytes_per_load))
     cores = listing.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, math.ceil(size / count / BYTES_PER_TASK))
-    return [load.repartition(tasks, "path") for load in instalments(listing, "path", count)]
+    return [load.repartition(tasks, "path") for load in instalments(listing, together, count)]
 
 
 def read_texts(listing: DataFrame, folder: str, suffix: str) -> DataFrame:
@@ -128,37 +140,47 @@ def read_texts(listing: DataFrame, folder: str, suffix: str) -> DataFrame:
                 return _decoded(path, stream.read())
 
         for batch in batches:
-            yield from _with_content(batch, map(text_of, batch["path"].to_pylist()))
+            yield from with_content(batch, enumerate(map(text_of, batch["path"].to_pylist())))
 
     return listing.select("path", "modified_at").mapInArrow(read, TEXT_FILE)
 
 
-def decode_texts(files: DataFrame) -> DataFrame:
-    """As `read_texts`, for (path, modified_at, content) rows that hold their bytes already."""
-
-    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = map(_decoded, batch["path"].to_pylist(), batch["content"].to_pylist())
-            yield from _with_content(batch.drop_columns("content"), texts)
-
-    return files.select(*TEXT_FILE.names).mapInArrow(decode, TEXT_FILE)
-
-
-def text_files(spark: SparkSession, source: FileSource, suffix: str = "") -> DataFrame:
-    """The rows (path, modified_at, content) of a source of files."""
+def text_files(
+    spark: SparkSession,
+    source: FileSource,
+    suffix: str = "",
+    read: Callable[[DataFrame, str, str], DataFrame] = read_texts,
+) -> DataFrame:
+    """The rows (path, modified_at, content) of a source of files, as `read` gives them."""
     if isinstance(source, DataFrame):
         return source
     if not isinstance(source, str):
-        return reduce(DataFrame.union, [text_files(spark, path, suffix) for path in source])
+        return reduce(DataFrame.union, [text_files(spark, path, suffix, read) for path in source])
     if is_file(spark, source):
         filesystem, location = hadoop_path(spark, source)
         listing = spark.sql(
             "SELECT ? AS path, timestamp_millis(?) AS modified_at",
             [location.getName(), filesystem.getFileStatus(location).getModificationTime()],
         )
-        return read_texts(_unsized(listing), location.getParent().toString(), suffix)
+        return read(_unsized(listing), location.getParent().toString(), suffix)
     [listing] = in_loads(checkpointed(list_files(spark, source)))
-    return read_texts(listing, source, suffix)
+    return read(listing, source, suffix)
+
+
+def with_content(
+    files: pa.RecordBatch, texts: Iterable[tuple[int, str | None]]
+) -> Iterator[pa.RecordBatch]:
+    """Append each text to the row with its index, holding a bounded amount of text at a time."""
+    rows, held, size = [], [], 0
+    for row, text in texts:
+        if size >= BYTES_PER_BATCH:
+            yield files.take(rows).append_column("content", pa.array(held, pa.string()))
+            rows, held, size = [], [], 0
+        rows.append(row)
+        held.append(text)
+        size += len(text or "")
+    if rows:
+        yield files.take(rows).append_column("content", pa.array(held, pa.string()))
 
 
 def _unsized(start: DataFrame) -> DataFrame:
@@ -173,24 +195,35 @@ def _unsized(start: DataFrame) -> DataFrame:
 def _expand(
     batches: Iterable[pa.RecordBatch], folder: Folder, recursive: bool
 ) -> Iterator[pa.RecordBatch]:
-    """Pass files on, and replace each folder by what it holds."""
+    """Replace each folder by what it holds, and look up the files that are known by name only."""
     filesystem, prefix = folder.open()
+
+    def entry(info: arrow_fs.FileInfo) -> tuple:
+        micros = (info.mtime_ns or 0) // 1000
+        return info.path.removeprefix(prefix), not info.is_file, info.size, micros
+
+    def children(path: str) -> Iterator[tuple]:
+        if folder.scheme != "file":
+            # Arrow cannot list a remote folder in pages, so one level of it is held at a time.
+            yield from map(entry, filesystem.get_file_info(arrow_fs.FileSelector(prefix + path)))
+            return
+        with os.scandir(prefix + path) as found:
+            for one in found:
+                yield one.path.removeprefix(prefix), one.is_dir(), None, None
+
+    def expanded(entries: Iterable[tuple]) -> Iterator[tuple]:
+        for path, is_folder, length, micros in entries:
+            if is_folder:
+                yield from expanded(children(path)) if recursive else children(path)
+            elif length is not None:
+                yield path, is_folder, length, micros
+            elif (info := filesystem.get_file_info(prefix + path)).is_file:
+                yield entry(info)
+
     for batch in batches:
-        is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
-        yield batch.filter(~is_folder)
-        for path in batch["path"].filter(is_folder).to_pylist():
-            found = filesystem.get_file_info(arrow_fs.FileSelector(prefix + path, False, recursive))
-            entries = [
-                {
-                    "path": info.path.removeprefix(prefix),
-                    "is_folder": not info.is_file,
-                    "length": info.size,
-                    "modified_micros": (info.mtime_ns or 0) // 1000,
-                }
-                for info in found
-                if info.is_file or (info.type == arrow_fs.FileType.Directory and not recursive)
-            ]
-            yield from pa.Table.from_pylist(entries, batch.schema).to_batches(10_000)
+        entries = expanded(zip(*batch.to_pydict().values()))
+        while page := list(islice(entries, ENTRIES_PER_PAGE)):
+            yield pa.record_batch(list(zip(*page)), _ENTRY_BATCH)
 
 
 def _decoded(path: str, data: bytes) -> str | None:
@@ -198,15 +231,3 @@ def _decoded(path: str, data: bytes) -> str | None:
         return (gzip.decompress(data) if path.endswith(".gz") else data).decode()
     except (gzip.BadGzipFile, EOFError, zlib.error, UnicodeDecodeError):
         return None
-
-
-def _with_content(files: pa.RecordBatch, texts: Iterable[str | None]) -> Iterator[pa.RecordBatch]:
-    """Append the texts to their rows, holding only a bounded amount of text at a time."""
-    held, size = [], 0
-    for done, text in enumerate(texts, start=1):
-        held.append(text)
-        size += len(text or "")
-        if size >= BYTES_PER_BATCH or done == files.num_rows:
-            rows = files.slice(done - len(held), len(held))
-            yield rows.append_column("content", pa.array(held, pa.string()))
-            held, size = [], 0

@@ -1,7 +1,5 @@
-"""The positioned text of PDF files."""
+"""The positioned text of PDF files, as an extractor built on a PDF library gives it."""
 
-import re
-import zlib
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -30,59 +28,6 @@ Extractor = Callable[[bytes], Iterable[Run]]
 _PLACE = dict.fromkeys(("x", "y", "size"), DoubleType())
 _RUNS = struct(uuid=TEXT, path=TEXT, problem=TEXT, seq=INT, page=INT, **_PLACE, text=TEXT)
 
-# A shift between letters, in thousandths of the font size, that stands for a space.
-_WORD_GAP = -200
-
-_UNSUPPORTED = re.compile(rb"/(Encrypt|Type0|Differences|ObjStm)\b")
-_NOT_A_PAGE = re.compile(rb"/(Type|Subtype|Length1|N)\b")
-_STREAM = re.compile(rb"\A(.*?)stream\r?\n(.*)endstream", re.S)
-_TOKEN = re.compile(rb"\(((?:\\.|[^\\)])*)\)|(-?(?:\d+\.?\d*|\.\d+))|/[\w.+-]*|([A-Za-z*']+)", re.S)
-_ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|[nrt]|(.))", re.S)
-
-
-def plain_text_runs(data: bytes) -> Iterator[Run]:
-    """An extractor for unencrypted PDFs that set upright text in Windows-1252.
-
-    It needs no library, and refuses files whose text it would garble. Those need an extractor that
-    is built on one.
-    """
-    if not data.startswith(b"%PDF-"):
-        raise ValueError("not a PDF")
-    if unsupported := _UNSUPPORTED.search(data):
-        raise ValueError(f"uses {unsupported[0].decode()}")
-    streams = (_STREAM.search(body) for body in data.split(b"endobj"))
-    contents = (stream[2] for stream in streams if stream and not _NOT_A_PAGE.search(stream[1]))
-    for page, content in enumerate(contents):
-        yield from _page_runs(page, zlib.decompress(content) if content[:1] == b"x" else content)
-
-
-def _page_runs(page: int, content: bytes) -> Iterator[Run]:
-    x = y = size = leading = 0.0
-    scale, numbers, shown = 1.0, [], b""
-    for string, number, operator in _TOKEN.findall(content):
-        numbers += [float(number)] if number else []
-        shown += b" " if number and numbers[-1] <= _WORD_GAP else string
-        if not operator:
-            continue
-        match operator, numbers:
-            case b"BT", _:
-                scale, x, y = 1.0, 0.0, 0.0
-            case b"Tm", [_, _, _, stretch, left, bottom]:
-                scale, x, y = stretch, left, bottom
-            case b"Td" | b"TD", [right, up]:
-                x, y = x + right * scale, y + up * scale
-                leading = -up if operator == b"TD" else leading
-            case b"T*" | b"'", _:
-                y -= leading * scale
-            case b"TL", [distance]:
-                leading = distance
-            case b"Tf", [points]:
-                size = points
-        if operator in (b"Tj", b"TJ", b"'") and shown:
-            text = _ESCAPE.sub(_unescaped, shown).decode("cp1252", "replace")
-            yield Run(page, x, y, size * scale, text)
-        numbers, shown = [], b""
-
 
 def read_runs(files: DataFrame, folder: str, extract: Extractor) -> DataFrame:
     """The runs of the files (uuid, path) under a folder, numbered by `seq`.
@@ -110,7 +55,3 @@ def read_runs(files: DataFrame, folder: str, extract: Extractor) -> DataFrame:
         yield pa.RecordBatch.from_pylist(held, schema)
 
     return files.select("uuid", "path").mapInArrow(read, _RUNS)
-
-
-def _unescaped(escape: re.Match) -> bytes:
-    return bytes([int(escape[1], 8) % 256]) if escape[1] else escape[2] or b" "

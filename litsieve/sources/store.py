@@ -1,108 +1,34 @@
-"""Parquet output that appears whole or not at all.
+"""Named tables that change whole or not at all. A table has one writer at a time."""
 
-Every write goes to a hidden folder that is renamed once it is complete, so a job that stops leaves
-the previous state. Nothing is overwritten or deleted. A table has one writer at a time.
-"""
-
-import json
 import logging
 import re
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
+from litsieve.primitives.joins import broadcast_if_small, lookup
 from litsieve.session import scratch_folder
 from litsieve.sources.files import hadoop_path
+from litsieve.sources.journal import Journal
+from litsieve.sources.series import Series
 
 log = logging.getLogger("litsieve")
 
-_DESCRIPTION = "_description.json"
-
-
-class Series:
-    """The finished folders `<root>/<label>=<number>`, each with its schema and properties.
-
-    A series that is given a schema reads as empty until its first folder is written.
-    """
+# The name of a table's vector table is its own with this ending.
+VECTORS_SUFFIX = "_embed_abstracts"
 
-    def __init__(
-        self, spark: SparkSession, root: str, label: str, schema: StructType | None = None
-    ):
-        self.spark, self.root, self.label, self._schema = spark, root.rstrip("/"), label, schema
-        self._filesystem, self._root = hadoop_path(spark, root)
-
-    def numbers(self) -> list[int]:
-        """The numbers of the finished folders, ascending."""
-        if not self._filesystem.exists(self._root):
-            return []
-        names = (status.getPath().getName() for status in self._filesystem.listStatus(self._root))
-        matches = (re.fullmatch(rf"{self.label}=(\d+)", name) for name in names)
-        return sorted(int(match[1]) for match in matches if match)
-
-    def path(self, number: int) -> str:
-        """Where the folder with this number is."""
-        return f"{self.root}/{self.label}={number}"
-
-    def write(
-        self,
-        rows: DataFrame,
-        number: int | None = None,
-        *,
-        partition_by: Sequence[str] = (),
-        options: dict | None = None,
-        properties: dict | None = None,
-    ) -> int:
-        """Add a folder, by default the next. A number that is finished already is left as it is."""
-        finished = self.numbers()
-        number = max(finished, default=-1) + 1 if number is None else number
-        if number in finished:
-            return number
-        draft = f"/_draft-{uuid.uuid4().hex}"
-        rows.write.options(**options or {}).partitionBy(*partition_by).parquet(self.root + draft)
-        description = {"schema": rows.schema.jsonValue(), "properties": properties or {}}
-        stream = self._filesystem.create(self._root.suffix(f"{draft}/{_DESCRIPTION}"))
-        try:
-            stream.write(json.dumps(description).encode())
-        finally:
-            stream.close()
-        target = self._root.suffix(f"/{self.label}={number}")
-        taken = self._filesystem.exists(target)
-        if taken or not self._filesystem.rename(self._root.suffix(draft), target):
-            raise OSError(f"could not publish {self.path(number)}; is another job writing there?")
-        return number
-
-    def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
-        """The rows of these folders, by default of all."""
-        numbers = self.numbers() if numbers is None else numbers
-        if not numbers and self._schema:
-            return self.spark.createDataFrame([], self._schema)
-        if not numbers:
-            raise FileNotFoundError(f"nothing has been written to {self.root}")
-        schema = StructType.fromJson(self._description(numbers[-1])["schema"])
-        return self.spark.read.schema(schema).parquet(*map(self.path, numbers))
-
-    def properties(self, number: int) -> dict:
-        """The properties that were written with a folder."""
-        return self._description(number)["properties"]
-
-    def require(self, properties: dict) -> None:
-        """Refuse to continue a series that was written with other properties."""
-        for number in self.numbers()[-1:]:
-            if (written := self.properties(number)) != properties:
-                raise ValueError(f"{self.root} was written with {written}, not {properties}")
-
-    def _description(self, number: int) -> dict:
-        stream = self._filesystem.open(self._root.suffix(f"/{self.label}={number}/{_DESCRIPTION}"))
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+# This many patches are folded into one, and into the table once they hold this share of its rows.
+MAX_PATCHES = 8
+MAX_PATCHED_SHARE = 0.25
 
 
 class Store:
-    """A folder of named tables. A table is the newest of its folders `<name>/version=<n>`."""
+    """A folder of named tables.
+
+    A table is the newest of its folders `<name>/version=<n>`, which holds either all its rows or a
+    patch to earlier versions. The tables that streams keep current are read by name as well.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
@@ -119,7 +45,7 @@ class Store:
         return f"{self.root}/{name}"
 
     def versions(self, name: str) -> Series:
-        """All versions of a table. The older ones can be expired when no job reads them."""
+        """All versions of a table."""
         return Series(self.spark, self.folder(name), "version")
 
     def version(self, name: str) -> int | None:
@@ -127,19 +53,22 @@ class Store:
         return max(self.versions(name).numbers(), default=None)
 
     def exists(self, name: str) -> bool:
-        """Whether the table has been written."""
+        """Whether a version of the table has been written."""
         return self.version(name) is not None
 
     def read(self, name: str, default: DataFrame | None = None) -> DataFrame:
         """The table, or `default` if it has never been written."""
-        versions = self.versions(name)
-        newest = versions.numbers()[-1:]
-        return versions.read(newest) if newest or default is None else default
+        rows = read_table(self.spark, self.folder(name))
+        if rows is None and default is None:
+            raise FileNotFoundError(f"nothing has been written to {self.folder(name)}")
+        return default if rows is None else rows
 
     def properties(self, name: str) -> dict:
-        """The properties of the newest version; empty if there is none."""
-        version = self.version(name)
-        return {} if version is None else self.versions(name).properties(version)
+        """How the table's current rows were made; empty if it has none."""
+        if (version := self.version(name)) is not None:
+            return self.versions(name).properties(version)
+        journal = Journal(self.spark, self.folder(name).removesuffix(VECTORS_SUFFIX))
+        return journal.recipe() if journal.exists() else {}
 
     def replace(
         self,
@@ -151,12 +80,50 @@ class Store:
         properties: dict | None = None,
     ) -> DataFrame:
         """Create or replace a table, even with rows computed from it, and return it as stored."""
+        if Journal(self.spark, self.folder(name)).exists():
+            raise ValueError(f"{name} is kept by a stream and cannot be replaced")
         versions = self.versions(name)
         number = versions.write(
             rows, partition_by=partition_by, options=options, properties=properties
         )
         return versions.read([number])
 
+    def patch(
+        self,
+        name: str,
+        rows: DataFrame,
+        key: str,
+        *,
+        options: dict | None = None,
+        properties: dict | None = None,
+    ) -> DataFrame:
+        """Let `rows` replace all rows of an existing table that have their keys; return the table.
+
+        Only the new rows are written. They may bring further columns, which are null in the others.
+        """
+        versions = self.versions(name)
+        base, patches = _layers(versions, self.version(name))
+        if len(patches) >= MAX_PATCHES:
+            (first, _), *later = patches
+            folded = _patched(_read_layers(versions, first, later), rows, key)
+            if {own for _, own in patches} != {key} or (
+                folded.count() > MAX_PATCHED_SHARE * versions.read([base]).count()
+            ):
+                whole = _patched(self.read(name), rows, key)
+                return self.replace(name, whole, options=options, properties=properties)
+            rows, patches = folded, []
+        notes = {"base": base, "patches": patches, "key": key}
+        versions.write(rows, options=options, properties=properties, notes=notes)
+        return self.read(name)
+
+    def superseded(self, name: str) -> list[str]:
+        """The folders that a table no longer needs. Delete them once no job reads them."""
+        versions = self.versions(name)
+        if not (numbers := versions.numbers()):
+            return Journal(self.spark, self.folder(name)).superseded()
+        base, patches = _layers(versions, numbers[-1])
+        return [versions.path(n) for n in numbers if n != base and n not in dict(patches)]
+
     def ensure(self, name: str, recipe: dict, build: Callable[[], DataFrame]) -> DataFrame:
         """The table if it was made by this recipe; otherwise build and replace it first."""
         if self.properties(name) == recipe:
@@ -175,7 +142,12 @@ class Store:
             self.read(name).createOrReplaceTempView(f"`{name}`")
 
     def publish(self, name: str, view: str | None = None) -> None:
-        """Point a view in the catalog at a table as it is now, for other sessions to query."""
+        """Point a view in the catalog at a table as it is now, for other sessions to query.
+
+        A view reads one folder, so a patched table is written out whole first.
+        """
+        if _layers(self.versions(name), self.version(name))[1]:
+            self.replace(name, self.read(name), properties=self.properties(name))
         location = hadoop_path(self.spark, self.versions(name).path(self.version(name)))[1]
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {view or f'`{name}`'} AS "
@@ -183,7 +155,43 @@ class Store:
         )
 
 
+def read_table(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The current rows of the table in a folder of a store; None if there is no such table."""
+    versions = Series(spark, folder, "version")
+    if numbers := versions.numbers():
+        return _read_layers(versions, *_layers(versions, numbers[-1]))
+
+    # A living corpus keeps each paper and its vector in one row.
+    wants_vectors = versions.root.endswith(VECTORS_SUFFIX)
+    journal = Journal(spark, versions.root.removesuffix(VECTORS_SUFFIX))
+    if not journal.exists():
+        return None
+    if "paper" not in (rows := journal.read()).columns:
+        return None if wants_vectors else rows
+    columns = [F.col("paper.uuid").alias("id"), "embeddings"] if wants_vectors else ["paper.*"]
+    return rows.where(F.col("paper").isNotNull()).select(columns)
+
+
 def warn_about(files: DataFrame, report: str) -> None:
     """Log the first few paths of files that were passed over, and where the whole list is."""
     if examples := [row.path for row in files.select("path").take(5)]:
         log.warning("passed over files such as %s; all are listed in %s", examples, report)
+
+
+def _layers(versions: Series, number: int) -> tuple[int, list[list]]:
+    """The whole version that a version builds on, and the [version, key] of each patch since."""
+    notes = versions.notes(number)
+    return (notes["base"], [*notes["patches"], [number, notes["key"]]]) if notes else (number, [])
+
+
+def _read_layers(versions: Series, base: int, patches: list[list]) -> DataFrame:
+    rows = versions.read([base])
+    for number, key in patches:
+        rows = _patched(rows, versions.read([number]), key)
+    return rows
+
+
+def _patched(rows: DataFrame, patch: DataFrame, key: str) -> DataFrame:
+    replaced = broadcast_if_small(patch.select(key), patch.count())
+    kept = lookup(rows, replaced, key, "left_anti").select(rows.columns)
+    return kept.unionByName(patch, allowMissingColumns=True)

@@ -12,7 +12,7 @@ from litsieve.operators.layouts import conform
 from litsieve.operators.reshape import union_batches
 from litsieve.session import checkpointed
 from litsieve.sources.files import Folder, is_file, list_files
-from litsieve.sources.store import Series
+from litsieve.sources.store import read_table
 
 # Each different schema becomes one scan in the plan.
 MAX_SCHEMAS = 1000
@@ -23,7 +23,8 @@ def scan_works(spark: SparkSession, *paths: str, columns: Sequence[str] = ()) ->
 
     Spark can merge files that differ in columns but not files that differ in types. Files are
     therefore grouped by schema, and each group is read and conformed by itself. Filters and column
-    pruning reach every group's scan. Of a store's table, only the newest version is read.
+    pruning reach every group's scan. Files that are not named `*.parquet` are passed over, and of a
+    table in a store, one that a stream keeps included, only the current rows are read.
     """
     scans = [scan for path in paths for scan in _uniform_scans(spark, path)]
     if not scans:
@@ -35,9 +36,8 @@ def _uniform_scans(spark: SparkSession, path: str) -> list[DataFrame]:
     if is_file(spark, path):
         return [spark.read.parquet(path)]
 
-    versions = Series(spark, path, "version")
-    if newest := versions.numbers()[-1:]:
-        return [versions.read(newest)]
+    if (stored := read_table(spark, path)) is not None:
+        return [stored]
 
     footers = checkpointed(_footers(spark, path))
     partitioned = F.bool_and(F.col("path").rlike("^([^/=]+=[^/]*/)+[^/]+$"))
@@ -46,9 +46,10 @@ def _uniform_scans(spark: SparkSession, path: str) -> list[DataFrame]:
         raise ValueError(f"{path} holds over {MAX_SCHEMAS} schemas; read its subfolders one by one")
 
     def read(*locations: str) -> DataFrame:
+        reader = spark.read.option("pathGlobFilter", "*.parquet")
         if all(group.partitioned for group in groups):
-            return spark.read.option("basePath", path).parquet(*locations)
-        return spark.read.option("recursiveFileLookup", True).parquet(*locations)
+            return reader.option("basePath", path).parquet(*locations)
+        return reader.option("recursiveFileLookup", True).parquet(*locations)
 
     def files_with(schema: str) -> list[str]:
         # Spark's reader takes a subset of a folder only as a list of names.

@@ -7,16 +7,10 @@ from litsieve.functions.records import paper_id
 from litsieve.operators.corpus import filter_eligible
 from litsieve.operators.questions import KeywordMatcher
 from litsieve.schemas import LONG, TEXT, struct
-from litsieve.sources import dump
-from litsieve.sources.store import Series, Store
-from litsieve.streaming.common import (
-    FILES_PER_BATCH,
-    cached,
-    report_unreadable,
-    shard_stream,
-    start,
-    touched_by,
-)
+from litsieve.sources.journal import Journal
+from litsieve.sources.store import Store
+from litsieve.streaming.common import FILES_PER_BATCH, cached, touched_by
+from litsieve.streaming.inbox import Inventory, follow_dump
 
 _ALERT = ["question_id", "doi"]
 _SCHEMA = struct(question_id=LONG, doi=TEXT, uuid=TEXT)
@@ -30,6 +24,7 @@ def stream_alerts(
     table: str = "alerts",
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
+    inventory: Inventory | None = None,
 ) -> StreamingQuery:
     """Append one alert per question and matching DOI that is not among the works.
 
@@ -40,19 +35,16 @@ def stream_alerts(
 
     def unseen(matches: DataFrame) -> DataFrame:
         new = matches.distinct().join(touched_by(matches, works, "doi"), "doi", "left_anti")
-        if alerts.numbers():
+        if alerts.exists():
             new = new.join(touched_by(matches, alerts.read(), *_ALERT), _ALERT, "left_anti")
         return new.select(*_ALERT, paper_id("doi").alias("uuid"))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as shards:
-            articles = filter_eligible(dump.records(shards), "doi", "abstract").dropna()
-            with cached(matcher.match(articles).select(_ALERT)) as matches:
-                alerts.write(unseen(matches), batch_id)
-            report_unreadable(store, table, dump.unreadable(shards), batch_id)
+    def write(records: DataFrame, batch_id: int) -> None:
+        articles = filter_eligible(records, "doi", "abstract").dropna()
+        with cached(matcher.match(articles).select(_ALERT)) as matches:
+            alerts.add(unseen(matches), batch_id)
 
-    shards = shard_stream(store.spark, dump_folder, files_per_batch)
-    return start(shards, store, table, write_batch, interval)
+    return follow_dump(store, dump_folder, table, write, files_per_batch, interval, inventory)
 
 
 def sent_alerts(store: Store, table: str = "alerts") -> DataFrame:
@@ -60,5 +52,5 @@ def sent_alerts(store: Store, table: str = "alerts") -> DataFrame:
     return _alerts(store, table).read()
 
 
-def _alerts(store: Store, table: str) -> Series:
-    return Series(store.spark, store.folder(table), "batch", _SCHEMA)
+def _alerts(store: Store, table: str) -> Journal:
+    return Journal(store.spark, store.folder(table), _SCHEMA)

@@ -4,39 +4,15 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from litsieve.primitives.joins import broadcast_if_small, lookup
-from litsieve.schemas import INSTANT, TEXT, struct
-from litsieve.sources.dump import SHARD_SUFFIX, parse_shards
-from litsieve.sources.files import decode_texts, hadoop_path, is_file
-from litsieve.sources.store import Series, Store, warn_about
+from litsieve.sources.files import is_file
+from litsieve.sources.store import Store
 
 FILES_PER_BATCH = 10_000
 
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-
-
-def shard_stream(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The parsed shards that arrive under a folder, with paths relative to it.
-
-    A file is read once, so it should be written under another name and renamed when complete.
-    """
-    root = hadoop_path(spark, folder)[1].toString()
-    files = (
-        _reader(spark, _BINARY_FILE, files_per_batch)
-        .options(recursiveFileLookup=True, pathGlobFilter=f"*{SHARD_SUFFIX}")
-        .load(folder, format="binaryFile")
-        .select(
-            F.substr("path", F.lit(len(root) + 2)).alias("path"),
-            F.col("modificationTime").alias("modified_at"),
-            "content",
-        )
-    )
-    return parse_shards(decode_texts(files))
-
 
 def parquet_stream(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int
@@ -45,7 +21,11 @@ def parquet_stream(
     if is_file(spark, path):
         # A file source accepts a single file only in the form of a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    return _reader(spark, schema, files_per_batch).parquet(path)
+    # By default Spark passes over files that are a week older than the newest it has seen.
+    reader = spark.readStream.schema(schema).options(
+        maxFilesPerTrigger=files_per_batch, maxFileAge="365000d", recursiveFileLookup=True
+    )
+    return reader.parquet(path)
 
 
 def start(
@@ -81,24 +61,3 @@ def touched_by(batch: DataFrame, standing: DataFrame, *on: str) -> DataFrame:
     """
     keys = broadcast_if_small(batch.select(*on).distinct(), batch.count())
     return lookup(standing.select(*on), keys, list(on), "left_semi").distinct()
-
-
-def unreadable_shards(store: Store, table: str) -> Series:
-    """The shards (path, modified_at) that the stream into a table could not read."""
-    folder = f"{store.folder(table)}/_unreadable_shards"
-    return Series(store.spark, folder, "batch", struct(path=TEXT, modified_at=INSTANT))
-
-
-def report_unreadable(store: Store, table: str, shards: DataFrame, batch_id: int) -> None:
-    """Add a batch's unreadable shards to the report, and warn if there are any."""
-    report = unreadable_shards(store, table)
-    warn_about(report.read([report.write(shards, batch_id)]), report.root)
-
-
-def _reader(
-    spark: SparkSession, schema: StructType | str, files_per_batch: int
-) -> DataStreamReader:
-    # By default Spark passes over files that are a week older than the newest it has seen.
-    return spark.readStream.schema(schema).options(
-        maxFilesPerTrigger=files_per_batch, maxFileAge="365000d"
-    )

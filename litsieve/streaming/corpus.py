@@ -15,19 +15,11 @@ from litsieve.functions.text import has_all_keywords, keyword_list
 from litsieve.operators.corpus import PAPER_SOURCES, is_eligible, paper_columns
 from litsieve.operators.layouts import conform
 from litsieve.operators.updates import latest_per_doi
-from litsieve.schemas import PAPER, PROVENANCE, TEXT, VECTOR, struct
-from litsieve.sources import dump
-from litsieve.sources.store import Store
-from litsieve.streaming.common import (
-    FILES_PER_BATCH,
-    cached,
-    report_unreadable,
-    shard_stream,
-    start,
-)
-from litsieve.streaming.upserts import UpsertTable
-
-_SCHEMA = struct(doi=TEXT, **PROVENANCE, paper=PAPER, embeddings=VECTOR)
+from litsieve.schemas import EMBEDDING, PAPER, PROVENANCE
+from litsieve.sources.journal import Journal
+from litsieve.sources.store import VECTORS_SUFFIX, Store
+from litsieve.streaming.common import FILES_PER_BATCH
+from litsieve.streaming.inbox import Inventory, follow_dump
 
 
 def stream_corpus(
@@ -38,39 +30,32 @@ def stream_corpus(
     table: str = "live_papers",
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
+    inventory: Inventory | None = None,
 ) -> StreamingQuery:
-    """Insert, update and delete papers and their vectors as shards arrive."""
-    corpus = _table(store, table)
+    """Insert, update and delete papers and their vectors as shards arrive.
+
+    The table can be read and searched by its name like any other corpus of the store.
+    """
+    corpus = Journal(store.spark, store.folder(table))
     recipe = {"keywords": keyword_list(keywords), **made_by(encoder)}
     corpus.require(recipe)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as shards:
-            records = conform(dump.records(shards), *PAPER_SOURCES, keep=PROVENANCE)
-            selected = is_eligible() & has_all_keywords("abstract", keywords)
-            paper = F.when(selected, F.struct(*paper_columns())).alias("paper")
-            latest = latest_per_doi(records.select("doi", *PROVENANCE, paper))
-            vector = encoding_function(encoder)("paper.abstract")
-            corpus.upsert(latest.withColumn("embeddings", vector), batch_id, recipe)
-            report_unreadable(store, table, dump.unreadable(shards), batch_id)
+    def write(records: DataFrame, batch_id: int) -> None:
+        records = conform(records, *PAPER_SOURCES, keep=PROVENANCE)
+        selected = is_eligible() & has_all_keywords("abstract", keywords)
+        paper = F.when(selected, F.struct(*paper_columns())).alias("paper")
+        latest = latest_per_doi(records.select("doi", *PROVENANCE, paper))
+        vector = encoding_function(encoder)("paper.abstract")
+        corpus.add(latest.withColumn("embeddings", vector), batch_id, recipe)
 
-    shards = shard_stream(store.spark, dump_folder, files_per_batch)
-    return start(shards, store, table, write_batch, interval)
+    return follow_dump(store, dump_folder, table, write, files_per_batch, interval, inventory)
 
 
 def current_corpus(store: Store, table: str = "live_papers") -> DataFrame:
-    """The papers whose latest record passes the selection."""
-    return _members(store, table).select("paper.*")
+    """The papers whose latest record passes the selection; none before the first batch."""
+    return store.read(table, default=store.spark.createDataFrame([], PAPER))
 
 
 def current_vectors(store: Store, table: str = "live_papers") -> DataFrame:
     """The vector table (id, embeddings) of `current_corpus`."""
-    return _members(store, table).select(F.col("paper.uuid").alias("id"), "embeddings")
-
-
-def _table(store: Store, table: str) -> UpsertTable:
-    return UpsertTable(store, table, _SCHEMA, "doi", latest_per_doi)
-
-
-def _members(store: Store, table: str) -> DataFrame:
-    return _table(store, table).read().where(F.col("paper").isNotNull())
+    return store.read(table + VECTORS_SUFFIX, default=store.spark.createDataFrame([], EMBEDDING))

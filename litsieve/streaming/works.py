@@ -5,18 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from litsieve.operators.updates import latest_per_doi
 from litsieve.schemas import LONG, PROVENANCE, WORK, struct
-from litsieve.sources import dump
+from litsieve.sources.journal import Journal, latest_versions
 from litsieve.sources.store import Store
-from litsieve.streaming.common import (
-    FILES_PER_BATCH,
-    cached,
-    report_unreadable,
-    shard_stream,
-    start,
-)
-from litsieve.streaming.upserts import UpsertTable
+from litsieve.streaming.common import FILES_PER_BATCH
+from litsieve.streaming.inbox import Inventory, follow_dump
 
 _SCHEMA = StructType([*WORK, *struct(**PROVENANCE, n_received=LONG)])
 
@@ -27,27 +20,17 @@ def stream_works(
     table: str = "live_works",
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
+    inventory: Inventory | None = None,
 ) -> StreamingQuery:
     """Upsert the records of arriving shards. A late, older shard never replaces a newer record."""
-    works = _table(store, table)
+    works = Journal(store.spark, store.folder(table))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as shards:
-            works.upsert(_merge(dump.records(shards).withColumn("n_received", F.lit(1))), batch_id)
-            report_unreadable(store, table, dump.unreadable(shards), batch_id)
+    def write(records: DataFrame, batch_id: int) -> None:
+        works.add(latest_versions(records.withColumn("n_received", F.lit(1))), batch_id)
 
-    shards = shard_stream(store.spark, dump_folder, files_per_batch)
-    return start(shards, store, table, write_batch, interval)
+    return follow_dump(store, dump_folder, table, write, files_per_batch, interval, inventory)
 
 
 def current_works(store: Store, table: str = "live_works") -> DataFrame:
     """The latest records in the nested layout, with their provenance and `n_received`."""
-    return _table(store, table).read()
-
-
-def _table(store: Store, table: str) -> UpsertTable:
-    return UpsertTable(store, table, _SCHEMA, "doi", _merge)
-
-
-def _merge(records: DataFrame) -> DataFrame:
-    return latest_per_doi(records, n_received=F.sum("n_received"))
+    return Journal(store.spark, store.folder(table), _SCHEMA).read()

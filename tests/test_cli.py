@@ -6,7 +6,15 @@ from tests.support import record, rows_of, write_shard
 
 @pytest.fixture
 def run(spark):
-    return lambda *words: cli.run(spark, cli.parse(list(map(str, words))))
+    def command(name, *words):
+        encoder = ["--model", cli.HASHING] if "--model" in cli.COMMANDS[name][1] else []
+        return cli.run(spark, cli.parse([name, *map(str, words), *encoder]))
+
+    return command
+
+
+def test_a_real_model_is_the_default():
+    assert cli.parse(["embed", "review"]).model == "all-mpnet-base-v1"
 
 
 def test_commands_lead_from_a_dump_to_hits(run, store, tmp_path):
@@ -32,6 +40,13 @@ def test_following_a_dump(run, store, tmp_path):
     assert run("follow-works", store.root, tmp_path / "dump").count() == 0
     write_shard(tmp_path / "dump/0.json.gz", [record("10.5555/a")])
     assert run("follow-corpus", store.root, tmp_path / "dump").first().uuid == "2948d23a2d"
+    hits = run("search", store.root, "cuts", "--table", "live_papers")
+    assert rows_of(hits, "uuid", "cos_sim") == [("2948d23a2d", 0.5)]
+
+    run("follow-works", store.root, tmp_path / "dump")
+    write_shard(tmp_path / "dump/1.json.gz", [record("10.5555/a", title=["Revised"])])
+    run("follow-works", store.root, tmp_path / "dump")
+    assert rows_of(run("corpus", store.root, store.folder("live_works")), "title") == [("Revised",)]
 
 
 def test_ready_made_query_is_stored_under_its_name(run, store, odd):

@@ -51,11 +51,12 @@ def test_stopped_repair_is_continued_without_encoding_twice(spark, store, monkey
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Store, "replace", stop)
+        patch.setattr(Store, "patch", stop)
         embedding.embed_missing(store, "papers", length_encoder(1.0), papers_per_instalment=1)
     added = embedding.embed_missing(store, "papers", length_encoder(2.0))
 
     assert sorted(rows_of(added)) == [("bad", "unusable", [2, 1]), ("new", "missing", [3, 1])]
     merged = rows_of(store.read("papers_embed_abstracts"))
     assert_same_rows(merged, [*kept, ("bad", [2.0, 1.0]), ("new", [3.0, 1.0])])
+    assert store.versions("papers_embed_abstracts").read([1]).count() == 2
     assert embedding.embed_missing(store, "papers", length_encoder(3.0)).isEmpty()

@@ -8,6 +8,7 @@ from litsieve.encoders import HashingEncoder
 from litsieve.jobs.corpus import import_bibliography
 from litsieve.jobs.embedding import embed_bibliography
 from litsieve.sources import exports
+from litsieve.sources.files import text_files
 from tests.support import assert_same_rows, frame, rows_of
 
 
@@ -36,8 +37,8 @@ def test_awkward_values_survive_writing_and_reading(spark):
             expected.append((str(number), *[row[name] or None for name in sorted(header)]))
         body = pick.choice([text.getvalue(), text.getvalue().rstrip("\r\n")])
         contents.append(pick.choice(["", "\ufeff", "\ufeff\r\n"]) + body)
-    read = rows_of(entries(spark, *contents), "path", "abstract", "uuid", "`manual.tags`", "title")
-    assert_same_rows(read, expected)
+    columns = "path", "abstract", "uuid", "other_fields.`manual.tags`", "title"
+    assert_same_rows(rows_of(entries(spark, *contents), *columns), expected)
 
 
 def test_short_long_and_huge_records(spark):
@@ -51,15 +52,28 @@ def test_short_long_and_huge_records(spark):
     ]
 
 
-def test_columns_beyond_the_limit_are_kept_in_a_map(spark, monkeypatch):
-    monkeypatch.setattr(exports, "MAX_FURTHER_COLUMNS", 1)
-    row = entries(spark, "key,abstract_note,c,b,a\n1,2,3,4,5").first()
-    assert (row.a, row.other_fields) == ("5", {"c": "3", "b": "4"})
+def test_any_number_of_further_columns_is_kept_in_one_map(spark):
+    for names in (["url"], ["uuid", "path", *[f"c{n}" for n in range(600)], "url"]):
+        listed = ",".join(names)
+        row = entries(spark, f"key,abstract_note,{listed.upper()}\n1,2,{listed}").first()
+        assert (row.uuid, row.path, row.other_fields) == ("1", "0", dict(zip(names, names)))
 
 
-def test_fields_with_reserved_names_are_kept(spark):
-    row = entries(spark, "Key,Abstract Note,UUID,Path\n1,2,3,4").first()
-    assert (row.uuid, row.original_uuid, row.path, row.original_path) == ("1", "3", "0", "4")
+def test_a_large_file_is_cut_at_record_ends_while_it_is_read(store, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "PIECE_BYTES", 37)
+    pick = random.Random(2)
+    rows = [(str(n), "x" + "".join(pick.choices('",\n\ré ', k=n % 30))) for n in range(300)]
+    with open(tmp_path / "large.csv", "w", encoding="utf-8-sig", newline="") as file:
+        csv.writer(file).writerows([("Key", "Abstract Note"), *rows])
+        file.write('inch,5" disk\nlast,no line end')
+    (tmp_path / "torn.csv").write_bytes((tmp_path / "large.csv").read_bytes() + b"\xff")
+    paths = [str(tmp_path / name) for name in ("large.csv", "torn.csv")]
+
+    pieces = rows_of(text_files(store.spark, paths[0], read=exports.read_pieces), "content")
+    assert max(len(content) for (content,) in pieces) < 150
+    imported = rows_of(import_bibliography(store, paths), "uuid", "abstract")
+    assert_same_rows(imported, [*rows, ("inch", '5" disk'), ("last", "no line end")])
+    assert rows_of(store.read("bibliography_rejected_files"), "path") == [("torn.csv",)]
 
 
 def test_folder_import_reports_the_files_it_cannot_use(store, tmp_path):
@@ -77,7 +91,8 @@ def test_folder_import_reports_the_files_it_cannot_use(store, tmp_path):
     assert rows_of(vectors) == rows_of(store.read("library_embed_abstracts")) == [
         ("a.csv", "K1", [2.0])
     ]
-    assert sorted(rows_of(store.read("library"), "uuid", "pages")) == [("K1", "9"), ("K2", None)]
+    pages = rows_of(store.read("library"), "uuid", "other_fields.pages")
+    assert sorted(pages) == [("K1", "9"), ("K2", None)]
     assert sorted(rows_of(store.read("library_rejected_files"))) == [
         ("b.csv", "no column abstract_note"),
         ("c.csv", "no column key or abstract_note"),
@@ -91,4 +106,4 @@ def test_listed_files_with_other_column_names(store, tmp_path):
     files = [str(tmp_path / name) for name in ("1.csv", "2.csv")]
     imported = import_bibliography(store, files, "library", "entry id", "SUMMARY")
     expected = [("1", "text", "k"), ("2", "more", None)]
-    assert sorted(rows_of(imported, "uuid", "abstract", "key")) == expected
+    assert sorted(rows_of(imported, "uuid", "abstract", "other_fields.key")) == expected

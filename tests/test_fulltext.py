@@ -1,39 +1,45 @@
 """Full-text folders. The PDFs and papers here are made up for the tests."""
 
-import zlib
+import json
 
 import pytest
 
 from litsieve.jobs import fulltext
 from litsieve.schemas import BLOCK
+from litsieve.sources.pdf import Run
 from tests.support import frame, rows_of
 
-FIRST_PAGE = rb"""
-BT /F1 18 Tf 50 750 Td (Heat and) Tj 0 -20 Td (health) Tj ET
-BT /F1 14 Tf 50 690 Td (Methods) Tj ET
-BT /F1 10 Tf 12 TL 50 660 Td (We compare caf\351s \(n = 3\)) Tj
-T* [(o) 20 (ver) -333 (ten years.)] TJ
-0 -30 Td (\225 First item) Tj (\225 Second item) ' ET
-BT /F1 1 Tf 10 0 0 10 50 560 Tm (Site) Tj 20 0 Td (Deaths) Tj -20 -1.2 Td (A) Tj 20 0 Td (7) Tj ET
-"""
-SECOND_PAGE = b"BT /F1 10 Tf 50 750 Td (The end.) Tj ET"
+FIRST_PAGE = [
+    (0, 50, 750, 18, "Heat and"),
+    (0, 50, 730, 18, "health"),
+    (0, 50, 690, 14, "Methods"),
+    (0, 50, 660, 10, "We compare cafés (n = 3)"),
+    (0, 50, 648, 10, "over ten years."),
+    (0, 50, 618, 10, "• First item"),
+    (0, 50, 606, 10, "• Second item"),
+    (0, 50, 560, 10, "Site"),
+    (0, 250, 560, 10, "Deaths"),
+    (0, 50, 548, 10, "A"),
+    (0, 250, 548, 10, "7"),
+]
+SECOND_PAGE = [(1, 50, 750, 10, "The end.")]
 
 
 def pdf(*pages):
-    streams = [b"1 0 obj\n<<>>stream\n%s\nendstream\nendobj\n" % page for page in pages]
-    return b"%PDF-1.4\n" + b"".join(streams)
+    """Stands in for a PDF: its runs of text, as JSON."""
+    return json.dumps(sum(pages, [])).encode()
 
 
 @pytest.fixture
 def pdfs(tmp_path):
     files = {
-        "a.pdf": pdf(zlib.compress(FIRST_PAGE), SECOND_PAGE),
+        "a.pdf": pdf(FIRST_PAGE, SECOND_PAGE),
         "b.pdf": b"",
-        "x/a.pdf": b"",
+        "x/a.pdf": b"longer, but damaged" * 99,
         "x/y/z/c.pdf": pdf(SECOND_PAGE),
         "d.PDF": b"",
         "stray.pdf": pdf(),
-        "locked.pdf": pdf(SECOND_PAGE) + b"trailer <</Encrypt 2 0 R>>",
+        "locked.pdf": b"locked",
     }
     for name, content in files.items():
         (tmp_path / "pdfs" / name).parent.mkdir(parents=True, exist_ok=True)
@@ -56,8 +62,13 @@ def test_folder_listing_and_work_list(spark, store, pdfs):
 
 
 def test_pdfs_are_parsed_once_and_failures_retried(spark, store, pdfs):
+    def extract(content):
+        if not content.startswith(b"["):
+            raise ValueError("not a PDF")
+        return [Run(*run) for run in json.loads(content)]
+
     elsewhere = frame(spark, "uuid string", ("c",))
-    blocks = fulltext.parse_fulltext(store, str(pdfs), parsed_elsewhere=elsewhere)
+    blocks = fulltext.parse_fulltext(store, str(pdfs), extract, parsed_elsewhere=elsewhere)
     assert blocks.schema == BLOCK
     assert [row[2:] for row in sorted(rows_of(blocks))] == [
         (1, "header", "Heat and health"),
@@ -70,10 +81,11 @@ def test_pdfs_are_parsed_once_and_failures_retried(spark, store, pdfs):
     ]
     assert sorted(rows_of(store.read("doc_blocks_failures"))) == [
         ("b.pdf", "ValueError: not a PDF"),
-        ("locked.pdf", "ValueError: uses /Encrypt"),
+        ("locked.pdf", "ValueError: not a PDF"),
         ("stray.pdf", "no text"),
+        ("x/a.pdf", "ValueError: not a PDF"),
     ]
 
     (pdfs / "b.pdf").write_bytes(pdf(SECOND_PAGE))
-    blocks = fulltext.parse_fulltext(store, str(pdfs), parsed_elsewhere=elsewhere)
+    blocks = fulltext.parse_fulltext(store, str(pdfs), extract, parsed_elsewhere=elsewhere)
     assert sorted(rows_of(blocks.groupBy("uuid").count())) == [("a", 7), ("b", 1)]

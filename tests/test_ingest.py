@@ -10,11 +10,12 @@ import pytest
 from litsieve.encoders import HashingEncoder
 from litsieve.jobs import corpus, ingest, review
 from litsieve.operators.corpus import DEFAULT_KEYWORDS
+from litsieve.operators.quality import field_census
 from litsieve.plans.tables import table, tables
-from litsieve.sources import dump
-from litsieve.sources.store import Series
+from litsieve.sources import dump, files
+from litsieve.sources.series import Series
 from litsieve.sources.works import scan_works
-from tests.support import assert_same_rows, record, rows_of, write_shard
+from tests.support import assert_same_rows, frame, record, rows_of, write_shard
 
 
 @pytest.fixture
@@ -78,6 +79,67 @@ def test_rerun_adds_repaired_shards_and_doubles_nothing(spark, shards, tmp_path)
         ingest.ingest_works(spark, str(tmp_path / "another"), output)
 
 
+def test_resuming_reads_manifests_and_refuses_a_changed_shard(spark, shards, tmp_path):
+    folders = str(shards), str(tmp_path / "works")
+    ingest.ingest_works(spark, *folders)
+    for part in tmp_path.glob("works/load=0/*.parquet"):
+        part.write_text("reading this would fail")
+    write_shard(shards / "new.json.gz", [record("10.5555/new")])
+    ingest.ingest_works(spark, *folders)
+    assert rows_of(Series(spark, folders[1], "load").read([1]), "doi") == [("10.5555/new",)]
+
+    write_shard(shards / "0.json.gz", [record("10.5555/a"), record("10.5555/more")] * 2)
+    with pytest.raises(ValueError, match=r"\['0.json.gz'\] changed"):
+        ingest.ingest_works(spark, *folders)
+
+
+def test_a_flat_folder_is_listed_in_pages_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "ENTRIES_PER_PAGE", 7)
+    for number in range(50):
+        (tmp_path / f"{number}.pdf").write_bytes(b"x" * number)
+    listed = rows_of(files.list_files(spark, str(tmp_path)).selectExpr("*", "spark_partition_id()"))
+    assert sorted(row[:2] for row in listed) == sorted((f"{n}.pdf", n) for n in range(50))
+    assert len({row[-1] for row in listed}) > 1
+
+
+def test_undeclared_subfields_are_kept_typed_and_counted(spark, shards, tmp_path):
+    author = {"family": "Ng", "suffix": "Jr", "affiliation": [{"id": [{"id-type": "ROR"}]}, {}]}
+    further = {"reference": [{"key": "r", "it's `odd`": 1.5}, {"key": "r", "void": None}], "x": 1}
+    odd = record("c", author=[author, author], created={"Date.Time": "2", "mixed": 1}, **further)
+    write_shard(shards / "odd.json.gz", [odd, record("d", created={"mixed": [True], "none": {}})])
+    arguments = spark, str(shards), str(tmp_path / "works"), ["reference", "absent"]
+
+    works = ingest.ingest_all_subfields(*arguments)
+    assert unreadable(spark, arguments[2]) == BROKEN
+    assert works.where("doi = 'c'").first().reference == [(1.5, "r"), (None, "r")]
+    census = {field: counts for field, *counts in rows_of(field_census(works))}
+    assert census["doi"] == [5, 5, 4] and census["created_mixed"] == [2, 2, 2]
+    for field in ("author_suffix", "author_affiliation_id_id_type", "reference_key"):
+        assert census[field] == [1, 2, 1]
+    assert census.keys().isdisjoint({"x", "absent", "created_none", "reference_void"})
+
+    write_shard(shards / "later.json.gz", [record("e", absent={"now": True})])
+    later = ingest.ingest_all_subfields(*arguments)
+    assert Counter(rows_of(later, "absent_now")) == {(None,): 5, (True,): 1}
+
+
+def test_later_merges_write_only_what_changed(spark, store, given, tmp_path):
+    works = ingest.write_works(store, table(spark, given, "works"))
+    stored = rows_of(works, "doi", "abstract")
+    uses = Counter(doi.lower() for doi, _ in stored)
+    bare, replaced, *_ = (doi for doi, text in stored if text is None and uses[doi.lower()] == 1)
+    write_shard(tmp_path / "dump/0.json.gz", [record(replaced), record("10.5555/new")])
+    ingest.upsert_works(store, str(tmp_path / "dump"))
+    entries = frame(spark, "doi string, abstract string", (bare, "Found."))
+    filled = ingest.fill_missing_abstracts(store, entries)
+
+    assert [store.versions("works").read([n]).count() for n in (1, 2)] == [2, 1]
+    assert scan_works(spark, store.folder("works")).count() == works.count() + 1
+    n_abstracts = works.where("abstract IS NOT NULL").count() + 2
+    sources = Counter(source for (source,) in rows_of(filled, "abstract_source") if source)
+    assert sources == {"registry": n_abstracts, "bibliography": 1}
+
+
 def test_stopped_ingest_keeps_its_loads(spark, tmp_path, monkeypatch):
     for number in range(12):
         write_shard(tmp_path / f"dump/{number}.json.gz", [record(f"10.5555/{number}")])
@@ -103,11 +165,11 @@ def test_wide_files_have_bounded_sizes_and_whole_lists(spark, tmp_path):
     write_shard(tmp_path / "dump/0.json.gz", [*items, record("unsigned", author=None)])
     ingest.ingest_works(spark, str(tmp_path / "dump"), str(tmp_path / "works"), 10, 4, True)
 
-    files = [pq.ParquetFile(path) for path in tmp_path.glob("works/load=*/*.parquet")]
-    groups = [file.metadata.row_group(n) for file in files for n in range(file.num_row_groups)]
-    assert max(file.metadata.num_rows for file in files) == 10
+    written = [pq.ParquetFile(path) for path in tmp_path.glob("works/load=*/*.parquet")]
+    groups = [file.metadata.row_group(n) for file in written for n in range(file.num_row_groups)]
+    assert max(file.metadata.num_rows for file in written) == 10
     assert max(group.num_rows for group in groups) == 4
-    rows = [row for file in files for row in file.read().to_pylist()]
+    rows = [row for file in written for row in file.read().to_pylist()]
     assert len(rows) == 25
     assert [author["orcid"] for author in rows[0]["author"]] == ["o"] * 4
     assert rows[0]["link"][0]["content_type"] == "application/pdf"
@@ -126,10 +188,10 @@ def test_mistyped_field_costs_only_that_field(spark, tmp_path):
 
 
 def test_upsert_merges_whole_records_and_can_be_repeated(spark, store, odd):
-    works, files = tables(spark, odd, "works", "dump_shards")
-    ingest.upsert_works(store, files, initial=works)
+    works, sent = tables(spark, odd, "works", "dump_shards")
+    ingest.upsert_works(store, sent, initial=works)
     first = rows_of(store.read("works"))
-    actions = {action for (action,) in rows_of(ingest.upsert_works(store, files), "action")}
+    actions = {action for (action,) in rows_of(ingest.upsert_works(store, sent), "action")}
     assert actions == {"updated", "kept"}
     assert store.read("works").dtypes == works.dtypes
     assert_same_rows(rows_of(store.read("works")), first)

@@ -40,6 +40,12 @@ def test_folder_of_drifted_files_reads_as_one_table(spark, tmp_path):
     ]
 
 
+def test_stray_files_are_passed_over(spark, tmp_path):
+    pq.write_table(pa.table({"doi": ["a"]}), tmp_path / "0.parquet")
+    (tmp_path / "notes.txt").write_text("not Parquet")
+    assert rows_of(scan_works(spark, str(tmp_path), columns=["doi"])) == [("a",)]
+
+
 def test_partition_columns_are_read(spark, tmp_path):
     rows = frame(spark, "doi string, type string, year int", ("a", "book", 2020))
     rows.write.partitionBy("type", "year").parquet(str(tmp_path / "works"))

@@ -14,6 +14,24 @@ def test_table_is_replaced_even_by_rows_made_from_it(spark, store):
     assert sorted(rows_of(spark.sql("SELECT n FROM numbers"))) == [(10,), (11,)]
 
 
+def test_patches_replace_rows_by_key_and_are_folded_in_time(spark, store, monkeypatch):
+    monkeypatch.setattr("litsieve.sources.store.MAX_PATCHES", 2)
+    expected, written = dict.fromkeys(range(40), -1), []
+    store.replace("numbers", frame(spark, "key int, step int", *expected.items()))
+    for step, keys in enumerate([[1, 2], [2, 50], [3], range(20), [4]]):
+        changes = dict.fromkeys(keys, step)
+        patched = store.patch("numbers", frame(spark, "key int, step int", *changes.items()), "key")
+        expected |= changes
+        assert sorted(rows_of(patched)) == sorted(expected.items())
+        newest = store.versions("numbers").read([step + 1])
+        written.append((newest.count(), len(store.superseded("numbers"))))
+    assert written == [(2, 0), (2, 0), (4, 2), (20, 2), (41, 5)]
+
+    store.patch("numbers", frame(spark, "key int, step int", (99, 0)), "key")
+    store.publish("numbers", "default.patched_numbers")
+    assert spark.table("patched_numbers").count() == 42
+
+
 def test_published_view_follows_the_table(spark, store):
     for size in (1, 2):
         store.replace("numbers", spark.range(size))

@@ -1,5 +1,7 @@
 """Streams fed batch by batch, stopped and resumed."""
 
+import time
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,8 +10,9 @@ from litsieve.encoders import HashingEncoder
 from litsieve.operators import questions as keyword_questions
 from litsieve.plans import streams_sql
 from litsieve.plans.tables import table, table_path, tables
-from litsieve.sources.store import Series
-from litsieve.streaming import alerts, common, corpus, fulltext, hits, upserts, works
+from litsieve.sources import journal
+from litsieve.sources.series import Series
+from litsieve.streaming import alerts, corpus, fulltext, hits, inbox, works
 from tests.support import assert_matches_sql, frame, record, rows_of, write_shard
 
 DAY = 86_400
@@ -22,9 +25,10 @@ def stop_after_writing(monkeypatch):
     def run(start):
         write = Series.write
 
-        def write_and_stop(*arguments, **options):
-            write(*arguments, **options)
-            raise InterruptedError("stopped")
+        def write_and_stop(series, *arguments, **options):
+            write(series, *arguments, **options)
+            if series.label != "listing":
+                raise InterruptedError("stopped")
 
         with monkeypatch.context() as patch:
             patch.setattr(Series, "write", write_and_stop)
@@ -37,7 +41,7 @@ def stop_after_writing(monkeypatch):
 def test_works_keep_the_latest_record_and_count_each_once(
     store, tmp_path, monkeypatch, stop_after_writing
 ):
-    monkeypatch.setattr(upserts, "BATCHES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(journal, "BATCHES_PER_SNAPSHOT", 2)
     dump = tmp_path / "new dump"
 
     def start():
@@ -61,7 +65,21 @@ def test_works_keep_the_latest_record_and_count_each_once(
         ("b", "1.json.gz", "1", 1),
         ("c", "z-late.json.gz", "old", 1),
     ]
-    assert rows_of(common.unreadable_shards(store, "live_works").read(), "path") == [("3.json.gz",)]
+    assert rows_of(inbox.unreadable_shards(store, "live_works").read(), "path") == [("3.json.gz",)]
+
+
+def test_no_shard_is_overlooked_and_times_are_exact(store, tmp_path):
+    dump = tmp_path / "dump"
+    for name in ("_3.json.gz", "_late/4.json.gz", ".5.json.gz"):
+        write_shard(dump / name, [record(name)])
+    write_shard(dump / "newer.json.gz", [record("a")], DAY + 0.0009)
+    write_shard(dump / "older.json.gz", [record("a")], DAY + 0.0001)
+    (dump / "nothing.json.gz").touch()
+    works.stream_works(store, str(dump)).awaitTermination()
+    paths = sorted(path for (path,) in rows_of(works.current_works(store), "path"))
+    assert paths == [".5.json.gz", "_3.json.gz", "_late/4.json.gz", "newer.json.gz"]
+    report = inbox.unreadable_shards(store, "live_works").read()
+    assert rows_of(report, "path") == [("nothing.json.gz",)]
 
 
 def test_papers_enter_change_and_leave_with_their_vectors(request, store, tmp_path):
@@ -75,11 +93,15 @@ def test_papers_enter_change_and_leave_with_their_vectors(request, store, tmp_pa
         store, str(tmp_path / "dump"), "heat", HashingEncoder(1), interval="100 milliseconds"
     )
     request.addfinalizer(query.stop)
+    ledger = Series(store.spark, f"{store.folder('live_papers')}/arrivals", "listing")
     for day, abstracts, word_counts in arrivals:
         items = [record(doi, abstract=abstract) for doi, abstract in abstracts.items()]
         write_shard(tmp_path / "next.tmp", items, day * DAY)
         (tmp_path / "next.tmp").rename(tmp_path / f"dump/{day}.json.gz")
-        # The first wait may end with a look at the folder that began before the shard came.
+        deadline = time.monotonic() + 60
+        while ledger.read().where(f"path = '{day}.json.gz'").isEmpty():
+            assert time.monotonic() < deadline
+        # The first wait may end with a look at the ledger that began before the shard was entered.
         query.processAllAvailable()
         query.processAllAvailable()
         dois = dict(rows_of(corpus.current_corpus(store), "uuid", "doi"))
@@ -94,6 +116,7 @@ def test_each_alert_is_sent_once(spark, store, tmp_path, monkeypatch, stop_after
     questions = frame(
         spark, "question_id long, keywords array<string>", (1, ["heat"]), (2, ["cold"])
     )
+    monkeypatch.setattr(journal, "BATCHES_PER_SNAPSHOT", 1)
     known = frame(spark, "doi string", ("known",), ("known",))
 
     def start():
@@ -126,22 +149,22 @@ def arrive_in_halves(source, folder, start, stop_after_writing):
 def test_top_hits_do_not_depend_on_batches_or_stops(
     spark, store, odd, tmp_path, stop_after_writing
 ):
-    inbox, standing = tmp_path / "inbox", tables(spark, odd, "papers", "questions")
+    arrivals, standing = tmp_path / "inbox", tables(spark, odd, "papers", "questions")
 
     def start():
-        return hits.stream_top_hits(store, str(inbox), *standing)
+        return hits.stream_top_hits(store, str(arrivals), *standing)
 
-    arrive_in_halves(table_path(odd, "paper_vectors"), inbox, start, stop_after_writing)
+    arrive_in_halves(table_path(odd, "paper_vectors"), arrivals, start, stop_after_writing)
     assert_matches_sql(store.read("top_hits"), odd, streams_sql.STREAM_TOP_HITS)
 
 
 def test_daily_counts_do_not_depend_on_batches_or_stops(
     spark, store, odd, tmp_path, stop_after_writing
 ):
-    inbox, papers = tmp_path / "inbox", table(spark, odd, "papers")
+    arrivals, papers = tmp_path / "inbox", table(spark, odd, "papers")
 
     def start():
-        return fulltext.stream_fulltext_progress(store, str(inbox), papers)
+        return fulltext.stream_fulltext_progress(store, str(arrivals), papers)
 
-    arrive_in_halves(table_path(odd, "pdf_files"), inbox, start, stop_after_writing)
+    arrive_in_halves(table_path(odd, "pdf_files"), arrivals, start, stop_after_writing)
     assert_matches_sql(store.read("fulltext_progress"), odd, streams_sql.STREAM_FULLTEXT_PROGRESS)
