@@ -41,7 +41,11 @@ class Grouping(NamedTuple):
 def regroup(
     rows: DataFrame, produce: Callable[[Batches], Batches], groupings: list[Grouping], schema: str
 ) -> DataFrame:
-    """Take the records that `produce` makes of `rows` through the groupings, in turn."""
+    """Take the records that `produce` makes of `rows` through the groupings, in turn.
+
+    What `combine` does to a record may depend on its neighbours. The rows of each partition must
+    therefore be in a fixed order, so that a task that is run again sends the same parcels.
+    """
     least_shards = 2 * rows.sparkSession.sparkContext.defaultParallelism
     apply = partial(_apply_to_batches, rows, produce)
     for grouping in groupings:
@@ -50,7 +54,7 @@ def regroup(
         for hop in range(1, n_hops + 1):
             n_ranges = round(n_shards ** (hop / n_hops))
             parcels = apply(partial(_pack, grouping=grouping, n_ranges=n_ranges), _PARCEL)
-            by_range = parcels.hint("rebalance", "shard").sortWithinPartitions("shard")
+            by_range = parcels.hint("rebalance", "shard").sortWithinPartitions("shard", "parcel")
             apply = partial(_apply_to_batches, by_range, _unpack)
         apply = partial(_apply_to_shards, parcels, grouping)
     return apply(iter, schema)

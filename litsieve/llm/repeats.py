@@ -99,7 +99,7 @@ def _marks(texts: DataFrame, length: int) -> DataFrame:
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_shards = math.ceil(2 * n_bytes / (length - _anchor_length(length) + 2) / ANCHORS_PER_SHARD)
     census = regroup(
-        texts,
+        texts.sortWithinPartitions("doc_id", "text"),
         partial(_list_anchors, length=length),
         [
             Grouping(n_shards, _by_anchor, _shared_anchors, _count_anchors),
@@ -111,8 +111,9 @@ def _marks(texts: DataFrame, length: int) -> DataFrame:
     heaviest = census.select(F.inline("crowded")).orderBy(F.desc("weight"))
     crowded = heaviest.limit(MAX_CROWDED_ANCHORS).toArrow()["anchor"].to_numpy()
     n_shards = math.ceil((census.agg(F.sum(F.size("starts"))).first()[0] or 0) / PIECES_PER_SHARD)
+    suspects = texts.join(census.drop("crowded").hint("shuffle_hash"), "doc_id")
     return regroup(
-        texts.join(census.drop("crowded").hint("shuffle_hash"), "doc_id"),
+        suspects.sortWithinPartitions("doc_id", "text"),
         partial(_list_pieces, length=length, crowded=crowded.view(np.uint64)),
         [
             Grouping(n_shards, _by_anchor, partial(_mark_repeats, length=length), _settle_copies),
