@@ -6,9 +6,9 @@ the other. Windows whose gain reaches a calibrated threshold are flagged, and a
 curve turns the number and density of flags into a score.
 
 Abuse is a few words in otherwise ordinary prose. So a window is one word, which keeps the noise of
-its neighbours out of the comparison, and the toxic dictionary is trained on the windows that set
-toxic texts apart. A window ends in a digest of itself: zstandard pays about three bytes for a
-match, and could otherwise not tell a short word from its look-alikes.
+its neighbours out of the comparison, and the toxic dictionary is trained on the words and stems
+that set toxic texts apart. zstandard pays about three bytes for a match and could not tell a short
+word from its look-alikes, so a window also holds digests of its stem and of its word.
 """
 
 import math
@@ -31,19 +31,20 @@ from litsieve.session import settled
 # Dictionaries are calibrated on texts that they were not trained on, one fold at a time.
 FOLDS = 3
 # The gains, in bytes, among which calibration chooses the threshold.
-THRESHOLDS = (2, 4, 6, 8, 10, 12, 14, 16, 18)
+THRESHOLDS = (4, 6, 8, 10, 13, 16, 20, 24)
 # The number of consecutive windows over which the density of flags is taken.
 SPAN = 128
 
-# A window sets toxic texts apart if it is this many times as common in them, with this
+# A word or stem sets toxic texts apart if it is this many times as common in them, with this
 # log-likelihood ratio, and is among the most telling few of some toxic text. The last condition
 # keeps a family of near copies from filling the dictionary with its harmless words.
 MIN_LIFT = 4
 MIN_EVIDENCE = 6
-TELLING_PER_TEXT = 8
+TELLING_PER_TEXT = 12
 
 _LEVEL = 5
 _N_FEATURES = 5
+_STEM_BYTES, _STEM_MARK = 6, b"-"
 # ASCII other than letters and digits separates words.
 _SEPARATORS_AS_SPACES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
@@ -211,17 +212,17 @@ def _count_windows(sample: DataFrame) -> DataFrame:
 
     def list_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            words = [list(set(_words(text))) for text in batch["text"].to_pylist()]
-            listed = pa.array(words, pa.list_(pa.string()))
+            words = [list(_words_and_stems(text)) for text in batch["text"].to_pylist()]
+            listed = pa.array(words, pa.list_(pa.binary()))
             yield batch.select(["toxic", "fold"]).append_column("words", listed)
 
     def texts_with_it(in_class: Column) -> Column:
         return F.array([F.count_if(in_class & (F.col("fold") != f)) for f in range(FOLDS + 1)])
 
     return (
-        sample.mapInArrow(list_words, "toxic boolean, fold long, words array<string>")
+        sample.mapInArrow(list_words, "toxic boolean, fold long, words array<binary>")
         .select("toxic", "fold", F.explode("words").alias("word"))
-        .groupBy(F.col("word").cast("binary").alias("word"))
+        .groupBy("word")
         .agg(texts_with_it(F.col("toxic")), texts_with_it(~F.col("toxic")))
         .toDF("word", "toxic", "ordinary")
         .where(F.array_max("toxic") + F.array_max("ordinary") > 1)
@@ -246,7 +247,7 @@ def _telling_words(toxic: DataFrame, evidence_of: dict[bytes, list[float]]) -> l
         chosen = set()
         for batch in text_slices(batches):
             for text, fold in zip(batch["text"].to_pylist(), batch["fold"].to_pylist()):
-                present = evidence_of.keys() & _words(text)
+                present = evidence_of.keys() & _words_and_stems(text)
                 for left_out in set(range(FOLDS + 1)) - {fold}:
                     rated = ((evidence_of[word][left_out], word) for word in present)
                     best = nlargest(TELLING_PER_TEXT, rated)
@@ -283,8 +284,17 @@ def _words(text: str) -> list[bytes]:
     return text.lower().encode().translate(_SEPARATORS_AS_SPACES).split()
 
 
+def _words_and_stems(text: str) -> set[bytes]:
+    words = set(_words(text))
+    return words | {word[:_STEM_BYTES] + _STEM_MARK for word in words if len(word) > _STEM_BYTES}
+
+
 def _window(word: bytes) -> bytes:
-    return b" %b %b" % (word, xxhash.xxh3_128_digest(word))
+    """A word between a digest of its stem and a longer one of itself, which a stem lacks."""
+    of_stem = xxhash.xxh3_64_digest(word[:_STEM_BYTES])
+    if word.endswith(_STEM_MARK):
+        return of_stem + word
+    return of_stem + word + xxhash.xxh3_128_digest(word) + xxhash.xxh64_digest(word)
 
 
 def _features(text: str, gains: Memo, thresholds: Sequence[int]) -> np.ndarray:
