@@ -62,7 +62,9 @@ def settled(frame: DataFrame) -> DataFrame:
     """
     cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
     with configured(frame.sparkSession, cleanup):
-        return checkpointed(frame.select("*"))
+        # A plan keeps the setting that it was made under.
+        plan = frame.select("*")
+    return checkpointed(plan)
 
 
 @contextmanager
