@@ -7,8 +7,10 @@
 4. Texts are fetched for the survivors alone and compared as full sets. A tile returns a spanning
    forest of its links, never its pairs.
 5. A large bucket is first tiled along its diagonal, which joins up a family of near copies in
-   linear time. Its members that then still lie in different components meet in a second set of
-   tiles, so no link is lost.
+   linear time.
+6. Other components hold too few of most members' shingles for any further link, as when documents
+   merely quote one passage. A count of shingles shows this exactly. The members that remain meet in
+   a second set of tiles, so no link is lost.
 """
 
 from collections import defaultdict
@@ -68,7 +70,9 @@ def near_duplicate_groups(
     crowded = members.where(F.col("size") > TILE_SIDE)
     if not crowded.isEmpty():
         placed = settled(_merged(crowded.withColumn("component", F.col("doc_id")), merges[0]))
-        merges.append(link(_crossing_tiles(placed)))
+        tiles = settled(_crossing_tiles(_still_linkable(placed, texts, similarity)))
+        if not tiles.isEmpty():
+            merges.append(link(tiles))
 
     first_copies = originals.select("digest", F.col("doc_id").alias("component"))
     rows = lookup(signed.drop("signature"), first_copies, "digest").drop("digest")
@@ -142,16 +146,50 @@ def _diagonal_tiles(members: DataFrame) -> DataFrame:
     )
 
 
+def _still_linkable(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members with enough shingles that also occur in members of other components."""
+
+    def list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.text_slices(batches):
+            data, offsets = arrays.flat_bytes(batch["text"])
+            hashes, counts = minhash.shingle_hashes(data, offsets, similarity.shingle_words)
+            listed = arrays.list_column(hashes.view(np.int64), arrays.offsets_of(counts))
+            yield batch.select(["doc_id", "component"]).append_column("shingles", listed)
+
+    docs = settled(members.select("doc_id", "component").distinct())
+    sets = settled(
+        lookup(texts, broadcast_if_small(docs, docs.count()), "doc_id", "inner")
+        .mapInArrow(list_shingles, "doc_id long, component long, shingles array<long>")
+        .withColumn("shingles", F.array_distinct("shingles"))
+    )
+    occurrences = sets.select(
+        "doc_id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")
+    )
+    bridging = settled(
+        occurrences.groupBy("shingle")
+        .agg((F.min("component") < F.max("component")).alias("bridges"))
+        .where("bridges")
+    )
+    linkable = (
+        lookup(occurrences, broadcast_if_small(bridging, bridging.count()), "shingle", "left_semi")
+        .groupBy("doc_id", "n")
+        .count()
+        .where(F.col("count") >= F.floor(F.col("n") * similarity.threshold))
+    )
+    return settled(lookup(members, linkable, "doc_id", "left_semi"))
+
+
 def _crossing_tiles(members: DataFrame) -> DataFrame:
     """Tiles that cover every two members of a bucket unless both are in its largest component."""
     largest = (
         members.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("parts"))
-        .where("parts > 1")
+        .agg(F.max(F.struct("count", "component")), F.sum("count"))
+        .toDF("bucket", "largest", "n_members")
+        .where("largest.count < n_members")
     )
-    n_outer = F.ceil((F.col("size") - F.col("largest.count")) / WIDE_TILE_SIDE)
+    n_outer = F.ceil((F.col("n_members") - F.col("largest.count")) / WIDE_TILE_SIDE)
     n_inner = F.ceil(F.col("largest.count") / WIDE_TILE_SIDE)
     is_inner = F.col("component") == F.col("largest.component")
     own, other = F.col("own"), F.col("other")
@@ -174,8 +212,10 @@ def _link(
     tiles: DataFrame, originals: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """(component, merged): the smallest component that the links within tiles join each to."""
+    tiled = settled(tiles.select("doc_id").distinct())
+    signed = originals.join(broadcast_if_small(tiled, tiled.count()), "doc_id", "left_semi")
     survivors = settled(
-        lookup(tiles, originals.select("doc_id", "signature"), "doc_id", "inner")
+        lookup(tiles, signed.select("doc_id", "signature"), "doc_id", "inner")
         .repartition("tile")
         .sortWithinPartitions("tile", "side", "doc_id")
         .mapInArrow(

@@ -100,3 +100,17 @@ def test_the_sequential_test_separates_near_from_far(n_shared, survivors):
     expected = n_shared / 100
     assert abs(agreement.mean() - expected) < 0.01
     assert agreement.std() < 1.2 * math.sqrt(expected * (1 - expected) / signed.shape[1])
+
+
+def test_documents_that_only_quote_a_passage_are_not_compared_across_tiles(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE_SIDE", 8)
+    crossing_tiles, crossing = near_duplicates._crossing_tiles, []
+
+    def recorded(members):
+        crossing.append(members)
+        return crossing_tiles(members)
+
+    monkeypatch.setattr(near_duplicates, "_crossing_tiles", recorded)
+    docs = [(n, f"{prose(100, 0)} {prose(45, n)}") for n in range(1, 300)]
+    assert_same_rows(rows_of(near_duplicate_groups(corpus(spark, docs))), brute_force(docs))
+    assert [members.count() for members in crossing] == [0]
