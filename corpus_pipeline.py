@@ -6,6 +6,8 @@ empty, an empty table passes through, and each operator's docstring covers repea
 ids.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from litsieve.llm.near_duplicates import drop_near_duplicates
 from litsieve.llm.repeats import without_repeats
 from litsieve.llm.toxicity import drop_toxic
 from litsieve.plans.tables import table
-from litsieve.session import scratch_folder, spread
+from litsieve.session import build_session, scratch_folder, spread
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the tokens")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
