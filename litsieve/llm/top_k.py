@@ -21,6 +21,8 @@ from litsieve.session import checkpointed
 # About the most vectors, and the most numbers, that one tree holds.
 BLOCK_ROWS = 8192
 BLOCK_NUMBERS = 1 << 19
+# The most data trees that one query tree is taken through in turn.
+TREES_PER_LANE = 64
 
 
 def quantised(vector: Column, scale: int) -> Column:
@@ -52,9 +54,11 @@ def top_k_search(
     asked, n_asked = _index(queries, id_col, vector_col, number)
     stored, n_stored = _index(data, id_col, vector_col, number)
 
-    # A tile is one query tree and one lane of data trees. Lanes exist to keep all cores busy.
-    cores = data.sparkSession.sparkContext.defaultParallelism
-    n_lanes = min(n_stored, math.ceil(4 * cores / n_asked))
+    # A tile is one query tree and one lane of data trees. Lanes are shorter if cores would idle.
+    spark = data.sparkSession
+    n_tasks = 4 * spark.sparkContext.defaultParallelism
+    n_lanes = math.ceil(min(n_stored, max(n_stored / TREES_PER_LANE, n_tasks / n_asked)))
+    n_tasks = max(n_tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
     asking = asked.withColumn("lane", _each_below(n_lanes)).withColumn("is_data", F.lit(False))
     answering = (
         stored.withColumn("lane", F.col("block") % n_lanes)
@@ -76,7 +80,7 @@ def top_k_search(
     hits = (
         asking.unionByName(answering)
         .select(F.struct("length", "block", "lane").alias("tile"), "is_data", "tree")
-        .repartition(n_asked * n_lanes, "tile")
+        .repartition(min(n_tasks, n_asked * n_lanes), "tile")
         .sortWithinPartitions("tile", "is_data")
         .mapInArrow(search, f"query_id long, vec_id long, score {number}")
     )
