@@ -31,6 +31,7 @@ _ENDED_BY |= {"td": {"td", "th"}, "th": {"td", "th"}}
 _UNTRACKED = frozenset(
     "area base body col embed head html img input link meta param source track wbr".split()
 )
+_ARTICLE_PARTS = PROSE | {"section", ""}
 _MAX_DEPTH = 256
 _UNIQUE_WEIGHT = 9
 
@@ -232,7 +233,7 @@ def _furniture(nodes: list[Node], own: list[int]) -> list[bool]:
 
 
 def _article_root(nodes: list[Node], own: list[int]) -> int:
-    """The narrowest element with the bulk of the page's own text, its title and its paragraphs."""
+    """The narrowest element with the page's title and much of its own text, or else most of it."""
     titles = _summed(nodes, [int(n.tag == "h1" and size > 0) for n, size in zip(nodes, own)])
     n_texts, root = _summed(nodes, [int(bool(node.text)) for node in nodes]), 0
     for tag in ("main", "article"):
@@ -245,10 +246,13 @@ def _article_root(nodes: list[Node], own: list[int]) -> int:
         while index < nodes[root].end:
             children += [index] * (own[index] > 0)
             index = nodes[index].end
-        best = max(children, key=own.__getitem__, default=root)
-        has_prose = any(nodes[i].tag in PROSE or nodes[i].text for i in children)
-        is_bulk = titles[best] == titles[root] and own[best] >= 0.6 * own[root]
-        if best == root or has_prose or n_texts[best] < 2 or not is_bulk:
+        best = max(children, key=lambda i: (titles[i] > 0, own[i]), default=root)
+        loose = sum(own[i] for i in children if nodes[i].tag in _ARTICLE_PARTS)
+        if titles[root]:
+            holds_article = titles[best] == titles[root] and own[best] >= own[root] / 4 + 4 * loose
+        else:
+            holds_article = not loose and own[best] >= 0.6 * own[root]
+        if best == root or n_texts[best] < 2 or not holds_article:
             break
         root = best
     return root

@@ -64,11 +64,14 @@ def test_copies_of_an_article_are_not_a_template(spark):
         ("<p>Text</p><div id=readerComments><article><p>A far longer reply", ["Text"]),
         ("<div class=has-sidebar><h1>T</h1><p>Text</p><div class=sidebar>s", ["T", "Text"]),
         ("<div><a href=/>Home</a> <a href=a>Us</a></div><p><a href=b>Cited</a>.", ["Cited."]),
+        ("<div><h1>T</h1><p>Text</div><div><div>A reply</div><div>More</div>", ["T", "Text"]),
+        ("<section><h1>T</h1><p>Long text</section><section>End", ["T", "Long text", "End"]),
+        ("<div><h1>T</h1></div><div><p>One<p>Two</div>", ["T", "One", "Two"]),
         ("<p>cut off <a href='x", ["cut off"]),
         ("</div></p>stray<script>never closed", ["stray"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
     ],
-    ids=range(14),
+    ids=range(17),
 )
 def test_markup(page, expected):
     assert article_blocks(parse(page), set(), set()) == expected
