@@ -4,9 +4,12 @@ import hashlib
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from litsieve.operators.layouts import conform
 from litsieve.operators.reshape import union_batches
@@ -16,6 +19,8 @@ from litsieve.sources.store import read_table
 
 # Each different schema becomes one scan in the plan.
 MAX_SCHEMAS = 1000
+# The most names that are handed to Spark's reader. More files are opened by the tasks themselves.
+MAX_NAMED_FILES = 200_000
 
 
 def scan_works(spark: SparkSession, *paths: str, columns: Sequence[str] = ()) -> DataFrame:
@@ -51,14 +56,29 @@ def _uniform_scans(spark: SparkSession, path: str) -> list[DataFrame]:
             return reader.option("basePath", path).parquet(*locations)
         return reader.option("recursiveFileLookup", True).parquet(*locations)
 
-    def files_with(schema: str) -> list[str]:
+    def read_group(schema: str) -> DataFrame:
         # Spark's reader takes a subset of a folder only as a list of names.
-        names = footers.where(F.col("schema") == schema).select("path").toArrow()["path"]
-        return [f"{path}/{name}" for name in names.to_pylist()]
+        files = footers.where(F.col("schema") == schema).select("path")
+        names = [f"{path}/{row.path}" for row in files.take(MAX_NAMED_FILES // len(groups) + 1)]
+        if len(names) <= MAX_NAMED_FILES // len(groups):
+            return read(*names)
+        return _read_in_tasks(files, path, read(names[0]).schema)
 
-    if len(groups) == 1:
-        return [read(path)]
-    return [read(*files_with(group["schema"])) for group in groups]
+    return [read(path)] if len(groups) == 1 else [read_group(group["schema"]) for group in groups]
+
+
+def _read_in_tasks(files: DataFrame, folder: str, schema: StructType) -> DataFrame:
+    """The rows of listed files that share a schema, without their names leaving the tasks."""
+    source, layout = Folder.at(files.sparkSession, folder), to_arrow_schema(schema)
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, prefix = source.open()
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            file = ds.dataset([prefix + path], layout, "parquet", filesystem, "hive", prefix)
+            yield from file.to_batches(batch_size=10_000, use_threads=False)
+
+    n_tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.repartition(n_tasks, "path").mapInArrow(read, schema)
 
 
 def _footers(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,9 @@ from litsieve.sources.works import scan_works
 from tests.support import assert_same_rows, frame, rows_of
 
 
-def test_folder_of_drifted_files_reads_as_one_table(spark, tmp_path):
+@pytest.mark.parametrize("named_files", [0, 100])
+def test_folder_of_drifted_files_reads_as_one_table(spark, tmp_path, monkeypatch, named_files):
+    monkeypatch.setattr("litsieve.sources.works.MAX_NAMED_FILES", named_files)
     files = {
         "0": {"doi": ["a"], "year": [2020], "title": [None], "author": [None]},
         "1": {"year": [2021.0, math.nan, 2.5], "doi": ["b", "c", "d"], "volume": [7, 8, 9]},
