@@ -12,6 +12,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
 from litsieve.llm.batches import binary_column, odd_constants, offsets_of, ranges, scrambled
@@ -86,16 +87,11 @@ def shingle_hashes(
     data: np.ndarray, offsets: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all shingles of some texts, repeats included, and each text's number."""
-    words, n_words = _word_hashes(data, offsets)
-    n_shingles = np.where(n_words > 0, np.maximum(1, n_words - width + 1), 0)
-    # Each text is followed by blanks, which complete the one shingle of a short text.
-    firsts = offsets_of(n_words + width)
-    padded = np.zeros(firsts[-1] + width, np.uint64)
-    padded[ranges(firsts[:-1], n_words)] = words
-    hashes = np.zeros(firsts[-1], np.uint64)
+    padded, starts, counts = _laid_out(*_word_hashes(data, offsets), width)
+    hashes = np.zeros(len(padded) - width, np.uint64)
     for place, factor in enumerate(odd_constants(width, seed=3)):
         hashes += padded[place : place + len(hashes)] * factor
-    return scrambled(hashes[ranges(firsts[:-1], n_shingles)]), n_shingles
+    return scrambled(hashes[starts]), counts
 
 
 def count_distinct(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -135,19 +131,31 @@ def surviving_pairs(
     return a, b
 
 
-def shingle_sets(texts: list[str], width: int) -> tuple[list[np.ndarray], int]:
+def shingle_sets(texts: pa.Array, width: int) -> tuple[list[np.ndarray], int]:
     """The full set of each text, with equal shingles numbered alike, and the count of numbers."""
-    split = [text.encode().lower().split() for text in texts]
-    padded = [words + [b""] * (width - len(words)) for words in split]
-    counts = np.array([len(full) - width + 1 if own else 0 for own, full in zip(split, padded)])
-    words = pa.array(padded, pa.list_(pa.binary()))
-    numbers = words.values.dictionary_encode().indices.to_numpy()
-    rows = sliding_window_view(numbers, width)[ranges(words.offsets.to_numpy()[:-1], counts)]
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+    words = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+    numbers = words.flatten().dictionary_encode().indices.to_numpy() + 1
+    n_words = words.value_lengths().fill_null(0).to_numpy()
+    padded, starts, counts = _laid_out(numbers, n_words, width)
+    rows = sliding_window_view(padded, width)[starts]
     shingles = binary_column(rows, np.arange(len(rows) + 1) * 4 * width).dictionary_encode()
     per_text = np.split(shingles.indices.to_numpy(), np.cumsum(counts)[:-1])
     return [np.unique(own) for own in per_text], len(shingles.dictionary)
 
 
+def _laid_out(words: np.ndarray, n_words: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """The words with zeros after each text, where shingles start in that, and each text's number.
+
+    The zeros complete the one shingle of a short text.
+    """
+    counts = np.where(n_words > 0, np.maximum(1, n_words - width + 1), 0)
+    firsts = offsets_of(n_words + width)
+    padded = np.zeros(firsts[-1] + width, words.dtype)
+    padded[ranges(firsts[:-1], n_words)] = words
+    return padded, ranges(firsts[:-1], counts), counts
+
+
 def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A polynomial hash of each word, taken from prefix sums, and each text's number of words."""
     spaced = np.insert(data, offsets, ord(" "))

@@ -30,9 +30,11 @@ from litsieve.primitives.components import connected_components
 from litsieve.primitives.joins import broadcast_if_small, lookup
 from litsieve.session import settled
 
-# Documents per side of a tile. Tiles of the second pass are wider, since they are replicated.
+# Documents per side of a tile. Tiles of the second pass are wider, since they are replicated. A
+# document counts once more for every so many shingles, which bounds the text in a tile as well.
 TILE_SIDE = 128
 WIDE_TILE_SIDE = 512
+SHINGLES_PER_PLACE = 2000
 
 _PAIRS_AT_ONCE = 1 << 14
 _SIGNING_BYTES = 1 << 19
@@ -58,10 +60,12 @@ def near_duplicate_groups(
     texts = arrays.id_and_text(docs, id_col, text_col)
     schema = "doc_id long, n_shingles long, digest binary, signature binary"
     signed = settled(texts.mapInArrow(partial(_sign, similarity=similarity), schema))
+    places = F.ceil(F.col("n_shingles") / SHINGLES_PER_PLACE)
     originals = settled(
         signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
+        .agg(F.min("doc_id"), F.first("signature"), F.min(places))
+        .toDF("digest", "doc_id", "signature", "places")
     )
     members = settled(_bucket_members(originals, similarity))
     link = partial(_link, originals=originals, texts=texts, similarity=similarity)
@@ -110,19 +114,17 @@ def drop_near_duplicates(
 
 
 def _bucket_members(originals: DataFrame, similarity: Similarity) -> DataFrame:
-    """(bucket, band, doc_id, size, leader) for the buckets that hold more than one document."""
+    """(bucket, band, doc_id, places, size, leader) for the buckets with more than one document."""
     band, width = F.col("band"), minhash.BAND_BYTES
-    banded = originals.select(
-        "doc_id", "signature", F.explode(F.lit(list(range(similarity.n_bands)))).alias("band")
-    ).select(
-        F.xxhash64(band, F.substring("signature", band * width + 1, width)).alias("bucket"),
-        "band",
-        "doc_id",
-    )
+    bands = F.explode(F.lit(list(range(similarity.n_bands))))
+    bucket = F.xxhash64(band, F.substring("signature", band * width + 1, width)).alias("bucket")
+    banded = originals.withColumn("band", bands).select(bucket, "band", "doc_id", "places")
     shared = (
         banded.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.min("doc_id").alias("leader"))
-        .where("size > 1")
+        .agg(F.sum("places"), F.min("doc_id"), F.count("*") > 1)
+        .toDF("bucket", "size", "leader", "is_shared")
+        .where("is_shared")
+        .drop("is_shared")
         .transform(settled)
     )
     return lookup(banded, broadcast_if_small(shared, shared.count()), "bucket", "inner")
@@ -183,13 +185,13 @@ def _crossing_tiles(members: DataFrame) -> DataFrame:
     """Tiles that cover every two members of a bucket unless both are in its largest component."""
     largest = (
         members.groupBy("bucket", "component")
-        .count()
+        .agg(F.sum("places").alias("count"))
         .groupBy("bucket")
         .agg(F.max(F.struct("count", "component")), F.sum("count"))
-        .toDF("bucket", "largest", "n_members")
-        .where("largest.count < n_members")
+        .toDF("bucket", "largest", "n_places")
+        .where("largest.count < n_places")
     )
-    n_outer = F.ceil((F.col("n_members") - F.col("largest.count")) / WIDE_TILE_SIDE)
+    n_outer = F.ceil((F.col("n_places") - F.col("largest.count")) / WIDE_TILE_SIDE)
     n_inner = F.ceil(F.col("largest.count") / WIDE_TILE_SIDE)
     is_inner = F.col("component") == F.col("largest.component")
     own, other = F.col("own"), F.col("other")
@@ -299,7 +301,7 @@ def _verify(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterat
 
 def _spanning_links(tile: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[int, int]]:
     """Compare a tile's surviving pairs exactly, skipping those that it has already connected."""
-    sets, n_shingles = minhash.shingle_sets(tile["text"].to_pylist(), similarity.shingle_words)
+    sets, n_shingles = minhash.shingle_sets(tile["text"], similarity.shingle_words)
     ids = tile["doc_id"].to_pylist()
     component_of = dict(zip(ids, tile["component"].to_pylist()))
     parent = {component: component for component in component_of.values()}

@@ -189,9 +189,18 @@ def _by_anchor(records: pa.RecordBatch) -> np.ndarray:
     return np.where(key == 0, _by_document(records), key)
 
 
+def _distinct_slices(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Small slices of sorted rows, without those that repeat the row before them."""
+    for batch in filter(len, batches):
+        same = [pc.equal(batch[name][1:], batch[name][:-1]) for name in ("doc_id", "text")]
+        if (is_repeat := np.append(False, pc.and_(*same))).any():
+            batch = batch.filter(~is_repeat)
+        yield from arrays.text_slices([batch], budget=arrays.SLICE_BYTES // 4)
+
+
 def _list_anchors(batches: Batches, length: int) -> Iterator[pa.RecordBatch]:
     """One record per piece. The greatest `variety` of an anchor is about log2 of its pieces."""
-    for batch in arrays.text_slices(batches, budget=arrays.SLICE_BYTES // 4):
+    for batch in _distinct_slices(batches):
         pieces = _split(*arrays.flat_bytes(batch["text"]), length)
         yield pa.record_batch(
             {
@@ -230,7 +239,9 @@ def _shared_anchors(records: pa.RecordBatch) -> pa.Table:
 
 def _list_suspects(records: pa.RecordBatch) -> pa.Table:
     """One row per document, with the starts of its suspect pieces."""
-    records = records.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    order = [("doc_id", "ascending"), ("start", "ascending"), ("weight", "descending")]
+    records = records.sort_by(order)
+    records = records.take(arrays.run_starts(*(records[name].to_numpy() for name, _ in order[:2])))
     firsts, counts = arrays.runs(records["doc_id"].to_numpy())
     offsets, crowded = arrays.offsets_of(counts), records["weight"].to_numpy().nonzero()[0]
     heavy = records.select(["anchor", "weight"]).take(crowded).to_struct_array()
@@ -246,7 +257,7 @@ def _list_suspects(records: pa.RecordBatch) -> pa.Table:
 def _list_pieces(batches: Batches, length: int, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The suspect pieces with their bytes. Under a crowded anchor, each window is a piece."""
     crowded = np.sort(crowded)
-    for batch in arrays.text_slices(batches, budget=arrays.SLICE_BYTES // 4):
+    for batch in _distinct_slices(batches):
         data, offsets = arrays.flat_bytes(batch["text"])
         pieces = _split(data, offsets, length)
         is_suspect = np.zeros(len(data) + 1, bool)

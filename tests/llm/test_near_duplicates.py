@@ -46,6 +46,7 @@ def test_the_query_matches_brute_force(spark, given):
 def test_odd_texts_and_the_exact_threshold(spark):
     long = prose(150_000, 1)
     texts = [None, "", " \t\n", "", "one", "ONE", "Éa", "éa", "a b", "a b", "a\x0b\x0cb "]
+    texts += ["a\x1cb", "a\x85b", "\r a\tB\n"]
     texts += ["a b c d", "a b c d e", "x " * 50, "x " * 5, long, edited(long, 900, 2)]
     # 75 of 100 shingles, then 74 of 100, then a chain whose ends are far apart.
     texts += [numbered_words(0, 104), numbered_words(0, 79)]
