@@ -22,7 +22,8 @@ def stage_by_stage(spark, docs, folder, scratch):
 def test_each_stage_acts_on_planted_cases(spark, given, tmp_path, tokenizer):
     labels = dict(stored(given, "labels", "doc_id", "toxic"))
     known = stored(given, "documents", "doc_id", "text", "lang")
-    toxic = max((text for d, text, lang in known if labels.get(d) and lang == "en"), key=len)
+    abusive = (text for d, text, lang in known if labels.get(d) and lang == "en")
+    toxic = max(abusive, key=lambda text: len(set(text.split())))
     original, passage = prose(300, 1), prose(60, 2)
     texts = [toxic, original, original, edited(original, 2, 3), None, ""]
     texts += [f"{prose(200, n)}\n{passage}" for n in (4, 5)] + [prose(99, n) for n in range(6, 90)]
