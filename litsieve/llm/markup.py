@@ -173,16 +173,22 @@ class _Builder:
 def article_blocks(nodes: list[Node], recurring: set[int], site_wide: set[int]) -> list[str]:
     """The texts of a page's article, given the digests of its host's template subtrees.
 
-    Site-wide subtrees are deleted wherever they are, and the other recurring ones outside the
-    article, since articles do quote the same lines. They count for little in finding the article,
-    which is then still found if all of it is repeated on other pages.
+    Site-wide subtrees are deleted wherever they are. The other recurring ones are deleted unless
+    they are part of the article's running text, since articles do quote the same lines. They count
+    for little in finding the article, which is still found if all of it recurs on other pages.
     """
     unique = _own_chars(nodes, _under(nodes, recurring))
     deleted = _under(nodes, site_wide, _furniture(nodes, unique))
     unique = _own_chars(nodes, _under(nodes, recurring, deleted))
     own = [_UNIQUE_WEIGHT * a + b for a, b in zip(unique, _own_chars(nodes, deleted))]
     root = _article_root(nodes, own)
-    inside = range(root, nodes[root].end)
+    inside = range(root + 1, nodes[root].end)
+    running = {(nodes[i].parent, nodes[i].tag) for i in inside if unique[i]}
+    for i in inside:
+        node = nodes[i]
+        is_inset = node.tag not in PROSE and (node.parent, node.tag) not in running
+        is_box = is_inset and node.digest in recurring and own[i] < 2 * unique[node.parent]
+        deleted[i] = deleted[i] or deleted[node.parent] or is_box
     return [nodes[i].text for i in inside if nodes[i].text and not deleted[i]]
 
 

@@ -44,6 +44,13 @@ def test_a_template_without_hints_is_found_by_its_recurrence(spark):
     assert found == {n: "\n".join(blocks) for n, blocks in articles.items()}
 
 
+def test_rotating_boxes_inside_an_article_go_but_quoted_paragraphs_stay(spark):
+    page = "<article><p>{}</p><div><p>Offer {}</p></div><p>Quoted {}</p></article>"
+    rows = [(n, f"//a.example/{n}", page.format(prose(20, n), n % 3, n % 2)) for n in range(12)]
+    expected = [(n, f"{prose(20, n)}\nQuoted {n % 2}") for n in range(12)]
+    assert_same_rows(extracted(spark, rows), expected)
+
+
 def test_copies_of_an_article_are_not_a_template(spark):
     page = "<div class=ad>Offer {}</div><article><h1>Title</h1><p>Same text.</p></article>"
     rows = [(n, f"http://a.example/{n}", page.format(n % 5)) for n in range(20)]
