@@ -70,6 +70,7 @@ def _apply_to_shards(
     def finish_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         result = grouping.finish(grouping.combine(pa.concat_batches(_unpack(batches))))
         yield from then(result.to_batches())
+        pa.default_memory_pool().release_unused()
 
     return parcels.groupBy("shard").applyInArrow(finish_shard, schema)
 
@@ -81,6 +82,8 @@ def _pack(batches: Batches, grouping: Grouping, n_ranges: int) -> Iterator[pa.Re
         starts, lengths = runs(shard[order])
         parcels = map(_compressed, map(records.take(order).slice, starts, lengths))
         yield pa.record_batch({"shard": shard[order[starts]], "parcel": list(parcels)})
+        # Workers are reused, and would hold on to this memory through all later jobs.
+        pa.default_memory_pool().release_unused()
 
 
 def _compressed(records: pa.RecordBatch) -> bytes:

@@ -20,6 +20,8 @@ TOPIC_CUES = {
     "tabular": [" | "],
 }
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one to keep."""
@@ -69,12 +71,23 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page."""
-    return extract_main_text(spread(table(spark, data_dir, "pages")))
+    return extract_main_text(for_tasks(table(spark, data_dir, "pages")))
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents, shared out among all cores."""
-    return spread(table(spark, data_dir, "documents"))
+    """The documents, ready `for_tasks`."""
+    return for_tasks(table(spark, data_dir, "documents"))
+
+
+def for_tasks(scan: DataFrame) -> DataFrame:
+    """Share a scan of texts out among all cores, to reach Python in small batches.
+
+    Spark's default batch of 64 MB is held several times over, on both sides of every task. Unless
+    the session has chosen a size, this sets a smaller one for it.
+    """
+    settings = scan.sparkSession.conf
+    settings.set(_BATCH_BYTES, settings.get(_BATCH_BYTES, None) or "2m")
+    return spread(scan)
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
