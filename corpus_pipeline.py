@@ -17,22 +17,22 @@ from litsieve.llm.near_duplicates import drop_near_duplicates
 from litsieve.llm.repeats import without_repeats
 from litsieve.llm.toxicity import drop_toxic
 from litsieve.plans.tables import table
-from litsieve.session import build_session, scratch_folder, spread
+from litsieve.session import build_session, scratch_folder
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model trained on the folder's labelled documents rejects."""
-    return drop_toxic(spread(docs), queries.toxicity_model(spark, sf_dir))
+    return drop_toxic(queries.for_tasks(docs), queries.toxicity_model(spark, sf_dir))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of exact and near copies."""
-    return drop_near_duplicates(spread(docs))
+    return drop_near_duplicates(queries.for_tasks(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that an earlier document holds, and count the characters anew."""
-    cut = without_repeats(spread(docs))
+    cut = without_repeats(queries.for_tasks(docs))
     return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -43,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, n_tokens, token_ids, decoded_sha256); the digest is of what the ids decode to."""
-    tokens = bpe.encode(spread(docs), Automaton.from_file(), round_trip=True)
+    tokens = bpe.encode(queries.for_tasks(docs), Automaton.from_file(), round_trip=True)
     return tokens.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
