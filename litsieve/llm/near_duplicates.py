@@ -232,7 +232,8 @@ def _link(
         .sortWithinPartitions("tile", "doc_id")
         .mapInArrow(partial(_verify, similarity=similarity), "a long, b long")
     )
-    labels = settled(connected_components(links))
+    # Saved first, or each task would run two Python workers, which then stay alive.
+    labels = settled(connected_components(settled(links)))
     least = labels.groupBy("component").agg(F.min("node").alias("merged"))
     merges = lookup(labels, least, "component").select("node", "merged")
     return settled(merges.where("node != merged").toDF("component", "merged"))
