@@ -92,10 +92,10 @@ def neighbourhood_layout(cloud: Cloud) -> DataFrame:
 
     def lay_out(members: pa.Table) -> pa.Table:
         members = members.sort_by("uuid")
-        units, place = np.unique(
-            unit_rows(members["embeddings"], dimension).round(6), axis=0, return_inverse=True
-        )
-        x, y, _ = _spread_out(units, members["area"][0].values.to_numpy())[place].T
+        units = unit_rows(members["embeddings"], dimension).round(6)
+        whole_rows = units.view(f"V{units[0].nbytes}").ravel()
+        _, different, place = np.unique(whole_rows, return_index=True, return_inverse=True)
+        x, y, _ = _spread_out(units[different], members["area"][0].values.to_numpy())[place].T
         return pa.table({name: members[name] for name in labels.names} | {"x": x, "y": y})
 
     rows = cloud.rows.withColumn("home", home("embeddings")).select(*cloud.rows.columns, "home.*")
@@ -209,11 +209,12 @@ def _arranged(landmarks: np.ndarray) -> np.ndarray:
     affinity = ((affinity + affinity.T) / (2 * affinity.sum() or 1)).astype(np.float32)
     sites = np.random.default_rng(SEED).normal(scale=0.01, size=(count, 2)).astype(np.float32)
     speed = np.zeros_like(sites)
-    for step in range(LAYOUT_STEPS):
+    n_steps = min(LAYOUT_STEPS, 50 + count)
+    for step in range(n_steps):
         x, y = sites.T
         nearness = 1 / (1 + np.subtract.outer(x, x) ** 2 + np.subtract.outer(y, y) ** 2)
         np.fill_diagonal(nearness, 0)
-        exaggeration = 4 if step < LAYOUT_STEPS // 4 and count > 50 else 1
+        exaggeration = 4 if step < n_steps // 4 and count > 50 else 1
         force = (exaggeration * affinity - nearness / (nearness.sum() or 1)) * nearness
         speed = 0.8 * speed + count / 4 * (force @ sites - force.sum(axis=1, keepdims=True) * sites)
         sites += speed
