@@ -1,22 +1,18 @@
 """Encoding texts to byte-level BPE tokens and decoding them, with a compiled automaton."""
 
+import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litsieve.llm.automaton import Automaton
 from litsieve.llm.batches import Memo, id_and_text, list_column, offsets_of, text_slices
-
-# The word pattern of byte-level BPE. Letters and digits are those of the `regex` package's Unicode.
-WORD = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-)
+from litsieve.llm.words import WordSplitter, word_splitter
 
 
 def encode(
@@ -74,19 +70,22 @@ def decode(
 class Codec:
     """One task's use of an automaton. It remembers the paths of the words it has seen."""
 
-    def __init__(self, automaton: Automaton):
-        walk = automaton.walker()
+    def __init__(self, automaton: Automaton, words_of: WordSplitter):
+        walk, self._words_of = automaton.walker(), words_of
         self._path_of = Memo(lambda word: array("i", walk(word.encode())).tobytes()).__getitem__
         self._labels = pa.array([*automaton.labels, b""], pa.binary())
         self._special = {name: array("i", [token]) for name, token in automaton.special.items()}
-        names = map(regex.escape, sorted(self._special, key=len, reverse=True))
-        self._around_special = regex.compile(f"({'|'.join(names) or '(?!)'})").split
+        names = map(re.escape, sorted(self._special, key=len, reverse=True))
+        self._around_special = re.compile(f"({'|'.join(names) or '(?!)'})").split
 
     def encode(self, text: str, match_special: bool = True) -> np.ndarray:
         """The token ids of a text."""
         paths = []
         for index, part in enumerate(self._around_special(text) if match_special else [text]):
-            paths += [self._special[part]] if index % 2 else map(self._path_of, WORD.findall(part))
+            if index % 2:
+                paths.append(self._special[part])
+            else:
+                paths += map(self._path_of, self._words_of(part))
         return np.frombuffer(b"".join(paths), np.int32)
 
     def encode_all(self, texts: list[str], match_special: bool = True) -> pa.ListArray:
@@ -105,5 +104,5 @@ class Codec:
 
 def shipped_codec(spark: SparkSession, automaton: Automaton) -> Callable[[], Codec]:
     """Broadcast the tables, whose size depends on the vocabulary alone, for tasks to open."""
-    tables = spark.sparkContext.broadcast(vars(automaton))
-    return lambda: Codec(Automaton(**tables.value))
+    tables, splitter = spark.sparkContext.broadcast(vars(automaton)), word_splitter()
+    return lambda: Codec(Automaton(**tables.value), splitter)

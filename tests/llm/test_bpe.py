@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from litsieve.llm import bpe, queries
 from litsieve.llm.automaton import Automaton
+from litsieve.llm.words import word_splitter
 from tests.llm.support import corpus, prose, sha256, with_clashes
 from tests.support import assert_same_rows, frame, plan_of, rows_of, stored
 
@@ -56,15 +57,23 @@ def test_any_merge_list_compiles_to_what_merging_does(seed):
 
 @pytest.fixture(scope="module")
 def codec(automaton):
-    return bpe.Codec(automaton)
+    return bpe.Codec(automaton, word_splitter())
 
 
 @settings(deadline=None, max_examples=500)
-@for_all(st.text(st.characters(exclude_categories=["Cs", "Cn"]) | st.sampled_from(" \n's1e")))
+@for_all(st.text(st.characters(exclude_categories=["Cs"]) | st.sampled_from(" \n's1e")))
 def test_any_text_encodes_as_the_tokenizers_library_does(codec, tokenizer, text):
     assert codec.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("plane", [0, 1, 2, 3, 14, 16])
+def test_every_code_point_splits_words_as_the_tokenizers_library_does(tokenizer, plane):
+    points = (point for point in range(plane << 16, plane + 1 << 16) if point >> 11 != 0xD800 >> 11)
+    text = "".join(f"a{character}1{character}!{character}" for character in map(chr, points))
+    spans = (span for _, span in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+    assert word_splitter()(text) == [text[start:end] for start, end in spans]
+
+
 def test_the_query_matches_the_tokenizers_library(spark, given, tokenizer):
     expected = []
     for doc_id, text in stored(given, "documents", "doc_id", "text"):
