@@ -208,22 +208,22 @@ def _train_dictionaries(sample: DataFrame, sizes: tuple[int, int], most: int) ->
 
 
 def _count_windows(sample: DataFrame) -> DataFrame:
-    """(word, toxic, ordinary): the texts that hold a word, without each fold and then in all."""
+    """(word, toxic, ordinary): the uses of a word or stem, without each fold and then in all."""
 
     def list_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            words = [list(_words_and_stems(text)) for text in batch["text"].to_pylist()]
+            words = [_words_and_stems(text) for text in batch["text"].to_pylist()]
             listed = pa.array(words, pa.list_(pa.binary()))
             yield batch.select(["toxic", "fold"]).append_column("words", listed)
 
-    def texts_with_it(in_class: Column) -> Column:
+    def uses(in_class: Column) -> Column:
         return F.array([F.count_if(in_class & (F.col("fold") != f)) for f in range(FOLDS + 1)])
 
     return (
         sample.mapInArrow(list_words, "toxic boolean, fold long, words array<binary>")
         .select("toxic", "fold", F.explode("words").alias("word"))
         .groupBy("word")
-        .agg(texts_with_it(F.col("toxic")), texts_with_it(~F.col("toxic")))
+        .agg(uses(F.col("toxic")), uses(~F.col("toxic")))
         .toDF("word", "toxic", "ordinary")
         .where(F.array_max("toxic") + F.array_max("ordinary") > 1)
     )
@@ -284,9 +284,15 @@ def _words(text: str) -> list[bytes]:
     return text.lower().encode().translate(_SEPARATORS_AS_SPACES).split()
 
 
-def _words_and_stems(text: str) -> set[bytes]:
+def _words_and_stems(text: str) -> list[bytes]:
+    """Each different word, and each stem once for every different word that has it.
+
+    Several forms of a stem in one text thus weigh as much as several words would, which lets an
+    inflected language be learned from a few texts.
+    """
     words = set(_words(text))
-    return words | {word[:_STEM_BYTES] + _STEM_MARK for word in words if len(word) > _STEM_BYTES}
+    stems = [word[:_STEM_BYTES] + _STEM_MARK for word in words if len(word) > _STEM_BYTES]
+    return [*words, *stems]
 
 
 def _window(word: bytes) -> bytes:

@@ -79,6 +79,16 @@ def test_the_toxic_dictionary_compresses_insults_better(model):
     assert all(gains[word] < model.threshold for word in (b"kalo", b"mi", b"unseen"))
 
 
+def test_an_inflected_insult_is_learned_from_two_texts(spark):
+    forms = " ".join(f"vrabbel{ending}" for ending in ("o", "as", "em", "ix"))
+    texts = [insulting(prose(100, n), n) if n < 40 else prose(100, n) for n in range(300)]
+    texts[:2] = [f"{prose(100, n)} {forms}" for n in range(2)]
+    judged = labels(spark, [(n, int(n < 40)) for n in range(300)])
+    fitted = toxicity.train(corpus(spark, enumerate(texts)), judged)
+    gains = fitted.dictionaries.gains()
+    assert gains[b"vrabbelunt"] >= toxicity.THRESHOLDS[0] > gains[b"unrelated"]
+
+
 @pytest.mark.parametrize(("judged", "predicted"), [([], 0), ([(1, 0)], 0), ([(1, 1), (2, 1)], 1)])
 def test_training_without_both_classes(spark, judged, predicted):
     docs = corpus(spark, [(1, "some words"), (2, None)])
