@@ -27,19 +27,25 @@ def best_first(score: ColumnOrName = "cos_sim") -> Column:
 def vector_defects(vector: ColumnOrName, dimension: int = DIMENSION) -> dict[str, Column]:
     """The tests for what makes a vector unusable, gravest first."""
     low, high = F.array_min(vector), F.array_max(vector)
-    # array_contains gives null, not false, if it finds no NaN but meets a null entry.
-    has_gap = F.coalesce(F.array_contains(vector, F.lit(math.nan).cast("float")), F.lit(True))
     return {
         "wrong_length": F.array_size(vector) != dimension,
-        "not_finite": has_gap | (low == -math.inf) | (high == math.inf),
+        "not_finite": _has_gap(vector) | (low == -math.inf) | (high == math.inf),
         "zero": (low == 0) & (high == 0),
     }
 
 
 def is_usable(vector: ColumnOrName, dimension: int = DIMENSION) -> Column:
     """Whether the vector has `dimension` finite entries that are not all zero."""
-    wrong_length, not_finite, zero = vector_defects(vector, dimension).values()
-    return ~(wrong_length | not_finite | zero)
+    # A filter shares no subexpressions, so each pass over the vector is named once. The logarithm
+    # of the greatest magnitude is null for zero and infinite for infinity.
+    magnitude = F.greatest(-F.array_min(vector), F.array_max(vector))
+    is_sized = F.coalesce(F.log(magnitude) < math.inf, F.lit(False))
+    return (F.array_size(vector) == dimension) & ~_has_gap(vector) & is_sized
+
+
+def _has_gap(vector: ColumnOrName) -> Column:
+    # array_contains gives null, not false, if it finds no NaN but meets a null entry.
+    return F.coalesce(F.array_contains(vector, F.lit(math.nan).cast("float")), F.lit(True))
 
 
 def checked_vector(vector: ColumnOrName, dimension: int) -> Column:

@@ -49,13 +49,15 @@ def points(entries: DataFrame, vectors: DataFrame, dimension: int = DIMENSION) -
     special = checkpointed(uses.where((F.col("count") > 1) | F.isnull("known")))
     n_special, n_repeated = special.agg(F.count("*"), F.count("known")).first()
 
-    usable = by_uuid(vectors).where(F.isnotnull("uuid") & is_usable("embeddings", dimension))
-    single = lookup(usable, broadcast_if_small(special, n_special), "uuid", "left_anti")
+    named, usable = by_uuid(vectors).where(F.isnotnull("uuid")), is_usable("embeddings", dimension)
+    single = lookup(named.where(usable), broadcast_if_small(special, n_special), "uuid", "anti")
     if not n_repeated:
         return single
     repeated = broadcast_if_small(special.where("known"), n_repeated)
-    rivals = lookup(usable, repeated, "uuid", "left_semi")
-    return single.union(rivals.groupBy("uuid").agg(F.min("embeddings")))
+    # As a filter, the test would be pushed below the join and run on every vector again.
+    least = F.min(F.when(usable, F.col("embeddings"))).alias("embeddings")
+    rivals = lookup(named, repeated, "uuid", "semi").groupBy("uuid").agg(least)
+    return single.union(rivals.where(F.isnotnull("embeddings")))
 
 
 def unembedded_papers(papers: DataFrame, vectors: DataFrame, dimension: int) -> DataFrame:
