@@ -82,8 +82,8 @@ def neighbourhood_layout(cloud: Cloud) -> DataFrame:
     if cloud.size == 0:
         return _placed(cloud, lambda units: units[:, :2])
     dimension, labels = cloud.dimension, cloud.rows.drop("embeddings").schema.toNullable()
-    landmarks, _ = rough_cells(cloud, min(math.isqrt(cloud.size), TOP_LANDMARKS))
-    areas = _areas(landmarks, np.array([0, 0, MAP_SCALE]))
+    cells = rough_cells(cloud, min(math.isqrt(cloud.size), TOP_LANDMARKS))
+    landmarks, areas = cells.anchors, _areas(cells.centres, np.array([0, 0, MAP_SCALE]))
 
     @F.arrow_udf("cell long, area array<double>")
     def home(embeddings: pa.Array) -> pa.Array:
@@ -99,11 +99,11 @@ def neighbourhood_layout(cloud: Cloud) -> DataFrame:
         return pa.table({name: members[name] for name in labels.names} | {"x": x, "y": y})
 
     rows = cloud.rows.withColumn("home", home("embeddings")).select(*cloud.rows.columns, "home.*")
-    return (
-        _in_small_areas(rows, dimension)
-        .groupBy("cell", "slice")
-        .applyInArrow(lay_out, f"{labels.toDDL()}, x double, y double")
-    )
+    # k-means has counted the top areas already, which saves a pass if none of them is crowded.
+    is_crowded = cells.sizes.max() > AREA_POINTS
+    rows = _in_small_areas(rows, dimension) if is_crowded else rows.withColumn("slice", F.lit(0))
+    placed = f"{labels.toDDL()}, x double, y double"
+    return rows.groupBy("cell", "slice").applyInArrow(lay_out, placed)
 
 
 def literature_map(

@@ -44,13 +44,14 @@ def nearest(units: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     return np.rint(scores * SCORE_STEPS).argmax(axis=1)
 
 
-def rough_cells(cloud: Cloud, count: int, steps: int = 2) -> tuple[np.ndarray, np.ndarray]:
-    """The centres and sizes of up to `count` cells that follow the density of a non-empty cloud."""
+def rough_cells(cloud: Cloud, count: int, steps: int = 2) -> Grouping:
+    """Up to `count` cells, none of them empty, that follow the density of a non-empty cloud."""
     centres = cloud.draw(count, SEED)
     for _ in range(steps):
         grouping, _ = _step(cloud, centres.astype(np.float32))
-        centres, sizes = grouping.centres[grouping.sizes > 0], grouping.sizes[grouping.sizes > 0]
-    return centres, sizes
+        filled = grouping.sizes > 0
+        centres = grouping.centres[filled]
+    return Grouping(grouping.anchors[filled], centres, grouping.sizes[filled])
 
 
 def settled_groups(cloud: Cloud, count: int) -> Grouping:

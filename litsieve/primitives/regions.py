@@ -50,11 +50,11 @@ class Regions:
         """Divide the space of a cloud. An empty one gets a single region."""
         if cloud.size == 0:
             return cls(np.zeros((1, cloud.dimension), np.float32), np.array([0]))
-        centres, sizes = rough_cells(cloud, min(4 * math.isqrt(cloud.size), MAX_CELLS))
+        rough = rough_cells(cloud, min(4 * math.isqrt(cloud.size), MAX_CELLS))
         capacity = np.clip(cloud.size // 8, MIN_REGION_POINTS, MAX_REGION_POINTS)
-        packs = list(_pack(centres, sizes, capacity))
+        packs = list(_pack(rough.centres, rough.sizes, capacity))
         starts = np.cumsum([0] + [len(cells) for cells in packs[:-1]])
-        return cls(centres[np.concatenate(packs)].astype(np.float32), starts)
+        return cls(rough.centres[np.concatenate(packs)].astype(np.float32), starts)
 
     @property
     def dimension(self) -> int:
