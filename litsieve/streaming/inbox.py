@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from litsieve.operators.reshape import union_batches
 from litsieve.schemas import INSTANT, LISTED_FILE, TEXT, struct
 from litsieve.session import checkpointed
 from litsieve.sources import dump
@@ -24,6 +25,8 @@ from litsieve.streaming.common import cached, parquet_stream, start
 # Gives (path, length, modified_at) of the files that a dump folder holds now.
 Inventory = Callable[[], DataFrame]
 
+LISTINGS_PER_DIGEST = 32
+
 
 def follow_dump(
     store: Store,
@@ -41,11 +44,12 @@ def follow_dump(
     """
     spark = store.spark
     ledger = Series(spark, f"{store.folder(table)}/arrivals", "listing")
+    digests = Series(spark, f"{store.folder(table)}/_known_shards", "through_listing")
 
     def enter_new_shards() -> None:
         shards = (inventory() if inventory else list_files(spark, folder)).where(dump.is_shard())
         if earlier := ledger.numbers():
-            shards = shards.join(ledger.read(earlier).select("path"), "path", "left_anti")
+            shards = shards.join(_known_paths(ledger, earlier, digests), "path", "left_anti")
         shards = checkpointed(shards.select(LISTED_FILE.names))
         n_files = math.ceil(shards.count() / files_per_batch)
         if n_files or not earlier:
@@ -75,6 +79,17 @@ def unreadable_shards(store: Store, table: str) -> Series:
     return Series(store.spark, folder, "batch", struct(path=TEXT, modified_at=INSTANT))
 
 
+def _known_paths(ledger: Series, listings: list[int], digests: Series) -> DataFrame:
+    """The paths in the ledger. Old listings are folded into a digest, so few folders are read."""
+    digest = digests.numbers()[-1:]
+    later = [number for number in listings if number > max(digest, default=-1)]
+    parts = [series.read(own) for series, own in ((digests, digest), (ledger, later)) if own]
+    paths = union_batches(*(part.select("path") for part in parts))
+    if len(later) < LISTINGS_PER_DIGEST:
+        return paths
+    return digests.read([digests.write(paths, later[-1])])
+
+
 def _repeat_while_running(query: StreamingQuery, step: Callable[[], None], seconds: float) -> None:
     """Take a step after every pause until the query ends. A step that fails is tried again."""
     try:

@@ -82,6 +82,17 @@ def test_no_shard_is_overlooked_and_times_are_exact(store, tmp_path):
     assert rows_of(report, "path") == [("nothing.json.gz",)]
 
 
+def test_no_shard_is_read_twice_after_the_ledger_is_folded(store, tmp_path, monkeypatch):
+    monkeypatch.setattr(inbox, "LISTINGS_PER_DIGEST", 2)
+    for turn in range(4):
+        write_shard(tmp_path / "dump" / f"{turn}.json.gz", [record(str(turn))])
+        works.stream_works(store, str(tmp_path / "dump")).awaitTermination()
+    digests = Series(store.spark, f"{store.folder('live_works')}/_known_shards", "through_listing")
+    assert sorted(rows_of(digests.read())) == [("0.json.gz",), ("1.json.gz",)]
+    received = rows_of(works.current_works(store), "doi", "n_received")
+    assert sorted(received) == [(str(turn), 1) for turn in range(4)]
+
+
 def test_papers_enter_change_and_leave_with_their_vectors(request, store, tmp_path):
     arrivals = [
         (20, {"a": "heat", "b": "heat"}, {"a": 1, "b": 1}),
