@@ -54,8 +54,17 @@ VECTORS = [("ok", ONES), ("ok", ONES), ("twice", ONES), ("twice", [2.0] * 768)]
 VECTORS += [("zero", [0.0] * 768), ("nan", [math.nan] * 768), ("nan", [0.0] * 768)]
 VECTORS += [("stray", [1.0])]
 FILES = [("papers/ok.pdf", 0), ("old/ok.pdf", 9), ("papers/zero.pdf", 0), ("papers/nan.PDF", 9)]
+ENTRIES = [
+    {"uuid": "K1", "doi": "n/a", "title": "climate ADAPTATION!"},
+    {"uuid": "K2", "doi": "doi:10.1/X ", "title": "On suburban smoke"},
+    {"doi": "10.1/x"},
+]
+# (pos, level, text) of one document, which has no paper.
+BLOCKS = [(0, None, "Before"), (2, 1, "A"), (3, 3, "B"), (5, None, "b"), (5, None, "b")]
+BLOCKS += [(6, 2, None), (7, None, "c"), (9, 1, "D")]
 
 EXPECTED = {
+    authors.coauthor_groups: [("Ada", "Ng", "Bo", "Li", 2), ("Bo", "Li", "Bo", "Li", 2)],
     authors.author_profiles: [
         ("Ada", "Ng", 3, 3, 2019, 2020, 8, 2),
         ("Bo", "Li", 5, 3, 2019, 2021, 18, 3),
@@ -94,6 +103,30 @@ EXPECTED = {
         ("Press", 2021, 2, 1, 0, 0.5),
         ("Press", None, 1, 1, 0, 1.0),
     ],
+    corpus.keyword_combinations: [
+        (True, True, True, 4, 4),
+        (True, True, False, 1, 5),
+        (True, False, True, 0, 4),
+        (True, False, False, 0, 5),
+        (False, True, True, 0, 4),
+        (False, True, False, 0, 5),
+        (False, False, True, 0, 4),
+        (False, False, False, 1, 6),
+    ],
+    corpus.bibliography_match: [
+        ("K1", "n/a", "climate ADAPTATION!", "title", "c"),
+        ("K2", "doi:10.1/X ", "On suburban smoke", "none", None),
+        (None, "10.1/x", None, "none", None),
+    ],
+    corpus.bibliography_recall: [("10.1/x", 2, "not_in_works")],
+    records.validate_works: [
+        ("b", "no_title", 2),
+        ("c", "empty_abstract", 1),
+        ("A", "no_title", 1),
+        ("A", "no_year", 1),
+        ("A", "no_first_family", 1),
+        ("e", "no_title", 1),
+    ],
     records.repeated_dois: [("a", 3, 2, 2), ("b", 2, 1, 2)],
     embeddings.embedding_audit: [
         ("ok", 2, 2, "ok"),
@@ -110,6 +143,38 @@ EXPECTED = {
         (2021, "heat_codes", 1, 1.0),
         (None, "other", 1, 1.0),
     ],
+    topics.label_topics: [
+        ("K1", "climate ADAPTATION!", "other"),
+        ("K2", "On suburban smoke", "urban_planning"),
+        (None, None, "other"),
+    ],
+    fulltext.list_fulltext: [
+        ("papers/ok.pdf", "ok", 0, True),
+        ("old/ok.pdf", "ok", 9, True),
+        ("papers/zero.pdf", "zero", 0, True),
+    ],
+    fulltext.missing_fulltext: [
+        ("twice", "b", "papers/twice.pdf"),
+        ("nan", "d", "papers/nan.pdf"),
+        ("bare", "e", "papers/bare.pdf"),
+    ],
+    fulltext.fulltext_links: [
+        ("twice", "b", True, 1, "u"),
+        ("nan", "d", True, 0, None),
+        ("bare", "e", True, 0, None),
+    ],
+    fulltext.section_outline: [
+        ("stray", 2, 1, 1, "A"),
+        ("stray", 3, 2, 3, "B"),
+        ("stray", 6, 3, 2, None),
+        ("stray", 9, 4, 1, "D"),
+    ],
+    fulltext.section_text: [
+        ("stray", 2, 5, "A B b c"),
+        ("stray", 3, 2, "B b"),
+        ("stray", 6, 2, "c"),
+        ("stray", 9, 1, "D"),
+    ],
     fulltext.fulltext_coverage: [
         (2020, 3, 2, 2, 1, 0),
         (2021, 1, 0, 0, 0, 1),
@@ -121,12 +186,14 @@ EXPECTED = {
 @pytest.fixture(scope="module")
 def handful(tmp_path_factory):
     folder, when = tmp_path_factory.mktemp("handful"), datetime(2025, 1, 1)
+    blocks = [dict(uuid="stray", pos=pos, level=level, text=text) for pos, level, text in BLOCKS]
     tables = {
         "works": WORKS,
         "papers": PAPERS,
         "paper_vectors": [{"id": key, "embeddings": vector} for key, vector in VECTORS],
         "pdf_files": [{"path": path, "length": size, "modified_at": when} for path, size in FILES],
-        "doc_blocks": [{"uuid": "nan", "pos": 0}, {"uuid": "stray", "pos": 0}],
+        "bibliography": ENTRIES,
+        "doc_blocks": [{"uuid": "nan", "pos": 0}, *blocks],
     }
     for name, rows in tables.items():
         table = pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[name]))
