@@ -3,21 +3,27 @@
 Vectors are filed on two levels. Broadcast centres give each a region. A region that is crowded is
 divided into cells of about a thousand points, whose centres are kept in a table. So the work per
 query does not grow in step with the number of points.
+
+Regions that lie close together form a district. A query is shuffled once for each district, however
+many cells it visits there.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from litsieve.functions.vectors import best_first
-from litsieve.matrices import in_chunks, top_columns, unit_rows
+from litsieve.matrices import SCORE_STEPS, in_chunks, normalised, top_columns
 from litsieve.primitives.cells import draw_centres, meet_centres
 from litsieve.primitives.cloud import Cloud
 from litsieve.primitives.joins import broadcast_if_small, lookup
+from litsieve.primitives.packing import packed, unpacked
 from litsieve.primitives.ranking import top_per_group
 from litsieve.primitives.regions import Reach, Regions
 from litsieve.primitives.scoring import Scorer
@@ -31,8 +37,11 @@ TRIAL_SEED = 7
 CROWDED_POINTS = 8192
 CELL_POINTS = 1024
 
-# About the most queries, and the most candidates, that one task compares.
-MAX_SIDE = 8192
+# About the most points of a district.
+DISTRICT_POINTS = 32_768
+
+# About the most queries, and the most candidates, that one task holds in packed form.
+MAX_SIDE = 65_536
 
 _PAIRS = pa.schema([("uuid", pa.string()), ("neighbour", pa.string()), ("cos_sim", pa.float64())])
 
@@ -49,8 +58,7 @@ def nearest_neighbours(
     wanted = k + 1 if queries is candidates else k
     regions = Regions.fit(candidates)
     # Ties go to the least ids, so of any number of parallel vectors only these can be returned.
-    assigned = top_per_group(regions.assign(candidates.rows), ["direction"], ["uuid"], wanted)
-    index = InvertedFile.of(assigned, regions)
+    index = InvertedFile.of(regions.assign(candidates.rows), regions, per_direction=wanted)
     index = index.tuned(queries.sample(trial_count(queries), TRIAL_SEED), wanted, recall)
     pairs = index.compare(queries.rows, wanted)
     if queries is candidates:
@@ -82,9 +90,17 @@ class InvertedFile:
     cell_visits: int = 1
 
     @classmethod
-    def of(cls, assigned: DataFrame, regions: Regions) -> "InvertedFile":
-        """File vectors that have their `region`, dividing the crowded regions."""
-        vectors = checkpointed(_in_own_cell(assigned.select("uuid", "embeddings", "region")))
+    def of(
+        cls, assigned: DataFrame, regions: Regions, per_direction: int | None = None
+    ) -> "InvertedFile":
+        """File vectors that have their `region`, dividing the crowded regions.
+
+        With `per_direction`, only so many parallel vectors are filed: those with the least ids.
+        """
+        vectors = checkpointed(assigned)
+        if per_direction is not None:
+            vectors = _least_of_each_direction(vectors, per_direction)
+        vectors = _in_own_cell(vectors.select("uuid", "embeddings", "region"))
         sizes = regions.sizes(vectors)
         if not (divided := tuple(np.flatnonzero(sizes > CROWDED_POINTS).tolist())):
             return cls(vectors, regions, sizes)
@@ -129,45 +145,75 @@ class InvertedFile:
         return replace(self, reach=self.regions.reach_for(truth, recall), cell_visits=visits)
 
     def compare(self, queries: DataFrame, k: int) -> DataFrame:
-        """(uuid, neighbour, cos_sim) with each query's `k` best in every cell that it visits.
+        """(uuid, neighbour, cos_sim) that include each query's `k` best in the cells it visits.
 
         Only visited regions are read, and a query's result does not depend on the other queries. A
-        cell with very many points or visitors is split on both sides, into tiles of bounded size.
+        district with very many points or visitors is split on both sides, into bounded tiles.
         """
         routes = self.regions.route(queries.select("uuid", "embeddings"), self.reach, self.sizes, k)
-        visitors = checkpointed(routes).withColumn("region", F.explode("regions")).drop("regions")
-        visited = np.flatnonzero(self.regions.sizes(visitors)).tolist()
-        visitors = self._into_cells(_in_own_cell(visitors), k)
-        nearby = self.vectors.where(F.col("region").isin(visited))
+        routes, dimension = checkpointed(routes), self.regions.dimension
+        visits = self.regions.sizes(routes.select(F.explode("regions").alias("region")))
+
+        # A small file gets smaller districts, so that every core has some.
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        capacity = np.clip(self.sizes.sum() // cores, 1, DISTRICT_POINTS)
+        home = F.lit(self.regions.districts(self.sizes, capacity))
+        pieces = F.lit(np.ceil(self.sizes / capacity).clip(min=1).astype(np.int32))
+
+        def district(region: Column, cell: Column) -> Column:
+            return F.get(home, region) + len(self.sizes) * F.pmod(cell, F.get(pieces, region))
+
+        nearby = self.vectors.where(F.col("region").isin(np.flatnonzero(visits).tolist()))
+        nearby = nearby.withColumn("districts", F.array(district(F.col("region"), F.col("cell"))))
+        reached = F.transform("visits", lambda visit: district(visit.region, visit.cell))
+        visitors = self._into_cells(routes, k).withColumns(
+            {"districts": F.array_distinct(reached), "cells": F.col("visits.cell")}
+        )
+        each_district = F.explode("districts").alias("district")
 
         def parts(side: DataFrame, name: str) -> DataFrame:
-            return side.groupBy("cell").agg(F.ceil(F.count("*") / MAX_SIDE).alias(name))
+            n_parts = F.ceil(F.count("*") / MAX_SIDE).alias(name)
+            return side.select(each_district).groupBy("district").agg(n_parts)
 
-        splits = checkpointed(parts(visitors, "query_part").join(parts(nearby, "own_part"), "cell"))
+        splits = parts(visitors, "query_part").join(parts(nearby, "own_part"), "district")
+        splits = checkpointed(splits)
         splits = broadcast_if_small(splits, splits.count())
 
-        def tiles(side: DataFrame, own: str, other: str) -> GroupedData:
+        def tiles(side: DataFrame, place: str, own: str, other: str) -> GroupedData:
+            side = side.withColumn("vector", packed("embeddings", dimension))
+            side = side.select("uuid", "vector", place, each_district)
             return (
-                lookup(side, splits, "cell", "inner")
+                lookup(side, splits, "district", "inner")
                 .withColumn(own, F.pmod(F.xxhash64("uuid"), own))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
                 .groupBy(splits.columns)
             )
 
-        dimension = self.regions.dimension
         return (
-            tiles(visitors, "query_part", "own_part")
-            .cogroup(tiles(nearby, "own_part", "query_part"))
+            tiles(visitors, "cells", "query_part", "own_part")
+            .cogroup(tiles(nearby, "cell", "own_part", "query_part"))
             .applyInArrow(
                 lambda left, right: _best_pairs(left, right, k, dimension),
                 "uuid string, neighbour string, cos_sim double",
             )
         )
 
-    def _into_cells(self, visitors: DataFrame, at_least: int) -> DataFrame:
-        """Send a divided region's visitors to its closest cells, which hold `at_least` points."""
+    def _into_cells(self, routes: DataFrame, at_least: int) -> DataFrame:
+        """(uuid, embeddings, visits), where a visit is a `region` and a `cell` in it.
+
+        In a divided region a query visits the closest cells, which hold `at_least` points. It gets
+        a further row for each such region.
+        """
+
+        def visiting(rows: DataFrame, cells: Column, region: Column | None = None) -> DataFrame:
+            def visit(cell: Column) -> Column:
+                own = cell if region is None else region
+                return F.struct(own.alias("region"), cell.cast("long").alias("cell"))
+
+            return rows.select("uuid", "embeddings", F.transform(cells, visit).alias("visits"))
+
         if not self.divided:
-            return visitors
+            return visiting(routes, F.col("regions"))
         visits = self.cell_visits
 
         def visit_closest(rows: pa.RecordBatch, own: pa.Table, cosines: np.ndarray):
@@ -175,13 +221,27 @@ class InvertedFile:
             sizes = own["size"].to_numpy()[order]
             wanted = sizes.cumsum(axis=1) - sizes < at_least
             wanted[:, :visits] = True
-            return _moved(rows, own, wanted.nonzero()[0], order[wanted])
-
-        is_divided, schema = F.col("region").isin(*self.divided), visitors.schema.toNullable()
-        moved = meet_centres(
-            visitors.where(is_divided), self.centres, self.regions.dimension, visit_closest, schema
+            offsets = np.append(0, wanted.sum(axis=1).cumsum()).astype(np.int32)
+            cells = pa.ListArray.from_arrays(offsets, own["part"].to_numpy()[order[wanted]])
+            return rows.append_column("cells", cells)
+
+        divided = F.lit(np.array(self.divided, np.int32))
+        crowd = routes.withColumn("region", F.explode(F.array_intersect("regions", divided)))
+        crowd = _in_own_cell(crowd.drop("regions"))
+        schema = StructType([*crowd.schema.toNullable(), *struct(cells=ArrayType(LONG))])
+        moved = meet_centres(crowd, self.centres, self.regions.dimension, visit_closest, schema)
+        return visiting(routes, F.array_except("regions", divided)).union(
+            visiting(checkpointed(moved), F.col("cells"), F.col("region"))
         )
-        return visitors.where(~is_divided).union(checkpointed(moved))
+
+
+def _least_of_each_direction(points: DataFrame, count: int) -> DataFrame:
+    """The `count` points with the least ids in each `direction`. Ids are ranked without vectors."""
+    ranked = top_per_group(points.select("direction", "uuid"), ["direction"], ["uuid"], count + 1)
+    limits = ranked.where(F.col("rank") > count).select("direction", F.col("uuid").alias("limit"))
+    limits = checkpointed(limits)
+    limited = lookup(points, broadcast_if_small(limits, limits.count()), "direction")
+    return limited.where(F.isnull("limit") | (F.col("uuid") < F.col("limit"))).drop("limit")
 
 
 def _in_own_cell(rows: DataFrame) -> DataFrame:
@@ -195,14 +255,39 @@ def _moved(rows: pa.RecordBatch, centres: pa.Table, row: np.ndarray, centre: np.
 
 
 def _best_pairs(queries: pa.Table, candidates: pa.Table, k: int, dimension: int) -> pa.Table:
-    found = []
-    if candidates.num_rows:
-        candidates = candidates.sort_by("uuid")
-        ids = candidates["uuid"].combine_chunks()
-        targets = unit_rows(candidates["embeddings"], dimension).T
-        for batch in in_chunks(queries.to_batches(), candidates.num_rows):
-            scores = unit_rows(batch["embeddings"], dimension) @ targets
-            query, candidate = top_columns(scores, k)
-            columns = [batch["uuid"].take(query), ids.take(candidate), scores[query, candidate]]
-            found.append(pa.record_batch(columns, _PAIRS))
-    return pa.Table.from_batches(found, _PAIRS)
+    """Each query's `k` best among those candidates of a tile that are in one of its `cells`."""
+    if not (queries.num_rows and candidates.num_rows):
+        return _PAIRS.empty_table()
+    candidates = candidates.sort_by("uuid")
+    shape = (queries.num_rows, min(k, candidates.num_rows))
+    best, cosines = np.zeros(shape, np.int64), np.full(shape, -np.inf)
+    for rows, found, scores in _best_by_cell(queries, candidates, k, dimension):
+        found, scores = np.hstack([best[rows], found]), np.hstack([cosines[rows], scores])
+        order = np.lexsort((found, -np.floor(scores * SCORE_STEPS + 0.5)))[:, : shape[1]]
+        best[rows] = np.take_along_axis(found, order, axis=1)
+        cosines[rows] = np.take_along_axis(scores, order, axis=1)
+    filled = cosines > -np.inf
+    ids = [queries["uuid"].take(filled.nonzero()[0]), candidates["uuid"].take(best[filled])]
+    return pa.table([*ids, cosines[filled]], schema=_PAIRS)
+
+
+def _best_by_cell(
+    queries: pa.Table, candidates: pa.Table, k: int, dimension: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Query rows, with the rows and cosines of their `k` best candidates in a part of one cell."""
+    routes, cells = queries["cells"].combine_chunks(), candidates["cell"].to_numpy()
+    visitor, visited = routes.value_parent_indices().to_numpy(), routes.flatten().to_numpy()
+
+    def units(side: pa.Table, rows: np.ndarray) -> np.ndarray:
+        return normalised(unpacked(side["vector"].take(rows).to_pylist(), dimension))
+
+    for cell in np.intersect1d(visited, cells):
+        members = np.flatnonzero(cells == cell)
+        visitors = pa.record_batch({"row": visitor[visited == cell]})
+        for part in np.array_split(members, math.ceil(len(members) / CROWDED_POINTS)):
+            targets = units(candidates, part).T
+            for batch in in_chunks([visitors], len(part)):
+                rows = batch["row"].to_numpy()
+                scores = units(queries, rows) @ targets
+                columns = top_columns(scores, k)[1].reshape(len(rows), -1)
+                yield rows, part[columns], np.take_along_axis(scores, columns, axis=1)

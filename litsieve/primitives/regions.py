@@ -1,8 +1,8 @@
 """An inverted-file division of vector space.
 
 Many small k-means cells describe where the points are. Neighbouring cells are packed into regions,
-the unit of storage and shuffling. A query visits the regions of its closest cells; how many is
-measured on the data rather than guessed.
+the unit of storage, and those into districts, the unit of shuffling. A query visits the regions of
+its closest cells; how many is measured on the data rather than guessed.
 """
 
 import hashlib
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StructType
 
-from litsieve.matrices import in_chunks, unit_rows
+from litsieve.matrices import MAX_SCORES, in_chunks, normalised, top_columns, unit_rows
 from litsieve.primitives.cloud import Cloud
 from litsieve.primitives.kmeans import rough_cells
 from litsieve.schemas import INT, LONG, struct
@@ -30,6 +30,9 @@ MIN_REGION_POINTS, MAX_REGION_POINTS = 64, 2048
 
 _MARGIN_STEPS = 500
 
+# A region may join the district of so many of its closest regions.
+_DISTRICT_LINKS = 32
+
 
 class Reach(NamedTuple):
     """A query visits up to `visits` regions: those within `margin` of its closest, by cosine."""
@@ -80,6 +83,22 @@ class Regions:
         sizes[counts["region"].to_numpy()] = counts["count"].to_numpy()
         return sizes
 
+    def districts(self, sizes: np.ndarray, capacity: int) -> np.ndarray:
+        """A district for each region. The closest are joined first, up to `capacity` points."""
+        middles = np.nan_to_num(normalised(np.add.reduceat(self.centres, self.starts)))
+        links, step = [], max(1, MAX_SCORES // len(middles))
+        for start in range(0, len(middles), step):
+            cosines = middles[start : start + step] @ middles.T
+            row, other = top_columns(cosines, _DISTRICT_LINKS)
+            links += zip(cosines[row, other].tolist(), (start + row).tolist(), other.tolist())
+        district, held = np.arange(len(middles), dtype=np.int32), sizes.copy()
+        for _, *regions in sorted(links, reverse=True):
+            one, other = district[regions]
+            if one != other and held[one] + held[other] <= capacity:
+                district[district == other] = one
+                held[one] += held[other]
+        return district
+
     def reach_for(self, trials: DataFrame, recall: float) -> Reach:
         """How far trial queries (embeddings, hits) must reach to find `recall` of their true hits.
 
