@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from litsieve.functions import ColumnOrName, as_column
-from litsieve.matrices import SCORE_STEPS, unit_rows
+from litsieve.matrices import SCORE_STEPS, chunkwise, unit_rows
 
 # The vector length of the default sentence model.
 DIMENSION = 768
@@ -63,6 +63,7 @@ def cosine_similarity(left: ColumnOrName, right: ColumnOrName) -> Column:
     """
 
     @F.arrow_udf("double")
+    @chunkwise
     def cosine(ones: pa.Array, others: pa.Array) -> pa.Array:
         lengths = ones.value_lengths().fill_null(0).to_numpy()
         cosines = np.full(len(ones), np.nan)

@@ -1,6 +1,7 @@
 """Moving batches of vectors between Arrow and NumPy inside a task."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,19 @@ def in_chunks(batches: Iterable[pa.RecordBatch], partners: int = 1) -> Iterator[
             yield batch.slice(start, rows)
 
 
+def chunkwise(function: Callable[..., pa.Array]) -> Callable[..., pa.Array]:
+    """Have a row-by-row function of Arrow columns work on `MAX_ROWS` of a batch at a time."""
+
+    @wraps(function)
+    def apply(*columns: pa.Array) -> pa.Array:
+        starts = range(0, max(1, len(columns[0])), MAX_ROWS)
+        return pa.concat_arrays(
+            [function(*[column.slice(start, MAX_ROWS) for column in columns]) for start in starts]
+        )
+
+    return apply
+
+
 def sum_rows(keys: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys, and for each the sum of the matrix rows that have it."""
     order = np.argsort(keys, kind="stable")

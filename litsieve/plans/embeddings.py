@@ -8,7 +8,7 @@ from litsieve.functions import vectors
 from litsieve.jobs import embedding as jobs
 from litsieve.operators import embeddings
 from litsieve.plans.tables import table, tables
-from litsieve.session import spread
+from litsieve.session import in_small_batches, spread
 from litsieve.sources.store import Store
 
 
@@ -44,7 +44,7 @@ def cosine_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each paper's title fits its abstract; a low cosine hints at a mixed-up record."""
     papers, encode = spread(table(spark, data_dir, "papers")), encoding_function(HashingEncoder())
     fit = vectors.cosine_similarity(encode("title"), encode("abstract"))
-    return papers.select("uuid", fit.alias("cos_sim"))
+    return in_small_batches(papers.select("uuid", fit.alias("cos_sim")))
 
 
 def embedding_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from litsieve.matrices import MAX_ROWS
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -73,6 +75,18 @@ def settled(frame: DataFrame) -> DataFrame:
     return checkpointed(plan)
 
 
+def in_small_batches(frame: DataFrame) -> DataFrame:
+    """As `checkpointed`, with at most `MAX_ROWS` rows sent to Python at once.
+
+    This is for a narrow result made from vectors. Spark's default batch of two vector columns is
+    60 MB, which every task holds several times over.
+    """
+    spark, name = frame.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    chosen = int(spark.conf.get(name))
+    with configured(spark, {name: str(chosen if 0 < chosen < MAX_ROWS else MAX_ROWS)}):
+        return checkpointed(frame.select("*"))
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
