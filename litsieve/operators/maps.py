@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from litsieve.functions.text import TOPIC_RULES, TopicRules
 from litsieve.functions.vectors import DIMENSION
-from litsieve.matrices import as_lists, unit_rows
+from litsieve.matrices import as_lists, chunkwise, unit_rows
 from litsieve.operators.embeddings import points
 from litsieve.operators.reshape import union_batches
 from litsieve.operators.topics import label_topics
@@ -86,6 +86,7 @@ def neighbourhood_layout(cloud: Cloud) -> DataFrame:
     landmarks, areas = cells.anchors, _areas(cells.centres, np.array([0, 0, MAP_SCALE]))
 
     @F.arrow_udf("cell long, area array<double>")
+    @chunkwise
     def home(embeddings: pa.Array) -> pa.Array:
         closest = nearest(unit_rows(embeddings, dimension), landmarks)
         return pa.StructArray.from_arrays([closest, as_lists(areas[closest])], ["cell", "area"])
@@ -99,6 +100,8 @@ def neighbourhood_layout(cloud: Cloud) -> DataFrame:
         return pa.table({name: members[name] for name in labels.names} | {"x": x, "y": y})
 
     rows = cloud.rows.withColumn("home", home("embeddings")).select(*cloud.rows.columns, "home.*")
+    # A join would filter out null cells, and start a second Python worker per task to find them.
+    rows = rows.withColumn("cell", F.coalesce("cell", F.lit(0)))
     # k-means has counted the top areas already, which saves a pass if none of them is crowded.
     is_crowded = cells.sizes.max() > AREA_POINTS
     rows = _in_small_areas(rows, dimension) if is_crowded else rows.withColumn("slice", F.lit(0))
@@ -130,6 +133,7 @@ def _placed(cloud: Cloud, place: Callable[[np.ndarray], np.ndarray]) -> DataFram
     dimension = cloud.dimension
 
     @F.arrow_udf("x double, y double")
+    @chunkwise
     def position(embeddings: pa.Array) -> pa.Array:
         x, y = place(unit_rows(embeddings, dimension)).T
         return pa.StructArray.from_arrays([x, y], ["x", "y"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from litsieve.functions.records import doi_key
 from litsieve.functions.vectors import DIMENSION, best_first
-from litsieve.matrices import unit_rows
+from litsieve.matrices import chunkwise, unit_rows
 from litsieve.operators.embeddings import points
 from litsieve.operators.reshape import union_batches
 from litsieve.primitives.cloud import Cloud
@@ -117,6 +117,7 @@ def topic_clusters(
     grouping = settled_groups(cloud, k)
 
     @F.arrow_udf(_MEMBERSHIP)
+    @chunkwise
     def membership(embeddings: pa.Array) -> pa.Array:
         units = unit_rows(embeddings, dimension)
         cluster = nearest(units, grouping.anchors).astype(np.int32)

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from litsieve.matrices import SCORE_STEPS, normalised, sum_rows, unit_rows
+from litsieve.matrices import SCORE_STEPS, chunkwise, normalised, sum_rows, unit_rows
 from litsieve.primitives.cloud import Cloud
 from litsieve.primitives.sums import summed_matrix
 
@@ -116,6 +116,7 @@ def _distance(centres: np.ndarray, dimension: int) -> Column:
     """How far `embeddings` is from its closest centre; 0 if it lies on one."""
 
     @F.arrow_udf("double")
+    @chunkwise
     def distance(vectors: pa.Array) -> pa.Array:
         fit = (unit_rows(vectors, dimension) @ centres.T).max(axis=1)
         return pa.array(np.maximum(_SAME_DIRECTION - fit, 0))

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from litsieve.functions.vectors import cosine_similarity
 from litsieve.matrices import as_lists, normalised
+from litsieve.operators import maps
+from litsieve.primitives.cloud import Cloud
 from litsieve.session import in_small_batches
+from tests.support import frame, plan_of
 
 
 @pytest.fixture
@@ -53,3 +56,15 @@ def test_cosines_take_less_memory_than_their_vectors(kernels):
     cosines, peak = with_peak_bytes(kernels["cosine"], as_lists(ones), as_lists(others))
     assert peak < ones.nbytes
     assert cosines.to_pylist() == np.vecdot(normalised(ones), normalised(others)).tolist()
+
+
+def test_map_finds_the_areas_of_a_batch_once_and_in_little_memory(spark, kernels, monkeypatch):
+    for name, value in {"TOP_LANDMARKS": 2, "AREA_POINTS": 100}.items():
+        monkeypatch.setattr(maps, name, value)
+    matrix = np.random.default_rng(1).normal(size=(10_000, 256)).astype(np.float32)
+    rows = [(str(n), vector) for n, vector in enumerate(matrix[:300].tolist())]
+    cloud = Cloud(frame(spark, "uuid string, embeddings array<float>", *rows), 256)
+    assert plan_of(maps.neighbourhood_layout(cloud)).count("ArrowEvalPython") == 1
+    homes, peak = with_peak_bytes(kernels["home"], as_lists(matrix))
+    assert peak < matrix.nbytes
+    assert homes[-5:] == kernels["home"](as_lists(matrix[-5:]))
