@@ -6,8 +6,9 @@ interchangeable.
 
 import hashlib
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Protocol
 
 import numpy as np
@@ -18,11 +19,14 @@ from pyspark.sql import functions as F
 
 from litsieve.functions.text import blank_out_separators
 from litsieve.functions.vectors import DIMENSION
-from litsieve.matrices import as_lists
+from litsieve.matrices import MAX_ROWS
 
 # The sentence model that is loaded unless another is named.
 DEFAULT_MODEL = "all-mpnet-base-v1"
 
+# About the most text that an encoder is given at once. A longer text is still given whole.
+MAX_TEXT_BYTES = 1 << 19
+
 
 class Encoder(Protocol):
     """A picklable object that turns texts into vectors of one length."""
@@ -103,20 +107,30 @@ def made_by(encoder: Encoder) -> dict:
 def encode_texts(encoder: Encoder, texts: pa.Array) -> pa.Array:
     """Encode each different text of a batch once, and check the length. Nulls stay null."""
     coded = texts.dictionary_encode()
-    different = coded.dictionary.to_pylist()
-    expected = (len(different), encoder.dimension)
-    matrix = np.asarray(encoder.encode(different) if different else np.empty(expected), np.float32)
-    if matrix.shape != expected:
-        raise ValueError(f"encoder {encoder.name} gave shape {matrix.shape}, not {expected}")
-    return as_lists(matrix).take(coded.indices) if len(different) < len(texts) else as_lists(matrix)
+    codes = coded.indices.drop_null().to_numpy()
+    vectors = np.empty((len(codes), encoder.dimension), np.float32)
+    for first, end in _portions(coded.dictionary):
+        matrix = np.asarray(encoder.encode(coded.dictionary[first:end].to_pylist()), np.float32)
+        if matrix.shape != (expected := (end - first, encoder.dimension)):
+            raise ValueError(f"encoder {encoder.name} gave shape {matrix.shape}, not {expected}")
+        for row in np.flatnonzero((first <= codes) & (codes < end)):
+            vectors[row] = matrix[codes[row] - first]
+    lengths = texts.is_valid().to_numpy(zero_copy_only=False) * encoder.dimension
+    offsets = pa.array(np.append(0, lengths.cumsum()), pa.int32())
+    return pa.ListArray.from_arrays(offsets, vectors.ravel(), mask=texts.is_null())
 
 
 def encoding_function(encoder: Encoder) -> Callable[..., Column]:
-    """The encoder as a function from a text column to an `array<float>` column."""
+    """The encoder as a function from a text column to an `array<float>` column.
+
+    Vectors are far larger than short texts, so they are handed back `MAX_ROWS` at a time.
+    """
 
     @F.arrow_udf("array<float>")
-    def embed_text(texts: pa.Array) -> pa.Array:
-        return encode_texts(encoder, texts)
+    def embed_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for start in range(0, len(texts), MAX_ROWS):
+                yield encode_texts(encoder, texts.slice(start, MAX_ROWS))
 
     return embed_text
 
@@ -124,3 +138,10 @@ def encoding_function(encoder: Encoder) -> Callable[..., Column]:
 def register_encoder(spark: SparkSession, encoder: Encoder, name: str = "embed_text") -> None:
     """Make the encoder callable from SQL: `SELECT embed_text(title) FROM papers`."""
     spark.udf.register(name, encoding_function(encoder))
+
+
+def _portions(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges of at most `MAX_ROWS` texts and about `MAX_TEXT_BYTES`."""
+    sizes = pc.binary_length(texts).to_numpy()
+    portion = (sizes.cumsum() - sizes) // MAX_TEXT_BYTES + np.arange(len(texts)) // MAX_ROWS
+    return pairwise([*np.unique(portion, return_index=True)[1].tolist(), len(texts)])

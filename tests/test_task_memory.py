@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from litsieve.encoders import HashingEncoder, encode_texts, register_encoder
 from litsieve.functions.vectors import cosine_similarity
 from litsieve.matrices import as_lists, normalised
 from litsieve.operators import maps
@@ -68,3 +69,25 @@ def test_map_finds_the_areas_of_a_batch_once_and_in_little_memory(spark, kernels
     homes, peak = with_peak_bytes(kernels["home"], as_lists(matrix))
     assert peak < matrix.nbytes
     assert homes[-5:] == kernels["home"](as_lists(matrix[-5:]))
+
+
+@pytest.mark.parametrize("count, words", [(10_000, 3), (500, 5000)])
+def test_encoding_takes_little_memory_beyond_its_result(count, words):
+    texts = [f"term{n} " * words for n in range(count)]
+    texts += [None, texts[0], ""]
+    encoder = HashingEncoder()
+    vectors, peak = with_peak_bytes(encode_texts, encoder, pa.array(texts))
+    assert peak < vectors.nbytes + (16 << 20)
+    assert vectors.null_count == 1 and not vectors[count].is_valid
+    for row in (*range(0, count, 97), count - 1, count + 1, count + 2):
+        assert vectors[row].as_py() == encoder.encode([texts[row]])[0].tolist()
+
+
+def test_sql_encoder_hands_back_few_vectors_at_a_time(spark, kernels):
+    encoder, texts = HashingEncoder(8), [f"term{n}" for n in range(2500)]
+    register_encoder(spark, encoder, "embed_short")
+    assert list(map(len, kernels["embed_text"](iter([pa.array(texts)])))) == [1024, 1024, 452]
+    calls = "embed_short(concat('term', id)), embed_short(concat('term', 2499 - id))"
+    rows = spark.sql(f"SELECT {calls} FROM range(0, 2500, 1, 1)").collect()
+    expected = encoder.encode(texts).tolist()
+    assert rows == list(zip(expected, expected[::-1]))
