@@ -91,3 +91,21 @@ def test_sql_encoder_hands_back_few_vectors_at_a_time(spark, kernels):
     rows = spark.sql(f"SELECT {calls} FROM range(0, 2500, 1, 1)").collect()
     expected = encoder.encode(texts).tolist()
     assert rows == list(zip(expected, expected[::-1]))
+
+
+def test_no_step_of_a_crowded_map_finds_the_areas_twice(spark, monkeypatch):
+    for name, value in {"TOP_LANDMARKS": 1, "AREA_POINTS": 100}.items():
+        monkeypatch.setattr(maps, name, value)
+    matrix = np.random.default_rng(1).normal(size=(150, 4))
+    rows = [(str(n), vector) for n, vector in enumerate(matrix.tolist())]
+    cloud = Cloud(frame(spark, "uuid string, embeddings array<float>", *rows), 4)
+    plans, checkpoint = [], type(cloud.rows).checkpoint
+
+    def recording(step):
+        plans.append(plan_of(step))
+        return checkpoint(step)
+
+    monkeypatch.setattr(type(cloud.rows), "checkpoint", recording)
+    maps.neighbourhood_layout(cloud)
+    branches = [branch for plan in plans for branch in plan.split("Scan ExistingRDD")]
+    assert max(branch.count("ArrowEvalPython") for branch in branches) == 1
