author_profiles: shuffle authorships once instead of three times

Symptom: Profiling the authors of 300,000 works (44 MB) wrote and read 100 MB of shuffle.
Evidence: Rows were exchanged by author and DOI (43 MB), by author and citation count (30 MB) and by author (28 MB). Most authors have few works, so the groupings in between only took 929,025 rows down to 809,859.
Fix: Partition by author once, into a number of tasks that follows the row count, and merge repeated DOIs and rank citations there. A scan of the names first finds those that would crowd a task; only their hash buckets keep the three-step plan that spreads them. Profiles are unchanged.
Effect: at 1 GB of input CPU 261 -> 235 s, shuffle 1.04 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.29 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 268 -> 75 MB; at 6 GB of input CPU 848 -> 839 s, shuffle 6.27 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 1.72 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 503 -> 235 MB; with hot keys, at 1 GB of input CPU 254 -> 278 s, shuffle 1.03 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.29 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 268 -> 75 MB.

@@ -3,6 +3,8 @@
 For counting, an author is a pair of non-null given and family names.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,13 @@ from litsieve.session import checkpointed
 # Sketches keep 2 ** 13 hashes: exact up to that many values, with a 1.1% standard error beyond.
 SKETCH_BITS = 13
 
+# Frequent names are found by counting rows in so many hash buckets for each shuffle partition.
+BUCKETS_PER_PARTITION = 16
+# A bucket of up to so many rows holds up no task, however small the others are.
+SMALL_BUCKET_ROWS = 5_000
+# A task holds its authorships in two sorts at once, so more rows get more tasks, not larger ones.
+ROWS_PER_TASK = 100_000
+
 
 def cap_authors(works: DataFrame, limit: int = AUTHOR_SLOTS) -> DataFrame:
     """Cut bylines to their first authors, and drop works whose author list is null."""
@@ -43,8 +52,8 @@ def explode_authors(works: DataFrame) -> DataFrame:
 def author_profiles(works: DataFrame) -> DataFrame:
     """Each author's distinct works, first authorships, active years, citations and h-index.
 
-    The h-index comes from the author's histogram of citation counts, so even the most prolific
-    author puts only a few rows through the window.
+    Authorships are shuffled once, by author. The call itself scans the names to find those that
+    would crowd a task, and only their buckets take the longer way that spreads them over tasks.
     """
     author = ["given", "family"]
     rows = conform(works, "doi", "year", "is_referenced_by_count", "author")
@@ -53,28 +62,8 @@ def author_profiles(works: DataFrame) -> DataFrame:
         .select("name.*", "doi", "year", "is_referenced_by_count", "offset")
         .dropna(subset=author)
     )
-    per_work = authorships.groupBy(*author, "doi").agg(
-        (F.min("offset") == 0).alias("is_first"),
-        F.min("year").alias("first_year"),
-        F.max("year").alias("last_year"),
-        F.coalesce(F.max("is_referenced_by_count"), F.lit(0)).alias("cited"),
-    )
-    years = [F.min("first_year").alias("first_year"), F.max("last_year").alias("last_year")]
-    histogram = per_work.groupBy(*author, "cited").agg(
-        F.count("*").alias("n_works"), F.count_if("is_first").alias("n_first"), *years
-    )
-    cited_as_often = F.sum("n_works").over(Window.partitionBy(*author).orderBy(F.desc("cited")))
-    return (
-        histogram.withColumn("h", F.least("cited", cited_as_often))
-        .groupBy(*author)
-        .agg(
-            F.sum("n_works").alias("n_works"),
-            F.sum("n_first").alias("n_first"),
-            *years,
-            F.sum(F.col("cited") * F.col("n_works")).alias("citations"),
-            F.greatest(F.max("h"), F.lit(0)).cast("int").alias("h_index"),
-        )
-    )
+    ordinary, crowded = _split_crowded(authorships, author)
+    return _profiles_by_ranking(ordinary, author).union(_profiles_by_histogram(crowded, author))
 
 
 def coauthor_groups(works: DataFrame) -> DataFrame:
@@ -144,6 +133,85 @@ def approx_author_counts(works: DataFrame) -> DataFrame:
     )
 
 
+def _split_crowded(rows: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary hash buckets, partitioned by key, and the rows of crowded ones.
+
+    A bucket is crowded at over twice the mean size. If none is, Spark drops the second table from
+    the plan together with its scan.
+    """
+    spark = rows.sparkSession
+    n_buckets = BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*key), F.lit(n_buckets))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    n_rows = sum(sizes.values())
+
+    limit = max(2 * n_rows / n_buckets, SMALL_BUCKET_ROWS)
+    crowded = bucket.isin([number for number, size in sizes.items() if size > limit])
+    n_tasks = max(math.ceil(n_rows / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+    return rows.where(~crowded).repartition(n_tasks, *key), rows.where(crowded)
+
+
+def _profiles_by_ranking(authorships: DataFrame, author: list[str]) -> DataFrame:
+    """Profiles without a further shuffle, from authorships that are partitioned by author.
+
+    The windows share two sorts. Groupings would each add two hash tables to the task.
+    """
+    versions = Window.partitionBy(*author, "doi").orderBy(F.desc("is_referenced_by_count"))
+    of_work = versions.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    per_work = authorships.select(
+        *author,
+        (F.min("offset").over(of_work) == 0).alias("is_first"),
+        F.min("year").over(of_work).alias("first_year"),
+        F.max("year").over(of_work).alias("last_year"),
+        F.coalesce("is_referenced_by_count", F.lit(0)).alias("cited"),
+        F.row_number().over(versions).alias("version"),
+    ).where(F.col("version") == 1)
+
+    of_author = Window.partitionBy(*author)
+    ranked = per_work.withColumn("place", F.row_number().over(of_author.orderBy(F.desc("cited"))))
+    profiles = ranked.select(
+        *author,
+        F.count("*").over(of_author).alias("n_works"),
+        F.count_if("is_first").over(of_author).alias("n_first"),
+        F.min("first_year").over(of_author).alias("first_year"),
+        F.max("last_year").over(of_author).alias("last_year"),
+        F.sum("cited").over(of_author).alias("citations"),
+        F.count_if(F.col("cited") >= F.col("place")).over(of_author).cast("int").alias("h_index"),
+        "place",
+    )
+    return profiles.where(F.col("place") == 1).drop("place")
+
+
+def _profiles_by_histogram(authorships: DataFrame, author: list[str]) -> DataFrame:
+    """The same profiles in three shuffles, which spread an author's works over all tasks.
+
+    The h-index comes from the author's histogram of citation counts, so even the most prolific
+    author puts only a few rows through the window.
+    """
+    per_work = authorships.groupBy(*author, "doi").agg(
+        (F.min("offset") == 0).alias("is_first"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.coalesce(F.max("is_referenced_by_count"), F.lit(0)).alias("cited"),
+    )
+    years = [F.min("first_year").alias("first_year"), F.max("last_year").alias("last_year")]
+    histogram = per_work.groupBy(*author, "cited").agg(
+        F.count("*").alias("n_works"), F.count_if("is_first").alias("n_first"), *years
+    )
+    cited_as_often = F.sum("n_works").over(Window.partitionBy(*author).orderBy(F.desc("cited")))
+    return (
+        histogram.withColumn("h", F.least("cited", cited_as_often))
+        .groupBy(*author)
+        .agg(
+            F.sum("n_works").alias("n_works"),
+            F.sum("n_first").alias("n_first"),
+            *years,
+            F.sum(F.col("cited") * F.col("n_works")).alias("citations"),
+            F.greatest(F.max("h"), F.lit(0)).cast("int").alias("h_index"),
+        )
+    )
+
+
 def _names() -> Column:
     """The byline as (given, family), so that no other field of an author is read."""
     given, family = F.col("author.given").alias("given"), F.col("author.family").alias("family")
